@@ -228,24 +228,32 @@ def extend_crm(crm: DataFrame, feed: DataFrame) -> DataFrame:
 def cluster_identities(people: DataFrame, crm: DataFrame) -> DataFrame:
     """Group the people and CRM rows that chains of :func:`candidate_pairs` tie together.
 
-    Everyone who bears a name that occurs in the CRM is linked to all its rows, so such a name is
-    one node from the start and its pairs are never built. What remains to be followed are the few
-    key matches between different names.
+    If both people and CRM rows bear a name, all of them are linked, so they are one node from the
+    start and their pairs are never built. What remains to be followed are the few key matches
+    between different nodes.
     """
-    rows = _distinct_matchable(crm).withColumn("node", F.expr("concat('name:', crm_name)"))
-    crm_names = rows.selectExpr("crm_name AS full_name", "node").distinct()
-    persons = materialize(
-        lookup(people, crm_names, ["full_name"]).selectExpr(
-            "profile_key", "coalesce(node, concat('key:', profile_key)) AS node"
+    everyone = people.select("profile_key", "full_name").unionByName(
+        _distinct_matchable(crm).withColumnRenamed("crm_name", "full_name"), allowMissingColumns=True
+    )
+    linking_names = everyone.groupBy("full_name").agg(
+        F.expr("count(profile_key) > 0 AND count(crm_id) > 0 AS links")
+    )
+    members = materialize(
+        lookup(everyone, linking_names.where("links"), ["full_name"]).selectExpr(
+            "profile_key",
+            "crm_id",
+            "crm_key",
+            """CASE WHEN links THEN concat('name:', full_name)
+                    WHEN crm_id IS NULL THEN concat('person:', profile_key)
+                    ELSE concat('row:', crm_id) END AS node""",
         )
     )
     key_matches = lookup(
-        rows.selectExpr("crm_key AS profile_key", "node AS src"),
-        persons.selectExpr("profile_key", "node AS dst"),
+        members.where("crm_key IS NOT NULL").selectExpr("crm_key AS profile_key", "node AS src"),
+        members.selectExpr("profile_key", "node AS dst"),
         ["profile_key"],
         "inner",
     )
-    members = persons.unionByName(rows.select("crm_id", "node"), allowMissingColumns=True)
     placed = lookup(members, connected_components(key_matches), ["node"]).selectExpr(
         "profile_key", "crm_id", "coalesce(component, node) AS cluster"
     )
