@@ -184,7 +184,7 @@ def as_of_join(
     def values(table: DataFrame) -> Column:
         return F.struct(*[column for column in table.columns if column not in keys])
 
-    timed_events = events.where(F.isnotnull(event_order[0]))
+    timed_events = events.dropna(subset=[*keys, event_order[0]])
     timeline = on_timeline(rows, row_order, 0, values(rows).alias("_row")).unionByName(
         on_timeline(timed_events, event_order, -1 if events_first else 1, values(events).alias("_event")),
         allowMissingColumns=True,

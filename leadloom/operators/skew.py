@@ -107,8 +107,11 @@ def salted_join(
         return left.join(right, on, how).drop("_left_salt")
     right, left = hot_right.deal(right, "_right_salt"), hot_right.repeat(left, "_right_salt")
     joined = left.join(right.withColumn("_matched", F.lit(True)), [*on, "_right_salt"], how)
-    # A key that is hot on the right has partners, even if one of its pieces came out empty.
-    genuine = F.isnotnull("_matched") | (hot_right.pieces() == 1)
+    # A key that is hot on the right has partners, even if one of its pieces came out empty. Only
+    # null never has any, and its rows are kept from one piece.
+    null_key = F.expr(" OR ".join(f"`{key}` IS NULL" for key in hot_right.keys))
+    lacks_partners = (hot_right.pieces() == 1) | (null_key & F.expr("_right_salt = 0"))
+    genuine = F.isnotnull("_matched") | lacks_partners
     return joined.where(genuine).drop("_left_salt", "_right_salt", "_matched")
 
 

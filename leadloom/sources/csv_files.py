@@ -6,12 +6,13 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from leadloom.sources.outputs import Output
 
-# Quotes are doubled as in RFC 4180. Naming the line separator keeps the reader from guessing it
-# and then rewriting the carriage returns inside quoted text.
+# Quotes are doubled as in RFC 4180. Left to its defaults, the reader would take a NUL character for
+# an escape, and would guess the line separator and rewrite carriage returns inside quoted text.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
