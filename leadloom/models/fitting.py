@@ -1,4 +1,4 @@
-"""The classifier that the learned jobs share."""
+"""What the learned jobs share."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -14,6 +14,15 @@ def with_features(rows: DataFrame, expressions: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=names, outputCol="features").transform(values).drop(*names)
 
 
+def for_training(rows: DataFrame, *columns: str) -> DataFrame:
+    """Lay these columns out for an iterative fit.
+
+    Every iteration visits every partition, so they are made few and equally large. Sorting them
+    keeps the order in which the rows happened to arrive out of the model.
+    """
+    return rows.select(*columns).hint("rebalance").sortWithinPartitions(F.xxhash64(*columns))
+
+
 def with_class_probabilities(
     examples: DataFrame, rows: DataFrame, classes: int, *, penalty: float, standardize: bool = True
 ) -> DataFrame:
@@ -27,7 +36,7 @@ def with_class_probabilities(
         total = sum(counts.values()) + classes
         shares = [(counts.get(target, 0) + 1) / total for target in range(classes)]
         return rows.withColumn("probabilities", F.lit(shares))
-    model = LogisticRegression(
+    regression = LogisticRegression(
         labelCol="target",
         predictionCol="",
         rawPredictionCol="",
@@ -35,6 +44,7 @@ def with_class_probabilities(
         regParam=penalty,
         standardization=standardize,
         maxIter=50,
-        tol=1e-4,
-    ).fit(examples)
+        tol=1e-3,
+    )
+    model = regression.fit(for_training(examples, "target", "features"))
     return model.transform(rows).withColumn("probabilities", vector_to_array("probabilities"))

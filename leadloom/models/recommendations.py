@@ -21,63 +21,70 @@ def with_holdout(links: DataFrame) -> DataFrame:
     return links.selectExpr("*", "md5(concat(profile_key, '|', post_urn)) < '2' AS hidden")
 
 
-def most_popular(known: DataFrame, count: int) -> DataFrame:
-    """For each person, the ``count`` posts with the largest audience that they do not know.
+def _chart(known: DataFrame) -> DataFrame:
+    """Each post with its place by audience, from 0, which also serves as its short id ``post``."""
+    audiences = known.groupBy("post_urn").count()
+    return with_position(audiences, [F.desc("count"), "post_urn"], "post").drop("count")
+
+
+def _most_popular(known: DataFrame, count: int) -> DataFrame:
+    """For each person, the first ``count`` posts of the chart that they do not know.
 
-    Someone who knows n posts is sure to find them among the first n + ``count`` of the chart. So
-    each link offers one more chart position, and the work stays in proportion to the links.
+    The nth unknown post lies n places down the chart, plus one for each known post above it. That
+    takes one row per link, however far down someone who knows nearly everything has to look.
     """
-    audiences = known.groupBy("post_urn").count()
-    chart = with_position(audiences, [F.desc("count"), "post_urn"], "position").drop("count")
-    offered = scan_in_order(known, ["profile_key"], ["post_urn"], nth=row_number()).selectExpr(
-        "profile_key",
-        f"explode(sequence(IF(nth = 1, 0, nth + {count - 1}), nth + {count - 1})) AS position",
-    )
-    unknown = lookup(offered, chart, ["position"], "inner").join(
-        known, ["profile_key", "post_urn"], "left_anti"
+    posts = ", ".join(f"{n} + count_if(unknown_above <= {n})" for n in range(count))
+    return (
+        scan_in_order(known, ["profile_key"], ["post"], nth=row_number())
+        .withColumn("unknown_above", F.expr("post - (nth - 1)"))
+        .groupBy("profile_key")
+        .agg(F.expr(f"array({posts}) AS posts"))
+        .selectExpr("profile_key", "explode(posts) AS post")
     )
-    return top_rows(unknown, ["profile_key"], ["position"], count).drop("position")
 
 
-def recommend(known: DataFrame, fallback: DataFrame, count: int) -> DataFrame:
-    """For each person, ``count`` unknown posts by ``place``, from item-to-item co-engagement.
+def _votes(known: DataFrame) -> DataFrame:
+    """Each ``voter`` post's ``vote`` for a similar one: the share of its audience that has both.
 
-    Each known post votes for the posts that are similar to it, with the share of its audience that
-    has them. Places for which there are no votes are filled from ``fallback``.
+    Votes are in millionths. Whole numbers add up alike in any order, so ties always fall alike.
     """
-    votes = materialize(
-        similar_sets(
-            known.selectExpr("post_urn AS set_id", "profile_key AS element"),
-            MIN_SIMILARITY,
-            MIN_SHARED_PEOPLE,
-        ).selectExpr(
-            f"""stack(2, set_a, set_b, shared / (size_a + {_DOUBT}),
-                         set_b, set_a, shared / (size_b + {_DOUBT})) AS (voter, post_urn, vote)"""
-        )
+    audiences = known.selectExpr("post AS set_id", "profile_key AS element")
+    return similar_sets(audiences, MIN_SIMILARITY, MIN_SHARED_PEOPLE).selectExpr(
+        f"""stack(2, set_a, set_b, shared * 1000000 DIV (size_a + {_DOUBT}),
+                     set_b, set_a, shared * 1000000 DIV (size_b + {_DOUBT})) AS (voter, post, vote)"""
     )
-    voters = known.withColumnRenamed("post_urn", "voter")
-    # Decimal votes add up to the same score in any order, so ties fall the same way in every run.
-    offers = (
-        lookup(voters, votes, ["voter"], "inner")
-        .selectExpr("profile_key", "post_urn", "CAST(vote AS DECIMAL(8, 7)) AS vote")
-        .unionByName(fallback.withColumnRenamed("place", "fallback"), allowMissingColumns=True)
-        .unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
-        .groupBy("profile_key", "post_urn")
-        .agg(
-            F.expr("sum(vote) AS score"),
-            F.expr("min(fallback) AS fallback"),
-            F.expr("count(is_known) = 0 AS is_new"),
-        )
+
+
+def recommend(links: DataFrame, count: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Two ways to offer each person ``count`` unknown posts: learned, by ``place``, and popular.
+
+    Each of a person's posts votes for the posts that are similar to it. Places for which there are
+    no votes go to the most popular posts, which are also returned by themselves as the baseline.
+    """
+    chart = _chart(links)
+    known = materialize(lookup(links, chart, ["post_urn"], "inner").drop("post_urn"))
+    popular = materialize(_most_popular(known, count))
+    voters = known.withColumnRenamed("post", "voter")
+    scores = (
+        lookup(voters, materialize(_votes(known)), ["voter"], "inner")
+        .selectExpr("profile_key", "post", "vote", "true AS is_new")
+        .union(popular.selectExpr("profile_key", "post", "0", "true"))
+        .union(known.selectExpr("profile_key", "post", "0", "false"))
+        .groupBy("profile_key", "post")
+        .agg(F.expr("sum(vote) AS score"), F.expr("bool_and(is_new) AS is_new"))
         .where("is_new")
     )
-    best = top_rows(offers, ["profile_key"], [F.desc("score"), "fallback", "post_urn"], count)
-    return best.select("profile_key", "place", "post_urn")
+    best = top_rows(scores, ["profile_key"], [F.desc("score"), "post"], count)
+    return (
+        lookup(best, chart, ["post"], "inner").select("profile_key", "place", "post_urn"),
+        lookup(popular, chart, ["post"], "inner").drop("post"),
+    )
 
 
-def holdout_hits(recommended: DataFrame, baseline: DataFrame, hidden: DataFrame) -> DataFrame:
+def holdout_hits(learned: DataFrame, baseline: DataFrame, hidden: DataFrame) -> DataFrame:
     """How many hidden links the recommendations found, beside the baseline's number."""
     pair = ["profile_key", "post_urn"]
-    offers = recommended.selectExpr(*pair, "true AS learned").union(baseline.selectExpr(*pair, "false"))
+    offers = learned.selectExpr(*pair, "true AS learned").union(baseline.selectExpr(*pair, "false"))
     return offers.join(hidden, pair, "left_semi").selectExpr(
         "count_if(learned) AS hits", "count_if(NOT learned) AS baseline_hits"
     )

@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.models.fitting import with_features
+from leadloom.models.fitting import for_training, with_features
 from leadloom.operators.rollup import count_columns
 from leadloom.operators.skew import lookup
 from leadloom.workspace import materialize
@@ -48,7 +48,8 @@ def segment_people(rollup: DataFrame, segments: int = 5, seed: int = 0) -> DataF
     if points.isEmpty():
         return people.selectExpr("*", "0 AS segment", "0D AS distance")
     vectors = with_features(points, _COORDINATES)
-    model = KMeans(k=segments, seed=seed, weightCol="people", predictionCol="segment", maxIter=100)
-    placed = model.fit(vectors).transform(vectors).drop("features")
+    means = KMeans(k=segments, seed=seed, weightCol="people", predictionCol="segment", maxIter=100)
+    model = means.fit(for_training(vectors, "people", "features"))
+    placed = model.transform(vectors).drop("features")
     measured = _with_distance(fill_empty_segments(placed, segments)).drop("people")
     return lookup(people, measured, _COUNTS, "inner")

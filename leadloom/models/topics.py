@@ -5,11 +5,12 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.lists import items
+from leadloom.models.fitting import for_training
 from leadloom.workspace import materialize
 
 LANGUAGES = ("english", "dutch", "french")
@@ -23,10 +24,11 @@ MAX_WORD_SHARE = 0.08
 
 def _word_counts(comments: DataFrame, languages: Sequence[str]) -> DataFrame:
     """In how many of a person's comments each word occurs. The null word counts all of them."""
-    stop_words = " ".join(w for name in languages for w in StopWordsRemover.loadDefaultStopWords(name))
-    found = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]{3,}"), 0)
+    listed = {word for name in languages for word in StopWordsRemover.loadDefaultStopWords(name)}
+    stop_words = ", ".join(f"'{word}'" for word in ["", *sorted(filter(str.isalpha, listed))])
+    found = r"array_distinct(regexp_extract_all(lower(text), r'[\p{L}\p{M}]{3,}', 0))"
     return (
-        comments.withColumn("words", F.array_except(found, F.split(F.lit(stop_words), " ")))
+        comments.withColumn("words", F.expr(f"filter({found}, w -> w NOT IN ({stop_words}))"))
         .selectExpr(
             "profile_key",
             f"explode(IF(size(words) >= {MIN_WORDS}, array_append(words, NULL), NULL)) AS word",
@@ -36,31 +38,32 @@ def _word_counts(comments: DataFrame, languages: Sequence[str]) -> DataFrame:
     )
 
 
-def _themed(counts: DataFrame, max_word_share: float) -> DataFrame:
-    """The counts of the commonest words that several people use and that are not mere phrasing."""
+def _vocabulary(counts: DataFrame, max_word_share: float) -> list[str]:
+    """The commonest words that several people use and that are not mere phrasing."""
     all_comments = counts.where("word IS NULL").agg(F.sum("uses")).scalar()
-    vocabulary = (
+    commonest = (
         counts.where("word IS NOT NULL")
         .groupBy("word")
         .agg(F.expr("count(*) AS people"), F.expr("sum(uses) AS uses"))
         .where(F.expr("people > 1") & (F.col("uses") <= all_comments * max_word_share))
         .orderBy(F.desc("people"), "word")
-        .limit(VOCABULARY_SIZE)
     )
-    return counts.join(F.broadcast(vocabulary), "word", "left_semi")
+    return [row.word for row in commonest.take(VOCABULARY_SIZE)]
 
 
-def _fit_topics(themed: DataFrame, topics: int, seed: int) -> tuple[DataFrame, list[str]]:
-    """Each word's ``weights`` over the topics, and each topic's leading words."""
-    documents = materialize(themed.groupBy("profile_key").agg(F.collect_list("word").alias("words")))
-    counter = CountVectorizer(inputCol="words", outputCol="features").fit(documents)
+def _fit_topics(counts: DataFrame, vocabulary: list[str], topics: int, seed: int) -> np.ndarray:
+    """How often each word is expected in each topic, with the largest topic first."""
+    words = counts.sparkSession.createDataFrame(pa.table({"word": vocabulary}))
+    documents = (
+        counts.join(F.broadcast(words), "word")
+        .groupBy("profile_key")
+        .agg(F.collect_list("word").alias("words"))
+    )
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    corpus = materialize(for_training(counter.transform(documents), "features"))
     lda = LDA(k=topics, seed=seed, optimizer="em", maxIter=25, docConcentration=[1.1])
-    uses = lda.fit(counter.transform(documents)).topicsMatrix().toArray()
-    uses = uses[:, np.argsort(-uses.sum(axis=0))]
-    words = np.array(counter.vocabulary)
-    labels = [", ".join(words[np.argsort(-column)[:5]]) for column in uses.T]
-    weights = pa.table({"word": words, "weights": list(uses / uses.sum(axis=1, keepdims=True))})
-    return themed.sparkSession.createDataFrame(weights), labels
+    uses = lda.fit(corpus).topicsMatrix().toArray()
+    return uses[:, np.argsort(-uses.sum(axis=0))]
 
 
 def commenter_topics(
@@ -79,15 +82,20 @@ def commenter_topics(
     """
     comments = records.select("profile_key", F.explode(items("comments")).alias("text")).distinct()
     commenters = comments.groupBy("profile_key").agg(F.expr("count(*) AS comments"))
-    themed = materialize(_themed(materialize(_word_counts(comments, languages)), max_word_share))
-    if themed.isEmpty():
+    counts = materialize(_word_counts(comments, languages))
+    vocabulary = _vocabulary(counts, max_word_share)
+    if not vocabulary:
         return commenters.selectExpr(
             "*", "int(NULL) AS topic", "string(NULL) AS topic_words", "double(NULL) AS share"
         )
-    weights, labels = _fit_topics(themed, topics, seed)
+    uses = _fit_topics(counts, vocabulary, topics, seed)
+    labels = [", ".join(vocabulary[i] for i in np.argsort(-column)[:5]) for column in uses.T]
+    weights = records.sparkSession.createDataFrame(
+        pa.table({"word": vocabulary, "weights": list(uses / uses.sum(axis=1, keepdims=True))})
+    )
     shares = ", ".join(f"sum(uses * weights[{topic}]) / sum(uses)" for topic in range(topics))
     leading = (
-        themed.join(F.broadcast(weights), "word")
+        counts.join(F.broadcast(weights), "word")
         .groupBy("profile_key")
         .agg(F.expr(f"array({shares}) AS shares"))
         .selectExpr("*", "int(array_position(shares, array_max(shares))) - 1 AS topic")

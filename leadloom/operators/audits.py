@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.columns import fingerprint, or_zero
-from leadloom.functions.keys import last_segment, percent_decode
+from leadloom.functions.keys import last_segment, percent_decode, profile_key
 from leadloom.functions.lists import item_count, piece_count
 from leadloom.functions.times import scrape_time
 from leadloom.operators.records import DELIVERY_COLUMNS, keyed_leads, keyed_records
@@ -134,3 +134,25 @@ def missing_details(engagements: DataFrame, leads: DataFrame) -> DataFrame:
         )
         .where("profile_key <> '' AND size(missing) > 0")
     )
+
+
+def snapshot_health(engagements: DataFrame) -> DataFrame:
+    """Per page and snapshot, its size, its unusable records, and how many of its people are new.
+
+    The window runs over a person's snapshots, of which there is at most one per scrape.
+    """
+    scrape = ["source", "snapshot_no"]
+    return (
+        engagements.groupBy(*scrape, profile_key("profile_url").alias("profile_key"))
+        .agg(F.expr("count(*) AS records"), F.count(scrape_time("seen_at")).alias("timed"))
+        .selectExpr("*", "min(snapshot_no) OVER (PARTITION BY source, profile_key) AS debut")
+        .groupBy(*scrape)
+        .agg(
+            F.expr("sum(records) AS records"),
+            F.expr("sum(IF(profile_key <> '', 0, records)) AS keyless_records"),
+            F.expr("sum(records - timed) AS untimed_records"),
+            F.expr("count_if(profile_key <> '') AS people"),
+            F.expr("count_if(profile_key <> '' AND snapshot_no = debut) AS new_people"),
+            F.expr("max(IF(profile_key <> '', records, 0)) / sum(records) AS busiest_share"),
+        )
+    )

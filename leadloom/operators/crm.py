@@ -135,6 +135,26 @@ def fuzzy_matches(people: DataFrame, crm: DataFrame, max_distance: int = 2) -> D
     )
 
 
+def misplaced_urls(people: DataFrame, crm: DataFrame) -> DataFrame:
+    """The CRM rows whose URL leads to one engaged person while their name is that of just one other.
+
+    Such a row wins the match of both people. Names are compared folded.
+    """
+    named = people.withColumn("folded", fold_name("full_name")).where("folded <> ''")
+    sole_bearers = (
+        named.groupBy("folded")
+        .agg(F.expr("IF(count(*) = 1, min(profile_key), NULL) AS name_key"))
+        .where("name_key IS NOT NULL")
+    )
+    url_owners = named.selectExpr("profile_key AS crm_key", "full_name AS url_name")
+    rows = _distinct_matchable(crm).withColumn("folded", fold_name("crm_name"))
+    return (
+        lookup(lookup(rows, sole_bearers, ["folded"], "inner"), url_owners, ["crm_key"], "inner")
+        .where("name_key <> crm_key")
+        .selectExpr("crm_id", "crm_name", "crm_key AS url_key", "url_name", "name_key")
+    )
+
+
 def match_accounts(leads: DataFrame, crm: DataFrame) -> DataFrame:
     """Each company name among the leads, with the CRM rows of the same :func:`account_key`."""
     key = account_key("company_name").alias("account_key")

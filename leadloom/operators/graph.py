@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.columns import or_zero
-from leadloom.operators.skew import find_hot_keys, lookup
+from leadloom.operators.skew import find_hot_keys, lookup, salted_join
 from leadloom.workspace import materialize
 
 _STEPS_PER_WRITE = 5
@@ -142,17 +142,20 @@ def page_rank(
     if size == 0 or iterations == 0:
         return nodes.withColumn("rank", F.lit(1 / max(size, 1)))
 
+    # Saying that neither end is null keeps every step's copy of the edges alike to the optimizer,
+    # so that the steps of one write share a single shuffle of them.
+    edges = materialize(edges).where("src IS NOT NULL AND dst IS NOT NULL")
+    hubs = find_hot_keys(edges, ["src"])
+    arrived = F.expr(f"sum(value * share) * {float(damping)}D AS value")
     stored: list[DataFrame] = []
     pending: list[DataFrame] = []
     walk = nodes.selectExpr("node AS src", "1D AS value")
-    with edges_by(edges, "src") as attach:
-        for step in range(1, iterations + 1):
-            arrived = F.expr(f"sum(value * share) * {float(damping)}D AS value")
-            walk = attach(walk).groupBy(F.expr("dst AS src")).agg(arrived)
-            pending.append(walk.withColumn("step", F.lit(step)))
-            if len(pending) == _STEPS_PER_WRITE or step == iterations:
-                stored.append(materialize(reduce(DataFrame.union, pending)))
-                walk, pending = stored[-1].where(f"step = {step}").drop("step"), []
+    for step in range(1, iterations + 1):
+        walk = salted_join(edges, walk, hubs).groupBy(F.expr("dst AS src")).agg(arrived)
+        pending.append(walk.withColumn("step", F.lit(step)))
+        if len(pending) == _STEPS_PER_WRITE or step == iterations:
+            stored.append(materialize(reduce(DataFrame.union, pending)))
+            walk, pending = stored[-1].where(f"step = {step}").drop("step"), []
     walks = reduce(DataFrame.union, stored)
 
     mass = dict(walks.groupBy("step").sum("value").collect())

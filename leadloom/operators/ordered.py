@@ -119,13 +119,19 @@ def _slice_number(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column
 
 
 def scan_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    hot: HotKeys | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, computed over each key's rows in rising ``order``.
 
-    ``order`` has to tell a group's rows apart; nulls come first.
+    ``order`` has to tell a group's rows apart; nulls come first. The rows are read more than once,
+    so they should be cheap to compute. Pass ``hot`` if a cheaper table has the same groups.
     """
-    hot = find_hot_keys(rows, keys)
+    if hot is None:
+        hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.withColumns({name: m.within(keys, order) for name, m in measures.items()})
 

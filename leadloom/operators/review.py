@@ -24,6 +24,7 @@ from leadloom.operators.rollup import (
     summarize_leads,
     summarize_records,
 )
+from leadloom.workspace import materialize
 
 
 def with_contact_status(
@@ -128,9 +129,9 @@ def prioritize(
         .agg(F.expr("sum(actions) AS actions"), F.sum(F.col("actions") * fading).alias("score"))
         .join(decisions.select("profile_key").distinct(), "profile_key", "left_anti")
     )
-    return with_position(scores, [F.desc("score"), "profile_key"], "position").selectExpr(
-        "profile_key", "actions", "score", "position + 1 AS priority"
-    )
+    # A floating-point sum can come out differently on a retry, so it is stored before it is sorted.
+    ranked = with_position(materialize(scores), [F.desc("score"), "profile_key"], "position")
+    return ranked.selectExpr("profile_key", "actions", "score", "position + 1 AS priority")
 
 
 def funnel(

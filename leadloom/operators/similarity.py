@@ -49,6 +49,7 @@ def similar_sets(
             lookup(members, frequencies, ["element"]),
             ["set_id"],
             ["frequency", "element"],
+            find_hot_keys(members, ["set_id"]),
             place=row_number(),
             remaining=row_number(backward=True),
         )
@@ -73,17 +74,19 @@ def similar_sets(
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(f"least(small_room, large_room, small_size) >= {needed}")
         .groupBy(*pair)
-        .count()
-        .where(f"count >= {witnesses}")
+        .agg(F.expr("count(*) AS matches"), F.expr("min(small_room) AS last_match"))
+        .where(f"matches >= {witnesses}")
     )
 
-    small_members = ranked.selectExpr("set_id AS small", "element")
+    # Everything shared before the last match has been counted, so checking resumes there.
+    small_members = ranked.selectExpr("set_id AS small", "element", "room")
     large_members = ranked.selectExpr("set_id AS large", "element")
     return (
         lookup(small_members, candidates, ["small"], "inner")
+        .where("room <= last_match")
         .join(large_members, ["large", "element"], "left_semi")
-        .groupBy(*pair)
-        .agg(F.expr("count(*) AS shared"))
+        .groupBy(*pair, "matches")
+        .agg(F.expr("matches + count(*) - 1 AS shared"))
         .where(f"shared >= {needed}")
         .selectExpr(
             "least(small, large) AS set_a",
@@ -122,8 +125,12 @@ def _with_signatures(
     for segment, shift in slots:
         start, end = (f"({s} * {parts[0]} DIV {segments})" for s in (segment, f"({segment} + 1)"))
         parts += [segment, f"substr({column}, int({start}) + {shift} + 1, int({end} - {start}))"]
+    # A few texts give many signatures, so their partitions must not be merged for being small.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        texts.withColumn("_length", F.length(column))
+        texts.distinct()
+        .repartition(partitions, F.xxhash64(column))
+        .withColumn("_length", F.length(column))
         .selectExpr("*", f"inline(array({values})) AS (_growth, {names})")
         .selectExpr(column, f"xxhash64({', '.join(parts)}) AS signature")
     )
@@ -143,9 +150,11 @@ def similar_texts(probes: DataFrame, targets: DataFrame, max_distance: int = 2)
         (0, *(value for segment in intact for value in (segment, 0)))
         for intact in combinations(range(segments), _INTACT_SEGMENTS)
     }
+    probing = _with_signatures(probes, "probe", _alignments(max_distance), segments)
+    probed = _with_signatures(targets, "target", unmoved, segments)
+    # The optimizer would judge the signatures by the size of the texts, and broadcast them.
     return (
-        _with_signatures(probes.distinct(), "probe", _alignments(max_distance), segments)
-        .join(_with_signatures(targets.distinct(), "target", unmoved, segments), "signature")
+        probing.join(probed.hint("merge"), "signature")
         .select("probe", "target")
         .distinct()
         .withColumn("distance", F.levenshtein("probe", "target", max_distance))

@@ -125,6 +125,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     nothing, because the table's are dropped.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    partners = table.dropna(subset=list(keys)).withColumnsRenamed(aliases)
+    has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+    partners = table.where(has_key).withColumnsRenamed(aliases)
     same_key = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
     return rows.join(partners, F.expr(same_key), how).drop(*aliases.values())

@@ -26,27 +26,32 @@ def key_index(target: DataFrame, key: str = KEY, order: Sequence[str] | None = N
     return target.where(F.isnotnull(key)).groupBy(key).agg(chosen.alias("row_id"))
 
 
-def plan_changes(
-    source: DataFrame,
-    target: DataFrame,
-    key: str = KEY,
-    protected: Sequence[str] = PROTECTED,
-    target_order: Sequence[str] | None = None,
+def with_actions(
+    source: DataFrame, target: DataFrame, key: str = KEY, target_order: Sequence[str] | None = None
 ) -> DataFrame:
-    """Give each source row its ``action``, update or create, and the ``row_id`` it goes to.
-
-    The source has one row per key. Keyless rows and protected columns are left out, so nothing
-    downstream can write them.
-    """
-    if isinstance(protected, str) or key in protected:
-        raise ValueError(f"Give the protected columns as a list that leaves out the key {key!r}")
-    values = drop_null_keys(source, key).drop("row_id", *protected)
+    """Give each source row its ``action``, update or create, and the ``row_id`` that it goes to."""
+    require_columns(source, [key], "The source")
+    values = source.drop("row_id")
     index = key_index(target, key, target_order).withColumn("_known", F.lit(True))
     return values.join(index, key, "left").select(
         F.expr("IF(_known, 'update', 'create') AS action"), "row_id", *values.columns
     )
 
 
+def writable(rows: DataFrame, key: str = KEY, protected: Sequence[str] = PROTECTED) -> DataFrame:
+    """Leave out keyless rows and protected columns, so that nothing downstream can write them."""
+    if isinstance(protected, str) or {key, "row_id"} & set(protected):
+        raise ValueError(f"Give the protected columns as a list without {key!r} and 'row_id'")
+    return drop_null_keys(rows, key).drop(*protected)
+
+
+def plan_changes(
+    source: DataFrame, target: DataFrame, key: str = KEY, protected: Sequence[str] = PROTECTED
+) -> DataFrame:
+    """The changes that merge a source with one row per key into the target."""
+    return with_actions(writable(source, key, protected), target, key)
+
+
 def apply_changes(target: DataFrame, changes: DataFrame, key: str = KEY) -> DataFrame:
     """The next state of the target. Nothing is deleted.
 

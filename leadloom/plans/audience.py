@@ -7,7 +7,7 @@ from leadloom.operators.crm import with_crm_presence
 from leadloom.operators.records import post_links, post_mentions, timed_records
 from leadloom.operators.rollup import roll_up
 from leadloom.operators.similarity import similar_sets
-from leadloom.sources.outputs import publish
+from leadloom.sources.outputs import append
 from leadloom.sources.tables import read_table, read_tables
 from leadloom.workspace import materialize, output_folder
 
@@ -82,9 +82,12 @@ def approx_lookalike_people(
 def approx_post_reach(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each post's estimated audience, merged from the ``sketches`` it stores per snapshot."""
+    """Each post's estimated audience, merged from the ``sketches`` it stores per snapshot.
+
+    Sketches accumulate in ``output_dir``, so a later run only needs the new snapshots as input.
+    """
     summaries = sketches.post_sketches(post_mentions(read_table(spark, data_dir, "engagements")))
-    return sketches.post_reach(publish(summaries, f"{output_folder(spark, output_dir)}/sketches"))
+    return sketches.post_reach(append(summaries, f"{output_folder(spark, output_dir)}/sketches"))
 
 
 def approx_rolling_audience(spark: SparkSession, data_dir: str) -> DataFrame:

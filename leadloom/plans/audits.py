@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadloom.operators import audits
 from leadloom.sources.outputs import publish
 from leadloom.sources.schemas import TABLES
-from leadloom.sources.tables import read_checked, read_tables
+from leadloom.sources.tables import read_checked, read_table, read_tables
 from leadloom.workspace import output_folder
 
 
@@ -50,3 +50,8 @@ def lead_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The engaged people for whom a degree, job title or company still has to be looked up."""
     return audits.missing_details(*read_tables(spark, data_dir, "engagements", "leads"))
+
+
+def snapshot_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vital signs of each scrape, to spot one that is cut short, garbled or flooded by one profile."""
+    return audits.snapshot_health(read_table(spark, data_dir, "engagements"))

@@ -45,6 +45,12 @@ def crm_fuzzy_name_match(spark: SparkSession, data_dir: str, *, max_distance: in
     return crm.fuzzy_matches(*_people_and_crm(spark, data_dir), max_distance)
 
 
+def crm_url_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM records that carry someone else's profile URL, with the person they are likely about."""
+    people, crm_people = _people_and_crm(spark, data_dir)
+    return crm.misplaced_urls(materialize(people), crm_people)
+
+
 def crm_account_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leads' companies with the CRM organizations that differ at most in how they are spelt."""
     return crm.match_accounts(*read_tables(spark, data_dir, "leads", "crm_people"))

@@ -152,3 +152,10 @@ def contact_page_scan(
     """The chosen fields of a hosted table's rows, read by following each listing's links."""
     responses = read_table(spark, data_dir, "saved_responses")
     return load_listed_rows(responses, output_folder(spark, output_dir), fields)
+
+
+def contact_listing_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings that break off or loop. A sync would create their unread rows a second time."""
+    responses = read_table(spark, data_dir, "saved_responses")
+    pages = materialize(listings.parse_listing_pages(responses, ["row_id"]))
+    return listings.broken_listings(pages, listings.reached_pages(pages))

@@ -59,9 +59,8 @@ def post_recommendations(
     output_dir = output_folder(spark, output_dir)
     engagements = read_table(spark, data_dir, "engagements")
     links = materialize(recommendations.with_holdout(post_links(engagements)))
-    known = links.where("NOT hidden").drop("hidden")
-    popular = materialize(recommendations.most_popular(known, count))
-    stored = publish(recommendations.recommend(known, popular, count), f"{output_dir}/predictions")
+    learned, popular = recommendations.recommend(links.where("NOT hidden").drop("hidden"), count)
+    stored = publish(learned, f"{output_dir}/predictions")
     _report(recommendations.holdout_hits(stored, popular, links.where("hidden")), output_dir)
     return stored
 

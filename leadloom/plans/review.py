@@ -126,4 +126,4 @@ def outreach_follow_through(
 ) -> DataFrame:
     """Whether each outreach decision led to a message within ``window_days``, and to an answer."""
     made, messages = read_tables(spark, data_dir, "dispositions", "messages")
-    return decisions.follow_through(made, exchanges(messages), window_days)
+    return decisions.follow_through(made, materialize(exchanges(messages)), window_days)

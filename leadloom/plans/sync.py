@@ -16,6 +16,8 @@ from leadloom.operators.upsert import (
     assign_batches,
     field_changes,
     plan_changes,
+    with_actions,
+    writable,
 )
 from leadloom.plans.downloads import load_listed_leads, load_listed_rows, load_scraped_records
 from leadloom.sources import listings, scrapes
@@ -54,17 +56,20 @@ def lead_history_dates(
     )
 
 
-def _export(people: DataFrame, key: str, output_dir: str) -> DataFrame:
-    """Write the CSV export, numbered in key order, and return its rows, now computed and stored."""
-    numbered = with_position(people, [key], "row_index")
-    write_csv(numbered, f"{output_dir}/export")
-    return numbered
-
+def _export_and_queue(
+    people: DataFrame, key: str, protected: Sequence[str], batch_size: int, output_dir: str
+) -> DataFrame:
+    """Write the export and the requests for a rollup with actions, and return its changes.
 
-def _queue_requests(changes: DataFrame, batch_size: int, output_dir: str) -> None:
+    Numbering the rows stores them, so the rollup is computed once for all that follows.
+    """
+    numbered = with_position(people, [key], "row_index")
+    changes = writable(normalize_missing(numbered), key, protected)
+    write_csv(numbered.drop("action", "row_id"), f"{output_dir}/export")
     members = changes.drop("action", "row_id", "row_index").columns
     batches = assign_batches(changes, ["row_index"], batch_size)
     write_requests(batches, members, f"{output_dir}/requests")
+    return changes.drop("row_index")
 
 
 def engagement_csv_export(
@@ -75,9 +80,10 @@ def engagement_csv_export(
     sources: Sequence[str] = SOURCES,
 ) -> DataFrame:
     """Export the rollup as numbered CSV rows under ``export``, and return them as read back."""
-    output_dir = output_folder(spark, output_dir)
-    exported = _export(engagement_rollup(spark, data_dir, sources=sources), KEY, output_dir)
-    return normalize_missing(read_csv(spark, f"{output_dir}/export", exported.schema))
+    location = f"{output_folder(spark, output_dir)}/export"
+    numbered = with_position(engagement_rollup(spark, data_dir, sources=sources), [KEY], "row_index")
+    write_csv(numbered, location)
+    return normalize_missing(read_csv(spark, location, numbered.schema))
 
 
 def engagement_sync(
@@ -107,11 +113,10 @@ def engagement_sync(
     if key != KEY:
         people = keep_first(people, [key], [KEY])
 
-    exported = _export(people, key, output_dir)
-    changes = materialize(plan_changes(normalize_missing(exported), contacts, key, protected))
-    _queue_requests(changes, batch_size, output_dir)
+    planned = with_actions(people, contacts, key)
+    changes = _export_and_queue(planned, key, protected, batch_size, output_dir)
     # A source that the table has not seen before brings two new count columns.
-    widened = contacts.unionByName(exported.drop("row_index").limit(0), allowMissingColumns=True)
+    widened = contacts.unionByName(people.limit(0), allowMissingColumns=True)
     return publish(apply_changes(widened, changes, key), f"{output_dir}/contacts")
 
 
@@ -136,10 +141,8 @@ def engagement_sync_from_responses(
     existing = load_listed_rows(responses, output_dir, ["row_id", KEY])
 
     people = rollup.roll_up(records, leads, sources, scrapes.RECORD_ORDER, scrapes.LEAD_ORDER)
-    cleaned = normalize_missing(_export(people, KEY, output_dir))
-    changes = materialize(plan_changes(cleaned, existing, KEY, protected, listings.ROW_ORDER))
-    _queue_requests(changes, batch_size, output_dir)
-    return changes.drop("row_index")
+    planned = with_actions(people, existing, KEY, listings.ROW_ORDER)
+    return _export_and_queue(planned, KEY, protected, batch_size, output_dir)
 
 
 def sync_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Without this, a downloaded body that names a member twice counts as unreadable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

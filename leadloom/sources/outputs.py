@@ -59,6 +59,14 @@ def publish(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) ->
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def append(rows: DataFrame, location: str) -> DataFrame:
+    """Add the rows to a Parquet table that consists of all its versions, and return that table."""
+    output = Output(rows.sparkSession, location)
+    with output.new_version() as folder:
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(*output.versions().values())
+
+
 def read_published(
     spark: SparkSession, location: str, schema: StructType | None = None
 ) -> DataFrame:

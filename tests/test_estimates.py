@@ -7,7 +7,7 @@ import pytest
 
 from leadloom.operators import sketches
 from leadloom.plans import audience, messages
-from tests.support import rows_of, stated_rows
+from tests.support import assert_same_rows, rows_of, stated_rows, table_rows, write_tables
 
 
 def grouped(rows: list[dict], by: tuple[str, ...], value: str) -> dict[tuple, list]:
@@ -34,6 +34,17 @@ def test_post_reach(spark, data_dir):
     assert reach == {k[0]: (len(set(scrapes[k])), about(len(set(people[k])))) for k in people}
 
 
+def test_post_reach_can_be_built_up_from_overlapping_deliveries(spark, awkward_dir, tmp_path):
+    records = table_rows(awkward_dir, "engagements")
+
+    for run, numbers in enumerate([(1, 2), (2, 5, 6)]):
+        delivered = [row for row in records if row["snapshot_no"] in numbers]
+        data_dir = write_tables(tmp_path / str(run), engagements=delivered)
+        reach = audience.approx_post_reach(spark, data_dir, str(tmp_path))
+
+    assert_same_rows(reach, audience.approx_post_reach(spark, awkward_dir))
+
+
 def test_rolling_audience(spark, data_dir):
     keys = grouped(stated_rows("timed_records", data_dir), ("source", "day"), "profile_key")
 
