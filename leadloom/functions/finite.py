@@ -89,7 +89,8 @@ def _path_within(value: Column, kind: DataType) -> Column:
         return F.lit(None).cast("string")
     if isinstance(kind, StructType):
         fields = _float_fields(kind)
-        return F.coalesce(*[_behind(F.lit(f".{f.name}"), value[f.name], f.dataType) for f in fields])
+        paths = [_behind(F.lit(f".{f.name}"), value[f.name], f.dataType) for f in fields]
+        return F.coalesce(*paths)
     if isinstance(kind, ArrayType):
         paths = F.transform(
             value, lambda entry, i: _behind(F.format_string("[%s]", i), entry, kind.elementType)

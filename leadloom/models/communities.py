@@ -12,7 +12,7 @@ def _best_response(linked: DataFrame, side: str, others: DataFrame, communities:
     numbers = range(communities)
     shares = ", ".join(f"sum(IF(community = {c}, links, 0)) / sum(links)" for c in numbers)
     gains = ", ".join(f"links_to_{c} - links * shares[{c}]" for c in numbers)
-    return (
+    return materialize(
         linked.groupBy(side)
         .agg(
             F.expr("count(*) AS links"),
@@ -41,8 +41,8 @@ def find_communities(links: DataFrame, communities: int = 16, passes: int = 4) -
     )
     with edges_by(links, "post_urn") as from_posts, edges_by(links, "profile_key") as from_people:
         for _ in range(passes):
-            people = materialize(_best_response(from_posts(posts), "profile_key", posts, communities))
-            posts = materialize(_best_response(from_people(people), "post_urn", people, communities))
-    return people.selectExpr("'person' AS node_kind", "profile_key AS node", "links", "community").union(
-        posts.selectExpr("'post'", "post_urn", "links", "community")
-    )
+            people = _best_response(from_posts(posts), "profile_key", posts, communities)
+            posts = _best_response(from_people(people), "post_urn", people, communities)
+    person_nodes = people.selectExpr("'person' AS node_kind", "*")
+    post_nodes = posts.selectExpr("'post' AS node_kind", "*")
+    return person_nodes.union(post_nodes).withColumnRenamed("profile_key", "node")

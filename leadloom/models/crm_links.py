@@ -49,7 +49,7 @@ def _identities(engagements: DataFrame, leads: DataFrame) -> tuple[DataFrame, Da
 
 
 def _with_split(crm: DataFrame, aliases: DataFrame) -> DataFrame:
-    keys = aliases.where("profile_key <> ''").selectExpr("profile_key AS crm_key", "true AS engaged")
+    keys = aliases.selectExpr("profile_key AS crm_key", "true AS engaged").where("crm_key <> ''")
     return lookup(keyed_crm(crm.distinct()), keys.distinct(), ["crm_key"]).select(
         "crm_id",
         F.expr("IF(engaged, IF(crm_id % 5 = 0, 'test', 'train'), 'open') AS split"),
@@ -63,12 +63,13 @@ def _alias_matches(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each CRM row with the aliases that its name may mean: misspelt, reversed or abbreviated."""
     surname_last = F.regexp_replace("crm_name", r"(?s)\A\s*([^,]+,|\S+)(.*)", "$2 $1")
     readings = (
-        rows.select("crm_id", "employer", F.explode(F.array("crm_name", surname_last)).alias("name"))
+        rows.withColumn("name", F.explode(F.array("crm_name", surname_last)))
         .select("crm_id", "employer", _plain_name("name").alias("probe"))
         .where("probe <> ''")
     )
     targets = aliases.where("alias <> ''").selectExpr("alias AS target").distinct()
-    spelt_out = similar_texts(readings.select("probe"), targets).selectExpr("*", "false AS abbreviated")
+    near = similar_texts(readings.select("probe"), targets)
+    spelt_out = near.selectExpr("*", "false AS abbreviated")
     initialled = targets.where(r"target RLIKE r'\A\S\S+ '").selectExpr(
         r"regexp_replace(target, r'\A(\S)\S+', '$1') AS probe", "target", "0", "true"
     )
@@ -86,8 +87,8 @@ def _candidates(rows: DataFrame, aliases: DataFrame, employers: DataFrame) -> Da
     at_employer = aliases.join(employers, "profile_key").groupBy("alias", "employer").agg(*bearers)
     matches = materialize(_alias_matches(rows, aliases))
     colleagues = lookup(matches, at_employer, ["alias", "employer"], "inner")
-    others = lookup(matches, anywhere, ["alias"], "inner")
-    found = colleagues.selectExpr("*", "true AS same_employer").union(others.selectExpr("*", "false"))
+    others = lookup(matches, anywhere, ["alias"], "inner").selectExpr("*", "false AS same_employer")
+    found = colleagues.selectExpr("*", "true AS same_employer").union(others)
     strongest = [F.desc("same_employer"), "abbreviated", "distance", "namesakes", "alias"]
     return keep_first(found, ["crm_id", "candidate"], strongest)
 
@@ -124,7 +125,8 @@ def link_quality(links: DataFrame, people: DataFrame, crm: DataFrame) -> DataFra
     by_name = people.groupBy(F.expr("full_name AS crm_name")).agg(
         F.expr("min(profile_key) AS baseline_key")
     )
-    tested = links.where("split = 'test'").join(crm.select("crm_id", "crm_name").distinct(), "crm_id")
+    names = crm.select("crm_id", "crm_name").distinct()
+    tested = links.where("split = 'test'").join(names, "crm_id")
     return lookup(tested, by_name, ["crm_name"]).selectExpr(
         "count(*) AS test_rows",
         "count_if(predicted_key = url_key) AS right_links",

@@ -51,7 +51,8 @@ def _votes(known: DataFrame) -> DataFrame:
     audiences = known.selectExpr("post AS set_id", "profile_key AS element")
     return similar_sets(audiences, MIN_SIMILARITY, MIN_SHARED_PEOPLE).selectExpr(
         f"""stack(2, set_a, set_b, shared * 1000000 DIV (size_a + {_DOUBT}),
-                     set_b, set_a, shared * 1000000 DIV (size_b + {_DOUBT})) AS (voter, post, vote)"""
+                     set_b, set_a, shared * 1000000 DIV (size_b + {_DOUBT}))
+            AS (voter, post, vote)"""
     )
 
 

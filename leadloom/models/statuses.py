@@ -16,7 +16,7 @@ _HASHED_FEATURES = 2**14
 
 
 def _traits() -> Column:
-    """The words of a person's title, headline and company, their degree and their activity levels."""
+    """The words of a person's title, headline and company, with degree and activity levels."""
     described = words(F.concat_ws(" ", "job_title", "headline", "company_name"))
     levels = [F.expr(f"concat('{name}=', int(log2(1 + {name})))") for name in count_columns()]
     return F.array_union(described, F.array(F.expr("concat_ws('=', 'degree', degree)"), *levels))

@@ -32,7 +32,7 @@ def post_stats(engagements: DataFrame) -> DataFrame:
     """Each post's likes and comments, the distinct people behind them, and when it was active."""
     per_person = (
         _records_with_posts(engagements)
-        .selectExpr("profile_key", "day", "stack(2, true, liked, false, commented) AS (like, posts)")
+        .selectExpr("*", "stack(2, true, liked, false, commented) AS (like, posts)")
         .withColumn("post_urn", F.explode("posts"))
         .groupBy("post_urn", "profile_key")
         .agg(
@@ -81,7 +81,7 @@ def distinct_activity(engagements: DataFrame) -> DataFrame:
 
 
 def company_totals(people: DataFrame) -> DataFrame:
-    """Total the rollup, with ``in_crm`` added, per company, under the name most of its people use."""
+    """Total the rollup, with ``in_crm`` added, per company, under its most usual name."""
     per_spelling = (
         people.where("company_id <> ''")
         .withColumns({"likes": _all_sources("likes"), "comments": _all_sources("comments")})
@@ -133,7 +133,7 @@ def daily_trend(records: DataFrame) -> DataFrame:
     )
     counts = ("records", "people", "new_people")
     return (
-        active_days.selectExpr("*", f"coalesce(lead(day) OVER ({in_order}) - 1, day) AS quiet_until")
+        active_days.withColumn("quiet_until", F.expr(f"nvl(lead(day) OVER ({in_order}) - 1, day)"))
         .selectExpr("source", "posexplode(sequence(day, quiet_until)) AS (since, day)", *counts)
         .selectExpr("source", "day", *[f"IF(since = 0, {name}, 0) AS {name}" for name in counts])
         .selectExpr(

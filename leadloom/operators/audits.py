@@ -87,7 +87,7 @@ def reconcile_contacts(engagements: DataFrame, contacts: DataFrame) -> DataFrame
 
 
 def lead_fanout(engagements: DataFrame, leads: DataFrame) -> DataFrame:
-    """The keys that several leads share, and the likes and comments that this adds to the rollup."""
+    """The keys that several leads share, and the likes and comments this adds to the rollup."""
     repeated = (
         keyed_leads(leads.where("slug IS NOT NULL"))
         .groupBy("profile_key")

@@ -27,7 +27,7 @@ def _attributed_messages(messages: DataFrame) -> DataFrame:
 
 
 def replies(messages: DataFrame) -> DataFrame:
-    """The messages that follow someone else's in their conversation, with the ``delay`` in seconds."""
+    """The messages that follow someone else's in a conversation, with the ``delay`` in seconds."""
     turns = _attributed_messages(messages).select(
         "conversation_id", "sent", "message_id", "sender_key"
     )

@@ -136,7 +136,7 @@ def fuzzy_matches(people: DataFrame, crm: DataFrame, max_distance: int = 2) -> D
 
 
 def misplaced_urls(people: DataFrame, crm: DataFrame) -> DataFrame:
-    """The CRM rows whose URL leads to one engaged person while their name is that of just one other.
+    """The CRM rows whose URL leads to one person while their name is that of just one other.
 
     Such a row wins the match of both people. Names are compared folded.
     """
@@ -252,9 +252,8 @@ def cluster_identities(people: DataFrame, crm: DataFrame) -> DataFrame:
     start and their pairs are never built. What remains to be followed are the few key matches
     between different nodes.
     """
-    everyone = people.select("profile_key", "full_name").unionByName(
-        _distinct_matchable(crm).withColumnRenamed("crm_name", "full_name"), allowMissingColumns=True
-    )
+    rows = _distinct_matchable(crm).withColumnRenamed("crm_name", "full_name")
+    everyone = people.select("profile_key", "full_name").unionByName(rows, allowMissingColumns=True)
     linking_names = everyone.groupBy("full_name").agg(
         F.expr("count(profile_key) > 0 AND count(crm_id) > 0 AS links")
     )

@@ -27,14 +27,18 @@ def comments_by_post(engagements: DataFrame) -> DataFrame:
     return (
         engagements.where("comment_url IS NOT NULL AND comments IS NOT NULL")
         .withColumns({"posts": post_urns("comment_url"), "texts": items("comments")})
-        .selectExpr("record_id", "texts", "reverse(slice(posts, 1, size(texts))) AS last_first")
         .selectExpr(
             "record_id",
-            """inline(transform(array_distinct(last_first), post -> struct(
-                   post AS post_urn,
-                   texts[size(last_first) - int(array_position(last_first, post))] AS comment_text
-               )))""",
+            """sort_array(transform(
+                   slice(posts, 1, size(texts)),
+                   (post, i) -> struct(post AS post_urn, i AS turn, texts[i] AS comment_text)
+               )) AS pairs""",
         )
+        .selectExpr(
+            "record_id",
+            "inline(filter(pairs, (pair, i) -> NOT pair.post_urn <=> get(pairs, i + 1).post_urn))",
+        )
+        .drop("turn")
     )
 
 

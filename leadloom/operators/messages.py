@@ -39,7 +39,8 @@ def profile_traffic(messages: DataFrame, order: Sequence[str] = ("message_id",))
         "sent_at",
         f"struct({', '.join(order)}) AS arrival",
     )
-    return ends.where("profile IS NOT NULL").groupBy("profile").agg(_side("sent"), _side("received"))
+    named_ends = ends.where("profile IS NOT NULL")
+    return named_ends.groupBy("profile").agg(_side("sent"), _side("received"))
 
 
 def summary_rows(traffic: DataFrame) -> DataFrame:

@@ -109,13 +109,12 @@ def _slice_number(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column
     chosen = sample.agg(F.filter(places, lambda _, i: i % step == 0).alias("cuts"))
     text, count = chosen.select(F.to_json("cuts"), F.size("cuts")).first()
     cuts = F.from_json(F.lit(text), ArrayType(rows.select(*hot.keys, *order).schema))
+
+    def binary_search(passed: Column, stride: Column) -> Column:
+        return passed + F.when(F.get(cuts, passed + stride - 1) <= place, stride).otherwise(0)
+
     strides = F.lit([2**power for power in range(count.bit_length(), -1, -1)])
-    binary_search = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda below, stride: below + or_zero(F.when(F.get(cuts, below + stride - 1) <= place, stride)),
-    )
-    return F.when(is_hot, binary_search).otherwise(-1)
+    return F.when(is_hot, F.aggregate(strides, F.lit(0), binary_search)).otherwise(-1)
 
 
 def scan_in_order(
@@ -175,25 +174,17 @@ def as_of_join(
     or the row has no time. Both tables are merged into one timeline instead of being paired, so
     the work is linear however many rows and events a key has.
     """
-    events_first = inclusive != forward
-
-    def on_timeline(table: DataFrame, order: tuple[str, str], turn: int, payload: Column):
-        time, tie = order
-        return table.select(
-            *keys,
-            F.col(time).alias("_time"),
-            F.lit(turn).alias("_turn"),
-            F.col(tie).alias("_tie"),
-            payload,
-        )
 
-    def values(table: DataFrame) -> Column:
-        return F.struct(*[column for column in table.columns if column not in keys])
+    def on_timeline(table: DataFrame, order: tuple[str, str], turn: int, payload: str) -> DataFrame:
+        values = F.struct(*[column for column in table.columns if column not in keys])
+        placed = table.select(*keys, *order, F.lit(turn), values)
+        return placed.toDF(*keys, "_time", "_tie", "_turn", payload)
 
-    timed_events = events.dropna(subset=[*keys, event_order[0]])
-    timeline = on_timeline(rows, row_order, 0, values(rows).alias("_row")).unionByName(
-        on_timeline(timed_events, event_order, -1 if events_first else 1, values(events).alias("_event")),
-        allowMissingColumns=True,
+    # At one instant, events take their turn before or after the rows, whose turn is 0.
+    event_turn = -1 if inclusive != forward else 1
+    usable = events.dropna(subset=[*keys, event_order[0]])
+    timeline = on_timeline(rows, row_order, 0, "_row").unionByName(
+        on_timeline(usable, event_order, event_turn, "_event"), allowMissingColumns=True
     )
     nearest = upcoming("_event") if forward else latest("_event")
     return (

@@ -38,7 +38,7 @@ def union_sources(scrapes: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def keyed_records(engagements: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
-    """The records that name a profile, with its ``profile_key`` and their page's ``source_rank``."""
+    """The records that name a profile, with its ``profile_key`` and their ``source_rank``."""
     return engagements.where("profile_url IS NOT NULL").withColumns(
         {
             "profile_key": profile_key("profile_url"),

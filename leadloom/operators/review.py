@@ -164,6 +164,7 @@ def funnel(
         .transform(with_latest_decision, decisions)
         .transform(with_contact_status, connections, messages)
         .transform(with_crm_presence, crm)
-        .groupBy(F.expr("first.source AS first_source"), month_of("first.seen").alias("first_month"))
+        .withColumns({"first_source": F.col("first.source"), "first_month": month_of("first.seen")})
+        .groupBy("first_source", "first_month")
         .agg(*counts)
     )

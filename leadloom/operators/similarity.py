@@ -5,6 +5,7 @@ check only the pairs that remain. Nothing is capped or sampled, so no pair is mi
 """
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations, combinations_with_replacement, product
 
@@ -17,34 +18,36 @@ from leadloom.workspace import materialize
 
 _INTACT_SEGMENTS = 3
 
+# A second witness spares most pairs their check. That is worth a join this many times as large.
+_SECOND_WITNESS_ALLOWANCE = 4
 
-def similar_sets(
-    members: DataFrame, threshold: float, min_shared: int = 1, min_size: int = 1
-) -> DataFrame:
-    """All pairs of sets with a Jaccard similarity of at least ``threshold``.
 
-    ``members`` is a stored table of distinct ``set_id`` and ``element`` pairs. The result has
-    ``set_a`` < ``set_b``, their ``size_a`` and ``size_b``, ``shared`` and ``similarity``.
+@dataclass(frozen=True)
+class _Overlap:
+    """SQL for how many elements two sets must share, in whole numbers so that no tie is lost."""
 
-    This is prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-    Detection", 2008). Order each set from its rarest element to its commonest. If two sets share n
-    elements, the first two of those are followed by n - 2 more in both. So a set's commonest
-    elements never need to be joined on, and those are the ones that would pair everything.
-    """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"The threshold must lie above 0 and at most at 1, not {threshold}")
-    # Whole numbers keep a pair that lies exactly on the threshold from being rounded away.
-    part, whole = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
-    min_size = max(min_size, min_shared)
-    min_shared = max(min_shared, math.ceil(Fraction(2 * min_size * part, part + whole)))
+    threshold: Fraction
+    min_shared: int
+    min_size: int
+
+    def between(self, size_a: str, size_b: str) -> str:
+        part, whole = (self.threshold / (1 + self.threshold)).as_integer_ratio()
+        by_ratio = f"(({size_a} + {size_b}) * {part} + {whole - 1}) DIV {whole}"
+        return f"greatest({by_ratio}, {self.min_shared})"
+
+    def with_larger_set(self) -> str:
+        return self.between("size", "size")
 
-    def overlap_needed(size_a: str, size_b: str) -> str:
-        by_ratio = f"(({size_a} + {size_b}) * {part} + {part + whole - 1}) DIV {part + whole}"
-        return f"greatest({by_ratio}, {min_shared})"
+    def with_smaller_set(self) -> str:
+        part, whole = self.threshold.as_integer_ratio()
+        smallest = f"greatest((size * {part} + {whole - 1}) DIV {whole}, {self.min_size})"
+        return self.between("size", smallest)
 
-    witnesses = min(2, min_shared)
+
+def _rarest_first(members: DataFrame, min_size: int) -> DataFrame:
+    """Give each member its set's ``size``, and how many elements are ``remaining`` from it on."""
     frequencies = members.groupBy("element").agg(F.expr("count(*) AS frequency"))
-    ranked = materialize(
+    return (
         scan_in_order(
             lookup(members, frequencies, ["element"]),
             ["set_id"],
@@ -55,39 +58,77 @@ def similar_sets(
         )
         .withColumn("size", F.expr("place + remaining - 1"))
         .where(f"size >= {min_size} AND frequency > 1")
-        .selectExpr("element", "set_id", "size", f"remaining + {witnesses - 1} AS room")
+        .select("element", "set_id", "size", "remaining")
     )
 
-    # The smaller set of a pair has a partner of at least its own size, the larger one of at least
-    # the threshold's share of its size.
-    least_partner = f"greatest((size * {part} + {whole - 1}) DIV {whole}, {min_size})"
-    smaller = ranked.where(f"room >= {overlap_needed('size', 'size')}").toDF(
-        "element", "small", "small_size", "small_room"
+
+def _affordable_witnesses(ranked: DataFrame, overlap: _Overlap) -> int:
+    """Two, unless the longer prefixes that this takes would reach a very common element."""
+    if overlap.min_shared < 2:
+        return 1
+    pairs = [
+        F.expr(
+            f"""double(count_if(remaining + {slack} >= {overlap.with_larger_set()}))
+                * count_if(remaining + {slack} >= {overlap.with_smaller_set()}) AS pairs_{slack}"""
+        )
+        for slack in (0, 1)
+    ]
+    one, two = ranked.groupBy("element").agg(*pairs).groupBy().sum("pairs_0", "pairs_1").first()
+    return 2 if one and two <= _SECOND_WITNESS_ALLOWANCE * one else 1
+
+
+def _candidate_sets(ranked: DataFrame, overlap: _Overlap) -> DataFrame:
+    """The pairs of a ``small`` and a ``large`` set whose prefixes have enough ``matches``."""
+    witnesses = _affordable_witnesses(ranked, overlap)
+    slack = witnesses - 1
+    small = ranked.where(f"remaining + {slack} >= {overlap.with_larger_set()}").toDF(
+        "element", "small", "small_size", "small_remaining"
     )
-    larger = ranked.where(f"room >= {overlap_needed('size', least_partner)}").toDF(
-        "element", "large", "large_size", "large_room"
+    large = ranked.where(f"remaining + {slack} >= {overlap.with_smaller_set()}").toDF(
+        "element", "large", "large_size", "large_remaining"
     )
-    needed = overlap_needed("small_size", "large_size")
-    pair = ["small", "large", "small_size", "large_size"]
-    candidates = (
-        salted_join(larger, smaller, find_hot_keys(larger, ["element"]))
+    return (
+        salted_join(large, small, find_hot_keys(large, ["element"]))
+        .withColumn("needed", F.expr(overlap.between("small_size", "large_size")))
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
-        .where(f"least(small_room, large_room, small_size) >= {needed}")
-        .groupBy(*pair)
-        .agg(F.expr("count(*) AS matches"), F.expr("min(small_room) AS last_match"))
+        .where(f"needed <= least(small_size, small_remaining + {slack}, large_remaining + {slack})")
+        .groupBy("small", "large", "small_size", "large_size")
+        .agg(F.expr("count(*) AS matches"), F.expr("min(small_remaining) AS last_match"))
         .where(f"matches >= {witnesses}")
     )
 
-    # Everything shared before the last match has been counted, so checking resumes there.
-    small_members = ranked.selectExpr("set_id AS small", "element", "room")
+
+def similar_sets(
+    members: DataFrame, threshold: float, min_shared: int = 1, min_size: int = 1
+) -> DataFrame:
+    """All pairs of sets with a Jaccard similarity of at least ``threshold``.
+
+    ``members`` is a stored table of distinct ``set_id`` and ``element`` pairs. The result has
+    ``set_a`` < ``set_b``, their ``size_a`` and ``size_b``, ``shared`` and ``similarity``.
+
+    This is prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+    Detection", 2008). Order each set from its rarest element to its commonest. If two sets share n
+    elements, the first of those, their *witness*, is followed by n - 1 more in both. So a set's
+    commonest elements are never joined on, and those are the ones that would pair everything.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"The threshold must lie above 0 and at most at 1, not {threshold}")
+    ratio = Fraction(threshold).limit_denominator(10_000)
+    min_size = max(min_size, min_shared)
+    implied = math.ceil(2 * min_size * ratio / (1 + ratio))
+    overlap = _Overlap(ratio, max(min_shared, implied), min_size)
+
+    ranked = materialize(_rarest_first(members, min_size))
+    small_members = ranked.selectExpr("set_id AS small", "element", "remaining")
     large_members = ranked.selectExpr("set_id AS large", "element")
+    # Everything shared before the last match has been counted, so the check resumes there.
     return (
-        lookup(small_members, candidates, ["small"], "inner")
-        .where("room <= last_match")
+        lookup(small_members, _candidate_sets(ranked, overlap), ["small"], "inner")
+        .where("remaining <= last_match")
         .join(large_members, ["large", "element"], "left_semi")
-        .groupBy(*pair, "matches")
+        .groupBy("small", "large", "small_size", "large_size", "matches")
         .agg(F.expr("matches + count(*) - 1 AS shared"))
-        .where(f"shared >= {needed}")
+        .where(f"shared >= {overlap.between('small_size', 'large_size')}")
         .selectExpr(
             "least(small, large) AS set_a",
             "greatest(small, large) AS set_b",

@@ -71,7 +71,7 @@ def audience_overlap(monthly: DataFrame, precision: int = PRECISION) -> DataFram
     The result has a row for every such pair of months, so the calendar alone sets its size.
     """
     company, personal = (
-        monthly.where(f"source = '{page}'").selectExpr(f"month AS {page}_month", f"sketch AS {page}")
+        monthly.where(f"source = '{page}'").select("month", "sketch").toDF(f"{page}_month", page)
         for page in ("company", "personal")
     )
     personal_months = personal.agg(F.collect_list("personal_month")).scalar()

@@ -53,5 +53,5 @@ def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vital signs of each scrape, to spot one that is cut short, garbled or flooded by one profile."""
+    """Vital signs of each scrape, to spot one that is cut short, garbled or flooded by a bot."""
     return audits.snapshot_health(read_table(spark, data_dir, "engagements"))

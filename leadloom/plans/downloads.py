@@ -138,7 +138,7 @@ def inbox_download_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each inbox download, how complete it is and at which page to resume it."""
     responses = read_table(spark, data_dir, "saved_responses")
     pages = inbox.parse_inbox_pages(responses)
-    outline = pages.select("fetch_id", "page_no", pages.content.dropFields("messages").alias("content"))
+    outline = pages.drop("body").withColumn("content", pages.content.dropFields("messages"))
     return inbox.download_gaps(responses, materialize(outline))
 
 

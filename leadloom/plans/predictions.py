@@ -66,7 +66,11 @@ def post_recommendations(
 
 
 def crm_link_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_confidence: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    min_confidence: float = 0.5,
 ) -> DataFrame:
     """The engaged person that each CRM record most likely describes, by name and company."""
     output_dir = output_folder(spark, output_dir)

@@ -19,7 +19,7 @@ def _engaged_keys(engagements: DataFrame) -> DataFrame:
 
 
 def lead_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One wide row per person from engagement, leads, CRM and messages, also as a CSV ``report``."""
+    """One wide row per person from engagement, leads, CRM and messages, also as CSV ``report``."""
     inputs = read_tables(spark, data_dir, "engagements", "leads", "crm_people", "messages")
     report = materialize(review.wide_report(*inputs))
     write_csv(report, f"{output_folder(spark, output_dir)}/report")
@@ -79,7 +79,7 @@ def lead_priority_score(
 
 
 def lead_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many people were reviewed, qualified, contacted and in the CRM, by first page and month."""
+    """How many people got through review, contact and the CRM, by their first page and month."""
     names = ("engagements", "dispositions", "connections", "messages", "crm_people")
     return review.funnel(*read_tables(spark, data_dir, *names))
 

@@ -1,4 +1,4 @@
-"""What the jobs return, stated plainly in DuckDB SQL. The tests compare each job with its statement.
+"""What the jobs return, stated in DuckDB SQL. The tests compare each job with its statement.
 
 The statements favour clarity over scale, and no job runs them. A line ``-- uses: a, b`` names the
 other statements that one builds on.

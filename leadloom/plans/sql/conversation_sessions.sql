@@ -2,7 +2,8 @@
 SELECT conversation_id, min(sent) AS started_at, max(sent) AS ended_at, count(*) AS message_count,
     count(DISTINCT nullif(sender_key, '')) AS senders
 FROM (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY conversation_id ORDER BY sent) AS session_no
+    SELECT *,
+        count(*) FILTER (opens) OVER (PARTITION BY conversation_id ORDER BY sent) AS session_no
     FROM (
         SELECT *, sent > lag(sent) OVER (PARTITION BY conversation_id ORDER BY sent)
             + INTERVAL 30 MINUTE AS opens

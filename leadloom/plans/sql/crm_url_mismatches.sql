@@ -1,6 +1,7 @@
 -- uses: engagement_rollup, keyed_crm
 WITH named AS (
-    SELECT profile_key, full_name, trim(regexp_replace(lower(full_name), ' +', ' ', 'g'), ' ') AS folded
+    SELECT profile_key, full_name,
+        trim(regexp_replace(lower(full_name), ' +', ' ', 'g'), ' ') AS folded
     FROM engagement_rollup
     WHERE folded <> ''
 )

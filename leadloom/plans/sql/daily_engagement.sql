@@ -7,6 +7,7 @@ FROM (
     SELECT *, coalesce(seen < max(seen) OVER lower_snapshots - INTERVAL 7 DAY, false) AS late
     FROM parsed_records
     WHERE seen IS NOT NULL
-    WINDOW lower_snapshots AS (ORDER BY snapshot_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW lower_snapshots AS (
+        ORDER BY snapshot_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 GROUP BY ALL

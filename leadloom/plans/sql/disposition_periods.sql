@@ -3,7 +3,8 @@ SELECT profile_key, period_no::INT AS period_no, status, reason, min(decided_at)
     lead(period_no) OVER periods IS NULL AS is_current,
     count(*) AS decisions
 FROM (
-    SELECT *, count_if(opens) OVER (PARTITION BY profile_key ORDER BY decided_at, decision_id) AS period_no
+    SELECT *, count_if(opens)
+        OVER (PARTITION BY profile_key ORDER BY decided_at, decision_id) AS period_no
     FROM (
         SELECT *, [status, reason] IS DISTINCT FROM lag([status, reason])
             OVER (PARTITION BY profile_key ORDER BY decided_at, decision_id) AS opens

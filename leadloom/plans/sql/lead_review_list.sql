@@ -10,6 +10,7 @@ JOIN route_by_disposition USING (profile_key)
 LEFT JOIN (
     FROM previous_engagement
     WHERE record_id IN (
-        SELECT last(record_id ORDER BY seen, source, record_id) FROM timed_records GROUP BY profile_key
+        SELECT last(record_id ORDER BY seen, source, record_id)
+        FROM timed_records GROUP BY profile_key
     )
 ) USING (profile_key)

@@ -1,6 +1,6 @@
 -- uses: timed_records
 SELECT source, month,
-    (row_number() OVER (PARTITION BY source, month ORDER BY likes + comments DESC, profile_key))::INT
+    row_number() OVER (PARTITION BY source, month ORDER BY likes + comments DESC, profile_key)::INT
         AS place,
     profile_key, likes, comments
 FROM (

@@ -1,11 +1,11 @@
 -- uses: upsert_request_batches
 SELECT b.profile_key,
-    CASE WHEN action = 'update' OR batch_no < (
-        SELECT ceil(count(DISTINCT batch_no) / 2) FROM upsert_request_batches WHERE action = 'create'
-    ) THEN action END AS first_action,
-    CASE WHEN action = 'update' OR batch_no < (
-        SELECT ceil(count(DISTINCT batch_no) / 2) FROM upsert_request_batches WHERE action = 'create'
-    ) THEN 'update' ELSE 'create' END AS second_action,
+    CASE WHEN applied THEN action END AS first_action,
+    if(applied, 'update', 'create') AS second_action,
     greatest(1, (SELECT count(*) FROM contacts WHERE profile_key = b.profile_key)) AS table_rows,
     row_id, b.job_title, b.score, tags
-FROM upsert_request_batches b LEFT JOIN contacts USING (row_id)
+FROM (
+    SELECT *, action = 'update'
+        OR batch_no < ceil(count(DISTINCT batch_no) OVER (PARTITION BY action) / 2) AS applied
+    FROM upsert_request_batches
+) b LEFT JOIN contacts USING (row_id)

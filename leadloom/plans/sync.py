@@ -25,7 +25,7 @@ from leadloom.sources.csv_files import read_csv, write_csv
 from leadloom.sources.outputs import publish, read_published
 from leadloom.sources.requests import write_requests
 from leadloom.sources.tables import read_checked, read_table, read_tables
-from leadloom.workspace import materialize, output_folder
+from leadloom.workspace import output_folder
 
 
 def engagement_rollup(
@@ -81,7 +81,8 @@ def engagement_csv_export(
 ) -> DataFrame:
     """Export the rollup as numbered CSV rows under ``export``, and return them as read back."""
     location = f"{output_folder(spark, output_dir)}/export"
-    numbered = with_position(engagement_rollup(spark, data_dir, sources=sources), [KEY], "row_index")
+    people = engagement_rollup(spark, data_dir, sources=sources)
+    numbered = with_position(people, [KEY], "row_index")
     write_csv(numbered, location)
     return normalize_missing(read_csv(spark, location, numbered.schema))
 
@@ -132,7 +133,7 @@ def engagement_sync_from_responses(
 ) -> DataFrame:
     """Run the sync straight from raw downloads, and return the updates and creates it queued.
 
-    Writes the ``quarantine`` of whatever could not be read, the CSV ``export`` and the ``requests``.
+    Writes the ``quarantine`` of what could not be read, the CSV ``export`` and the ``requests``.
     """
     output_dir = output_folder(spark, output_dir)
     runs, responses = read_tables(spark, data_dir, "scrape_runs", "saved_responses")

@@ -42,7 +42,7 @@ def _all_readable(parsed: DataFrame) -> DataFrame:
 
 
 def read_scrapes(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The records of result files, given a path for each source label. A broken file is an error."""
+    """The records of result files, given a path per source label. A broken file is an error."""
 
     def records(path: str) -> DataFrame:
         files = scrapes.parse_result_files(read_responses(spark, path, "result"))

@@ -58,8 +58,8 @@ class ResultLoader:
             "url",
             "response_id",
             "content IS NOT NULL AS readable",
-            "coalesce(array_size(content), 0L) AS records",
-            "coalesce(array_size(filter(content, r -> r.profileUrl IS NULL)), 0L) AS keyless_records",
+            "nvl(array_size(content), 0L) AS records",
+            "nvl(array_size(filter(content, r -> r.profileUrl IS NULL)), 0L) AS keyless_records",
         )
         self.records.add(file_records(files, "url", "response_id"), batch_id)
         self.quarantine.add(unreadable(files), batch_id)

@@ -104,7 +104,7 @@ def count_by_day(engagements: DataFrame, output_dir: str, grace_days: int = 7) -
 def raise_new_lead_alerts(
     engagements: DataFrame, leads: DataFrame, contacts: DataFrame, crm: DataFrame, output_dir: str
 ) -> DataFrame:
-    """Append one alert, with lead details, when a person unknown to contacts and CRM first engages."""
+    """Append one alert, with lead details, when someone new to contacts and CRM first engages."""
     alerts = BatchTable(engagements.sparkSession, f"{output_dir}/alerts", _ALERTS)
     known = contacts.select("profile_key").union(crm.select(profile_key("crm_url"))).distinct()
     details = keep_first(keyed_leads(leads), ["profile_key"], ["lead_id"]).select(

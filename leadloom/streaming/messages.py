@@ -54,7 +54,8 @@ def keep_sessions(messages: DataFrame, output_dir: str, gap_minutes: int = 30) -
         if batch_id > 0:
             conversations = touched.select("conversation_id").distinct()
             earlier = activity.read(before=batch_id)
-            touched = touched.union(lookup(earlier, conversations, ["conversation_id"], "left_semi"))
+            history = lookup(earlier, conversations, ["conversation_id"], "left_semi")
+            touched = touched.union(history)
         stored.add(_stamped(sessions(touched, gap_seconds), batch_id), batch_id)
 
     for_each_batch(messages, output_dir, refresh)

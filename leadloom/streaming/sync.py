@@ -54,9 +54,8 @@ def sync_snapshots(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = table(before=batch_id)
-        people = summarize_records(
-            _unapplied_records(batch, current), extra=[F.expr("max(snapshot_no) AS synced_snapshot")]
-        )
+        stamp = F.expr("max(snapshot_no) AS synced_snapshot")
+        people = summarize_records(_unapplied_records(batch, current), extra=[stamp])
         rollup = attach_leads(people, summarize_leads(leads)).drop("lead_rows")
         changes = plan_changes(normalize_missing(rollup), current, protected=protected)
         with stored.new_version(batch_id) as folder:

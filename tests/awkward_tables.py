@@ -18,15 +18,15 @@ ODD_SLUGS = {
     "ren%C3%A9": "rené",
     "ren%c3%a9": "rené",
     "rené": "rené",
-    "rené": "rené",
+    "rene\u0301": "rene\u0301",
     "c++": "c++",
     "100%": "100%",
     "a%2Fb": "a/b",
     "%2541": "%41",
-    "%FF": "�",
-    "%ED%A0%80": "���",
+    "%FF": "\ufffd",
+    "%ED%A0%80": "\ufffd\ufffd\ufffd",
     "%F0%9F%9A%80": "🚀",
-    "～": "～",
+    "\uff5e": "\uff5e",
     "BUSY": "BUSY",
     "busy ": "busy ",
     "?ref=feed": "?ref=feed",
@@ -34,10 +34,14 @@ ODD_SLUGS = {
 }
 PLAIN_SLUGS = [f"p{number}" for number in range(45)]
 ODD_NAMES = [None, None, "", " ", "null", "Ann", "ANA  AALTO ", "Ana Aalt🚀", 'Bo "B", \\ Jr\r\n']
-NAMES = [f"{a} {b}" for a in ("Ana", "Anna", "Bo", "Cyrille") for b in ("Aalto", "Alto", "Brön", "Cox")]
-COMPANIES = [None, "", " ", "...", "Inc.", "Acme", "ACME  B.V.", "Acme, Inc.", "Acme Ltd NV", "Ünï 3"]
-TEXTS = ["Nice", "a, \"b\"\\", "two\r\nlines", "cr\rlf\n!", "null", "🚀", " ", "", "[1]", "#x"]
-SEPARATORS = ["|", " | ", " |\t", "||", "\n| "]
+NAMES = [
+    f"{a} {b}" for a in ("Ana", "Anna", "Bo", "Cyrille") for b in ("Aalto", "Alto", "Brön", "Cox")
+]
+COMPANIES = [
+    None, "", " ", "...", "Inc.", "Acme", "ACME  B.V.", "Acme, Inc.", "Acme Ltd NV", "Ünï 3"
+]
+TEXTS = ["Nice", "a, \"b\"\\", "two\r\nlines", "cr\rlf\n!", "null", "🚀", "\u00a0", "", "[1]", "#x"]
+SEPARATORS = ["|", " | ", "\u00a0|\t", "||", "\n|\u2003"]
 NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -1.5, 1e300, 7.25]
 
 # Half past two on this day does not exist in the zone that the tests run in.
@@ -55,7 +59,9 @@ class _Draw(Random):
         return [2**33 + number for number in self.sample(range(count * 3), count)]
 
     def slug(self) -> str:
-        return self.one("busy", self.choice(PLAIN_SLUGS), self.choice(PLAIN_SLUGS + list(ODD_SLUGS) * 3))
+        return self.one(
+            "busy", self.choice(PLAIN_SLUGS), self.choice(PLAIN_SLUGS + list(ODD_SLUGS) * 3)
+        )
 
     def key(self) -> str | None:
         slug = self.slug()
@@ -81,7 +87,9 @@ class _Draw(Random):
         if self.random() < 0.88:
             return text
         broken = [f"2024-02-30{between}10:00:00", f"2024-03-10{between}24:00:00"]
-        return self.one(None, "", text[:10], text + "\n", "0000" + text[4:], self.choice(broken) + suffix)
+        return self.one(
+            None, "", text[:10], text + "\n", "0000" + text[4:], self.choice(broken) + suffix
+        )
 
     def piped(self, make, most: int) -> str | None:
         if self.random() < 0.2:
@@ -146,7 +154,9 @@ class _Draw(Random):
 
     def imported(self) -> Row:
         def visit():
-            return self.one(None, {"page": self.one(None, "", "nan"), "dwell": self.choice(NUMBERS)})
+            return self.one(
+                None, {"page": self.one(None, "", "nan"), "dwell": self.choice(NUMBERS)}
+            )
 
         signals = {
             "weights": self.one(None, self.some(lambda: self.choice(NUMBERS), 3)),
@@ -154,9 +164,11 @@ class _Draw(Random):
             "visits": self.one(None, self.some(visit, 3)),
         }
         return {
-            "profile_key": self.one(" ", self.key(), self.key(), *[f"n{self.randint(1, 9999)}"] * 5),
+            "profile_key": self.one(
+                " ", self.key(), self.key(), *[f"n{self.randint(1, 9999)}"] * 5
+            ),
             "full_name": self.name(),
-            "job_title": self.one(None, "", " ", "tab\there", "line break"),
+            "job_title": self.one(None, "", " ", "tab\there", "line\u2028break"),
             "company_name": self.choice(COMPANIES),
             "tags": self.one(None, "", "imported"),
             "score": self.choice(NUMBERS),
@@ -181,7 +193,9 @@ class _Draw(Random):
         return {
             "profile_key": self.key(),
             "decided_at": self.instant() + timedelta(microseconds=self.one(0, 0, 0, 1, 1000)),
-            "status": self.one(None, "Outreach ", *["outreach", "nurture_cold", "disqualified"] * 3),
+            "status": self.one(
+                None, "Outreach ", *["outreach", "nurture_cold", "disqualified"] * 3
+            ),
             "reason": self.one(None, None, "", "competitor", "potential_employee"),
         }
 
@@ -192,7 +206,7 @@ class _Draw(Random):
         failures = [
             None,
             "https://filesXexample/1/result.json",
-            "https://files.example/a b/result.json",
+            "https://files.example/a\u00a0b/result.json",
             "https://files.example//result.json",
         ]
         success = f"https://files.example/1/result.csv\n{self.result_link()}l, {self.result_link()}"
@@ -215,7 +229,9 @@ class _Draw(Random):
         return self.one(None, "", "<html>", '{"error": "slow down"}', "[null]", "[{}, 1]", *damaged)
 
     def responses(self) -> list[Row]:
-        def response(fetch_id: int, kind: str, link: str, page_no: int | None, value: object) -> Row:
+        def response(
+            fetch_id: int, kind: str, link: str, page_no: int | None, value: object
+        ) -> Row:
             return {
                 "fetch_id": fetch_id,
                 "kind": kind,
@@ -248,12 +264,16 @@ class _Draw(Random):
             records = self.some(lambda: self.members(self.record(), RECORD_MEMBERS), 6)
             saved.append(response(fetch_id, "result", self.result_link(), 0, records))
         for fetch_id in range(14):
-            saved.append(response(fetch_id, "leads", f"list{self.randint(1, 12)}", 0, self.some(lead, 6)))
+            saved.append(
+                response(fetch_id, "leads", f"list{self.randint(1, 12)}", 0, self.some(lead, 6))
+            )
             for page_no in [0, 1, *self.some(lambda: self.one(None, -1, 0, 1, 2, 3, 4, 5), 7)]:
                 saved.append(response(fetch_id, "inbox", "inbox", page_no, inbox_page()))
             for number in [*range(self.randint(0, 11)), *self.some(lambda: self.randint(0, 3), 3)]:
                 page_no = 0 if number == 0 and self.random() < 0.8 else None
-                saved.append(response(fetch_id, "contacts", f"page{number}", page_no, listing_page(number)))
+                saved.append(
+                    response(fetch_id, "contacts", f"page{number}", page_no, listing_page(number))
+                )
         return saved
 
     def with_repeats(self, rows: list[Row]) -> list[Row]:

@@ -112,7 +112,12 @@ def inbox_download_gaps(data_dir: str) -> Iterator[Row]:
         }
         if total is None:
             counts = {**dict.fromkeys(counts), "resume_page": 0}
-        yield {"fetch_id": fetch_id, "responses": fetches.count(fetch_id), "total_pages": total, **counts}
+        yield {
+            "fetch_id": fetch_id,
+            "responses": fetches.count(fetch_id),
+            "total_pages": total,
+            **counts,
+        }
 
 
 def contact_page_scan(data_dir: str) -> Iterator[Row]:
@@ -149,7 +154,9 @@ def inbox_archive_merge(data_dir: str) -> Iterator[Row]:
     for row in renumbered(inbox_page_ingest(data_dir), "turn", "fetch_id", "page_no", "position"):
         if identity(row) not in known:
             known.add(identity(row))
-            yield {"message_id": None, "is_new": True, **{c: row[c] for c in MESSAGE_MEMBERS.values()}}
+            yield {
+                "message_id": None, "is_new": True, **{c: row[c] for c in MESSAGE_MEMBERS.values()}
+            }
 
 
 def without_non_finite(value: object) -> object:
@@ -255,4 +262,8 @@ def introduction_paths(data_dir: str) -> Iterator[Row]:
         for a, b in pairs:
             best[b] = min(best[b], (best[a][0] + 1, best[a][1]))
     for person, (hops, nearest) in best.items():
-        yield {"profile_key": person, "hops": hops if nearest else None, "nearest_connection": nearest or None}
+        yield {
+            "profile_key": person,
+            "hops": hops if nearest else None,
+            "nearest_connection": nearest or None,
+        }

@@ -44,7 +44,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def cluster_plans(spark):
-    """Make small tables take the paths of large ones: hot groups are split, nothing is broadcast."""
+    """Make small tables take the paths of large ones: split hot groups, broadcast nothing."""
     with session_settings(
         spark, {HOT_GROUP_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     ):

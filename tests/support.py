@@ -70,7 +70,9 @@ def _sort_key(row: Row) -> str:
     return repr([row[name] for name in sorted(row) if not isinstance(row[name], float)])
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Row], expected: DataFrame | Iterable[Row]) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[Row], expected: DataFrame | Iterable[Row]
+) -> None:
     """Compare two results in any row order, with a tolerance for floating-point columns."""
     found, wanted = (sorted(rows_of(side), key=_sort_key) for side in (actual, expected))
     for got, want in zip(found, wanted):

@@ -27,9 +27,13 @@ def test_post_reach(spark, data_dir):
         for record in stated_rows("keyed_records", data_dir)
         for post in record["liked_posts"] + record["commented_posts"]
     ]
-    people, scrapes = (grouped(mentions, ("post",), name) for name in ("profile_key", "snapshot_no"))
+    people, scrapes = (
+        grouped(mentions, ("post",), name) for name in ("profile_key", "snapshot_no")
+    )
 
-    reach = {post: tuple(rest) for post, *rest in audience.approx_post_reach(spark, data_dir).collect()}
+    reach = {
+        post: tuple(rest) for post, *rest in audience.approx_post_reach(spark, data_dir).collect()
+    }
 
     assert reach == {k[0]: (len(set(scrapes[k])), about(len(set(people[k])))) for k in people}
 
@@ -76,7 +80,9 @@ def test_audience_overlap(spark, data_dir):
 
 
 def test_reply_time_quantiles(spark, data_dir):
-    replies = [{**r, "month": r["sent"].date().replace(day=1)} for r in stated_rows("replies", data_dir)]
+    replies = [
+        {**r, "month": r["sent"].date().replace(day=1)} for r in stated_rows("replies", data_dir)
+    ]
     by_month = grouped(replies, ("month",), "delay")
 
     for row in rows_of(messages.approx_reply_time_quantiles(spark, data_dir)):
@@ -84,7 +90,8 @@ def test_reply_time_quantiles(spark, data_dir):
         assert row["replies"] == len(delays)
         for percent in (50, 90, 99):
             places = [n for n, d in enumerate(delays, 1) if d == row[f"p{percent}_seconds"]]
-            assert min(abs(n - percent / 100 * len(delays)) for n in places) <= len(delays) / 100 + 1
+            wanted = percent / 100 * len(delays)
+            assert min(abs(place - wanted) for place in places) <= len(delays) / 100 + 1
     assert not by_month
 
 

@@ -21,7 +21,7 @@ def apply(spark, function, values, kind="string") -> list:
 
 TEXT_CASES = {
     keys.last_segment: {"h://x/in/a//": "a", "a": "a", "///": "", "x/a/?t=1": "?t=1", None: None},
-    keys.profile_key: {"x/a%2Fb/": "a/b", "x/%2541": "%41", "x/c++%": "c++%", "x/%FF": "�"},
+    keys.profile_key: {"x/a%2Fb/": "a/b", "x/%2541": "%41", "x/c++%": "c++%", "x/%FF": "\ufffd"},
     lists.items: {
         " a || b c |": ["a", "b c"],
         "\ta |\n |b\n": ["a", "b"],
@@ -111,7 +111,8 @@ def test_non_finite_numbers_are_found_and_removed_at_any_depth(spark):
         ("nan", None, [None, []]),
     ]
     rows = spark.createDataFrame(
-        values, "note string, by_page map<string, array<struct<dwell float>>>, grid array<array<double>>"
+        values,
+        "note string, by_page map<string, array<struct<dwell float>>>, grid array<array<double>>",
     )
     record = F.struct(*rows.columns)
     result = rows.select(

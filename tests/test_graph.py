@@ -55,7 +55,8 @@ def test_nearest_source_has_no_hop_limit_and_ties_go_to_the_smallest(spark):
 
 
 @pytest.mark.parametrize(
-    ("iterations", "expected"), [(0, [0.5, 0.5]), (1, [0.2875, 0.7125]), (2, [0.3778125, 0.6221875])]
+    ("iterations", "expected"),
+    [(0, [0.5, 0.5]), (1, [0.2875, 0.7125]), (2, [0.3778125, 0.6221875])],
 )
 def test_page_rank_shares_a_dead_ends_value_among_all(spark, iterations, expected):
     nodes = spark.createDataFrame([(1,), (2,)], "node int")

@@ -48,7 +48,9 @@ def test_sync_of_downloads_is_the_rollup_of_their_records(spark, data_dir, tmp_p
         engagements=renumbered(
             brute_force.scrape_result_ingest(data_dir), "record_id", "run_id", "position"
         ),
-        leads=renumbered(brute_force.lead_list_ingest(data_dir), "lead_id", "response_id", "position"),
+        leads=renumbered(
+            brute_force.lead_list_ingest(data_dir), "lead_id", "response_id", "position"
+        ),
     )
     listed = brute_force.contact_page_scan(data_dir)
     row_ids = {

@@ -20,7 +20,9 @@ def test_a_failed_write_leaves_the_earlier_table_in_force(spark, tmp_path):
     location = str(tmp_path)
     publish(spark.range(3), location)
     with pytest.raises(Exception, match="disk on fire"):
-        publish(spark.range(9).selectExpr("IF(id < 8, id, raise_error('disk on fire')) AS id"), location)
+        publish(
+            spark.range(9).selectExpr("IF(id < 8, id, raise_error('disk on fire')) AS id"), location
+        )
     assert read_published(spark, location).count() == 3
 
     publish(read_published(spark, location).union(spark.range(2)), location)
@@ -54,7 +56,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_csv_keeps_any_text_for_spark_and_for_other_readers(spark, tmp_path):
-    pieces = [*'",\\\r\n\t #;=é🚀 \x00\x85﻿', '""', "\r\n", "null", "\\N", "007"]
+    pieces = [*'",\\\r\n\t #;=é🚀 \x00\x85\ufeff', '""', "\r\n", "null", "\\N", "007"]
     draw = Random(0)
 
     def text() -> str:
@@ -77,7 +79,8 @@ def test_csv_keeps_any_text_for_spark_and_for_other_readers(spark, tmp_path):
 
 def test_a_request_body_lists_its_items_in_order_with_explicit_nulls(spark):
     batches = spark.createDataFrame(
-        [(0, 1, "b", None), (0, 0, "a", 1.5)], "batch_no long, position int, key string, score double"
+        [(0, 1, "b", None), (0, 0, "a", 1.5)],
+        "batch_no long, position int, key string, score double",
     )
 
     [(_, body)] = request_bodies(batches, ["key", "score"]).collect()

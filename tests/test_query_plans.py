@@ -46,7 +46,9 @@ def test_no_step_pairs_everything_calls_python_or_sorts_in_one_task(
 
 
 @pytest.mark.usefixtures("cluster_plans")
-@pytest.mark.parametrize(("job", "tables"), [(sync.engagement_rollup, 2), (messages.message_summary, 1)])
+@pytest.mark.parametrize(
+    ("job", "tables"), [(sync.engagement_rollup, 2), (messages.message_summary, 1)]
+)
 def test_the_core_jobs_scan_and_shuffle_each_table_once(spark, sample_dir, capsys, job, tables):
     plan = plan_of(job(spark, sample_dir), capsys)
 

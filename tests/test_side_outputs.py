@@ -13,7 +13,9 @@ from tests.support import assert_same_rows, rows_of, stated_rows, table_rows, wr
 def responses(kind: str, *entries: tuple) -> list[dict]:
     """Saved responses, oldest first, from (fetch_id, url, page_no, body). All are made up."""
     columns = ("fetch_id", "url", "page_no", "body")
-    return [{"response_id": n, "kind": kind, **dict(zip(columns, e))} for n, e in enumerate(entries)]
+    return [
+        {"response_id": n, "kind": kind, **dict(zip(columns, e))} for n, e in enumerate(entries)
+    ]
 
 
 def test_runs_without_records_are_quarantined_with_their_cause(spark, tmp_path):
@@ -35,7 +37,9 @@ def test_runs_without_records_are_quarantined_with_their_cause(spark, tmp_path):
 
     assert records.select("run_id", "full_name").collect() == [(0, "Ana")]
     causes = read_published(spark, f"{tmp_path}/quarantine/runs").select("run_id", "cause")
-    assert dict(causes.collect()) == {1: "no_response", 2: "unreadable_body", 3: "no_link", 4: "no_link"}
+    assert dict(causes.collect()) == {
+        1: "no_response", 2: "unreadable_body", 3: "no_link", 4: "no_link"
+    }
     bodies = read_published(spark, f"{tmp_path}/quarantine/result_files").select("body")
     assert bodies.collect() == [('[{"fullName": "Bo"}, {"fu',)]
 
@@ -104,7 +108,9 @@ def test_validation_stores_every_record_once_and_whole(spark, awkward_dir, tmp_p
     quarantined = spark.read.parquet(f"{folder}/verdict=quarantined")
 
     assert_same_rows(quarantined.select(flagged.columns), flagged)
-    assert_same_rows(accepted.union(quarantined).drop("problems"), table_rows(awkward_dir, "engagements"))
+    assert_same_rows(
+        accepted.union(quarantined).drop("problems"), table_rows(awkward_dir, "engagements")
+    )
 
 
 def test_the_crm_feed_keeps_existing_rows_and_creates_nobody_twice(spark, sample_dir, tmp_path):

@@ -37,6 +37,14 @@ def test_similar_sets_misses_nothing(spark, threshold, min_shared, min_size):
     assert sorted(found.collect()) == expected
 
 
+def test_four_profiles_that_like_every_post_do_not_pair_all_posts(spark):
+    # Pairing the posts of even one such profile would take twenty billion comparisons.
+    posts = spark.range(200_000).selectExpr("id AS set_id", "IF(id = 7, 3, id) AS own_fan")
+    members = posts.selectExpr("set_id", "explode(array(-1, -2, -3, -4, own_fan)) AS element")
+
+    assert similar_sets(members, 0.2, min_shared=5).collect() == [(3, 7, 5, 5, 5, 1.0)]
+
+
 @pytest.mark.parametrize("max_distance", [1, 2, 3])
 def test_similar_texts_misses_nothing(spark, max_distance):
     draw = Random(max_distance)

@@ -86,7 +86,8 @@ def test_as_of_join_picks_the_nearest_event(spark, forward, inclusive, compariso
     events = skewed(spark, 200, seed=3, id_column="event_id")
     expected = spark.sql(
         f"""SELECT r.key, r.time, id, {'min' if forward else 'max'}(e.event) AS event
-            FROM {{rows}} r LEFT JOIN (SELECT *, struct(time, event_id, value) AS event FROM {{events}}) e
+            FROM {{rows}} r
+            LEFT JOIN (SELECT *, struct(time, event_id, value) AS event FROM {{events}}) e
                 ON r.key = e.key AND e.time {comparison} r.time
             GROUP BY ALL""",
         rows=rows,

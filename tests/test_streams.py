@@ -66,10 +66,16 @@ def frequent_compaction(spark):
         (streams.stream_message_summary, ["messages"], "message_summary"),
         (streams.stream_conversation_sessions, ["messages"], "conversation_sessions"),
         (streams.stream_review_routes, ["dispositions"], "review_routes"),
-        (streams.stream_outreach_engagements, ["engagements", "dispositions"], "outreach_engagements"),
+        (
+            streams.stream_outreach_engagements,
+            ["engagements", "dispositions"],
+            "outreach_engagements",
+        ),
     ],
 )
-def test_any_cut_of_the_stream_gives_the_same_table(spark, awkward_dir, tmp_path, job, tables, statement):
+def test_any_cut_of_the_stream_gives_the_same_table(
+    spark, awkward_dir, tmp_path, job, tables, statement
+):
     landing = Landing(tmp_path, awkward_dir, *tables)
     assert job(spark, landing.data_dir, landing.output_dir).isEmpty()
 
@@ -130,7 +136,9 @@ def test_late_and_replayed_snapshots_never_overwrite_newer_ones(spark, awkward_d
     assert_same_rows(table, stated_rows("incremental_sync", awkward_dir))
 
 
-def test_a_retry_replaces_its_files_records_even_after_a_crash(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_retry_replaces_its_files_records_even_after_a_crash(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     landing = Landing(tmp_path, awkward_dir, "saved_responses")
     for part in shuffled_thirds(awkward_dir, "saved_responses"):
         landing.deliver("saved_responses", part)
@@ -148,7 +156,9 @@ def test_a_retry_replaces_its_files_records_even_after_a_crash(spark, awkward_di
     ledger = list(brute_force.stream_result_ingest(awkward_dir))
     assert_same_rows(loader.ledger.read(), ledger)
     loaded = loader.records.read().groupBy("response_id").count()
-    assert dict(loaded.collect()) == {f["response_id"]: f["records"] for f in ledger if f["records"]}
+    assert dict(loaded.collect()) == {
+        f["response_id"]: f["records"] for f in ledger if f["records"]
+    }
     assert_same_rows(
         loader.quarantine.read().select("response_id"),
         [{"response_id": file["response_id"]} for file in ledger if not file["readable"]],

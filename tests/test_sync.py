@@ -57,7 +57,13 @@ def example_dir(tmp_path) -> str:
         ],
         contacts=[
             {"row_id": 1, "profile_key": "c++", "degree": "old", "tags": "shadowed"},
-            {"row_id": 2, "profile_key": "c++", "degree": "old", "job_title": "mine", "tags": "vip"},
+            {
+                "row_id": 2,
+                "profile_key": "c++",
+                "degree": "old",
+                "job_title": "mine",
+                "tags": "vip",
+            },
             {"row_id": 3, "profile_url": url("twice"), "tags": "typed by hand"},
         ],
     )
@@ -82,7 +88,8 @@ def test_the_order_of_the_sources_decides_precedence_and_columns(spark, example_
     rollup = sync.engagement_rollup(spark, example_dir, sources=["personal", "company"])
 
     assert rollup.columns[-2:] == ["comments_personal", "comments_company"]
-    assert rollup.where("profile_key = 'rené'").first().comment_texts == ["Thanks", "Nice", "Agreed"]
+    on_both_pages = rollup.where("profile_key = 'rené'").first()
+    assert on_both_pages.comment_texts == ["Thanks", "Nice", "Agreed"]
 
 
 @pytest.mark.parametrize("sources", [[], "company", ["page", "PAGE"], ["a.b"]])
@@ -91,8 +98,12 @@ def test_unusable_source_labels_are_refused(spark, example_dir, sources):
         sync.engagement_rollup(spark, example_dir, sources=sources)
 
 
-def test_sync_follows_its_parameters_and_keeps_columns_that_users_added(spark, example_dir, tmp_path):
-    rewrite(example_dir, "contacts", lambda t: t.append_column("my notes", pa.array(["a", "b", "c"])))
+def test_sync_follows_its_parameters_and_keeps_columns_that_users_added(
+    spark, example_dir, tmp_path
+):
+    rewrite(
+        example_dir, "contacts", lambda t: t.append_column("my notes", pa.array(["a", "b", "c"]))
+    )
 
     table = sync.engagement_sync(
         spark,
@@ -112,7 +123,8 @@ def test_sync_follows_its_parameters_and_keeps_columns_that_users_added(spark, e
         (3, None, None, None, "typed by hand", "c"),
     ]
     bodies = sent_bodies(spark, tmp_path)
-    assert [[item["profile_key"] for item in b] for b in bodies["2-create"]] == [["rené"], ["twice"]]
+    created = [[item["profile_key"] for item in body] for body in bodies["2-create"]]
+    assert created == [["rené"], ["twice"]]
     [[update]] = bodies["1-update"]
     assert update["id"] == 2 and update["degree"] is None and "job_title" not in update
 
@@ -120,7 +132,8 @@ def test_sync_follows_its_parameters_and_keeps_columns_that_users_added(spark, e
 def test_sync_by_another_key(spark, example_dir):
     table = sync.engagement_sync(spark, example_dir, key="profile_url")
 
-    assert table.where("row_id = 3").select("profile_key", "tags").first() == ("twice", "typed by hand")
+    matched_by_url = table.where("row_id = 3").select("profile_key", "tags")
+    assert matched_by_url.first() == ("twice", "typed by hand")
     assert table.count() == 5
 
 
@@ -133,7 +146,9 @@ def test_sync_by_another_key(spark, example_dir):
         (audits.engagement_validation, "engagements", "degree"),
     ],
 )
-def test_an_absent_column_stops_the_job_before_it_writes(spark, example_dir, tmp_path, job, table, column):
+def test_an_absent_column_stops_the_job_before_it_writes(
+    spark, example_dir, tmp_path, job, table, column
+):
     rewrite(example_dir, table, lambda stored: stored.drop_columns(column))
 
     with pytest.raises(ValueError, match=column):
@@ -166,7 +181,9 @@ def test_a_stopped_sync_is_simply_run_again(spark, sample_dir, tmp_path, monkeyp
 def test_syncing_into_its_own_result_changes_nothing(spark, awkward_dir, tmp_path):
     first = rows_of(sync.engagement_sync(spark, awkward_dir, str(tmp_path)))
 
-    second = sync.engagement_sync(spark, awkward_dir, str(tmp_path), contacts_dir=f"{tmp_path}/contacts")
+    second = sync.engagement_sync(
+        spark, awkward_dir, str(tmp_path), contacts_dir=f"{tmp_path}/contacts"
+    )
 
     assert_same_rows(second, first)
 
@@ -177,18 +194,26 @@ def test_a_new_export_replaces_the_earlier_one(spark, awkward_dir, example_dir,
     assert sync.engagement_csv_export(spark, example_dir, str(tmp_path)).count() == 3
 
 
-def test_the_upsert_stores_all_columns_and_a_second_run_changes_nothing(spark, awkward_dir, tmp_path):
+def test_the_upsert_stores_all_columns_and_a_second_run_changes_nothing(
+    spark, awkward_dir, tmp_path
+):
     imports.protected_upsert(spark, awkward_dir, str(tmp_path))
     stored = read_published(spark, f"{tmp_path}/contacts")
-    source = clean_records(read_table(spark, awkward_dir, "contact_imports"), "profile_key", "import_id")
+    source = clean_records(
+        read_table(spark, awkward_dir, "contact_imports"), "profile_key", "import_id"
+    )
 
     assert stored.schema == read_table(spark, awkward_dir, "contacts").schema
     assert_same_rows(upsert(stored, source), stored)
 
 
 @pytest.mark.parametrize("stop_at", [0.0, 0.4, 1.0])
-def test_a_resumed_upsert_ends_in_the_same_table_wherever_it_stopped(spark, awkward_dir, tmp_path, stop_at):
-    imports.upsert_resume_after_stop(spark, awkward_dir, str(tmp_path), stop_at=stop_at, batch_size=50)
+def test_a_resumed_upsert_ends_in_the_same_table_wherever_it_stopped(
+    spark, awkward_dir, tmp_path, stop_at
+):
+    imports.upsert_resume_after_stop(
+        spark, awkward_dir, str(tmp_path), stop_at=stop_at, batch_size=50
+    )
     expected = stated_rows("protected_upsert", awkward_dir)
 
     assert_same_rows(read_published(spark, f"{tmp_path}/contacts").select(*expected[0]), expected)
@@ -197,7 +222,9 @@ def test_a_resumed_upsert_ends_in_the_same_table_wherever_it_stopped(spark, awkw
 def test_import_requests_carry_sanitized_signals_and_no_tags(spark, awkward_dir, tmp_path):
     imports.upsert_request_batches(spark, awkward_dir, str(tmp_path))
     raw = {row["import_id"]: row for row in table_rows(awkward_dir, "contact_imports")}
-    kept = {r["profile_key"]: raw[r["import_id"]] for r in stated_rows("clean_import_rows", awkward_dir)}
+    kept = {
+        r["profile_key"]: raw[r["import_id"]] for r in stated_rows("clean_import_rows", awkward_dir)
+    }
     members = {"profile_key", "full_name", "job_title", "company_name", "score", "signals"}
 
     for folder, batches in sent_bodies(spark, tmp_path).items():
@@ -213,7 +240,9 @@ def test_payloads_parse_back_to_their_rows(spark, data_dir):
         import_id, _ = row.pop("import_id"), row.pop("tags")
         if row["profile_key"] is not None:
             identity = {"import_id": import_id, "profile_key": row["profile_key"]}
-            expected.append({**identity, "payload": row, "null_members": [*row.values()].count(None)})
+            expected.append(
+                {**identity, "payload": row, "null_members": [*row.values()].count(None)}
+            )
 
     payloads = rows_of(imports.import_json_payloads(spark, data_dir))
 
