@@ -120,22 +120,45 @@ def inbox_download_gaps(data_dir: str) -> Iterator[Row]:
         }
 
 
-def contact_page_scan(data_dir: str) -> Iterator[Row]:
+def _listings(data_dir: str) -> Iterator[tuple[int, dict[str, dict], str | None]]:
+    """Each listing with its visited pages by URL, and the problem that ended the visit."""
     saved = responses(data_dir, "contacts")
     pages = {(row["fetch_id"], row["url"]): row for row in saved}
     starts = {row["fetch_id"]: row for row in saved if row["page_no"] == 0}
-    for fetch_id, response in starts.items():
-        visited = []
-        while response and response["url"] not in visited:
-            page = _loads(response["body"])
-            if not isinstance(page, dict):
-                break
+
+    def visit(response: Row, visited: dict[str, dict]) -> str | None:
+        page = _loads(response["body"])
+        visited[response["url"]] = page if isinstance(page, dict) else {}
+        if not isinstance(page, dict):
+            return "unreadable_page"
+        if not page.get("next"):
+            return "error_page" if "error" in page else None
+        if page["next"] in visited:
+            return "loop"
+        following = pages.get((response["fetch_id"], page["next"]))
+        return visit(following, visited) if following else "missing_page"
+
+    for fetch_id in {row["fetch_id"] for row in saved}:
+        visited = {}
+        problem = visit(starts[fetch_id], visited) if fetch_id in starts else "no_start"
+        yield fetch_id, visited, problem
+
+
+def contact_page_scan(data_dir: str) -> Iterator[Row]:
+    for fetch_id, visited, _ in _listings(data_dir):
+        for page_index, page in enumerate(visited.values()):
             for position, entry in enumerate(page.get("results") or []):
-                place = {"fetch_id": fetch_id, "page_index": len(visited), "position": position}
+                place = {"fetch_id": fetch_id, "page_index": page_index, "position": position}
                 copied = {name: entry.get(name) for name in ("profile_key", "full_name", "tags")}
                 yield {**place, "row_id": entry.get("id"), **copied}
-            visited.append(response["url"])
-            response = pages.get((fetch_id, page.get("next") or None))
+
+
+def contact_listing_problems(data_dir: str) -> Iterator[Row]:
+    for fetch_id, visited, problem in _listings(data_dir):
+        index, link = max(enumerate(visited), default=(None, None))
+        if problem:
+            last_page = {"last_page_index": index, "last_url": link}
+            yield {"fetch_id": fetch_id, **last_page, "problem": problem}
 
 
 def renumbered(rows: Iterator[Row], id_column: str, *order: str) -> list[Row]:

@@ -2,11 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from leadloom.operators.skew import HOT_GROUP_SETTING
 from leadloom.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import UNSCALABLE, plan_of, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +16,8 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so the tests run far from UTC.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -51,9 +53,25 @@ def cluster_plans(spark):
         yield
 
 
+@pytest.fixture
+def scalable_plans(monkeypatch):
+    """Fail if any step that the test writes or collects has a plan that would not scale."""
+
+    def checking(action):
+        def checked(rows):
+            assert UNSCALABLE.findall(plan_of(rows)) == []
+            return action(rows)
+
+        return checked
+
+    monkeypatch.setattr(DataFrame, "write", property(checking(DataFrame.write.fget)))
+    monkeypatch.setattr(DataFrame, "collect", checking(DataFrame.collect))
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request) -> str:
-    """Each set of tables in turn. The awkward ones run with the plans of a cluster."""
+    """Each set of tables in turn. The awkward ones get a cluster's plans, which are checked."""
     if request.param == "awkward":
         request.getfixturevalue("cluster_plans")
+        request.getfixturevalue("scalable_plans")
     return request.getfixturevalue(f"{request.param}_dir")

@@ -1,8 +1,10 @@
 """Building input tables and comparing results."""
 
+import io
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -16,6 +18,12 @@ from leadloom.sources.schemas import TABLES
 
 Row = dict[str, object]
 
+# Plan steps that pair everything, call Python per row, or run a window without partition columns.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
+    r"|windowspecdefinition\([^,]* (?:ASC|DESC) NULLS"
+)
+
 
 def url(key: str) -> str:
     return f"https://social.example/in/{key}"
@@ -48,6 +56,12 @@ def rows_of(result: DataFrame | Iterable[Row]) -> list[Row]:
     return list(result)
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_statement(name: str, data_dir: str) -> pa.Table:
     """Run one of the library's SQL statements in DuckDB."""
     with duckdb.connect() as database:

@@ -20,6 +20,7 @@ from tests.support import assert_same_rows, stated_rows, write_tables
         "inbox_download_gaps",
         "inbox_archive_merge",
         "contact_page_scan",
+        "contact_listing_problems",
         "sanitize_nested_values",
         "non_finite_audit",
         "crm_fuzzy_name_match",

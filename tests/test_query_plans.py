@@ -1,62 +1,33 @@
-"""The physical plans of all jobs, intermediate steps included, have a shape that scales."""
-
-import re
+"""The core jobs do no more work than they must. The ``data_dir`` fixture checks other plans."""
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
 
-from leadloom.jobs import all_jobs
 from leadloom.plans import crm, messages, sync
-
-# A window without partition columns prints its ordering straight after its functions.
-UNSCALABLE = re.compile(
-    r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
-    r"|windowspecdefinition\([^,]* (?:ASC|DESC) NULLS"
-)
-
-
-def plan_of(rows, capsys) -> str:
-    capsys.readouterr()
-    rows.explain("formatted")
-    return capsys.readouterr().out
+from tests.support import plan_of
 
 
-def test_the_check_recognizes_unscalable_plans(spark, capsys):
+@pytest.mark.usefixtures("scalable_plans")
+def test_the_check_on_plans_catches_what_would_not_scale(spark):
     rows = spark.range(9)
-    ranked = rows.selectExpr("rank() OVER (ORDER BY id)")
-
-    assert all(UNSCALABLE.search(plan_of(bad, capsys)) for bad in (ranked, rows.crossJoin(rows)))
-
-
-@pytest.mark.parametrize("job", all_jobs())
-def test_no_step_pairs_everything_calls_python_or_sorts_in_one_task(
-    spark, awkward_dir, capsys, monkeypatch, job
-):
-    plans = []
-    writer = DataFrame.write.fget
-
-    def recording(rows):
-        plans.append(plan_of(rows, capsys))
-        return writer(rows)
-
-    monkeypatch.setattr(DataFrame, "write", property(recording))
-    plans.append(plan_of(all_jobs()[job](spark, awkward_dir), capsys))
 
-    assert UNSCALABLE.findall("\n".join(plans)) == []
+    with pytest.raises(AssertionError, match="windowspecdefinition"):
+        rows.selectExpr("rank() OVER (ORDER BY id)").collect()
+    with pytest.raises(AssertionError, match="NestedLoopJoin"):
+        rows.crossJoin(rows).write.format("noop").mode("append").save()
 
 
 @pytest.mark.usefixtures("cluster_plans")
 @pytest.mark.parametrize(
     ("job", "tables"), [(sync.engagement_rollup, 2), (messages.message_summary, 1)]
 )
-def test_the_core_jobs_scan_and_shuffle_each_table_once(spark, sample_dir, capsys, job, tables):
-    plan = plan_of(job(spark, sample_dir), capsys)
+def test_the_core_jobs_scan_and_shuffle_each_table_once(spark, sample_dir, job, tables):
+    plan = plan_of(job(spark, sample_dir))
 
     assert plan.count(") Scan parquet") == plan.count(") Exchange") == tables
 
 
-def test_jobs_on_top_of_the_rollup_read_and_compute_only_what_they_show(spark, sample_dir, capsys):
-    plan = plan_of(crm.crm_presence_flags(spark, sample_dir), capsys)
+def test_jobs_on_top_of_the_rollup_read_and_compute_only_what_they_show(spark, sample_dir):
+    plan = plan_of(crm.crm_presence_flags(spark, sample_dir))
 
     assert "struct<record_id:bigint,source:string,profile_url:string,full_name:string>" in plan
     assert "IsNotNull(profile_url)" in plan

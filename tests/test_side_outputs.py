@@ -80,7 +80,6 @@ def test_listings_that_break_off_or_loop_are_reported(spark, tmp_path):
     assert rows.columns == ["fetch_id", "page_index", "position", "tags"]
     assert rows.count() == 7
     report = read_published(spark, f"{tmp_path}/quarantine/listings")
-    assert_same_rows(downloads.contact_listing_problems(spark, data_dir), report)
     assert dict(report.select("fetch_id", "problem").collect()) == {
         2: "loop",
         3: "unreadable_page",
