@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.columns import first_present, or_zero
 from leadloom.functions.lists import item_count, items, piece_count
+from leadloom.operators.ordered import running_total, scan_in_order
 from leadloom.operators.records import SOURCES, check_sources, keyed_leads, keyed_records
 from leadloom.operators.skew import find_hot_keys, salted_join
 
@@ -46,6 +47,14 @@ def with_source_counts(records: DataFrame, sources: Sequence[str] = SOURCES) ->
     return records.withColumns(dict(zip(count_columns(sources), values)))
 
 
+def _parsed_records(engagements: DataFrame, sources: Sequence[str]) -> DataFrame:
+    return (
+        with_source_counts(keyed_records(engagements, sources), sources)
+        .where(F.col("source").isin(*sources))
+        .withColumns({"urls": items("comment_url"), "texts": items("comments")})
+    )
+
+
 def summarize_records(
     engagements: DataFrame,
     sources: Sequence[str] = SOURCES,
@@ -59,16 +68,8 @@ def summarize_records(
     value that grows with a person's activity, and jobs that do not select it never compute it.
     ``extra`` adds further aggregates over the keyed records.
     """
-    records = (
-        with_source_counts(keyed_records(engagements, sources), sources)
-        .where(F.col("source").isin(*sources))
-        .withColumns(
-            {
-                "arrival": F.struct("source_rank", *order),
-                "urls": items("comment_url"),
-                "texts": items("comments"),
-            }
-        )
+    records = _parsed_records(engagements, sources).withColumn(
+        "arrival", F.struct("source_rank", *order)
     )
     arrival = F.col("arrival")
     comments = F.expr("IF(size(urls) + size(texts) > 0, struct(arrival, urls, texts), NULL)")
@@ -136,6 +137,33 @@ def roll_up(
     return enriched.select(*rollup_columns(sources))
 
 
+def comment_rows(
+    engagements: DataFrame, leads: DataFrame, sources: Sequence[str] = SOURCES
+) -> DataFrame:
+    """The rollup's two lists with one row per ``item``, at its ``position`` in ``list_name``.
+
+    Positions come from running totals, so nobody's comments are ever gathered in one place.
+    """
+    order = ["source_rank", "record_id"]
+    commented = engagements.where("comment_url <> '' OR comments <> ''")
+    records = _parsed_records(commented, sources).select("profile_key", *order, "urls", "texts")
+    hot = find_hot_keys(records, ["profile_key"])
+    totals = {f"{name}_so_far": running_total(F.size(name)) for name in ("urls", "texts")}
+    counted = scan_in_order(records, ["profile_key"], order, hot, **totals)
+    return (
+        salted_join(counted, summarize_leads(leads, columns=()), hot, "left")
+        .selectExpr(
+            "profile_key",
+            "int(coalesce(lead_rows, 1)) AS pairings",
+            """stack(2, 'comment_urls', urls, urls_so_far, 'comment_texts', texts, texts_so_far)
+               AS (list_name, items, so_far)""",
+        )
+        .selectExpr("*", "(so_far - size(items)) * pairings AS earlier")
+        .selectExpr("*", "posexplode(flatten(array_repeat(items, pairings))) AS (nth, item)")
+        .selectExpr("profile_key", "list_name", "earlier + nth AS position", "item")
+    )
+
+
 def named_people(engagements: DataFrame) -> DataFrame:
     """Just the rollup's ``profile_key`` and ``full_name``, which need no leads."""
     return keyed_records(engagements).groupBy("profile_key").agg(first_scraped("full_name"))

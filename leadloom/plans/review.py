@@ -18,10 +18,16 @@ def _engaged_keys(engagements: DataFrame) -> DataFrame:
     return keyed_records(engagements).select("profile_key").distinct()
 
 
-def lead_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lead_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    leave_out: Sequence[str] = (),
+) -> DataFrame:
     """One wide row per person from engagement, leads, CRM and messages, also as CSV ``report``."""
     inputs = read_tables(spark, data_dir, "engagements", "leads", "crm_people", "messages")
-    report = materialize(review.wide_report(*inputs))
+    report = materialize(review.wide_report(*inputs).drop(*leave_out))
     write_csv(report, f"{output_folder(spark, output_dir)}/report")
     return report
 

@@ -29,10 +29,26 @@ from leadloom.workspace import output_folder
 
 
 def engagement_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sources: Sequence[str] = SOURCES,
+    leave_out: Sequence[str] = (),
+) -> DataFrame:
+    """One row per engaged person: who they are, where they work, and their likes and comments.
+
+    Columns named in ``leave_out`` are not computed. If someone has more comments than a row can
+    hold, leave out the two lists and take them from :func:`engagement_comment_rows`.
+    """
+    engagements, leads = read_tables(spark, data_dir, "engagements", "leads")
+    return rollup.roll_up(engagements, leads, sources).drop(*leave_out)
+
+
+def engagement_comment_rows(
     spark: SparkSession, data_dir: str, *, sources: Sequence[str] = SOURCES
 ) -> DataFrame:
-    """One row per engaged person: who they are, where they work, and their likes and comments."""
-    return rollup.roll_up(*read_tables(spark, data_dir, "engagements", "leads"), sources)
+    """The rollup's comment links and texts as numbered rows, however many one person has."""
+    return rollup.comment_rows(*read_tables(spark, data_dir, "engagements", "leads"), sources)
 
 
 def enriched_engagements(
@@ -78,10 +94,11 @@ def engagement_csv_export(
     output_dir: str | None = None,
     *,
     sources: Sequence[str] = SOURCES,
+    leave_out: Sequence[str] = (),
 ) -> DataFrame:
     """Export the rollup as numbered CSV rows under ``export``, and return them as read back."""
     location = f"{output_folder(spark, output_dir)}/export"
-    people = engagement_rollup(spark, data_dir, sources=sources)
+    people = engagement_rollup(spark, data_dir, sources=sources, leave_out=leave_out)
     numbered = with_position(people, [KEY], "row_index")
     write_csv(numbered, location)
     return normalize_missing(read_csv(spark, location, numbered.schema))
@@ -97,6 +114,7 @@ def engagement_sync(
     key: str = KEY,
     protected: Sequence[str] = PROTECTED,
     batch_size: int = BATCH_SIZE,
+    leave_out: Sequence[str] = (),
 ) -> DataFrame:
     """Roll up engagement and merge it into the contacts table without touching users' columns.
 
@@ -109,7 +127,7 @@ def engagement_sync(
         contacts = read_published(spark, contacts_dir)
     else:
         contacts = read_checked(spark, data_dir, "contacts", [key, "row_id"])
-    people = engagement_rollup(spark, data_dir, sources=sources)
+    people = engagement_rollup(spark, data_dir, sources=sources, leave_out=leave_out)
     require_columns(people, [key], "The rollup")
     if key != KEY:
         people = keep_first(people, [key], [KEY])
@@ -130,6 +148,7 @@ def engagement_sync_from_responses(
     sources: Sequence[str] = SOURCES,
     protected: Sequence[str] = PROTECTED,
     batch_size: int = BATCH_SIZE,
+    leave_out: Sequence[str] = (),
 ) -> DataFrame:
     """Run the sync straight from raw downloads, and return the updates and creates it queued.
 
@@ -142,7 +161,7 @@ def engagement_sync_from_responses(
     existing = load_listed_rows(responses, output_dir, ["row_id", KEY])
 
     people = rollup.roll_up(records, leads, sources, scrapes.RECORD_ORDER, scrapes.LEAD_ORDER)
-    planned = with_actions(people, existing, KEY, listings.ROW_ORDER)
+    planned = with_actions(people.drop(*leave_out), existing, KEY, listings.ROW_ORDER)
     return _export_and_queue(planned, KEY, protected, batch_size, output_dir)
 
 

@@ -32,3 +32,9 @@ def test_jobs_on_top_of_the_rollup_read_and_compute_only_what_they_show(spark, s
     assert "struct<record_id:bigint,source:string,profile_url:string,full_name:string>" in plan
     assert "IsNotNull(profile_url)" in plan
     assert "collect_list" not in plan
+
+
+def test_lists_that_are_left_out_are_never_gathered(spark, sample_dir):
+    rollup = sync.engagement_rollup(spark, sample_dir, leave_out=["comment_urls", "comment_texts"])
+
+    assert "collect_list" not in plan_of(rollup)

@@ -112,6 +112,7 @@ def test_sync_follows_its_parameters_and_keeps_columns_that_users_added(
         sources=["company", "personal", "events"],
         protected=["tags", "job_title"],
         batch_size=1,
+        leave_out=["comment_texts"],
     )
 
     shown = table.select("row_id", "degree", "job_title", "likes_events", "tags", "my notes")
@@ -126,7 +127,8 @@ def test_sync_follows_its_parameters_and_keeps_columns_that_users_added(
     created = [[item["profile_key"] for item in body] for body in bodies["2-create"]]
     assert created == [["rené"], ["twice"]]
     [[update]] = bodies["1-update"]
-    assert update["id"] == 2 and update["degree"] is None and "job_title" not in update
+    assert (update["id"], update["degree"]) == (2, None)
+    assert not {"job_title", "comment_texts"} & set(update)
 
 
 def test_sync_by_another_key(spark, example_dir):
