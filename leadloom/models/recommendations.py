@@ -16,9 +16,10 @@ MIN_SHARED_PEOPLE = 4
 _DOUBT = 3
 
 
-def with_holdout(links: DataFrame) -> DataFrame:
-    """Mark an eighth of the links as ``hidden``, by a hash that is the same in every run."""
-    return links.selectExpr("*", "md5(concat(profile_key, '|', post_urn)) < '2' AS hidden")
+def with_holdout(links: DataFrame, share: float) -> DataFrame:
+    """Mark this share of the links as ``hidden``, by a hash that is the same in every run."""
+    lot = "int(conv(left(md5(concat(profile_key, '|', post_urn)), 4), 16, 10))"
+    return links.withColumn("hidden", F.expr(lot) < share * 16**4)
 
 
 def _chart(known: DataFrame) -> DataFrame:

@@ -193,7 +193,7 @@ def similar_texts(probes: DataFrame, targets: DataFrame, max_distance: int = 2)
     }
     probing = _with_signatures(probes, "probe", _alignments(max_distance), segments)
     probed = _with_signatures(targets, "target", unmoved, segments)
-    # The optimizer would judge the signatures by the size of the texts, and broadcast them.
+    # The optimizer takes the signatures to be as small as the texts, and would broadcast them.
     return (
         probing.join(probed.hint("merge"), "signature")
         .select("probe", "target")

@@ -116,7 +116,7 @@ def salted_join(
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table by key, in a form that adaptive execution can always split.
+    """Join rows to a table by key, in a form that adaptive execution can split.
 
     Spark only splits a skewed partition when both sides of the join come straight from a shuffle
     and no later step relies on their partitioning. A table that was just grouped by the join key

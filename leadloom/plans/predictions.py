@@ -53,12 +53,21 @@ def reengagement_forecast(
 
 
 def post_recommendations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    count: int = 5,
+    holdout: float = 0.125,
 ) -> DataFrame:
-    """Posts worth sharing with each person, judging by people who engaged with the same ones."""
+    """Posts worth sharing with each person, judging by people who engaged with the same ones.
+
+    The share ``holdout`` of all engagement is treated as unknown, to measure how much of it the
+    recommendations find. Set it to 0 for a list that repeats nothing a person has engaged with.
+    """
     output_dir = output_folder(spark, output_dir)
     engagements = read_table(spark, data_dir, "engagements")
-    links = materialize(recommendations.with_holdout(post_links(engagements)))
+    links = materialize(recommendations.with_holdout(post_links(engagements), holdout))
     learned, popular = recommendations.recommend(links.where("NOT hidden").drop("hidden"), count)
     stored = publish(learned, f"{output_dir}/predictions")
     _report(recommendations.holdout_hits(stored, popular, links.where("hidden")), output_dir)

@@ -12,6 +12,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from leadloom.sources.filesystem import folders_holding, touch
+
 _COMPLETE = "_COMPLETE"
 
 
@@ -20,14 +22,12 @@ class Output:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
 
     def versions(self, before: int | None = None) -> dict[int, str]:
         """The folders of the complete versions by rising number, optionally below ``before``."""
-        markers = self._files.globStatus(self._path(f"{self.location}/v[0-9]*-*/{_COMPLETE}"))
         folders: dict[int, str] = {}
-        for name in sorted(marker.getPath().getParent().getName() for marker in markers):
+        for name in folders_holding(self._spark, f"{self.location}/v[0-9]*-*/{_COMPLETE}"):
             number = int(name[1:].partition("-")[0])
             if before is None or number < before:
                 folders.setdefault(number, f"{self.location}/{name}")
@@ -47,7 +47,7 @@ class Output:
             number = max(self.versions(), default=-1) + 1
         folder = f"{self.location}/v{number:010d}-{uuid.uuid4().hex[:8]}"
         yield folder
-        self._files.create(self._path(f"{folder}/{_COMPLETE}")).close()
+        touch(self._spark, f"{folder}/{_COMPLETE}")
 
 
 def publish(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from leadloom.operators.cleaning import require_columns
+from leadloom.sources.filesystem import is_file
 from leadloom.sources.schemas import TABLES
 
 
@@ -42,5 +43,6 @@ def stream_table(
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a lone file only as a glob; the braces make one that fits folders too.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = f"{data_dir}/{name}.parquet"
+    # The file source wants a folder or a glob. The braces turn a lone file's name into a glob.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if is_file(spark, path) else path)

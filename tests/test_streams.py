@@ -8,11 +8,11 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from leadloom.plans import streams
 from leadloom.sources.schemas import TABLES
-from leadloom.sources.tables import stream_table
+from leadloom.sources.tables import read_table, stream_table
 from leadloom.streaming.downloads import ResultLoader
 from leadloom.streaming.table import COMPACTION_SETTING, BatchTable
 from tests import brute_force
@@ -107,6 +107,20 @@ def test_snapshots_may_come_singly_or_together(spark, awkward_dir, tmp_path, job
     assert_same_rows(result, stated_rows(statement, awkward_dir))
 
 
+def test_snapshots_may_land_in_partition_folders(spark, awkward_dir, tmp_path):
+    records = read_table(spark, awkward_dir, "engagements")
+    records.write.partitionBy("snapshot_no").parquet(f"{tmp_path}/engagements.parquet")
+
+    counts = streams.stream_daily_engagement(spark, str(tmp_path))
+
+    assert_same_rows(counts, stated_rows("daily_engagement", awkward_dir))
+
+
+def test_a_mistyped_folder_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        streams.stream_message_summary(spark, str(tmp_path / "nowhere"))
+
+
 def test_late_records_are_set_aside_whole(spark, awkward_dir, tmp_path):
     streams.stream_daily_engagement(spark, awkward_dir, str(tmp_path))
     timed = [row for row in stated_rows("parsed_records", awkward_dir) if row["seen"]]
