@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.lists import items
 from leadloom.models.fitting import for_training
+from leadloom.operators.skew import lookup
 from leadloom.workspace import materialize
 
 LANGUAGES = ("english", "dutch", "french")
@@ -18,8 +19,10 @@ LANGUAGES = ("english", "dutch", "french")
 VOCABULARY_SIZE = 10_000
 # A comment with fewer words is a reaction, such as "Congrats!", and has no theme.
 MIN_WORDS = 3
-# A word in more of the comments than this is phrasing rather than subject matter.
-MAX_WORD_SHARE = 0.08
+# A word in more than this share of all comments is mere phrasing, unless the people who use it
+# come back to it this many times as often as chance would have it.
+COMMON_SHARE = 0.08
+MIN_LOYALTY = 1.5
 
 
 def _word_counts(comments: DataFrame, languages: Sequence[str]) -> DataFrame:
@@ -38,21 +41,27 @@ def _word_counts(comments: DataFrame, languages: Sequence[str]) -> DataFrame:
     )
 
 
-def _vocabulary(counts: DataFrame, max_word_share: float) -> list[str]:
+def _vocabulary(counts: DataFrame) -> list[str]:
     """The commonest words that several people use and that are not mere phrasing."""
-    all_comments = counts.where("word IS NULL").agg(F.sum("uses")).scalar()
+    written = counts.where("word IS NULL").selectExpr("profile_key", "uses AS written")
+    weight = "IF(written > 1, uses / written, NULL)"
     commonest = (
-        counts.where("word IS NOT NULL")
+        lookup(counts.where("word IS NOT NULL"), written, ["profile_key"])
         .groupBy("word")
-        .agg(F.expr("count(*) AS people"), F.expr("sum(uses) AS uses"))
-        .where(F.expr("people > 1") & (F.col("uses") <= all_comments * max_word_share))
+        .agg(
+            F.expr("count(*) AS people"),
+            F.expr("sum(uses) AS uses"),
+            F.expr(f"sum({weight} * try_divide(uses - 1, written - 1)) / sum({weight}) AS reuse"),
+        )
+        .withColumn("share", F.col("uses") / written.agg(F.sum("written")).scalar())
+        .where(f"people > 1 AND (share <= {COMMON_SHARE} OR reuse >= {MIN_LOYALTY} * share)")
         .orderBy(F.desc("people"), "word")
     )
     return [row.word for row in commonest.take(VOCABULARY_SIZE)]
 
 
 def _fit_topics(counts: DataFrame, vocabulary: list[str], topics: int, seed: int) -> np.ndarray:
-    """How often each word is expected in each topic, with the largest topic first."""
+    """How often each word, a row, is expected in each topic, a column."""
     words = counts.sparkSession.createDataFrame(pa.table({"word": vocabulary}))
     documents = (
         counts.join(F.broadcast(words), "word")
@@ -61,43 +70,66 @@ def _fit_topics(counts: DataFrame, vocabulary: list[str], topics: int, seed: int
     )
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     corpus = materialize(for_training(counter.transform(documents), "features"))
-    lda = LDA(k=topics, seed=seed, optimizer="em", maxIter=25, docConcentration=[1.1])
-    uses = lda.fit(corpus).topicsMatrix().toArray()
-    return uses[:, np.argsort(-uses.sum(axis=0))]
+    lda = LDA(k=topics, seed=seed, optimizer="em", maxIter=18, docConcentration=[1.1])
+    return lda.fit(corpus).topicsMatrix().toArray()
+
+
+def _topic_shares(counts: DataFrame, vocabulary: list[str], model: np.ndarray) -> DataFrame:
+    """For each person, the array of ``shares`` that the topics have in their words."""
+    by_word = model / model.sum(axis=1, keepdims=True)
+    weights = pa.table({"word": vocabulary, "weights": list(by_word)})
+    shares = ", ".join(f"sum(uses * weights[{t}]) / sum(uses)" for t in range(model.shape[1]))
+    return (
+        counts.join(F.broadcast(counts.sparkSession.createDataFrame(weights)), "word")
+        .groupBy("profile_key")
+        .agg(F.expr(f"array({shares}) AS shares"))
+    )
+
+
+def _merge_topics(model: np.ndarray, shares: DataFrame, topics: int) -> np.ndarray:
+    """Merge the topics that the same people write about until ``topics`` remain, largest first."""
+    fitted = model.shape[1]
+    products = (
+        shares.selectExpr("shares", "posexplode(shares) AS (topic, share)")
+        .groupBy("topic")
+        .agg(*[F.expr(f"sum(share * shares[{other}])") for other in range(fitted)])
+    )
+    together = np.array(sorted(products.collect()))[:, 1:]
+    groups = np.eye(fitted)
+    while len(groups) > topics:
+        merged = groups @ together @ groups.T
+        by_chance = np.outer(merged.sum(axis=0), merged.sum(axis=0)) / merged.sum()
+        firsts, seconds = np.triu_indices(len(groups), 1)
+        closest = np.argmax((merged - by_chance)[firsts, seconds])
+        groups[firsts[closest]] += groups[seconds[closest]]
+        groups = np.delete(groups, seconds[closest], axis=0)
+    combined = model @ groups.T
+    return combined[:, np.argsort(-combined.sum(axis=0))]
 
 
 def commenter_topics(
-    records: DataFrame,
-    topics: int = 8,
-    languages: Sequence[str] = LANGUAGES,
-    max_word_share: float = MAX_WORD_SHARE,
-    seed: int = 0,
+    records: DataFrame, topics: int = 8, languages: Sequence[str] = LANGUAGES, seed: int = 0
 ) -> DataFrame:
     """Each commenter's main ``topic``, its leading words, and its ``share`` of what they wrote.
 
-    Topics come from latent Dirichlet allocation and are numbered from the largest. A document is
-    the set of words that one person used: single comments are too short to learn from, and this
-    way a tireless commenter weighs no more than a vocabulary. People who only wrote reactions have
-    no topic.
+    Topics come from latent Dirichlet allocation. A document is the set of words that one person
+    used: single comments are too short to learn from, and this way a tireless commenter weighs no
+    more than a vocabulary. A fit easily traps two themes in one topic, so twice as many are fitted
+    and then merged. People who only wrote reactions have no topic.
     """
     comments = records.select("profile_key", F.explode(items("comments")).alias("text")).distinct()
     commenters = comments.groupBy("profile_key").agg(F.expr("count(*) AS comments"))
     counts = materialize(_word_counts(comments, languages))
-    vocabulary = _vocabulary(counts, max_word_share)
+    vocabulary = _vocabulary(counts)
     if not vocabulary:
         return commenters.selectExpr(
             "*", "int(NULL) AS topic", "string(NULL) AS topic_words", "double(NULL) AS share"
         )
-    uses = _fit_topics(counts, vocabulary, topics, seed)
-    labels = [", ".join(vocabulary[i] for i in np.argsort(-column)[:5]) for column in uses.T]
-    weights = records.sparkSession.createDataFrame(
-        pa.table({"word": vocabulary, "weights": list(uses / uses.sum(axis=1, keepdims=True))})
-    )
-    shares = ", ".join(f"sum(uses * weights[{topic}]) / sum(uses)" for topic in range(topics))
+    fine = _fit_topics(counts, vocabulary, 2 * topics, seed)
+    model = _merge_topics(fine, _topic_shares(counts, vocabulary, fine), topics)
+    labels = [", ".join(vocabulary[i] for i in np.argsort(-column)[:5]) for column in model.T]
     leading = (
-        counts.join(F.broadcast(weights), "word")
-        .groupBy("profile_key")
-        .agg(F.expr(f"array({shares}) AS shares"))
+        _topic_shares(counts, vocabulary, model)
         .selectExpr("*", "int(array_position(shares, array_max(shares))) - 1 AS topic")
         .select(
             "profile_key",

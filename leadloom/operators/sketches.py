@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.times import month_of
 
-PRECISION = 12
+PRECISION = 13
 
 
 def _sketch(precision: int) -> Column:

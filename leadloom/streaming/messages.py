@@ -43,7 +43,8 @@ def keep_sessions(messages: DataFrame, output_dir: str, gap_minutes: int = 30) -
     """
     spark = messages.sparkSession
     gap_seconds = gap_minutes * 60
-    activity = BatchTable(spark, f"{output_dir}/activity", _ACTIVITY)
+    # Activity rows need no combining, but every batch reads them, so their files are compacted.
+    activity = BatchTable(spark, f"{output_dir}/activity", _ACTIVITY, merge=lambda rows: rows)
     stored = BatchTable(
         spark, f"{output_dir}/sessions", _SESSIONS, newest_batch_per("conversation_id")
     )

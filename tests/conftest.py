@@ -17,7 +17,11 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
+            # Small buffers, a quick compiler and a steady heap suit thousands of tiny queries.
             "spark.buffer.pageSize": "1m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn512m"
+            ),
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so the tests run far from UTC.
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -105,4 +105,5 @@ def test_a_large_audience_has_a_bounded_sketch_and_an_estimate_that_repeats_do_n
     first, second = (sketches.post_reach(summaries).first().people_estimate for summaries in stored)
 
     assert first == second == about(200_000)
-    assert all(len(row.sketch) < 70_000 for row in stored[1].collect())
+    # A sketch holds fewer than twice its nominal number of eight-byte hashes.
+    assert all(len(row.sketch) < 16 * 2**sketches.PRECISION for row in stored[1].collect())
