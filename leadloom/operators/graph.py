@@ -22,16 +22,17 @@ _STEPS_PER_WRITE = 5
 def edges_by(edges: DataFrame, end: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins per-node values to the edges on the column ``end``.
 
-    The edges, which should be a stored table, are shuffled once and kept that way, so each pass of
-    an algorithm only moves the values. The edges of a hub are salted over several partitions.
+    The edges, which should be a stored table, are shuffled and sorted once, so each pass of an
+    algorithm only moves the values. The edges of a hub are salted over several partitions.
     """
     hubs = find_hot_keys(edges, [end])
     on = [end, "_salt"] if hubs else [end]
-    placed = (hubs.deal(edges, "_salt") if hubs else edges).repartition(*on).persist()
+    dealt = hubs.deal(edges, "_salt") if hubs else edges
+    placed = dealt.repartition(*on).sortWithinPartitions(*on).persist()
 
     def attach(values: DataFrame) -> DataFrame:
         partners = hubs.repeat(values, "_salt") if hubs else values
-        return placed.join(partners.hint("shuffle_hash"), on).drop("_salt")
+        return placed.join(partners, on).drop("_salt")
 
     try:
         yield attach

@@ -3,10 +3,10 @@
 An automated profile, a pinned post or a placeholder name can own a third of all rows. Aggregations
 cope by themselves, because Spark combines rows before it shuffles them. Joins do not:
 
-* :func:`salted_join` spreads the keys that :func:`find_hot_keys` measured. Use it on stored tables,
-  where measuring is a cheap scan of the key.
-* :func:`lookup` leaves the splitting to adaptive execution. Use it in the middle of a plan, where
-  measuring would compute the input twice.
+* :func:`salted_join` spreads the keys that :func:`find_hot_keys` measured, at the price of a scan.
+  Use it where joined rows multiply, or where one measurement serves many joins.
+* :func:`lookup` leaves the splitting to adaptive execution, which sees the real partition sizes and
+  costs nothing up front. Use it everywhere else.
 """
 
 import math

@@ -15,14 +15,13 @@ from leadloom.sources import inbox, listings, scrapes
 from leadloom.sources.outputs import publish, read_published
 from leadloom.sources.responses import unreadable
 from leadloom.sources.tables import read_table, read_tables
-from leadloom.workspace import materialize, output_folder
+from leadloom.workspace import output_folder
 
 
 def _quarantining(parsed: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Parse once, store the unreadable responses under ``name``, and return all of them."""
-    stored = materialize(parsed)
-    publish(unreadable(stored), f"{output_dir}/quarantine/{name}")
-    return stored
+    """Store the unreadable responses under ``name``, and pass all of them on."""
+    publish(unreadable(parsed), f"{output_dir}/quarantine/{name}")
+    return parsed
 
 
 def load_scraped_records(
@@ -137,9 +136,7 @@ def inbox_archive_merge(
 def inbox_download_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each inbox download, how complete it is and at which page to resume it."""
     responses = read_table(spark, data_dir, "saved_responses")
-    pages = inbox.parse_inbox_pages(responses)
-    outline = pages.drop("body").withColumn("content", pages.content.dropFields("messages"))
-    return inbox.download_gaps(responses, materialize(outline))
+    return inbox.download_gaps(responses, inbox.parse_inbox_pages(responses))
 
 
 def contact_page_scan(
@@ -157,5 +154,5 @@ def contact_page_scan(
 def contact_listing_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that break off or loop. A sync would create their unread rows a second time."""
     responses = read_table(spark, data_dir, "saved_responses")
-    pages = materialize(listings.parse_listing_pages(responses, ["row_id"]))
+    pages = listings.parse_listing_pages(responses, ["row_id"])
     return listings.broken_listings(pages, listings.reached_pages(pages))

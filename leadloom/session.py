@@ -1,6 +1,7 @@
-"""The Spark session that the command line uses. Every job also runs on a caller's own session."""
+"""Spark sessions and their settings. Every job also runs on a caller's own session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,8 +15,6 @@ SETTINGS = {
     # Iterative jobs cycle through more generated classes than the default hundred.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
-    # Without this, a downloaded body that names a member twice counts as unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -27,3 +26,19 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply these settings for the length of a block, and leave the session as it was."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -9,7 +9,6 @@ from leadloom.operators.ordered import with_position
 from leadloom.operators.records import union_sources
 from leadloom.sources import scrapes
 from leadloom.sources.schemas import TABLES
-from leadloom.workspace import materialize
 
 # The order of the rows that come from files: by file, then by place in the file.
 FILE_ORDER = ("response_id", "position")
@@ -34,11 +33,10 @@ def read_responses(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 
 def _all_readable(parsed: DataFrame) -> DataFrame:
-    stored = materialize(parsed)
-    broken = stored.where("content IS NULL").select("url").first()
+    broken = parsed.where("content IS NULL").select("url").first()
     if broken:
         raise ValueError(f"{broken.url} is not a JSON array of objects")
-    return stored
+    return parsed
 
 
 def read_scrapes(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

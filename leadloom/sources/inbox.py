@@ -9,8 +9,8 @@ from leadloom.sources.responses import (
     entry_columns,
     explode_objects,
     newest_responses,
+    parse_bodies,
     text_object,
-    with_content,
 )
 
 # The members of a downloaded message, with the columns that they fill.
@@ -35,12 +35,10 @@ def parse_inbox_pages(responses: DataFrame) -> DataFrame:
     """The newest download of each page. Its ``content`` has the page ``total`` and ``messages``."""
     newest = newest_responses(responses, "inbox", ["fetch_id", "page_no"])
     content = F.struct(
-        json_integer("content.paging.total").alias("total"),
-        F.expr("get(content.elements, 0).snapshotData AS messages"),
-    )
-    return with_content(newest, _PAGE, "content.elements IS NOT NULL").withColumn(
-        "content", F.when(F.isnotnull("content"), content)
+        json_integer("parsed.paging.total").alias("total"),
+        F.expr("get(parsed.elements, 0).snapshotData AS messages"),
     )
+    return parse_bodies(newest, _PAGE, F.when(F.isnotnull("parsed.elements"), content))
 
 
 def _with_total(pages: DataFrame) -> DataFrame:

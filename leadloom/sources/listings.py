@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadloom.operators.graph import follow_chains
 from leadloom.operators.ordered import keep_first
 from leadloom.operators.skew import lookup
-from leadloom.sources.responses import entry_columns, explode_objects, with_content
+from leadloom.sources.responses import entry_columns, explode_objects, parse_bodies
 
 # The columns of a listed row, with the JSON member and the type of each.
 ROW_FIELDS = {
@@ -43,7 +43,7 @@ def parse_listing_pages(responses: DataFrame, fields: Sequence[str] = ALL_FIELDS
         [F.desc("is_start"), F.desc("response_id")],
     )
     row = ", ".join(" ".join(ROW_FIELDS[name]) for name in fields)
-    return with_content(pages, f"struct<next string, error string, results array<struct<{row}>>>")
+    return parse_bodies(pages, f"struct<next string, error string, results array<struct<{row}>>>")
 
 
 def reached_pages(pages: DataFrame) -> DataFrame:

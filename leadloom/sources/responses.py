@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.strict_json import parse_whole
 from leadloom.operators.ordered import keep_first
+from leadloom.session import session_settings
+from leadloom.workspace import materialize
 
 
 def newest_responses(responses: DataFrame, kind: str, per: Sequence[str]) -> DataFrame:
@@ -19,18 +21,25 @@ def newest_responses(responses: DataFrame, kind: str, per: Sequence[str]) -> Dat
     return keep_first(responses.where(F.col("kind") == kind), per, [F.desc("response_id")])
 
 
-def with_content(responses: DataFrame, schema: str, readable: str = "true") -> DataFrame:
-    """Parse each body into ``content``. ``readable`` is a further SQL condition on the content."""
-    return (
-        responses.withColumn("content", parse_whole("body", schema))
-        .withColumn("content", F.expr(f"IF({readable}, content, NULL)"))
-        .withColumn("body", F.expr("IF(content IS NULL, body, NULL)"))
-    )
+def parse_bodies(responses: DataFrame, schema: str, content: Column | None = None) -> DataFrame:
+    """Parse each body once, into a stored table, for the several steps that go on to read it.
+
+    ``content`` may refine the column ``parsed``, or make it null to reject the body.
+    """
+    # JSON allows an object to name a member twice. The last value counts.
+    with session_settings(responses.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return materialize(
+            responses.withColumn("parsed", parse_whole("body", schema))
+            .withColumn("content", F.col("parsed") if content is None else content)
+            .withColumn("body", F.expr("IF(content IS NULL, body, NULL)"))
+            .drop("parsed")
+        )
 
 
-def with_object_list(responses: DataFrame, object_schema: str) -> DataFrame:
+def parse_object_lists(responses: DataFrame, object_schema: str) -> DataFrame:
     """Parse bodies that have to be one JSON array in which every entry is an object."""
-    return with_content(responses, f"array<{object_schema}>", "forall(content, x -> x IS NOT NULL)")
+    all_objects = F.expr("IF(forall(parsed, entry -> entry IS NOT NULL), parsed, NULL)")
+    return parse_bodies(responses, f"array<{object_schema}>", all_objects)
 
 
 def unreadable(parsed: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from leadloom.sources.responses import (
     entry_columns,
     explode_objects,
     newest_responses,
+    parse_object_lists,
     text_object,
-    with_object_list,
 )
 
 RESULT_HOST = "files.example"
@@ -51,7 +51,7 @@ def with_result_url(runs: DataFrame, host: str = RESULT_HOST) -> DataFrame:
 def parse_result_files(responses: DataFrame) -> DataFrame:
     """The newest download of each result file, parsed."""
     newest = newest_responses(responses, "result", ["url"])
-    return with_object_list(newest, text_object(RECORD_MEMBERS))
+    return parse_object_lists(newest, text_object(RECORD_MEMBERS))
 
 
 def _with_files(linked_runs: DataFrame, files: DataFrame, how: str) -> DataFrame:
@@ -114,7 +114,7 @@ def failure_streaks(linked_runs: DataFrame) -> DataFrame:
 def parse_lead_lists(responses: DataFrame) -> DataFrame:
     """The newest download of each lead list, parsed."""
     lead = text_object(LEAD_MEMBERS, "editionsHistory array<struct<timestamp bigint>>")
-    return with_object_list(newest_responses(responses, "leads", ["url"]), lead)
+    return parse_object_lists(newest_responses(responses, "leads", ["url"]), lead)
 
 
 def listed_leads(lists: DataFrame) -> DataFrame:

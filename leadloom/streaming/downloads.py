@@ -9,7 +9,6 @@ from leadloom.sources.schemas import TABLES
 from leadloom.sources.scrapes import RECORD_MEMBERS, file_records, parse_result_files
 from leadloom.streaming.runner import for_each_batch
 from leadloom.streaming.table import BatchTable
-from leadloom.workspace import materialize
 
 _LEDGER = """url string, response_id bigint, attempts bigint, readable boolean, records bigint,
     keyless_records bigint"""
@@ -52,7 +51,7 @@ class ResultLoader:
         return lookup(rows, self.ledger.read().select("response_id"), ["response_id"], "left_semi")
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
-        files = materialize(parse_result_files(batch))
+        files = parse_result_files(batch)
         attempts = batch.groupBy("url").agg(F.expr("count(*) AS attempts"))
         entries = files.selectExpr(
             "url",

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from leadloom.session import session_settings
+
 # No record is ever too late to count, so state only grows and belongs on disk, not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -18,16 +20,11 @@ _STATE_DEFAULTS = {
 
 def _catch_up(stream: DataFrame, writer: DataStreamWriter, output_dir: str) -> None:
     """Run until all available input is handled. Settings that the caller chose are respected."""
-    conf = stream.sparkSession.conf
-    unset = [name for name in _STATE_DEFAULTS if conf.get(name, None) is None]
+    spark = stream.sparkSession
+    defaults = {k: v for k, v in _STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
     writer = writer.option("checkpointLocation", f"{output_dir}/progress")
-    try:
-        for name in unset:
-            conf.set(name, _STATE_DEFAULTS[name])
+    with session_settings(spark, defaults):
         query = writer.trigger(availableNow=True).start()
-    finally:
-        for name in unset:
-            conf.unset(name)
     try:
         query.awaitTermination()
     finally:

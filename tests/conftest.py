@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from leadloom.operators.skew import HOT_GROUP_SETTING
-from leadloom.session import build_session
+from leadloom.session import build_session, session_settings
 from tests.awkward_tables import awkward_tables
-from tests.support import UNSCALABLE, plan_of, session_settings, write_tables
+from tests.support import UNSCALABLE, plan_of, write_tables
 
 
 @pytest.fixture(scope="session")

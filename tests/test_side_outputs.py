@@ -26,7 +26,7 @@ def test_runs_without_records_are_quarantined_with_their_cause(spark, tmp_path):
         scrape_runs=[{"run_id": n, "log_text": log} for n, log in enumerate(logs)],
         saved_responses=responses(
             "result",
-            (1, links["good"], 0, '[{"fullName": "Ana"}]'),
+            (1, links["good"], 0, '[{"fullName": "named twice", "fullName": "Ana"}]'),
             (2, links["cut"], 0, '[{"fullName": "Bo"}]'),
             (2, links["cut"], 0, '[{"fullName": "Bo"}, {"fu'),
         ),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from leadloom.operators import ordered
 from leadloom.operators.skew import find_hot_keys, lookup, salted_join
-from tests.support import assert_same_rows, session_settings
+from leadloom.session import session_settings
+from tests.support import assert_same_rows
 
 NO_COALESCING = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -11,12 +11,13 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from leadloom.plans import streams
+from leadloom.session import session_settings
 from leadloom.sources.schemas import TABLES
 from leadloom.sources.tables import read_table, stream_table
 from leadloom.streaming.downloads import ResultLoader
 from leadloom.streaming.table import COMPACTION_SETTING, BatchTable
 from tests import brute_force
-from tests.support import arrow_table, assert_same_rows, session_settings, stated_rows, table_rows
+from tests.support import arrow_table, assert_same_rows, stated_rows, table_rows
 
 
 class Landing:
