@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from leadloom.functions.columns import ColumnOrName, empty_to_null
 from leadloom.functions.names import account_key, words
 from leadloom.models.fitting import with_class_probabilities, with_features
-from leadloom.operators.crm import keyed_crm
+from leadloom.operators.crm import MIN_FUZZY_NAME_LENGTH, keyed_crm
 from leadloom.operators.ordered import keep_first
-from leadloom.operators.records import keyed_leads, keyed_records
+from leadloom.operators.records import keyed_records
+from leadloom.operators.rollup import summarize_leads
 from leadloom.operators.similarity import similar_texts
 from leadloom.operators.skew import lookup
 from leadloom.workspace import materialize
@@ -30,22 +31,24 @@ def _plain_name(name: ColumnOrName) -> Column:
     return F.array_join(F.filter(words(name), lambda word: ~word.isin(*TITLES)), " ")
 
 
-def _identities(engagements: DataFrame, leads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every ``alias`` under which a person appeared, their key included, and every ``employer``."""
-    shown = materialize(
-        keyed_records(engagements).select("profile_key", "full_name", "occupation").distinct()
-    )
+def _aliases(engagements: DataFrame, leads: DataFrame) -> DataFrame:
+    """Every ``alias`` under which a person appeared, with the ``employer`` that went with it.
+
+    A record offers two names, its own and the one in its key, and two companies, its headline's
+    and its lead's. Names and companies of different records are never paired.
+    """
+    shown = keyed_records(engagements).select("profile_key", "full_name", "occupation").distinct()
     name_in_key = F.regexp_replace("profile_key", r"-[^-]*[0-9][^-]*\z", "")
-    aliases = (
-        shown.select("profile_key", F.explode(F.array("full_name", name_in_key)).alias("name"))
-        .select("profile_key", _plain_name("name").alias("alias"))
+    in_headline = F.regexp_extract("occupation", "(?s) at (.+)", 1)
+    names = F.array(_plain_name("full_name"), _plain_name(name_in_key))
+    companies = F.array(account_key(in_headline), account_key("company_name"))
+    return (
+        lookup(shown, summarize_leads(leads, columns=["company_name"]), ["profile_key"])
+        .select("profile_key", companies.alias("companies"), names.alias("names"))
+        .selectExpr("profile_key", "companies", "explode(names) AS alias")
+        .selectExpr("profile_key", "alias", "explode(companies) AS employer")
         .distinct()
     )
-    companies = shown.select(
-        "profile_key", F.regexp_extract("occupation", "(?s) at (.+)", 1).alias("company_name")
-    ).union(keyed_leads(leads).select("profile_key", "company_name"))
-    employers = companies.select("profile_key", account_key("company_name").alias("employer"))
-    return materialize(aliases), employers.distinct()
 
 
 def _with_split(crm: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -68,7 +71,9 @@ def _alias_matches(rows: DataFrame, aliases: DataFrame) -> DataFrame:
         .where("probe <> ''")
     )
     targets = aliases.where("alias <> ''").selectExpr("alias AS target").distinct()
-    near = similar_texts(readings.select("probe"), targets)
+    probes = readings.select("probe").where(f"length(probe) >= {MIN_FUZZY_NAME_LENGTH}")
+    short = targets.where(f"length(target) < {MIN_FUZZY_NAME_LENGTH}")
+    near = similar_texts(probes, targets).union(short.selectExpr("target", "target", "0"))
     spelt_out = near.selectExpr("*", "false AS abbreviated")
     initialled = targets.where(r"target RLIKE r'\A\S\S+ '").selectExpr(
         r"regexp_replace(target, r'\A(\S)\S+', '$1') AS probe", "target", "0", "true"
@@ -76,15 +81,15 @@ def _alias_matches(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     return readings.join(spelt_out.union(initialled), "probe").withColumnRenamed("target", "alias")
 
 
-def _candidates(rows: DataFrame, aliases: DataFrame, employers: DataFrame) -> DataFrame:
+def _candidates(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """For each matched alias, who bears it at the row's company and who bears it at all.
 
     Namesakes whom the features cannot tell apart are one candidate with their number, so a common
     name or a placeholder adds two rows per CRM row, not one for each of its bearers.
     """
     bearers = [F.expr("min(profile_key) AS candidate"), F.expr("count(*) AS namesakes")]
-    anywhere = aliases.groupBy("alias").agg(*bearers)
-    at_employer = aliases.join(employers, "profile_key").groupBy("alias", "employer").agg(*bearers)
+    anywhere = aliases.drop("employer").distinct().groupBy("alias").agg(*bearers)
+    at_employer = aliases.groupBy("alias", "employer").agg(*bearers)
     matches = materialize(_alias_matches(rows, aliases))
     colleagues = lookup(matches, at_employer, ["alias", "employer"], "inner")
     others = lookup(matches, anywhere, ["alias"], "inner").selectExpr("*", "false AS same_employer")
@@ -101,11 +106,11 @@ def link_crm_rows(
     Rows whose URL leads to an engaged person supply the truth. Those with an id divisible by five
     are held out for testing. URLs are never a feature.
     """
-    aliases, employers = _identities(engagements, leads)
+    aliases = materialize(_aliases(engagements, leads))
     rows = materialize(_with_split(crm, aliases))
     candidates = with_features(
         materialize(
-            _candidates(rows, aliases, employers)
+            _candidates(rows, aliases)
             .join(rows.where("split = 'train'").select("crm_id", "url_key"), "crm_id", "left")
             .withColumn("target", F.expr("int(candidate = url_key)"))
         ),

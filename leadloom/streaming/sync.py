@@ -44,7 +44,9 @@ def sync_snapshots(
     """
     spark = snapshots.sparkSession
     stored = Output(spark, f"{output_dir}/contacts")
-    initial = contacts.selectExpr("*", "CAST(NULL AS INT) AS synced_snapshot")
+    initial = contacts
+    if "synced_snapshot" not in contacts.columns:
+        initial = contacts.withColumn("synced_snapshot", F.lit(None).cast("int"))
 
     def table(before: int | None = None) -> DataFrame:
         versions = stored.versions(before)
