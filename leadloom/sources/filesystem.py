@@ -24,3 +24,15 @@ def folders_holding(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names of the folders in which a file matches the glob pattern."""
     files, path = _resolve(spark, pattern)
     return sorted(found.getPath().getParent().getName() for found in files.globStatus(path))
+
+
+def remove_folder(spark: SparkSession, location: str) -> None:
+    """Delete a folder with its content. Only for folders that this run has made itself."""
+    files, path = _resolve(spark, location)
+    files.delete(path, True)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with the scheme and authority under which Spark would open it."""
+    files, path = _resolve(spark, location)
+    return files.makeQualified(path).toString()

@@ -3,11 +3,20 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadloom.sources.filesystem import remove_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that the innermost open block of temporary steps has made.
+_open_block: ContextVar[list[str] | None] = ContextVar("open_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -32,13 +41,36 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or fresh_folder(spark, "output")
 
 
+def _store(rows: DataFrame, block: list[str] | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = fresh_folder(spark, "step")
+    if block is not None:
+        block.append(path)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from the written copy.
 
     Unlike a cache this cuts the lineage and survives the loss of executors. Being Parquet, the
     copy lets later steps prune columns and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _open_block.get())
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block ends, the tables that :func:`materialize` made inside it.
+
+    Yields ``keep``, which materializes a result so that it outlives the block. Blocks nest: what
+    an inner block keeps belongs to the block around it.
+    """
+    outer, made = _open_block.get(), []
+    token = _open_block.set(made)
+    try:
+        yield partial(_store, block=outer)
+    finally:
+        _open_block.reset(token)
+        for path in made:
+            remove_folder(spark, path)
