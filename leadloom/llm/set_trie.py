@@ -77,7 +77,8 @@ class SetTrie:
             if not len(alive):
                 continue
             if stop - first == 1:
-                yield self._numbers[first], alive
+                is_similar = overlap * (top + bottom) >= top * (probes.sizes[alive] + shortest)
+                yield self._numbers[first], alive[is_similar]
                 continue
             splits = [at for at in range(first + 1, stop) if self._forks[at - 1] == fork]
             children = zip([first, *splits], [*splits, stop])
