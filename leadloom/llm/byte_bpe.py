@@ -14,10 +14,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from leadloom.llm.arrays import binary_array, bounds_of, byte_view, list_array, text_slices
 from leadloom.llm.frames import id_and_text
@@ -85,7 +86,7 @@ class ByteCodec:
 
     def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN):
         self._model = SentencePieceProcessor(model_proto=model)
-        self._split = regex.compile(pattern).findall
+        self._split = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
         pieces = self._model.id_to_piece(list(range(self._model.unk_id())))
         tokens = [
             None if self._model.is_control(rank) else piece.translate(_TO_BYTES).encode("latin-1")
@@ -97,7 +98,7 @@ class ByteCodec:
 
     def _encode_chunk(self, chunk: str) -> list[int]:
         ids = []
-        for token in map(str.encode, self._split(chunk)):
+        for token in (match.encode() for match, _ in self._split(chunk)):
             # A pre-token that is in the vocabulary is one id, even if no merges lead to it.
             rank = self._ranks.get(token)
             ids += self._model.encode(_spell(token)) if rank is None else [rank]
