@@ -66,15 +66,18 @@ def _prefix_lengths(window: int) -> list[int]:
     return [1 << power for power in range(max(1, window // 4).bit_length())]
 
 
-class _Windows:
-    """The windows of a slice of texts, by their first word, and the suffix that each chooses."""
+class _Suffixes:
+    """The suffixes that the windows of a slice of texts choose. Positions count words.
+
+    Suffix ``i`` starts at ``origins[i]`` and stands for ``sharing[i]`` windows from ``firsts[i]`` on.
+    """
 
     def __init__(self, texts: pa.Array, window: int):
         self.data, text_bounds = byte_view(texts)
         self.words = split_words(self.data, text_bounds)
         self.hashes = hash_spans(self.data, self.words.starts, self.words.ends)
         bounds = self.words.bounds
-        self.firsts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - window + 1, 0))
+        windows = ranges(bounds[:-1], np.maximum(np.diff(bounds) - window + 1, 0))
 
         # A sliding minimum over hashes that carry their position in the low half.
         longest = _prefix_lengths(window)[-1]
@@ -83,7 +86,9 @@ class _Windows:
         covered = 1
         while step := min(covered, window - longest + 1 - covered):
             lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-        self.origins = (lowest[self.firsts] & 0xFFFFFFFF).view(np.int64)
+        chosen = (lowest[windows] & 0xFFFFFFFF).view(np.int64)
+        runs = run_bounds(chosen)
+        self.origins, self.firsts, self.sharing = chosen[runs[:-1]], windows[runs[:-1]], np.diff(runs)
 
     def passages(self, firsts: np.ndarray, lengths: np.ndarray | int) -> Iterator[bytes]:
         """The text of the passages that start at these words."""
@@ -101,13 +106,13 @@ def _overfull_prefixes(texts: DataFrame, window: int, size: int, groups: int) ->
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            windows = _Windows(batch["text"], window)
-            random = np.random.default_rng(batch["doc"][0].as_py() % (1 << 64))
-            spots = random.random(random.poisson(min(rate, 0.1) * len(windows.data)))
-            hit = np.searchsorted(windows.words.starts, spots * len(windows.data))
-            origins = windows.origins[np.isin(windows.firsts, hit, kind="table")]
+            found = _Suffixes(batch["text"], window)
+            # A suffix is drawn in proportion to the words that are sent along with it.
+            weights = found.sharing + window - 1
+            draws = np.random.default_rng(batch["doc"][0].as_py() % (1 << 64)).random(len(weights))
+            origins = found.origins[draws * weights.sum() < weights * rate * len(found.data)]
             for length in _prefix_lengths(window):
-                prefixes = ngram_hashes(windows.hashes, length, origins).view(np.int64)
+                prefixes = ngram_hashes(found.hashes, length, origins).view(np.int64)
                 yield pa.record_batch({"prefix": prefixes})
 
     counted = texts.mapInArrow(sample, "prefix long").groupBy("prefix").count()
@@ -137,24 +142,22 @@ class _Partitioning:
 
     def _deal(self, batch: pa.RecordBatch, sent: Counter) -> pa.RecordBatch:
         """The blocks of a slice of documents. ``sent`` counts the task's lone windows so far."""
-        window, windows = self.window, _Windows(batch["text"], self.window)
-        runs = run_bounds(windows.origins)
-        firsts, origins = windows.firsts[runs[:-1]], windows.origins[runs[:-1]]
-        sharing = np.diff(runs)
-        prefixes, hot = self._prefixes(windows.hashes, origins)
+        window, found = self.window, _Suffixes(batch["text"], self.window)
+        firsts, origins, sharing = found.firsts, found.origins, found.sharing
+        prefixes, hot = self._prefixes(found.hashes, origins)
         ordinary = [self._group(prefixes), firsts, origins - firsts, sharing + window - 1]
 
         # Under a prefix that is still overfull, each window is a suffix of its own, with all its
         # words as prefix. Two of a kind prove a repeat, so a task settles further ones itself.
         lone = ranges(firsts[hot], sharing[hot])
         is_known = np.zeros(len(lone), bool)
-        for place, passage in enumerate(windows.passages(lone, window)):
+        for place, passage in enumerate(found.passages(lone, window)):
             if len(sent) >= _REMEMBERED_WINDOWS:
                 sent.clear()
             sent[passage] = copies = sent[passage] + 1
             is_known[place] = copies > 2
         lone, known = lone[~is_known], lone[is_known]
-        lone_groups = self._group(ngram_hashes(windows.hashes, window, lone))
+        lone_groups = self._group(ngram_hashes(found.hashes, window, lone))
         stretches = run_bounds(known - np.arange(len(known)))
         suffixes = np.hstack(
             [
@@ -163,12 +166,12 @@ class _Partitioning:
                 np.broadcast_arrays(-1, known[stretches[:-1]], 0, np.diff(stretches) + window - 1),
             ]
         )
-        return self._as_blocks(batch, windows, *suffixes[:, np.argsort(suffixes[0], kind="stable")])
+        return self._as_blocks(batch, found, *suffixes[:, np.argsort(suffixes[0], kind="stable")])
 
     def _as_blocks(
         self,
         batch: pa.RecordBatch,
-        windows: _Windows,
+        found: _Suffixes,
         groups: np.ndarray,
         firsts: np.ndarray,
         leads: np.ndarray,
@@ -176,16 +179,16 @@ class _Partitioning:
     ) -> pa.RecordBatch:
         """One row per group, for suffixes in order of their groups; -1 stands for known repeats."""
         blocks = run_bounds(groups)
-        passages, compress = list(windows.passages(firsts, lengths)), zstandard.compress
+        passages, compress = list(found.passages(firsts, lengths)), zstandard.compress
         words = [
             compress(b" ".join(passages[start:end]), 1) if groups[start] >= 0 else None
             for start, end in zip(blocks, blocks[1:])
         ]
-        rows = np.searchsorted(windows.words.bounds, firsts, "right") - 1
+        rows = np.searchsorted(found.words.bounds, firsts, "right") - 1
         lists = {
             "doc": batch["doc"].to_numpy()[rows],
             "checksum": batch["checksum"].to_numpy()[rows],
-            "start": (firsts - windows.words.bounds[rows]).astype(np.int32),
+            "start": (firsts - found.words.bounds[rows]).astype(np.int32),
             "lead": leads.astype(np.int32),
             "length": lengths.astype(np.int32),
         }
