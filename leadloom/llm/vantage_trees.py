@@ -23,6 +23,7 @@ LEAF_ROWS = 128
 
 _SMALLEST_SHARD = 8 * LEAF_ROWS
 _QUERIES_AT_ONCE = 2048
+_WIDENING = (0.25, 1.0)
 _VALUES_AT_ONCE = 1 << 20
 # More than the rounding error of a cosine, and of a distance that is derived from one.
 _COSINE_SLACK, _DISTANCE_SLACK = 1e-12, 1e-6
@@ -44,7 +45,10 @@ def arrange_tree(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     while pending:
         start, end = pending.pop()
         if end - start > LEAF_ROWS:
-            vantage, middle = random.integers(start, end), _middle(start, end)
+            # The best vantage point is the one whose distances to the others vary most.
+            trials, others = (random.integers(start, end, size) for size in (16, 128))
+            spread = _distance(units[order[trials]] @ units[order[others]].T).var(axis=1)
+            vantage, middle = trials[spread.argmax()], _middle(start, end)
             order[[start, vantage]] = order[[vantage, start]]
             rest = order[start + 1 : end]
             distances = _distance(units[rest] @ units[order[start]])
@@ -70,27 +74,35 @@ class TreeSearch:
         self._query_ids, self._queries = query_ids, queries
         self.scores = np.full((len(queries), self._k), -np.inf)
         self.found = np.zeros((len(queries), self._k), np.int64)
-        # Each query first takes its own path to a leaf, so that it has a bound to prune with.
-        for own_path in (True, False):
-            everyone = np.arange(len(queries))
-            self._visit(0, len(self._ids), everyone, np.full(len(queries), -1.0), own_path)
+        # Each query looks at its own path first and then ever further, so its bound tightens early.
+        everyone, on_path = np.arange(len(queries)), np.full(len(queries), -1.0)
+        self._searched, self._horizon = on_path - 1, on_path
+        for share in _WIDENING:
+            self._visit(0, len(self._ids), everyone, on_path)
+            self._searched = self._horizon
+            self._horizon = np.maximum(self._searched, share * self._reach(everyone))
+        self._visit(0, len(self._ids), everyone, on_path)
         return self.scores, self.found
 
-    def _visit(self, start: int, end: int, who: np.ndarray, gap: np.ndarray, own_path: bool) -> None:
+    def _reach(self, who: np.ndarray) -> np.ndarray:
+        """Up to which gap a subtree is still worth a visit by these queries."""
+        return (_distance(self.scores[who, -1]) + _DISTANCE_SLACK) / self._factor
+
+    def _visit(self, start: int, end: int, who: np.ndarray, gap: np.ndarray) -> None:
         """``gap`` is the least distance from a query to this node; negative on its own path."""
-        reach = _distance(self.scores[who, -1]) + _DISTANCE_SLACK
-        hopeful = gap < 0 if own_path else gap * self._factor <= reach
+        hopeful = gap <= np.minimum(self._horizon[who], self._reach(who))
         who, gap = who[hopeful], gap[hopeful]
         if not len(who):
             return
         is_leaf = end - start <= LEAF_ROWS
-        self._offer(start, end if is_leaf else start + 1, who[(gap < 0) == own_path])
+        self._offer(start, end if is_leaf else start + 1, who[gap > self._searched[who]])
         if not is_leaf:
-            beyond = _distance(self._queries[who] @ self._units[start]) - self._radii[start]
+            beyond = _distance((self._queries[who] * self._units[start]).sum(axis=1))
+            beyond -= self._radii[start]
             middle, inside = _middle(start, end), beyond < 0
             across = np.maximum(gap, np.abs(beyond))
-            self._visit(start + 1, middle, who, np.where(inside, gap, across), own_path)
-            self._visit(middle, end, who, np.where(inside, across, gap), own_path)
+            self._visit(start + 1, middle, who, np.where(inside, gap, across))
+            self._visit(middle, end, who, np.where(inside, across, gap))
 
     def _offer(self, start: int, end: int, who: np.ndarray) -> None:
         """Let these queries consider the rows from ``start`` to ``end``."""
