@@ -1,31 +1,119 @@
 """Reading and writing JSON more strictly than Spark does by default."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from leadloom.functions.columns import ColumnOrName
 from leadloom.functions.finite import count_non_finite, first_non_finite
 
+_NO_LIMIT = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
+    "columnNameOfCorruptRecord": "misfit",
+}
+
+# The limits that no option lifts: a variant holds 128 MiB, which a text of under 16 MiB cannot
+# fill, and a member's name has at most 50,000 characters.
+_SURELY_FITS = 16 << 20
+_LONGEST_NAME = 50_000
+
+
+def _outline(kind: DataType, is_top: bool = True) -> DataType:
+    """The outer shape of a value, with a variant for each member and each entry of a list."""
+    if isinstance(kind, StructType) and is_top:
+        return StructType([StructField(f.name, _outline(f.dataType, False)) for f in kind])
+    return ArrayType(VariantType()) if isinstance(kind, ArrayType) else VariantType()
+
+
+def _as_text(kind: DataType, integer: str) -> str:
+    """The type as SQL, with ``integer`` wherever it has a ``bigint``."""
+    if isinstance(kind, StructType):
+        return f"struct<{', '.join(f'`{f.name}` {_as_text(f.dataType, integer)}' for f in kind)}>"
+    if isinstance(kind, ArrayType):
+        return f"array<{_as_text(kind.elementType, integer)}>"
+    return integer if isinstance(kind, LongType) else kind.simpleString()
+
+
+def _map_parts(value: Column, kind: DataType, change: Callable[..., Column]) -> Column:
+    """The list or struct with each entry or member changed according to its type."""
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda entry: change(entry, kind.elementType))
+    members = [change(value[f.name], f.dataType).alias(f.name) for f in kind]
+    return F.when(value.isNotNull(), F.struct(*members))
+
+
+def _with_integers(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, LongType):
+        return json_integer(value)
+    has_integers = _as_text(kind, "bigint") != _as_text(kind, "variant")
+    return _map_parts(value, kind, _with_integers) if has_integers else value
+
+
+def _from_variant(value: Column, kind: DataType) -> Column:
+    # A plain cast would make integers of true, "7" and 7.9, so those stay variants at first.
+    return _with_integers(F.try_variant_get(value, "$", _as_text(kind, "variant")), kind)
 
-def parse_whole(text: ColumnOrName, schema: str) -> Column:
-    """Parse text that is, as a whole, one JSON value of the declared shape; otherwise null.
 
-    A member of the wrong type becomes null without spoiling its neighbours. Spark's parsers stop
-    after the first value and overlook what trails it, so the text is parsed as the first entry of
-    a list whose second entry has to be the text's own checksum.
+def _from_outline(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType):
+        return _map_parts(value, kind, _from_variant)
+    return _from_variant(value, kind)
+
+
+def parse_whole(text: ColumnOrName, schema: str, name: Column | None = None) -> Column:
+    """Parse text that is, as a whole, one JSON list or object of this shape; otherwise null.
+
+    A member of the wrong type becomes null without spoiling its neighbours, and only what JSON
+    wrote as an integer is a ``bigint``. Lists may have any length. Text that goes beyond a limit
+    of the parser, as with a single entry of 128 MiB, fails the job with its ``name``.
+
+    Spark's parser stops after the first value and overlooks what trails it. So the text is read
+    once inside a list and once as a member, each time followed by its own checksum. Nothing but a
+    single whole value is valid in both places.
     """
-    checksum = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]"))
-    # The one-entry array gives the parsed value a name, so that it is parsed once and used twice.
-    values = F.transform(
-        F.array(F.try_parse_json(wrapped)),
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "string") == checksum,
-            F.try_variant_get(parsed, "$[0]", schema),
-        ),
+    kind, checksum = DataType.fromDDL(schema), F.xxhash64(text)
+
+    def read(before: str, after: str, *fields: StructField) -> Column:
+        closing = F.format_string(after + ',"checksum":%d}', checksum)
+        wrapper = StructType([*fields, StructField("checksum", LongType())])
+        return F.from_json(F.concat(F.lit(before), text, closing), wrapper, _STRICT)
+
+    def typed(parsed: Column) -> Column:
+        is_json = parsed.listed.checksum == checksum
+        size = F.octet_length(text)
+        too_large = (size > _SURELY_FITS) & is_json & parsed.member.misfit.isNotNull()
+        long_name = F.lit(rf'[{{,]\s*+"[^"]{{{_LONGEST_NAME},}}+"\s*:')
+        too_long = is_json.isNull() & (size > _LONGEST_NAME) & F.rlike(text, long_name)
+        complaint = F.concat_ws(
+            " ", F.lit("Beyond the limits of the JSON parser:"), F.lit(name).cast("string")
+        )
+        change = _from_variant if isinstance(kind, ArrayType) else _from_outline
+        return F.when(too_large | too_long, F.raise_error(complaint)).when(
+            is_json & (parsed.member.checksum == checksum),
+            _map_parts(parsed.member.value, kind, change),
+        )
+
+    fields = StructField("value", _outline(kind)), StructField("misfit", StringType())
+    readings = F.struct(
+        read('{"skipped":[', "]").alias("listed"), read('{"value":', "", *fields).alias("member")
     )
-    return F.get(values, 0)
+    # The one-entry array gives the readings a name, so that they are made once and used often.
+    return F.get(F.transform(F.array(readings), typed), 0)
 
 
 def json_integer(value: ColumnOrName) -> Column:
@@ -33,6 +121,16 @@ def json_integer(value: ColumnOrName) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
 
 
+def json_string(value: ColumnOrName) -> Column:
+    """A variant's value if JSON wrote it as a string; null for ``3``, ``true`` or a list."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def quote_huge_integers(text: ColumnOrName) -> Column:
+    """Put quotes around members' integers of over 38 digits, which the parser would round."""
+    return F.regexp_replace(text, r'"(?<=\w")\s*:\s*(-?[1-9][0-9]{38,}+)(?=\s*[,}])', '":"$1"')
+
+
 def to_json_with_nulls(value: Column) -> Column:
     """Serialize with explicit nulls, so that a receiver clears a field instead of keeping it."""
     return F.to_json(value, {"ignoreNullFields": "false"})

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.strict_json import json_integer
 from leadloom.operators.skew import lookup
 from leadloom.sources.responses import (
     entry_columns,
@@ -26,7 +25,7 @@ MESSAGE_MEMBERS = {
 MESSAGE_ORDER = ("fetch_id", "page_no", "position")
 
 _PAGE = f"""struct<
-    paging struct<total variant>,
+    paging struct<total bigint>,
     elements array<struct<snapshotData array<{text_object(MESSAGE_MEMBERS)}>>>
 >"""
 
@@ -35,7 +34,7 @@ def parse_inbox_pages(responses: DataFrame) -> DataFrame:
     """The newest download of each page. Its ``content`` has the page ``total`` and ``messages``."""
     newest = newest_responses(responses, "inbox", ["fetch_id", "page_no"])
     content = F.struct(
-        json_integer("parsed.paging.total").alias("total"),
+        F.col("parsed.paging.total"),
         F.expr("get(parsed.elements, 0).snapshotData AS messages"),
     )
     return parse_bodies(newest, _PAGE, F.when(F.isnotnull("parsed.elements"), content))

@@ -21,19 +21,29 @@ def newest_responses(responses: DataFrame, kind: str, per: Sequence[str]) -> Dat
     return keep_first(responses.where(F.col("kind") == kind), per, [F.desc("response_id")])
 
 
+def store_parsed(rows: DataFrame) -> DataFrame:
+    """Materialize rows that parse JSON, under the settings that the parsing relies on."""
+    settings = {
+        # JSON allows an object to name a member twice. The last value counts.
+        "spark.sql.variant.allowDuplicateKeys": "true",
+        "spark.sql.json.enablePartialResults": "true",
+    }
+    with session_settings(rows.sparkSession, settings):
+        return materialize(rows)
+
+
 def parse_bodies(responses: DataFrame, schema: str, content: Column | None = None) -> DataFrame:
     """Parse each body once, into a stored table, for the several steps that go on to read it.
 
     ``content`` may refine the column ``parsed``, or make it null to reject the body.
     """
-    # JSON allows an object to name a member twice. The last value counts.
-    with session_settings(responses.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        return materialize(
-            responses.withColumn("parsed", parse_whole("body", schema))
-            .withColumn("content", F.col("parsed") if content is None else content)
-            .withColumn("body", F.expr("IF(content IS NULL, body, NULL)"))
-            .drop("parsed")
-        )
+    name = F.format_string("response %d from %s", "response_id", "url")
+    return store_parsed(
+        responses.withColumn("parsed", parse_whole("body", schema, name))
+        .withColumn("content", F.col("parsed") if content is None else content)
+        .withColumn("body", F.expr("IF(content IS NULL, body, NULL)"))
+        .drop("parsed")
+    )
 
 
 def parse_object_lists(responses: DataFrame, object_schema: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.strict_json import quote_huge_integers
 from leadloom.operators.ordered import scan_in_order, upcoming
 from leadloom.operators.skew import lookup
 from leadloom.sources.responses import (
@@ -114,7 +115,8 @@ def failure_streaks(linked_runs: DataFrame) -> DataFrame:
 def parse_lead_lists(responses: DataFrame) -> DataFrame:
     """The newest download of each lead list, parsed."""
     lead = text_object(LEAD_MEMBERS, "editionsHistory array<struct<timestamp bigint>>")
-    return parse_object_lists(newest_responses(responses, "leads", ["url"]), lead)
+    newest = newest_responses(responses, "leads", ["url"])
+    return parse_object_lists(newest.withColumn("body", quote_huge_integers("body")), lead)
 
 
 def listed_leads(lists: DataFrame) -> DataFrame:

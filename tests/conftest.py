@@ -16,7 +16,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "6g",
             # Small buffers, a quick compiler and a steady heap suit thousands of tiny queries.
             "spark.buffer.pageSize": "1m",
             "spark.driver.extraJavaOptions": (
@@ -34,6 +34,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with some 1,300 people."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -94,6 +94,10 @@ def test_only_a_whole_json_value_of_the_declared_shape_is_parsed(spark):
         '{"a": "x"} trailing': None,
         '{"a": "x"}]': None,
         '{"a": "x"},0]': None,
+        '{"a": "x"},"b":1': None,
+        '{"a": "x"}],"b":[1': None,
+        '{"b": [1,], "a": "x"}': None,
+        '{"a": "raw\ttab"}': None,
         "{'a': 'x'}": None,
         '{"a": NaN}': None,
         '[{"a": "x"}]': None,
@@ -105,6 +109,16 @@ def test_only_a_whole_json_value_of_the_declared_shape_is_parsed(spark):
     assert dict(zip(cases, parsed)) == cases
 
 
+def test_only_json_integers_are_read_as_integers(spark):
+    values = ["7", "-9223372036854775808", "true", "7.9", "7.0", "7e0", '"7"', "9223372036854775808"]
+    texts = [f'[{{"id": {value}, "edits": [{{"at": {value}}}]}}]' for value in values]
+    schema = "array<struct<id bigint, edits array<struct<at bigint>>>>"
+
+    parsed = apply(spark, lambda text: parse_whole(text, schema), texts)
+
+    assert parsed == [[{"id": n, "edits": [{"at": n}]}] for n in [7, -(2**63), *[None] * 6]]
+
+
 def test_non_finite_numbers_are_found_and_removed_at_any_depth(spark):
     values = [
         ("", {"x": [(1.0,), None], "y": [(None,), (-math.inf,)], "z": None}, [[2.0], [math.nan]]),
