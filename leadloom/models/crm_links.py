@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.columns import ColumnOrName, empty_to_null
 from leadloom.functions.names import account_key, words
 from leadloom.models.fitting import with_class_probabilities, with_features
-from leadloom.operators.crm import MIN_FUZZY_NAME_LENGTH, keyed_crm
+from leadloom.operators.crm import keyed_crm
 from leadloom.operators.ordered import keep_first
 from leadloom.operators.records import keyed_records
 from leadloom.operators.rollup import summarize_leads
@@ -17,6 +17,9 @@ from leadloom.workspace import materialize
 # Degrees and titles that people add to their names.
 TITLES = ("bsc", "dr", "mba", "msc", "phd", "prof")
 
+# A name may have one typing error for every so many letters begun, and two at most.
+_LETTERS_PER_ERROR = 5
+
 _FEATURES = [
     "distance",
     "distance / length(alias)",
@@ -63,7 +66,7 @@ def _with_split(crm: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def _alias_matches(rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Each CRM row with the aliases that its name may mean: misspelt, reversed or abbreviated."""
+    """Each CRM row with the aliases that its name may mean, as it is, reversed or misspelt."""
     surname_last = F.regexp_replace("crm_name", r"(?s)\A\s*([^,]+,|\S+)(.*)", "$2 $1")
     readings = (
         rows.withColumn("name", F.explode(F.array("crm_name", surname_last)))
@@ -71,25 +74,35 @@ def _alias_matches(rows: DataFrame, aliases: DataFrame) -> DataFrame:
         .where("probe <> ''")
     )
     targets = aliases.where("alias <> ''").selectExpr("alias AS target").distinct()
-    probes = readings.select("probe").where(f"length(probe) >= {MIN_FUZZY_NAME_LENGTH}")
-    short = targets.where(f"length(target) < {MIN_FUZZY_NAME_LENGTH}")
-    near = similar_texts(probes, targets).union(short.selectExpr("target", "target", "0"))
-    spelt_out = near.selectExpr("*", "false AS abbreviated")
-    initialled = targets.where(r"target RLIKE r'\A\S\S+ '").selectExpr(
-        r"regexp_replace(target, r'\A(\S)\S+', '$1') AS probe", "target", "0", "true"
+    few_letters = F.length("probe") <= _LETTERS_PER_ERROR
+    within_reach = targets.where(F.length("target") <= _LETTERS_PER_ERROR + 1)
+    probes = readings.select("probe").distinct()
+    misspelt = similar_texts(probes.where(~few_letters), targets, 2).union(
+        similar_texts(probes.where(few_letters), within_reach, 1)
+    )
+    near = misspelt.where("distance > 0").union(probes.selectExpr("probe", "probe", "0"))
+    return lookup(readings, near, ["probe"], "inner").withColumnRenamed("target", "alias")
+
+
+def _with_abbreviations(aliases: DataFrame) -> DataFrame:
+    """Add "j smith" as an ``abbreviated`` alias of everyone called "john smith" or "jo smith"."""
+    initialled = aliases.where(r"alias RLIKE r'\A\S\S+ '").withColumns(
+        {"alias": F.regexp_replace("alias", r"\A(\S)\S+", "$1"), "abbreviated": F.lit(True)}
     )
-    return readings.join(spelt_out.union(initialled), "probe").withColumnRenamed("target", "alias")
+    return aliases.withColumn("abbreviated", F.lit(False)).union(initialled.distinct())
 
 
 def _candidates(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """For each matched alias, who bears it at the row's company and who bears it at all.
 
     Namesakes whom the features cannot tell apart are one candidate with their number, so a common
-    name or a placeholder adds two rows per CRM row, not one for each of its bearers.
+    name, an initial or a placeholder adds a few rows per CRM row, not one for each of its bearers.
+    They would all score alike, and the smallest key, which stands for them, would win the tie.
     """
     bearers = [F.expr("min(profile_key) AS candidate"), F.expr("count(*) AS namesakes")]
-    anywhere = aliases.drop("employer").distinct().groupBy("alias").agg(*bearers)
-    at_employer = aliases.groupBy("alias", "employer").agg(*bearers)
+    names, name = _with_abbreviations(aliases), ["alias", "abbreviated"]
+    anywhere = names.drop("employer").distinct().groupBy(*name).agg(*bearers)
+    at_employer = names.groupBy(*name, "employer").agg(*bearers)
     matches = materialize(_alias_matches(rows, aliases))
     colleagues = lookup(matches, at_employer, ["alias", "employer"], "inner")
     others = lookup(matches, anywhere, ["alias"], "inner").selectExpr("*", "false AS same_employer")

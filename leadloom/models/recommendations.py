@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.operators.ordered import row_number, scan_in_order, top_rows, with_position
-from leadloom.operators.similarity import similar_sets
 from leadloom.operators.skew import lookup
 from leadloom.workspace import materialize
 
-# Two posts say something about each other from this overlap of their audiences upward.
-MIN_SIMILARITY = 0.1
-MIN_SHARED_PEOPLE = 4
+# A group puts forward so many of its favourite posts for each one that a person is offered.
+FAVOURITES_PER_OFFER = 3
 
-# Added to a post's audience, so that a handful of people never makes a certainty.
-_DOUBT = 3
+_GROUPING_PASSES = 2
+# Added to a group's links, so that a handful of people never makes a certainty.
+_DOUBT = 10
 
 
 def with_holdout(links: DataFrame, share: float) -> DataFrame:
@@ -44,32 +43,54 @@ def _most_popular(known: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _votes(known: DataFrame) -> DataFrame:
-    """Each ``voter`` post's ``vote`` for a similar one: the share of its audience that has both.
+def _join_groups(known: DataFrame, side: str, others: DataFrame, total: int) -> DataFrame:
+    """Put each person, or post, in the ``group`` where its links most exceed what chance gives.
 
-    Votes are in millionths. Whole numbers add up alike in any order, so ties always fall alike.
+    ``others`` holds the other side's id, number of ``links`` and ``group``. Only groups that a node
+    has a link to are weighed, so the work is linear in the links however many groups there are.
     """
-    audiences = known.selectExpr("post AS set_id", "profile_key AS element")
-    return similar_sets(audiences, MIN_SIMILARITY, MIN_SHARED_PEOPLE).selectExpr(
-        f"""stack(2, set_a, set_b, shared * 1000000 DIV (size_a + {_DOUBT}),
-                     set_b, set_a, shared * 1000000 DIV (size_b + {_DOUBT}))
-            AS (voter, post, vote)"""
-    )
+    other = others.columns[0]
+    sizes = others.groupBy("group").agg(F.expr("sum(links) AS size"))
+    degrees = known.groupBy(side).agg(F.expr("count(*) AS links"))
+    reached = lookup(known, others.drop("links"), [other], "inner").groupBy(side, "group").count()
+    weighed = lookup(lookup(reached, sizes, ["group"], "inner"), degrees, [side], "inner")
+    best = f"max(struct(count - links * (size / {total}), hash(group), group)).group AS group"
+    return materialize(weighed.groupBy(side, "links").agg(F.expr(best)))
+
+
+def group_votes(known: DataFrame, count: int) -> DataFrame:
+    """For each person, every ``vote`` that the groups of their posts give to a favourite ``post``.
+
+    Each post starts as a group of its own. People and posts then take turns at joining the group
+    that they are most tied to. A favourite's vote is its share of the links of the group's people,
+    in millionths: whole numbers add up alike in any order, so ties always fall alike.
+    """
+    total = max(known.count(), 1)
+    posts = known.groupBy("post").agg(F.expr("count(*) AS links")).withColumn("group", F.col("post"))
+    for _ in range(_GROUPING_PASSES):
+        people = _join_groups(known, "profile_key", posts, total)
+        posts = _join_groups(known, "post", people, total)
+    liked = lookup(known, people, ["profile_key"], "inner").groupBy("group", "post").count()
+    favourites = top_rows(liked, ["group"], [F.desc("count"), "post"], FAVOURITES_PER_OFFER * count)
+    sizes = people.groupBy("group").agg(F.expr("sum(links) AS size"))
+    ties = lookup(known, posts, ["post"], "inner").groupBy("profile_key", "group")
+    return lookup(
+        ties.agg(F.expr("count(*) AS ties")), favourites.join(sizes, "group"), ["group"], "inner"
+    ).selectExpr("profile_key", "post", f"ties * (count * 1000000 DIV (size + {_DOUBT})) AS vote")
 
 
 def recommend(links: DataFrame, count: int = 5) -> tuple[DataFrame, DataFrame]:
     """Two ways to offer each person ``count`` unknown posts: learned, by ``place``, and popular.
 
-    Each of a person's posts votes for the posts that are similar to it. Places for which there are
-    no votes go to the most popular posts, which are also returned by themselves as the baseline.
+    Places go by :func:`group_votes`. Those for which there are no votes go to the most popular
+    posts, which are also returned by themselves as the baseline.
     """
     chart = _chart(links)
     known = materialize(lookup(links, chart, ["post_urn"], "inner").drop("post_urn"))
     popular = materialize(_most_popular(known, count))
-    voters = known.withColumnRenamed("post", "voter")
     scores = (
-        lookup(voters, materialize(_votes(known)), ["voter"], "inner")
-        .selectExpr("profile_key", "post", "vote", "true AS is_new")
+        group_votes(known, count)
+        .withColumn("is_new", F.lit(True))
         .union(popular.selectExpr("profile_key", "post", "0", "true"))
         .union(known.selectExpr("profile_key", "post", "0", "false"))
         .groupBy("profile_key", "post")

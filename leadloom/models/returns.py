@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.times import days_between, utc_instant
 from leadloom.models.fitting import with_class_probabilities, with_features
+from leadloom.operators.ordered import running_total, scan_in_order
 from leadloom.workspace import materialize
 
 # How often, how recently and for how long a person had engaged.
@@ -62,20 +63,15 @@ def forecast_returns(records: DataFrame, cutoff: str, horizon_days: int = 60) ->
 
 
 def ranking_quality(forecast: DataFrame) -> DataFrame:
-    """The chance ``auc`` that someone who returned is ranked above someone who did not.
-
-    Probabilities are compared to three decimals, which makes the work a thousand-step histogram.
-    """
-    steps = forecast.groupBy(F.expr("round(probability, 3) AS step")).agg(
-        F.expr("count_if(returned) AS back"), F.expr("count_if(NOT returned) AS gone")
+    """The chance ``auc`` that someone who returned is ranked above someone who did not."""
+    steps = materialize(
+        forecast.groupBy(F.expr("0 AS everyone"), "probability").agg(
+            F.expr("count_if(returned) AS back"), F.expr("count_if(NOT returned) AS gone")
+        )
     )
-    wins = """aggregate(
-        sort_array(collect_list(struct(step, back, gone))),
-        struct(0D AS wins, 0D AS below),
-        (sum, s) -> struct(sum.wins + s.back * (sum.below + s.gone / 2), sum.below + s.gone)
-    ).wins"""
-    return steps.selectExpr(
+    ranked = scan_in_order(steps, ["everyone"], ["probability"], not_above=running_total("gone"))
+    return ranked.selectExpr(
         "sum(back + gone) AS people",
         "sum(back) AS returned",
-        f"try_divide({wins}, double(sum(back)) * sum(gone)) AS auc",
+        "try_divide(sum(back * (not_above - gone / 2)), double(sum(back)) * sum(gone)) AS auc",
     )

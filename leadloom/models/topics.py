@@ -5,85 +5,112 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.lists import items
+from leadloom.functions.names import words
 from leadloom.models.fitting import for_training
+from leadloom.operators.ordered import top_rows
 from leadloom.operators.skew import lookup
 from leadloom.workspace import materialize
 
 LANGUAGES = ("english", "dutch", "french")
-# The model's size. It bounds a person's document and everything that is collected or broadcast.
-VOCABULARY_SIZE = 10_000
-# A comment with fewer words is a reaction, such as "Congrats!", and has no theme.
-MIN_WORDS = 3
-# A word in more than this share of all comments is mere phrasing, unless the people who use it
-# come back to it this many times as often as chance would have it.
-COMMON_SHARE = 0.08
+# Every word is hashed to one of so many features. That bounds a person's document and everything
+# that is collected or broadcast, however many different words there are.
+FEATURES = 1 << 16
+# People come back to a word of their theme at least this many times as often as chance would have
+# it. Other words are phrasing, and weigh little beside those.
 MIN_LOYALTY = 1.5
+PHRASING_WEIGHT = 0.02
 
+_LABEL_WORDS = 5
 
-def _word_counts(comments: DataFrame, languages: Sequence[str]) -> DataFrame:
-    """In how many of a person's comments each word occurs. The null word counts all of them."""
-    listed = {word for name in languages for word in StopWordsRemover.loadDefaultStopWords(name)}
-    stop_words = ", ".join(f"'{word}'" for word in ["", *sorted(filter(str.isalpha, listed))])
-    found = r"array_distinct(regexp_extract_all(lower(text), r'[\p{L}\p{M}]{3,}', 0))"
+
+def _word_uses(comments: DataFrame) -> DataFrame:
+    """In how many of a person's comments each word occurs, with the word's ``feature``."""
     return (
-        comments.withColumn("words", F.expr(f"filter({found}, w -> w NOT IN ({stop_words}))"))
-        .selectExpr(
-            "profile_key",
-            f"explode(IF(size(words) >= {MIN_WORDS}, array_append(words, NULL), NULL)) AS word",
-        )
+        comments.select("profile_key", F.explode(F.array_distinct(words("text"))).alias("word"))
         .groupBy("profile_key", "word")
         .agg(F.expr("count(*) AS uses"))
+        # This is where HashingTF puts the integer hash(word).
+        .withColumn("feature", F.expr(f"pmod(hash(hash(word)), {FEATURES})"))
     )
 
 
-def _vocabulary(counts: DataFrame) -> list[str]:
-    """The commonest words that several people use and that are not mere phrasing."""
-    written = counts.where("word IS NULL").selectExpr("profile_key", "uses AS written")
-    weight = "IF(written > 1, uses / written, NULL)"
-    commonest = (
-        lookup(counts.where("word IS NOT NULL"), written, ["profile_key"])
-        .groupBy("word")
+def _vocabulary(uses: DataFrame, commenters: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """Every word with its number of ``people`` and its ``weight``.
+
+    Where the evidence is thin, a language's stop words are phrasing and all others are not.
+    """
+    listed = {word for name in languages for word in StopWordsRemover.loadDefaultStopWords(name)}
+    stop_words = ", ".join(f"'{word}'" for word in ["", *sorted(filter(str.isalpha, listed))])
+    is_phrasing = f"returns + IF(word IN ({stop_words}), -2, 0.5) < {MIN_LOYALTY} * share * chances"
+    return (
+        lookup(uses, commenters, ["profile_key"])
+        .groupBy("word", "feature")
         .agg(
             F.expr("count(*) AS people"),
             F.expr("sum(uses) AS uses"),
-            F.expr(f"sum({weight} * try_divide(uses - 1, written - 1)) / sum({weight}) AS reuse"),
+            F.expr("sum(uses / comments * (uses - 1)) AS returns"),
+            F.expr("sum(uses / comments * (comments - 1)) AS chances"),
         )
-        .withColumn("share", F.col("uses") / written.agg(F.sum("written")).scalar())
-        .where(f"people > 1 AND (share <= {COMMON_SHARE} OR reuse >= {MIN_LOYALTY} * share)")
-        .orderBy(F.desc("people"), "word")
+        .withColumn("share", F.col("uses") / commenters.agg(F.sum("comments")).scalar())
+        .selectExpr("word", "feature", "people", f"IF({is_phrasing}, {PHRASING_WEIGHT}D, 1) AS weight")
     )
-    return [row.word for row in commonest.take(VOCABULARY_SIZE)]
 
 
-def _fit_topics(counts: DataFrame, vocabulary: list[str], topics: int, seed: int) -> np.ndarray:
-    """How often each word, a row, is expected in each topic, a column."""
-    words = counts.sparkSession.createDataFrame(pa.table({"word": vocabulary}))
+def _feature_weights(vocabulary: DataFrame) -> np.ndarray:
+    """The mean weight of the words of each feature; 0 for a feature that no word has."""
+    mean = F.expr("sum(people * weight) / sum(people) AS weight")
+    used = vocabulary.groupBy("feature").agg(mean).toArrow()
+    weights = np.zeros(FEATURES)
+    weights[used["feature"].to_numpy()] = used["weight"].to_numpy()
+    return weights
+
+
+def _fit_topics(uses: DataFrame, weights: np.ndarray, topics: int, seed: int) -> np.ndarray:
+    """How often each feature, a row, is expected in each topic, a column."""
     documents = (
-        counts.join(F.broadcast(words), "word")
+        uses.groupBy("profile_key", "feature")
+        .agg(F.expr("min(hash(word)) AS term"))
         .groupBy("profile_key")
-        .agg(F.collect_list("word").alias("words"))
+        .agg(F.collect_list("term").alias("terms"))
     )
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    corpus = materialize(for_training(counter.transform(documents), "features"))
+    hashed = HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="used").transform(documents)
+    weighing = ElementwiseProduct(scalingVec=weights, inputCol="used", outputCol="features")
+    corpus = materialize(for_training(weighing.transform(hashed), "features"))
     lda = LDA(k=topics, seed=seed, optimizer="em", maxIter=18, docConcentration=[1.1])
+    # Smoothing that is spread over unused features too would swamp a small corpus.
+    lda.setTopicConcentration(1 + 0.1 * float(weights.mean()))
     return lda.fit(corpus).topicsMatrix().toArray()
 
 
-def _topic_shares(counts: DataFrame, vocabulary: list[str], model: np.ndarray) -> DataFrame:
+def _with_topics(rows: DataFrame, model: np.ndarray, weights: np.ndarray) -> DataFrame:
+    """Give each row its feature's ``weight``, and the ``parts`` of it that go to each topic."""
+    used = np.flatnonzero(weights)
+    parts = list(model[used] / model[used].sum(axis=1, keepdims=True))
+    table = pa.table({"feature": used, "weight": weights[used], "parts": parts})
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "feature")
+
+
+def _topic_shares(uses: DataFrame, model: np.ndarray, weights: np.ndarray) -> DataFrame:
     """For each person, the array of ``shares`` that the topics have in their words."""
-    by_word = model / model.sum(axis=1, keepdims=True)
-    weights = pa.table({"word": vocabulary, "weights": list(by_word)})
-    shares = ", ".join(f"sum(uses * weights[{t}]) / sum(uses)" for t in range(model.shape[1]))
-    return (
-        counts.join(F.broadcast(counts.sparkSession.createDataFrame(weights)), "word")
-        .groupBy("profile_key")
-        .agg(F.expr(f"array({shares}) AS shares"))
+    shares = [f"sum(uses * weight * parts[{t}]) / sum(uses * weight)" for t in range(model.shape[1])]
+    by_person = _with_topics(uses, model, weights).groupBy("profile_key")
+    return by_person.agg(F.expr(f"array({', '.join(shares)}) AS shares"))
+
+
+def _topic_labels(vocabulary: DataFrame, model: np.ndarray, weights: np.ndarray) -> DataFrame:
+    """Each ``topic`` with its leading words, chosen from the whole vocabulary."""
+    ranked = (
+        _with_topics(vocabulary.selectExpr("word", "feature", "people * weight AS mass"), model, weights)
+        .selectExpr("word", "mass", "posexplode(parts) AS (topic, part)")
+        .transform(top_rows, ["topic"], [F.expr("round(-mass * part, 6)"), "word"], _LABEL_WORDS)
     )
+    in_order = "sort_array(collect_list(struct(place, word))).word"
+    return ranked.groupBy("topic").agg(F.expr(f"array_join({in_order}, ', ') AS topic_words"))
 
 
 def _merge_topics(model: np.ndarray, shares: DataFrame, topics: int) -> np.ndarray:
@@ -115,27 +142,27 @@ def commenter_topics(
     Topics come from latent Dirichlet allocation. A document is the set of words that one person
     used: single comments are too short to learn from, and this way a tireless commenter weighs no
     more than a vocabulary. A fit easily traps two themes in one topic, so twice as many are fitted
-    and then merged. People who only wrote reactions have no topic.
+    and then merged. Every word of every comment takes part. Only people who share no word with
+    anyone have no topic.
     """
-    comments = records.select("profile_key", F.explode(items("comments")).alias("text")).distinct()
+    written = records.select("profile_key", F.explode(items("comments")).alias("text"))
+    comments = materialize(written.distinct())
     commenters = comments.groupBy("profile_key").agg(F.expr("count(*) AS comments"))
-    counts = materialize(_word_counts(comments, languages))
-    vocabulary = _vocabulary(counts)
-    if not vocabulary:
+    uses = materialize(_word_uses(comments))
+    vocabulary = materialize(_vocabulary(uses, commenters, languages))
+    weights = _feature_weights(vocabulary)
+    if not weights.any():
         return commenters.selectExpr(
             "*", "int(NULL) AS topic", "string(NULL) AS topic_words", "double(NULL) AS share"
         )
-    fine = _fit_topics(counts, vocabulary, 2 * topics, seed)
-    model = _merge_topics(fine, _topic_shares(counts, vocabulary, fine), topics)
-    labels = [", ".join(vocabulary[i] for i in np.argsort(-column)[:5]) for column in model.T]
+    fine = _fit_topics(uses, weights, 2 * topics, seed)
+    model = _merge_topics(fine, _topic_shares(uses, fine, weights), topics)
+    connected = lookup(uses, vocabulary.where("people > 1"), ["word"], "left_semi")
     leading = (
-        _topic_shares(counts, vocabulary, model)
+        _topic_shares(uses, model, weights)
+        .join(connected.select("profile_key").distinct(), "profile_key")
         .selectExpr("*", "int(array_position(shares, array_max(shares))) - 1 AS topic")
-        .select(
-            "profile_key",
-            "topic",
-            F.get(F.lit(labels), "topic").alias("topic_words"),
-            F.expr("round(array_max(shares), 4) AS share"),
-        )
+        .join(F.broadcast(_topic_labels(vocabulary, model, weights)), "topic")
+        .selectExpr("profile_key", "topic", "topic_words", "round(array_max(shares), 4) AS share")
     )
     return commenters.join(leading, "profile_key", "left")
