@@ -7,6 +7,7 @@ check only the pairs that remain. Nothing is capped or sampled, so no pair is mi
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import combinations, combinations_with_replacement, product
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from leadloom.operators.skew import find_hot_keys, lookup, salted_join
 from leadloom.workspace import materialize
 
 _INTACT_SEGMENTS = 3
+# A signature of more targets than this is split, which is then cheaper than pairing them.
+BLOCK_TARGETS = 100
 
 # A second witness spares most pairs their check. That is worth a join this many times as large.
 _SECOND_WITNESS_ALLOWANCE = 4
@@ -156,48 +159,81 @@ def _alignments(max_distance: int) -> set[tuple[int, ...]]:
     return alignments
 
 
-def _with_signatures(
-    texts: DataFrame, column: str, alignments: set[tuple[int, ...]], segments: int
-) -> DataFrame:
+def _with_signatures(texts: DataFrame, alignments: set[tuple[int, ...]], segments: int) -> DataFrame:
+    """Extend each ``signature`` by three segments of the ``rest``, which then goes without them."""
     slots = [(f"_segment{i}", f"_shift{i}") for i in range(_INTACT_SEGMENTS)]
     names = ", ".join(name for slot in slots for name in slot)
     values = ", ".join(f"struct{alignment}" for alignment in sorted(alignments))
-    parts = ["(_length - _growth)"]
+    length = "(_length - _growth)"
+    parts, gaps, done = ["signature", length], [], "0"
     for segment, shift in slots:
-        start, end = (f"({s} * {parts[0]} DIV {segments})" for s in (segment, f"({segment} + 1)"))
-        parts += [segment, f"substr({column}, int({start}) + {shift} + 1, int({end} - {start}))"]
+        start, end = (f"(int(({segment} + {n}) * {length} DIV {segments}) + {shift})" for n in (0, 1))
+        parts += [segment, f"substr(rest, {start} + 1, {end} - {start})"]
+        gaps.append(f"substr(rest, {done} + 1, {start} - {done})")
+        done = end
     # A few texts give many signatures, so their partitions must not be merged for being small.
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        texts.distinct()
-        .repartition(partitions, F.xxhash64(column))
-        .withColumn("_length", F.length(column))
+        texts.repartition(partitions, F.xxhash64("text"))
+        .withColumn("_length", F.length("rest"))
         .selectExpr("*", f"inline(array({values})) AS (_growth, {names})")
-        .selectExpr(column, f"xxhash64({', '.join(parts)}) AS signature")
+        .selectExpr(
+            "text",
+            f"xxhash64({', '.join(parts)}) AS signature",
+            f"concat({', '.join(gaps)}, substr(rest, {done} + 1)) AS rest",
+        )
     )
 
 
-def similar_texts(probes: DataFrame, targets: DataFrame, max_distance: int = 2) -> DataFrame:
-    """All pairs of a ``probe`` and a ``target`` within ``max_distance`` edits, with ``distance``.
+def _joined(probing: DataFrame, probed: DataFrame) -> DataFrame:
+    # The optimizer takes the signatures to be as small as the texts, and would broadcast them.
+    targets = probed.selectExpr("signature", "text AS target").hint("merge")
+    return probing.selectExpr("signature", "text AS probe").join(targets, "signature")
+
+
+def candidate_texts(probes: DataFrame, targets: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Pairs of a ``probe`` and a ``target``, with repeats, among which are all near enough ones.
 
-    Each table has one column, of that name; repeats are merged first. A target is cut into three
-    more segments than there may be edits, so three of them occur unchanged in any near text, at
-    predictable places. That extends the partition scheme of Li et al., "Pass-Join" (2011), whose
-    single segments would pair everyone with the same first name. Probes get more signatures than
-    targets, so the smaller table should probe.
+    A target is cut into three more segments than there may be edits, so three of them occur
+    unchanged in any near text, at predictable places. That extends the partition scheme of Li et
+    al., "Pass-Join" (2011). One long first name can still fill all three. But what is left of two
+    near texts without those segments is just as near, so a crowded block is split by the same rule
+    on what is left, until it is small or no more than the edits themselves remain.
     """
     segments = max_distance + _INTACT_SEGMENTS
     unmoved = {
         (0, *(value for segment in intact for value in (segment, 0)))
         for intact in combinations(range(segments), _INTACT_SEGMENTS)
     }
-    probing = _with_signatures(probes, "probe", _alignments(max_distance), segments)
-    probed = _with_signatures(targets, "target", unmoved, segments)
-    # The optimizer takes the signatures to be as small as the texts, and would broadcast them.
+    sides = [
+        texts.toDF("text").distinct().selectExpr("text", "0L AS signature", "text AS rest")
+        for texts in (probes, targets)
+    ]
+    pairs = []
+    while True:
+        probing = _with_signatures(sides[0], _alignments(max_distance), segments)
+        probed = _with_signatures(sides[1], unmoved, segments)
+        divisible = probed.where(f"length(rest) > {max_distance}").groupBy("signature").count()
+        crowded = materialize(divisible.where(f"count > {BLOCK_TARGETS}"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, pairs, _joined(probing, probed)).drop("signature")
+        roomy, full = (
+            [side.join(crowded, "signature", how) for side in (probing, probed)]
+            for how in ("left_anti", "left_semi")
+        )
+        pairs.append(_joined(*roomy))
+        sides = [materialize(side.distinct()) for side in full]
+
+
+def similar_texts(probes: DataFrame, targets: DataFrame, max_distance: int = 2) -> DataFrame:
+    """All pairs of a ``probe`` and a ``target`` within ``max_distance`` edits, with ``distance``.
+
+    Each table has one column, of that name; repeats are merged first. Probes get more signatures
+    than targets, so the smaller table should probe.
+    """
     return (
-        probing.join(probed.hint("merge"), "signature")
-        .select("probe", "target")
-        .distinct()
+        candidate_texts(probes, targets, max_distance)
         .withColumn("distance", F.levenshtein("probe", "target", max_distance))
         .where("distance >= 0")
+        .distinct()
     )

@@ -3,10 +3,12 @@
 from fractions import Fraction
 from itertools import combinations, product
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
-from leadloom.operators.similarity import similar_sets, similar_texts
+from leadloom.operators import similarity
+from leadloom.operators.similarity import candidate_texts, similar_sets, similar_texts
 from tests.brute_force import edit_distance
 
 
@@ -66,3 +68,28 @@ def test_similar_texts_misses_nothing(spark, max_distance):
     )
 
     assert sorted(found.collect()) == sorted(pair for pair in distances if pair[2] <= max_distance)
+
+
+def names(spark, layout: str, count: int, letters: str, lengths: range):
+    """Made-up probes and targets that differ only in the part of ``layout`` that is left open."""
+    draw = Random(0)
+    for side in ("probe", "target"):
+        parts = ["".join(draw.choices(letters, k=draw.choice(lengths))) for _ in range(count)]
+        yield spark.createDataFrame([(layout.format(part),) for part in parts], f"{side} string")
+
+
+@pytest.mark.parametrize("layout", ["christopher {}", "{} vandenberghe"])
+def test_one_long_name_in_common_does_not_pair_everyone(spark, layout):
+    joined = candidate_texts(*names(spark, layout, 20_000, ascii_lowercase, range(7, 8))).count()
+
+    assert joined < 100 * 20_000
+
+
+def test_splitting_crowded_blocks_misses_nothing(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_TARGETS", 3)
+    probes, targets = names(spark, "christopher {}", 300, "abc", range(9))
+    everything = probes.crossJoin(targets).selectExpr("*", "levenshtein(probe, target) AS distance")
+
+    found = similar_texts(probes, targets).collect()
+
+    assert sorted(found) == sorted(everything.where("distance <= 2").distinct().collect())
