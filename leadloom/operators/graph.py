@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.columns import or_zero
 from leadloom.operators.skew import find_hot_keys, lookup, salted_join
-from leadloom.workspace import materialize
+from leadloom.workspace import materialize, temporary_steps
 
 _STEPS_PER_WRITE = 5
+_HOPS_PER_WRITE = 8
+_WRITES_PER_FOLD = 16
 
 
 @contextmanager
@@ -111,21 +113,33 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For every ``node`` that can reach a source, the fewest ``hops`` and the ``nearest`` source.
 
     Edges work in both directions, and ties go to the smallest source. The search runs outward from
-    all sources at once; each pass only handles the nodes that the pass before it found.
+    all sources at once, several hops between two writes, and only carries the latest levels along.
     """
-    levels = [materialize(sources.selectExpr("node", "0 AS hops", "node AS nearest").distinct())]
-    with edges_by(both_directions(edges), "src") as attach:
-        while not levels[-1].isEmpty():
-            # In an undirected graph, a level's known neighbours lie in it or in the one before.
-            known = reduce(DataFrame.union, levels[-2:])
-            found = (
-                attach(levels[-1].withColumnRenamed("node", "src"))
-                .groupBy(F.expr("dst AS node"))
-                .agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(nearest) AS nearest"))
-                .join(known, "node", "left_anti")
-            )
-            levels.append(materialize(found))
-    return reduce(DataFrame.union, levels)
+    # With an edge of no length from each node to itself, one join per hop both keeps what is known
+    # and extends it. A plan that read its input twice would double in size with every hop.
+    steps = both_directions(edges).selectExpr("src", "stack(2, dst, 1, src, 0) AS (dst, length)")
+    with temporary_steps(edges.sparkSession) as keep:
+        start = sources.selectExpr("node AS src", "0 AS hops", "node AS nearest").distinct()
+        latest, distance = materialize(start), 0
+        finished = [latest]
+        with edges_by(materialize(steps.distinct()), "src") as attach:
+            while not latest.where(f"hops = {distance}").isEmpty():
+                # In an undirected graph, a level's known neighbours lie in it or the one before.
+                known = latest.where(f"hops >= {distance - 1}")
+                for level in range(distance, distance + _HOPS_PER_WRITE):
+                    known = (
+                        attach(known)
+                        .where(f"length = 0 OR hops = {level}")
+                        .groupBy(F.expr("dst AS src"))
+                        .agg(F.expr("min(struct(hops + length AS hops, nearest)) AS best"))
+                        .select("src", "best.*")
+                    )
+                latest = materialize(known.where(f"hops > {distance}"))
+                distance += _HOPS_PER_WRITE
+                finished.append(latest)
+                if len(finished) > _WRITES_PER_FOLD:
+                    finished = [materialize(reduce(DataFrame.union, finished))]
+        return keep(reduce(DataFrame.union, finished).withColumnRenamed("src", "node"))
 
 
 def page_rank(

@@ -4,6 +4,7 @@ from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from leadloom.operators import graph
 
@@ -54,6 +55,16 @@ def test_nearest_source_has_no_hop_limit_and_ties_go_to_the_smallest(spark):
     assert sorted(found.collect()) == [(n, *min((n, 0), (26 - n, 26))) for n in range(27)]
 
 
+def test_a_chain_of_200_hops_is_not_written_hop_by_hop(spark, monkeypatch):
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *call: writes.append(write(*call)))
+
+    found = graph.nearest_sources(edges(spark, pairwise(range(201))), spark.sql("SELECT 0 AS node"))
+
+    assert sorted(found.collect()) == [(n, n, 0) for n in range(201)]
+    assert len(writes) < 40
+
+
 @pytest.mark.parametrize(
     ("iterations", "expected"),
     [(0, [0.5, 0.5]), (1, [0.2875, 0.7125]), (2, [0.3778125, 0.6221875])],
