@@ -97,45 +97,46 @@ def one_sided_conversations(messages: DataFrame) -> DataFrame:
     )
 
 
-def slot_activity(messages: DataFrame, gap_seconds: int) -> DataFrame:
-    """Reduce messages to one row per conversation, sender and time slot of ``gap_seconds``.
-
-    The messages of one slot always belong to the same session, so these rows are all that
-    :func:`sessions` needs. Rows made from different parts of the archive can simply be stacked.
-    """
-    seconds = seconds_between(utc_instant("0001-01-01"), "sent")
-    return (
-        conversation_messages(messages)
-        .groupBy("conversation_id", F.floor(seconds / gap_seconds).alias("slot"), "sender_key")
-        .agg(
-            F.expr("min(sent) AS first_sent"),
-            F.expr("max(sent) AS last_sent"),
-            F.expr("count(*) AS message_count"),
-        )
+def message_activity(messages: DataFrame) -> DataFrame:
+    """Each message as a stretch of activity that starts and ends when it was sent."""
+    return conversation_messages(messages).selectExpr(
+        "conversation_id", "sent AS started_at", "sent AS ended_at", "sender_key", "1L AS message_count"
     )
 
 
-def sessions(activity: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join :func:`slot_activity` into sessions, which end at a silence of over ``gap_seconds``.
+def session_activity(activity: DataFrame, gap_seconds: int) -> DataFrame:
+    """Join stretches of activity into sessions, which end at a silence of over ``gap_seconds``.
 
-    The window runs over slots, so the calendar bounds it however busy a conversation is.
+    Returns one stretch per session and sender, which can be stacked with later activity and joined
+    again. Stretches that start in one time slot of ``gap_seconds`` always share a session, so the
+    window runs over slots, and the calendar bounds it however busy a conversation is.
     """
     slot = ["conversation_id", "slot"]
+    extent = [F.expr("min(started_at) AS started_at"), F.expr("max(ended_at) AS ended_at")]
+    total = F.expr("sum(message_count) AS message_count")
+    seconds = seconds_between(utc_instant("0001-01-01"), "started_at")
+    slotted = activity.withColumn("slot", F.floor(seconds / gap_seconds))
+
     in_order = Window.partitionBy("conversation_id").orderBy("slot")
-    silence = seconds_between(F.lag("last_sent").over(in_order), "first_sent")
-    numbered = (
-        activity.groupBy(*slot)
-        .agg(F.expr("min(first_sent) AS first_sent"), F.expr("max(last_sent) AS last_sent"))
-        .select(*slot, F.count_if(silence > gap_seconds).over(in_order).alias("session"))
+    last_heard = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    breaks = F.count_if(seconds_between(last_heard, "started_at") > gap_seconds).over(in_order)
+    whole = Window.partitionBy("conversation_id", "session")
+    extents = (
+        slotted.groupBy(*slot)
+        .agg(*extent)
+        .withColumn("session", breaks)
+        .select(*slot, F.min("started_at").over(whole), F.max("ended_at").over(whole))
+        .toDF(*slot, "started_at", "ended_at")
     )
     return (
-        lookup(activity, numbered, slot, "inner")
-        .groupBy("conversation_id", "session")
-        .agg(
-            F.expr("min(first_sent) AS started_at"),
-            F.expr("max(last_sent) AS ended_at"),
-            F.expr("sum(message_count) AS message_count"),
-            F.expr("count(DISTINCT nullif(sender_key, '')) AS senders"),
-        )
-        .drop("session")
+        lookup(slotted.groupBy(*slot, "sender_key").agg(total), extents, slot, "inner")
+        .groupBy("conversation_id", "started_at", "ended_at", "sender_key")
+        .agg(total)
+    )
+
+
+def sessions(activity: DataFrame) -> DataFrame:
+    """One row per session of :func:`session_activity`, with its messages and named senders."""
+    return activity.groupBy("conversation_id", "started_at", "ended_at").agg(
+        F.expr("sum(message_count) AS message_count"), F.expr("count_if(sender_key <> '') AS senders")
     )

@@ -1,16 +1,22 @@
 """Routes and outreach results, kept current from a stream of review decisions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.times import days, seconds_between
 from leadloom.operators.decisions import latest_decisions, route
 from leadloom.operators.records import timed_records
-from leadloom.streaming.runner import append_to_table, drop_copies, first_arrivals, for_each_batch
+from leadloom.operators.skew import find_hot_keys, salted_join
+from leadloom.streaming.runner import first_arrivals, for_each_batch
 from leadloom.streaming.table import BatchTable
+from leadloom.workspace import materialize
 
 _ROUTES = """profile_key string, decision_id bigint, decided_at timestamp_ntz, status string,
     reason string, route string, decisions bigint"""
+_EVENTS = """is_decision boolean, id bigint, profile_key string, source string, at timestamp_ntz,
+    period bigint"""
+_PAIRS = """decision_id bigint, record_id bigint, profile_key string, source string,
+    delay_seconds bigint"""
 
 
 def _merge_routes(rows: DataFrame) -> DataFrame:
@@ -31,46 +37,56 @@ def keep_routes(decisions: DataFrame, output_dir: str) -> DataFrame:
     return routes.read()
 
 
-def pair_outreach_with_engagement(
-    engagements: DataFrame,
-    decisions: DataFrame,
-    output_dir: str,
-    window_days: int = 14,
-    salts: int = 4,
-) -> DataFrame:
-    """Append every pair of an outreach decision and a record in the ``window_days`` after it.
-
-    The join key is the person, a period as long as the window and a salt. That spreads a very
-    active person's records over many tasks, and a decision only meets those of two periods.
-    """
-
-    def period(instant: str) -> Column:
-        return F.expr(f"floor(unix_date(to_date({instant})) / {int(window_days)})")
-
-    records = timed_records(engagements).select(
-        "profile_key",
-        period("seen").alias("period"),
-        F.pmod(F.hash("record_id"), salts).alias("salt"),
-        "record_id",
-        "source",
-        "seen",
-    )
-    outreach = decisions.where("status = 'outreach' AND profile_key IS NOT NULL")
-    windows = (
-        drop_copies(outreach.select("decision_id", "profile_key", "decided_at"), "decision_id")
-        .withColumn("period", F.explode(F.array(period("decided_at"), period("decided_at") + 1)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+def _pairs(records: DataFrame, outreach: DataFrame, window_days: int) -> DataFrame:
+    """Each record with the decisions of the window before it. Hot periods are split by measure."""
+    on = ["profile_key", "period"]
+    windows = outreach.selectExpr(
+        "profile_key", "explode(array(period, period + 1)) AS period", "id AS decision_id", "at AS decided"
     )
-    seen, decided = F.col("seen"), F.col("decided_at")
-    pairs = (
-        records.join(windows, ["profile_key", "period", "salt"])
+    seen, decided = F.col("at"), F.col("decided")
+    return (
+        salted_join(records, windows, find_hot_keys(records, on), "inner", find_hot_keys(windows, on))
         .where((seen > decided) & (seen <= decided + days(window_days)))
         .select(
             "decision_id",
-            "record_id",
+            F.col("id").alias("record_id"),
             "profile_key",
             "source",
             seconds_between(decided, seen).alias("delay_seconds"),
         )
     )
-    return append_to_table(pairs, output_dir, "pairs")
+
+
+def pair_outreach_with_engagement(
+    engagements: DataFrame, decisions: DataFrame, output_dir: str, window_days: int = 14
+) -> DataFrame:
+    """Append every pair of an outreach decision and a record in the ``window_days`` after it.
+
+    Nothing is too late to pair, so a stream join would keep every row as state for ever. Both feeds
+    are stored by periods as long as the window instead, and a batch reads only those next to its own.
+    """
+    spark = engagements.sparkSession
+    events = BatchTable(spark, f"{output_dir}/events", _EVENTS, sorted_by=["period", "id"])
+    pairs = BatchTable(spark, f"{output_dir}/pairs", _PAIRS)
+
+    def paired(records: DataFrame, outreach: DataFrame) -> DataFrame:
+        return _pairs(records.where("NOT is_decision"), outreach.where("is_decision"), window_days)
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(batch.distinct())
+        # The calendar bounds the number of periods.
+        touched = arrived.selectExpr("explode(sequence(period - 1, period + 1))").distinct().collect()
+        earlier = events.read(before=batch_id).where(F.col("period").isin([p for (p,) in touched]))
+        events.add(arrived.join(earlier, ["is_decision", "id"], "left_anti"), batch_id)
+        new = events.contribution(batch_id)
+        found = paired(new, new.unionByName(earlier))
+        pairs.add(found.union(paired(earlier, new)) if batch_id else found, batch_id)
+
+    records = timed_records(engagements).selectExpr(
+        "false AS is_decision", "record_id AS id", "profile_key", "source", "seen AS at"
+    )
+    outreach = decisions.where("status = 'outreach'").dropna(subset=["profile_key", "decided_at"])
+    feed = records.union(outreach.selectExpr("true", "decision_id", "profile_key", "NULL", "decided_at"))
+    period = F.expr(f"floor(unix_date(to_date(at)) / {int(window_days)})")
+    for_each_batch(feed.withColumn("period", period), output_dir, pair)
+    return pairs.read()

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.operators.conversations import sessions, slot_activity
+from leadloom.functions.times import utc_instant
+from leadloom.operators.conversations import message_activity, session_activity, sessions
 from leadloom.operators.messages import profile_traffic, summary_rows
 from leadloom.operators.skew import lookup
 from leadloom.streaming.runner import for_each_batch
 from leadloom.streaming.table import BatchTable, newest_batch_per
+from leadloom.workspace import materialize
 
 _SUMMARY = """profile string, name string, messages_sent bigint, last_sent string,
     messages_received bigint, last_received string, batch_id bigint"""
-_ACTIVITY = """conversation_id string, slot bigint, sender_key string, first_sent timestamp_ntz,
-    last_sent timestamp_ntz, message_count bigint"""
 _SESSIONS = """conversation_id string, started_at timestamp_ntz, ended_at timestamp_ntz,
-    message_count bigint, senders bigint, batch_id bigint"""
+    sender_key string, message_count bigint"""
 
 
 def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -34,30 +34,37 @@ def keep_summary(messages: DataFrame, output_dir: str) -> DataFrame:
     return summary.read().drop("batch_id")
 
 
+def _net_activity(rows: DataFrame) -> DataFrame:
+    """Add up each stretch's messages. One that a later batch has taken back comes to nothing."""
+    totals = rows.groupBy("conversation_id", "started_at", "ended_at", "sender_key")
+    return totals.agg(F.expr("sum(message_count) AS message_count")).where("message_count <> 0")
+
+
 def keep_sessions(messages: DataFrame, output_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Keep each conversation's sessions, which end at a silence of over ``gap_minutes``.
 
     Spark's session windows only emit once a watermark closes them, whereas here open sessions are
-    shown and a message of any age may join two. So a compact record of activity is stored, and the
-    sessions of the conversations in a batch are derived from it afresh.
+    shown and a message of any age may join two. So sessions are stored per sender, in order of
+    time. A batch reads those within reach of its messages, takes them back and adds them anew.
     """
-    spark = messages.sparkSession
-    gap_seconds = gap_minutes * 60
-    # Activity rows need no combining, but every batch reads them, so their files are compacted.
-    activity = BatchTable(spark, f"{output_dir}/activity", _ACTIVITY, merge=lambda rows: rows)
-    stored = BatchTable(
-        spark, f"{output_dir}/sessions", _SESSIONS, newest_batch_per("conversation_id")
-    )
+    order = ["ended_at", "conversation_id", "sender_key"]
+    stored = BatchTable(messages.sparkSession, f"{output_dir}/sessions", _SESSIONS, _net_activity, order)
+    gap = f"INTERVAL {int(gap_minutes)} MINUTES"
+
+    def within_reach(new: DataFrame, batch_id: int) -> DataFrame:
+        span = new.selectExpr(f"string(min(started_at) - {gap})", f"string(max(ended_at) + {gap})")
+        since, until = map(utc_instant, span.first())
+        nearby = (F.col("ended_at") >= since) & (F.col("started_at") <= until)
+        conversations = new.select("conversation_id").distinct()
+        earlier = stored.read(before=batch_id).where(nearby)
+        return materialize(lookup(earlier, conversations, ["conversation_id"], "left_semi"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        activity.add(slot_activity(batch, gap_seconds), batch_id)
-        touched = activity.contribution(batch_id)
-        if batch_id > 0:
-            conversations = touched.select("conversation_id").distinct()
-            earlier = activity.read(before=batch_id)
-            history = lookup(earlier, conversations, ["conversation_id"], "left_semi")
-            touched = touched.union(history)
-        stored.add(_stamped(sessions(touched, gap_seconds), batch_id), batch_id)
+        new = materialize(message_activity(batch))
+        old = within_reach(new, batch_id) if batch_id else new.limit(0)
+        taken_back = old.withColumn("message_count", -F.col("message_count"))
+        joined = session_activity(new.union(old), gap_minutes * 60)
+        stored.add(_net_activity(joined.union(taken_back)), batch_id)
 
     for_each_batch(messages, output_dir, refresh)
-    return stored.read().drop("batch_id")
+    return sessions(stored.read())

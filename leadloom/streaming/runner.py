@@ -4,9 +4,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from leadloom.session import session_settings
+from leadloom.workspace import temporary_steps
 
 # No record is ever too late to count, so state only grows and belongs on disk, not on the heap.
 _STATE_DEFAULTS = {
@@ -18,33 +18,30 @@ _STATE_DEFAULTS = {
 }
 
 
-def _catch_up(stream: DataFrame, writer: DataStreamWriter, output_dir: str) -> None:
-    """Run until all available input is handled. Settings that the caller chose are respected."""
+def for_each_batch(
+    stream: DataFrame, output_dir: str, handle: Callable[[DataFrame, int], None]
+) -> None:
+    """Pass each batch of new or changed rows to ``handle``, which may see the last one twice.
+
+    Runs until all available input is handled. Settings that the caller chose are respected, and a
+    batch's intermediate tables are removed when it ends.
+    """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_steps(batch.sparkSession):
+            handle(batch, batch_id)
+
     spark = stream.sparkSession
     defaults = {k: v for k, v in _STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
-    writer = writer.option("checkpointLocation", f"{output_dir}/progress")
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
     with session_settings(spark, defaults):
-        query = writer.trigger(availableNow=True).start()
+        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{output_dir}/progress")
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def for_each_batch(
-    stream: DataFrame, output_dir: str, handle: Callable[[DataFrame, int], None]
-) -> None:
-    """Pass each batch of new or changed rows to ``handle``, which may see the last one twice."""
-    _catch_up(stream, stream.writeStream.outputMode("update").foreachBatch(handle), output_dir)
-
-
-def append_to_table(stream: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Append the stream to a Parquet table, each row exactly once, and return the table."""
-    path = f"{output_dir}/{name}"
-    _catch_up(stream, stream.writeStream.format("parquet").option("path", path), output_dir)
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
-
-
 def first_arrivals(stream: DataFrame, identity: Sequence[str], *aggregates: Column) -> DataFrame:
     """Emit each ``identity`` once, in the batch that first holds it, with that batch's aggregates.
 
@@ -58,13 +55,3 @@ def first_arrivals(stream: DataFrame, identity: Sequence[str], *aggregates: Colu
         .where("_is_new")
         .drop("_is_new")
     )
-
-
-def drop_copies(stream: DataFrame, id_column: str) -> DataFrame:
-    """Drop repeated ids ahead of a stream join, thinning each input split's copies separately."""
-    return (
-        stream.withColumn("_split", F.spark_partition_id())
-        .dropDuplicates([id_column, "_split"])
-        .drop("_split")
-        .dropDuplicates([id_column])
-    )

@@ -6,27 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.operators.cleaning import normalize_missing
+from leadloom.operators.ordered import keep_first
 from leadloom.operators.records import keyed_records
 from leadloom.operators.rollup import attach_leads, summarize_leads, summarize_records
 from leadloom.operators.skew import lookup
-from leadloom.operators.upsert import PROTECTED, apply_changes, plan_changes
-from leadloom.sources.outputs import Output
+from leadloom.operators.upsert import KEY, PROTECTED, upsert, writable
+from leadloom.sources.outputs import Output, publish, read_published
 from leadloom.streaming.runner import for_each_batch
-from leadloom.workspace import materialize
+from leadloom.streaming.table import BatchTable
 
+_SCRAPE = [KEY, "snapshot_no"]
 
-def _unapplied_records(batch: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Each person's records of their newest snapshot, unless that or a newer one is applied."""
-    records = keyed_records(batch)
-    applied = contacts.groupBy("profile_key").agg(F.expr("max(synced_snapshot) AS applied"))
-    due = (
-        records.groupBy("profile_key")
-        .agg(F.expr("max(snapshot_no) AS snapshot_no"))
-        .join(applied, "profile_key", "left")
-        .where("applied IS NULL OR applied < snapshot_no")
-    )
-    # A snapshot that landed twice before this batch brings every record id twice.
-    return lookup(records, due, ["profile_key", "snapshot_no"], "left_semi").distinct()
+
+def _newest_records(batch: DataFrame) -> DataFrame:
+    """Each person's records of their newest snapshot in the batch, every record once."""
+    # A file that landed twice brings its ids twice. Only then must whole records be compared.
+    if not batch.groupBy("record_id").count().where("count > 1").isEmpty():
+        batch = keep_first(batch, ["record_id"], [F.desc("snapshot_no")])
+    newest = batch.groupBy(KEY).agg(F.expr("max(snapshot_no) AS snapshot_no"))
+    return lookup(batch, newest, _SCRAPE, "left_semi")
+
+
+def _newest_changes(changes: DataFrame) -> DataFrame:
+    return keep_first(changes, [KEY], [F.desc("snapshot_no"), F.desc("batch_id")])
 
 
 def sync_snapshots(
@@ -36,32 +38,47 @@ def sync_snapshots(
     output_dir: str,
     protected: Sequence[str] = PROTECTED,
 ) -> DataFrame:
-    """Sync a stream of whole snapshots into ``contacts`` and return the resulting table.
+    """Sync a stream of snapshots into ``contacts`` and return the resulting table.
+
+    Values are replaced, never added up, so each person ends with those of their newest snapshot,
+    which makes late and replayed snapshots harmless. The records behind those values are kept, so
+    a snapshot may land in parts: a later part completes the people that it has more records of.
 
-    Values are replaced, never added up, so each person ends with those of their newest snapshot.
-    The stored table notes that number per row as ``synced_snapshot``, which makes late and replayed
-    snapshots harmless. ``contacts`` is the starting point; later runs continue from what is stored.
+    The table is stored as its ``start``, written once, and the ``changes`` that each batch brings.
+    Later runs continue from those, and have to protect the same columns.
     """
-    spark = snapshots.sparkSession
-    stored = Output(spark, f"{output_dir}/contacts")
-    initial = contacts
-    if "synced_snapshot" not in contacts.columns:
-        initial = contacts.withColumn("synced_snapshot", F.lit(None).cast("int"))
-
-    def table(before: int | None = None) -> DataFrame:
-        versions = stored.versions(before)
-        if not versions:
-            return initial
-        return spark.read.schema(initial.schema).parquet(versions[max(versions)])
+    spark, records = snapshots.sparkSession, keyed_records(snapshots)
+    lead_summary = summarize_leads(leads)
+
+    def rolled_up(some: DataFrame, batch_id: int) -> DataFrame:
+        people = summarize_records(some, extra=[F.expr("max(snapshot_no) AS snapshot_no")])
+        rollup = normalize_missing(attach_leads(people, lead_summary).drop("lead_rows"))
+        return writable(rollup, KEY, protected).withColumn("batch_id", F.expr(f"{batch_id}L"))
+
+    schema = rolled_up(records, 0).schema
+    changes = BatchTable(spark, f"{output_dir}/contacts/changes", schema, _newest_changes)
+    applied = BatchTable(spark, f"{output_dir}/records", records.schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = table(before=batch_id)
-        stamp = F.expr("max(snapshot_no) AS synced_snapshot")
-        people = summarize_records(_unapplied_records(batch, current), extra=[stamp])
-        rollup = attach_leads(people, summarize_leads(leads)).drop("lead_rows")
-        changes = plan_changes(normalize_missing(rollup), current, protected=protected)
-        with stored.new_version(batch_id) as folder:
-            apply_changes(current, materialize(changes)).write.parquet(folder)
-
-    for_each_batch(snapshots, output_dir, apply)
-    return table().drop("synced_snapshot")
+        if batch_id == 0:
+            applied.add(_newest_records(batch), batch_id)
+            complete = applied.contribution(batch_id)
+        else:
+            # There is one number per scrape. Files of other snapshots are skipped unread.
+            numbers = [number for (number,) in batch.select("snapshot_no").distinct().collect()]
+            earlier = applied.read(before=batch_id).where(F.col("snapshot_no").isin(numbers))
+            applied.add(_newest_records(batch).join(earlier, "record_id", "left_anti"), batch_id)
+            new = applied.contribution(batch_id)
+            complete = new.union(lookup(earlier, new.select(_SCRAPE).distinct(), _SCRAPE, "left_semi"))
+        changes.add(rolled_up(complete, batch_id), batch_id)
+
+    start = f"{output_dir}/contacts/start"
+    if not Output(spark, start).versions():
+        publish(contacts, start)
+    lead_summary.persist()
+    try:
+        for_each_batch(records, output_dir, apply)
+    finally:
+        lead_summary.unpersist()
+    newest = changes.read().drop("snapshot_no", "batch_id")
+    return upsert(read_published(spark, start, contacts.schema), newest, KEY, protected)

@@ -1,6 +1,6 @@
 """A stored table that a stream keeps current at a cost in proportion to each batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ class BatchTable:
 
     A contribution is stored under its batch's number, so a replayed batch counts once. Now and
     then all earlier contributions are merged into one, which keeps reading cheap. Without
-    ``merge``, the table is simply appended to.
+    ``merge``, the table is simply appended to. With ``sorted_by``, each file holds one range of
+    those columns, so that a reader who filters on the first of them skips the other files' data.
     """
 
     def __init__(
@@ -29,10 +30,12 @@ class BatchTable:
         location: str,
         schema: StructType | str,
         merge: Merge | None = None,
+        sorted_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._schema = schema
         self._merge = merge
+        self._sorted_by = sorted_by
         self._batches = Output(spark, f"{location}/batches")
         self._compacted = Output(spark, f"{location}/compacted")
 
@@ -41,9 +44,14 @@ class BatchTable:
         period = int(self._spark.conf.get(COMPACTION_SETTING, str(DEFAULT_BATCHES_PER_COMPACTION)))
         if self._merge and batch_id > 0 and batch_id % period == 0:
             with self._compacted.new_version(batch_id - 1) as folder:
-                self.read(before=batch_id).write.parquet(folder)
+                self._write(self.read(before=batch_id), folder)
         with self._batches.new_version(batch_id) as folder:
-            rows.write.parquet(folder)
+            self._write(rows, folder)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self._sorted_by:
+            rows = rows.repartitionByRange(*self._sorted_by).sortWithinPartitions(*self._sorted_by)
+        rows.write.parquet(folder)
 
     def contribution(self, batch_id: int) -> DataFrame:
         """What one batch added."""

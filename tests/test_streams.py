@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
+from leadloom.operators.records import SOURCES
 from leadloom.plans import streams
 from leadloom.session import session_settings
 from leadloom.sources.schemas import TABLES
@@ -17,7 +18,7 @@ from leadloom.sources.tables import read_table, stream_table
 from leadloom.streaming.downloads import ResultLoader
 from leadloom.streaming.table import COMPACTION_SETTING, BatchTable
 from tests import brute_force
-from tests.support import arrow_table, assert_same_rows, stated_rows, table_rows
+from tests.support import arrow_table, assert_same_rows, stated_rows, table_rows, url
 
 
 class Landing:
@@ -151,6 +152,23 @@ def test_late_and_replayed_snapshots_never_overwrite_newer_ones(spark, awkward_d
     assert_same_rows(table, stated_rows("incremental_sync", awkward_dir))
 
 
+def test_a_snapshot_may_land_in_parts_and_each_batch_stores_only_its_people(spark, awkward_dir, tmp_path):
+    landing = Landing(tmp_path, awkward_dir, "engagements")
+    records = table_rows(awkward_dir, "engagements")
+    last = [row for row in records if row["snapshot_no"] == 6 and row["profile_url"] == url("busy")][:2]
+    by_page = [[row for row in records if row["source"] == page and row not in last] for page in SOURCES]
+
+    for part in [*by_page, last]:
+        before = set(Path(landing.output_dir).rglob("*.parquet"))
+        landing.deliver("engagements", part)
+        with session_settings(spark, {COMPACTION_SETTING: "20"}):
+            table = streams.incremental_sync(spark, landing.data_dir, landing.output_dir)
+
+    assert_same_rows(table, stated_rows("incremental_sync", awkward_dir))
+    written = set(Path(landing.output_dir).rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) == len(last) + 1
+
+
 def test_a_retry_replaces_its_files_records_even_after_a_crash(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
