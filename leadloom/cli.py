@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from leadloom.jobs import all_jobs
 from leadloom.session import build_session
 from leadloom.sources.outputs import publish
+from leadloom.workspace import temporary_steps
 
 
 def _option_type(annotation: object) -> dict[str, object]:
@@ -48,8 +49,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("leadloom").setLevel(logging.INFO)
     job, result_dir = options.pop("job"), options.pop("result_dir")
-    result = job(build_session(options.pop("master")), **options)
-    if result_dir:
-        publish(result, result_dir)
-    else:
-        result.show()
+    spark = build_session(options.pop("master"))
+    with temporary_steps(spark):
+        result = job(spark, **options)
+        if result_dir:
+            publish(result, result_dir)
+        else:
+            result.show()

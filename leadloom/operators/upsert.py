@@ -17,6 +17,8 @@ KEY = "profile_key"
 PROTECTED = ("tags",)
 # The most items that the table's host accepts in one request.
 BATCH_SIZE = 200
+# A change to a row that was created earlier and whose id is not known yet. It cannot be sent.
+IS_PENDING = "action = 'update' AND row_id IS NULL"
 
 
 def key_index(target: DataFrame, key: str = KEY, order: Sequence[str] | None = None) -> DataFrame:

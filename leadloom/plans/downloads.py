@@ -15,7 +15,7 @@ from leadloom.sources import inbox, listings, scrapes
 from leadloom.sources.outputs import publish, read_published
 from leadloom.sources.responses import unreadable
 from leadloom.sources.tables import read_table, read_tables
-from leadloom.workspace import output_folder
+from leadloom.workspace import output_folder, releases_steps
 
 
 def _quarantining(parsed: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -73,6 +73,7 @@ def scrape_failure_streaks(
     return scrapes.failure_streaks(runs)
 
 
+@releases_steps
 def scrape_result_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -86,6 +87,7 @@ def scrape_result_ingest(
     return publish(load_scraped_records(runs, responses, output_dir, host), f"{output_dir}/records")
 
 
+@releases_steps
 def lead_list_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -96,6 +98,7 @@ def lead_list_ingest(
     return publish(keyed_leads(leads).select(*columns), f"{output_dir}/leads")
 
 
+@releases_steps
 def inbox_page_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -114,6 +117,7 @@ def inbox_export_summary(
     return summarize_messages(messages, inbox.MESSAGE_ORDER)
 
 
+@releases_steps
 def inbox_archive_merge(
     spark: SparkSession,
     data_dir: str,

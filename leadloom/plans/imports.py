@@ -18,7 +18,7 @@ from leadloom.operators.upsert import (
 from leadloom.sources.outputs import publish, read_published
 from leadloom.sources.requests import read_request_items, write_requests
 from leadloom.sources.tables import read_checked, read_table
-from leadloom.workspace import materialize, output_folder
+from leadloom.workspace import materialize, output_folder, releases_steps
 
 _IMPORTED = ("full_name", "job_title", "company_name", "score")
 
@@ -77,6 +77,7 @@ def protected_upsert(
     return stored.select("row_id", KEY, *_IMPORTED, "degree", "likes_company", "tags")
 
 
+@releases_steps
 def upsert_request_batches(
     spark: SparkSession,
     data_dir: str,

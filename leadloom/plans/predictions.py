@@ -12,7 +12,7 @@ from leadloom.operators.records import keyed_records, post_links, timed_records
 from leadloom.operators.rollup import named_people, roll_up
 from leadloom.sources.outputs import publish
 from leadloom.sources.tables import read_table, read_tables
-from leadloom.workspace import materialize, output_folder
+from leadloom.workspace import materialize, output_folder, releases_steps
 
 _log = logging.getLogger(__name__)
 
@@ -24,6 +24,7 @@ def _report(quality: DataFrame, output_dir: str) -> None:
         _log.info("Quality on held-out data: %s", stored.first().asDict())
 
 
+@releases_steps
 def disposition_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -35,6 +36,7 @@ def disposition_classifier(
     return suggestions
 
 
+@releases_steps
 def reengagement_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -52,6 +54,7 @@ def reengagement_forecast(
     return stored
 
 
+@releases_steps
 def post_recommendations(
     spark: SparkSession,
     data_dir: str,
@@ -74,6 +77,7 @@ def post_recommendations(
     return stored
 
 
+@releases_steps
 def crm_link_model(
     spark: SparkSession,
     data_dir: str,

@@ -10,6 +10,7 @@ from leadloom.operators.ordered import keep_first, with_position
 from leadloom.operators.records import SOURCES, keyed_leads, with_history_dates
 from leadloom.operators.upsert import (
     BATCH_SIZE,
+    IS_PENDING,
     KEY,
     PROTECTED,
     apply_changes,
@@ -25,7 +26,7 @@ from leadloom.sources.csv_files import read_csv, write_csv
 from leadloom.sources.outputs import publish, read_published
 from leadloom.sources.requests import write_requests
 from leadloom.sources.tables import read_checked, read_table, read_tables
-from leadloom.workspace import output_folder
+from leadloom.workspace import materialize, output_folder, releases_steps, temporary_steps
 
 
 def engagement_rollup(
@@ -75,19 +76,27 @@ def lead_history_dates(
 def _export_and_queue(
     people: DataFrame, key: str, protected: Sequence[str], batch_size: int, output_dir: str
 ) -> DataFrame:
-    """Write the export and the requests for a rollup with actions, and return its changes.
+    """Write the export, the requests and the pending changes of a rollup with actions.
 
-    Numbering the rows stores them, so the rollup is computed once for all that follows.
+    Returns the changes. Rows are numbered and batched by their keys alone, and their values, with
+    the lists of comments, are joined to the result once.
     """
-    numbered = with_position(people, [key], "row_index")
-    changes = writable(normalize_missing(numbered), key, protected)
-    write_csv(numbered.drop("action", "row_id"), f"{output_dir}/export")
-    members = changes.drop("action", "row_id", "row_index").columns
-    batches = assign_batches(changes, ["row_index"], batch_size)
-    write_requests(batches, members, f"{output_dir}/requests")
-    return changes.drop("row_index")
-
-
+    people = materialize(people)
+    members = writable(people, key, protected).drop("action", "row_id").columns
+    is_sent = f"string(`{key}`) <> '' AND NOT ({IS_PENDING})"
+    keys = people.selectExpr(KEY, f"`{key}` AS _order", f"IF({is_sent}, action, NULL) AS action")
+    places = assign_batches(with_position(keys, ["_order"], "row_index"), ["row_index"], batch_size)
+    placed = materialize(places.drop("_order", "action").join(people, KEY))
+
+    values = people.drop("action", "row_id").columns
+    write_csv(placed.select("row_index", *values), f"{output_dir}/export")
+    changes = writable(normalize_missing(placed), key, protected)
+    publish(changes.where(IS_PENDING).select(*members), f"{output_dir}/pending")
+    write_requests(changes.where(f"NOT ({IS_PENDING})"), members, f"{output_dir}/requests")
+    return changes.select("action", "row_id", *members)
+
+
+@releases_steps
 def engagement_csv_export(
     spark: SparkSession,
     data_dir: str,
@@ -104,6 +113,7 @@ def engagement_csv_export(
     return normalize_missing(read_csv(spark, location, numbered.schema))
 
 
+@releases_steps
 def engagement_sync(
     spark: SparkSession,
     data_dir: str,
@@ -120,7 +130,8 @@ def engagement_sync(
 
     Writes the CSV ``export``, the ``requests`` for the table's host and the next ``contacts``
     table, which it returns. ``contacts_dir`` names a table that an earlier run wrote, to continue
-    from that instead of from the contacts in ``data_dir``. Rerunning after a stop is safe.
+    from that instead of from the contacts in ``data_dir``. Changes to its rows that have no id yet
+    go to ``pending`` instead of being sent. Rerunning after a stop is safe.
     """
     output_dir = output_folder(spark, output_dir)
     if contacts_dir:
@@ -156,13 +167,14 @@ def engagement_sync_from_responses(
     """
     output_dir = output_folder(spark, output_dir)
     runs, responses = read_tables(spark, data_dir, "scrape_runs", "saved_responses")
-    records = load_scraped_records(runs, responses, output_dir, host)
-    leads = load_listed_leads(responses, output_dir)
-    existing = load_listed_rows(responses, output_dir, ["row_id", KEY])
-
-    people = rollup.roll_up(records, leads, sources, scrapes.RECORD_ORDER, scrapes.LEAD_ORDER)
-    planned = with_actions(people.drop(*leave_out), existing, KEY, listings.ROW_ORDER)
-    return _export_and_queue(planned, KEY, protected, batch_size, output_dir)
+    with temporary_steps(spark) as keep:
+        records = load_scraped_records(runs, responses, output_dir, host)
+        leads = load_listed_leads(responses, output_dir)
+        existing = load_listed_rows(responses, output_dir, ["row_id", KEY])
+
+        people = rollup.roll_up(records, leads, sources, scrapes.RECORD_ORDER, scrapes.LEAD_ORDER)
+        planned = with_actions(people.drop(*leave_out), existing, KEY, listings.ROW_ORDER)
+        return keep(_export_and_queue(planned, KEY, protected, batch_size, output_dir))
 
 
 def sync_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:

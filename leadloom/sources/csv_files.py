@@ -26,7 +26,7 @@ def _nested_fields(schema: StructType) -> list[StructField]:
 def write_csv(rows: DataFrame, location: str) -> None:
     """Replace the export at ``location``. Each part has a header; nested values become JSON."""
     flat = rows.withColumns({f.name: F.to_json(f.name) for f in _nested_fields(rows.schema)})
-    with Output(rows.sparkSession, location).new_version() as folder:
+    with Output(rows.sparkSession, location).sole_version() as folder:
         flat.write.options(**_DIALECT, quoteAll="true").csv(folder)
 
 

@@ -36,3 +36,15 @@ def qualified(spark: SparkSession, location: str) -> str:
     """The location with the scheme and authority under which Spark would open it."""
     files, path = _resolve(spark, location)
     return files.makeQualified(path).toString()
+
+
+def move_folders(spark: SparkSession, pattern: str, target: str, but: str) -> None:
+    """Move all folders that match the glob pattern into ``target``, ``but`` for one by name."""
+    files, path = _resolve(spark, pattern)
+    _, destination = _resolve(spark, target)
+    for found in files.globStatus(path):
+        source = found.getPath()
+        if source.getName() != but:
+            files.mkdirs(destination)
+            if not files.rename(source, _resolve(spark, f"{target}/{source.getName()}")[1]):
+                raise OSError(f"Could not move {source} to {target}")

@@ -2,7 +2,7 @@
 
 An output is a folder of numbered versions. A writer fills a new subfolder and marks it complete
 last; readers take the newest complete one. A job that stops midway therefore leaves the earlier
-output in force, a job may read the table that it replaces, and nothing is ever deleted.
+output in force, a job may read the table that it replaces, and no version is ever deleted.
 """
 
 import uuid
@@ -12,9 +12,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from leadloom.sources.filesystem import folders_holding, touch
+from leadloom.sources.filesystem import folders_holding, move_folders, remove_folder, touch
 
 _COMPLETE = "_COMPLETE"
+_ANY_VERSION = f"v{'[0-9]' * 10}-{'[0-9a-f]' * 8}"
 
 
 class Output:
@@ -49,6 +50,22 @@ class Output:
         yield folder
         touch(self._spark, f"{folder}/{_COMPLETE}")
 
+    @contextmanager
+    def sole_version(self) -> Iterator[str]:
+        """As :meth:`new_version`, for outputs that people and other programs read as a whole.
+
+        Once the new version counts, the others move to the archive ``<location>-superseded``. If
+        the block fails, what it has written is taken back and the earlier version stays.
+        """
+        with self.new_version() as folder:
+            try:
+                yield folder
+            except BaseException:
+                remove_folder(self._spark, folder)
+                raise
+        earlier, archive = f"{self.location}/{_ANY_VERSION}", f"{self.location}-superseded"
+        move_folders(self._spark, earlier, archive, but=folder.rpartition("/")[2])
+
 
 def publish(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the rows as the next version of a Parquet table and return them as stored."""

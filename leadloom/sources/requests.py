@@ -4,7 +4,7 @@ One version of the outbox has a folder per action, named in sending order. Each
 files is a batch number, a tab, and one strict JSON body ``{"items": [...]}``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,31 +17,44 @@ from leadloom.sources.outputs import Output
 ACTION_FOLDERS = {"update": "1-update", "create": "2-create"}
 
 
+def bodies_of_items(items: DataFrame) -> DataFrame:
+    """One ``body`` per ``batch_no``, from the JSON text of each ``item`` in ``position`` order."""
+    return (
+        items.groupBy("batch_no")
+        .agg(F.expr("sort_array(collect_list(struct(position, item))).item AS items"))
+        .selectExpr("batch_no", """concat('{"items":[', array_join(items, ','), ']}') AS body""")
+    )
+
+
 def request_bodies(batches: DataFrame, members: Sequence[str]) -> DataFrame:
     """One ``body`` per ``batch_no``, with its items in ``position`` order.
 
     The job fails rather than produce a body that holds NaN or infinity.
     """
     item = to_strict_json(F.struct(*members), StructType([batches.schema[m] for m in members]))
-    return (
-        batches.select("batch_no", "position", item.alias("item"))
-        .groupBy("batch_no")
-        .agg(F.expr("sort_array(collect_list(struct(position, item))).item AS items"))
-        .selectExpr("batch_no", """concat('{"items":[', array_join(items, ','), ']}') AS body""")
-    )
+    return bodies_of_items(batches.select("batch_no", "position", item.alias("item")))
 
 
-def write_requests(batches: DataFrame, members: Sequence[str], location: str) -> None:
-    """Replace the outbox with these batches: first the updates, which add ``id``, then the creates.
+def write_outbox(bodies: Mapping[str, DataFrame], location: str) -> None:
+    """Replace the outbox with the bodies of each action: first the updates, then the creates.
 
     Both halves become visible together, so a rerun after a stop leaves every item there once.
     """
-    addressed = batches.withColumnRenamed("row_id", "id")
-    with Output(batches.sparkSession, location).new_version() as folder:
+    with Output(bodies["update"].sparkSession, location).sole_version() as folder:
         for action, name in ACTION_FOLDERS.items():
-            fields = ["id", *members] if action == "update" else members
-            bodies = request_bodies(addressed.where(F.col("action") == action), fields)
-            bodies.select(F.concat_ws("\t", "batch_no", "body")).write.text(f"{folder}/{name}")
+            lines = bodies[action].select(F.concat_ws("\t", "batch_no", "body"))
+            lines.write.text(f"{folder}/{name}")
+
+
+def write_requests(batches: DataFrame, members: Sequence[str], location: str) -> None:
+    """Replace the outbox with these batches. Updates add ``id``; one without an id is refused."""
+    refusal = F.raise_error(F.lit("An update needs the id of its row"))
+    updates = batches.where("action = 'update'").withColumn("id", F.coalesce("row_id", refusal))
+    bodies = {
+        "update": request_bodies(updates, ["id", *members]),
+        "create": request_bodies(batches.where("action = 'create'"), members),
+    }
+    write_outbox(bodies, location)
 
 
 def read_request_bodies(spark: SparkSession, location: str) -> DataFrame:

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,3 +74,14 @@ def temporary_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataF
         _open_block.reset(token)
         for path in made:
             remove_folder(spark, path)
+
+
+def releases_steps(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job within :func:`temporary_steps`. It has to return one of its stored outputs."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with temporary_steps(spark):
+            return job(spark, *arguments, **options)
+
+    return run

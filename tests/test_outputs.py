@@ -11,7 +11,7 @@ import pytest
 
 from leadloom.sources.csv_files import read_csv, write_csv
 from leadloom.sources.outputs import Output, publish, read_published
-from leadloom.sources.requests import request_bodies
+from leadloom.sources.requests import request_bodies, write_requests
 from leadloom.workspace import materialize, shared_folder
 from tests.support import assert_same_rows
 
@@ -95,3 +95,16 @@ def test_a_request_body_with_a_non_finite_number_is_refused(spark):
 
     with pytest.raises(Exception, match=r"root\.weights\[1\] = inf"):
         request_bodies(batches, ["weights"]).collect()
+
+
+def test_an_update_without_an_id_is_refused_and_the_earlier_outbox_stays(spark, tmp_path):
+    def write(row_id: str) -> None:
+        batch = ["'update' AS action", "0 AS batch_no", "0 AS position", "'a' AS key"]
+        write_requests(spark.range(1).selectExpr(*batch, row_id), ["key"], str(tmp_path))
+
+    write("id AS row_id")
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(Exception, match="needs the id"):
+        write("nullif(id, 0) AS row_id")
+
+    assert set(tmp_path.rglob("*")) == before

@@ -1,34 +1,32 @@
 """The rollup, the sync and the upsert: worked examples, what they write, and reruns."""
 
+import csv
 import json
+import re
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from leadloom.operators.cleaning import clean_records
 from leadloom.operators.upsert import upsert
 from leadloom.plans import audits, imports, sync
-from leadloom.sources.outputs import Output, read_published
+from leadloom.sources.outputs import read_published
 from leadloom.sources.tables import read_table
+from leadloom.workspace import shared_folder
 from tests.brute_force import without_non_finite
-from tests.support import assert_same_rows, rows_of, stated_rows, table_rows, url, write_tables
-
-
-def sent_bodies(spark, output_dir) -> dict[str, list[list[dict]]]:
-    """The items of every request body, per action folder, as a strict JSON reader sees them."""
-
-    def refuse(constant: str):
-        raise AssertionError(f"{constant} in a request body")
-
-    bodies = {}
-    for folder in sorted(Path(Output(spark, f"{output_dir}/requests").current()).glob("?-*")):
-        lines = [line for part in folder.glob("part-*") for line in part.read_bytes().splitlines()]
-        numbered = sorted((int(n), body) for n, body in (line.split(b"\t") for line in lines))
-        assert [number for number, _ in numbered] == list(range(len(numbered)))
-        bodies[folder.name] = [json.loads(b, parse_constant=refuse)["items"] for _, b in numbered]
-    return bodies
+from tests.support import (
+    assert_same_rows,
+    plan_of,
+    rows_of,
+    sent_bodies,
+    stated_rows,
+    table_rows,
+    url,
+    write_tables,
+)
 
 
 def rewrite(data_dir: str, name: str, change) -> None:
@@ -188,6 +186,50 @@ def test_syncing_into_its_own_result_changes_nothing(spark, awkward_dir, tmp_pat
     )
 
     assert_same_rows(second, first)
+    bodies = sent_bodies(spark, tmp_path)
+    assert bodies["1-update"] and not bodies["2-create"]
+    assert all(item["id"] is not None for body in bodies["1-update"] for item in body)
+    pending = {row.profile_key for row in read_published(spark, f"{tmp_path}/pending").collect()}
+    assert pending == {row["profile_key"] for row in first if row["row_id"] is None} != set()
+
+
+def test_after_two_syncs_a_plain_reader_sees_each_row_once(spark, example_dir, tmp_path):
+    steps = Path(shared_folder(spark).removeprefix("file:")) / "leadloom"
+    before, output = set(steps.glob("step-*")), tmp_path / "out"
+    for _ in range(2):
+        sync.engagement_sync(spark, example_dir, str(output))
+
+    def lines(folder: str) -> list[list[str]]:
+        return [part.read_text().splitlines() for part in (output / folder).rglob("part-*")]
+
+    exported = [row["row_index"] for part in lines("export") for row in csv.DictReader(part)]
+    assert sorted(exported) == ["0", "1", "2"]
+    sent = [line for part in lines("requests") for line in part]
+    assert len(sent) == len(set(sent)) > 0
+    assert set(steps.glob("step-*")) == before
+
+
+@pytest.mark.usefixtures("cluster_plans")
+def test_a_busy_profiles_lists_stay_whole_and_out_of_the_numbering(spark, tmp_path, monkeypatch):
+    records = [
+        {
+            "record_id": 3000 - n,
+            "source": "company",
+            "profile_url": url(f"p{n}" if n % 3 else "busy"),
+            "comments": f"{n}a | {n}b",
+        }
+        for n in range(3000)
+    ]
+    plans, write = [], DataFrame.write.fget
+    monkeypatch.setattr(DataFrame, "write", property(lambda d: plans.append(plan_of(d)) or write(d)))
+
+    sync.engagement_sync(spark, write_tables(tmp_path, engagements=records), f"{tmp_path}/out")
+
+    shuffles = re.findall(r"Exchange\nInput (.*)\nArguments: (.*)", "".join(plans))
+    numbering = [columns for columns, how in shuffles if re.search(r"range|\(action", how)]
+    assert len(numbering) >= 2 and not any("comment_" in columns for columns in numbering)
+    items = [item for body in sent_bodies(spark, tmp_path / "out")["2-create"] for item in body]
+    assert items[0]["comment_texts"] == [f"{n}{end}" for n in range(2997, -1, -3) for end in "ab"]
 
 
 def test_a_new_export_replaces_the_earlier_one(spark, awkward_dir, example_dir, tmp_path):
