@@ -33,3 +33,8 @@ def percent_decode(text: ColumnOrName) -> Column:
 def profile_key(url: ColumnOrName) -> Column:
     """The decoded last segment of a profile URL. Case and query strings are kept."""
     return percent_decode(last_segment(url))
+
+
+def clean_key(url: ColumnOrName) -> Column:
+    """The key that a URL has without its query string, fragment, outer spaces and upper case."""
+    return F.lower(profile_key(F.trim(F.substring_index(F.substring_index(url, "?", 1), "#", 1))))

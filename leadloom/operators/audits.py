@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.columns import fingerprint, or_zero
-from leadloom.functions.keys import last_segment, percent_decode, profile_key
+from leadloom.functions.keys import clean_key, last_segment, percent_decode, profile_key
 from leadloom.functions.lists import item_count, piece_count
 from leadloom.functions.times import scrape_time
 from leadloom.operators.records import DELIVERY_COLUMNS, keyed_leads, keyed_records
 from leadloom.operators.rollup import LEAD_COLUMNS, summarize_leads, summarize_records
 from leadloom.operators.skew import lookup
+from leadloom.workspace import materialize
 
 
 def _names_that_apply(conditions: dict[str, Column]) -> Column:
@@ -59,6 +60,35 @@ def resolve_urls(urls: DataFrame) -> DataFrame:
     return lookup(resolved, spellings, ["profile_key"])
 
 
+def key_conflicts(engagements: DataFrame) -> DataFrame:
+    """The pairs of a clean key and a profile key that do not stand for just each other.
+
+    A person ``is_split`` over several profile keys, or a profile key ``is_mixed`` from several
+    people. ``main_key`` is the most used of a person's keys that are theirs alone.
+    """
+    pairs = materialize(
+        engagements.groupBy("profile_url")
+        .count()
+        .groupBy(
+            clean_key("profile_url").alias("clean_key"),
+            profile_key("profile_url").alias("profile_key"),
+        )
+        .agg(F.expr("sum(count) AS records"))
+        .where("clean_key <> ''")
+    )
+    mixing = pairs.groupBy("profile_key").agg(F.expr("count(*) > 1 AS is_mixed"))
+    judged = lookup(pairs, mixing, ["profile_key"], "inner")
+    splitting = judged.groupBy("clean_key").agg(
+        F.expr("count(*) > 1 AS is_split"),
+        F.expr("min(IF(is_mixed, NULL, struct(-records, profile_key))).profile_key AS main_key"),
+    )
+    return (
+        lookup(judged, splitting, ["clean_key"], "inner")
+        .where("is_split OR is_mixed")
+        .select("clean_key", "profile_key", "records", "is_split", "is_mixed", "main_key")
+    )
+
+
 def reconcile_contacts(engagements: DataFrame, contacts: DataFrame) -> DataFrame:
     """Every key of either table as matched, new or stale, with the rows that a sync passes over."""
     scraped = keyed_records(engagements).groupBy("profile_key").agg(F.expr("count(*) AS records"))

@@ -37,6 +37,11 @@ def profile_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.resolve_urls(urls)
 
 
+def profile_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where query strings, case or blanks in URLs split one person or mix several into one."""
+    return audits.key_conflicts(read_table(spark, data_dir, "engagements"))
+
+
 def contact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys are in the scrapes, the contacts table or both, and which rows are duplicates."""
     return audits.reconcile_contacts(*read_tables(spark, data_dir, "engagements", "contacts"))

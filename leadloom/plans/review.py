@@ -8,6 +8,7 @@ from leadloom.operators import decisions, history, review
 from leadloom.operators.network import exchanges
 from leadloom.operators.records import keyed_records, timed_records
 from leadloom.operators.rollup import count_columns, roll_up
+from leadloom.operators.timeline import person_events
 from leadloom.sources.csv_files import write_csv
 from leadloom.sources.outputs import publish
 from leadloom.sources.tables import read_table, read_tables
@@ -133,3 +134,9 @@ def outreach_follow_through(
     """Whether each outreach decision led to a message within ``window_days``, and to an answer."""
     made, messages = read_tables(spark, data_dir, "dispositions", "messages")
     return decisions.follow_through(made, materialize(exchanges(messages)), window_days)
+
+
+def person_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each engaged person's connections, engagement, messages, decisions and CRM entry in order."""
+    tables = "engagements", "messages", "connections", "dispositions", "crm_people"
+    return person_events(*read_tables(spark, data_dir, *tables))

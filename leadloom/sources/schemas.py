@@ -113,4 +113,12 @@ TABLES = {
         fetched_at=_INSTANT,
         body=_TEXT,
     ),
+    "host_calls": _struct(
+        call_id=_LONG,
+        called_at=_INSTANT,
+        action=_TEXT,
+        request_body=_TEXT,
+        status=_INT,
+        response_body=_TEXT,
+    ),
 }

@@ -149,7 +149,7 @@ class _Draw(Random):
             "comment_texts": self.one(None, [], ["old", None]),
             "likes_company": self.one(None, 0, 3),
             "score": self.choice(NUMBERS),
-            "tags": self.one(None, "", "vip", "VIP"),
+            "tags": self.one(None, "", "vip", " VIP,,vip , é\t"),
         }
 
     def imported(self) -> Row:
@@ -276,6 +276,27 @@ class _Draw(Random):
                 )
         return saved
 
+    def call(self) -> Row:
+        def row() -> object:
+            key = self.one(7, self.key(), *[f"sent{self.randint(1, 150)}"] * 2, self.key())
+            row_id = self.one(None, "7", 7.0, 1e30, True, 2**63, *[2**33 + self.randint(0, 400)] * 12)
+            members = {"id": row_id, "profile_key": key, "full_name": self.name()}
+            return self.one(None, json.dumps(members), [members], {}, *[members] * 16)
+
+        def fault() -> object:
+            position = self.one("0", 0.0, -1, 0, 0, 1, 1, 2)
+            return self.one(0, *[{"position": position, "reason": self.one(5, "a", "b")}] * 5)
+
+        action = self.one("create", "create", "update", "list", "delete")
+        answer = {"items": self.some(row, 3), "results": self.some(row, 3), "rejected": self.some(fault, 2)}
+        return {
+            "called_at": ANCHOR,
+            "action": action,
+            "request_body": self.body({"items": self.one({}, "", *[self.some(row, 5)] * 18)}),
+            "status": self.one(None, 200, 299, 300, 400, 400, 429, 499, 500),
+            "response_body": self.body(answer),
+        }
+
     def with_repeats(self, rows: list[Row]) -> list[Row]:
         return rows + self.choices(rows, k=len(rows) // 10)
 
@@ -301,4 +322,5 @@ def awkward_tables(seed: int) -> dict[str, list[Row]]:
         "dispositions": draw.with_repeats(draw.numbered("decision_id", rows(draw.decision, 110))),
         "scrape_runs": draw.numbered("run_id", rows(draw.run, 80)),
         "saved_responses": draw.numbered("response_id", draw.responses()),
+        "host_calls": draw.numbered("call_id", rows(draw.call, 200)),
     }

@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from urllib.parse import unquote
 
@@ -290,3 +291,96 @@ def introduction_paths(data_dir: str) -> Iterator[Row]:
             "hops": hops if nearest else None,
             "nearest_connection": nearest or None,
         }
+
+
+def profile_key_conflicts(data_dir: str) -> Iterator[Row]:
+    def key(url: str) -> str:
+        return unquote(url.rstrip("/").split("/")[-1])
+
+    urls = [row["profile_url"] for row in table_rows(data_dir, "engagements") if row["profile_url"]]
+    both = [(key(re.split("[?#]", url)[0].strip(" ")).lower(), key(url)) for url in urls]
+    pairs = Counter(pair for pair in both if pair[0])
+    by_clean, by_raw = (Counter(pair[side] for pair in pairs) for side in (0, 1))
+    for (clean, raw), records in pairs.items():
+        if by_clean[clean] > 1 or by_raw[raw] > 1:
+            own = [(-n, other) for (c, other), n in pairs.items() if c == clean and by_raw[other] == 1]
+            yield {
+                "clean_key": clean,
+                "profile_key": raw,
+                "records": records,
+                "is_split": by_clean[clean] > 1,
+                "is_mixed": by_raw[raw] > 1,
+                "main_key": min(own, default=(0, None))[1],
+            }
+
+
+def _entries(body: str | None, name: str) -> list[tuple[int, dict]]:
+    value = _loads(body)
+    listed = value.get(name) if isinstance(value, dict) else None
+    return [pair for pair in enumerate(listed if isinstance(listed, list) else []) if type(pair[1]) is dict]
+
+
+def _member(entry: dict, name: str, kind: type) -> object:
+    value = entry.get(name)
+    return value if type(value) is kind and (kind is str or -(2**63) <= value < 2**63) else None
+
+
+def _calls(data_dir: str) -> list[Row]:
+    return sorted(table_rows(data_dir, "host_calls"), key=lambda call: call["call_id"])
+
+
+def _sightings(data_dir: str) -> Iterator[tuple[int, str, Row]]:
+    for call in _calls(data_dir):
+        name = {"create": "items", "list": "results"}.get(call["action"])
+        for _, entry in _entries(call["response_body"], name):
+            row_id, key = _member(entry, "id", int), _member(entry, "profile_key", str)
+            if call["status"] in range(200, 300) and row_id is not None and key:
+                yield row_id, key, call
+
+
+def contact_id_backfill(data_dir: str) -> Iterator[Row]:
+    stored, seen = stated_rows("engagement_sync", data_dir), list(_sightings(data_dir))
+    taken, last = {row["row_id"] for row in stored}, {sighting[0]: sighting for sighting in seen}
+    kept = {s[1]: s for s in seen if last[s[0]] is s and s[0] not in taken}
+    for row in stored:
+        if row["row_id"] is None and row["profile_key"] in kept:
+            row_id, _, call = kept[row["profile_key"]]
+            yield {**row, "row_id": row_id, "id_source": call["action"], "call_id": call["call_id"]}
+        else:
+            source = "pending" if row["row_id"] is None else "stored"
+            yield {**row, "id_source": source, "call_id": None}
+
+
+def attempts_by_key(data_dir: str) -> dict[str, list[tuple[Row, int, dict]]]:
+    """Each key's calls, positions and items, in the order of sending."""
+    attempts = defaultdict(list)
+    for call in _calls(data_dir):
+        for position, item in _entries(call["request_body"], "items"):
+            if call["action"] in ("create", "update") and _member(item, "profile_key", str):
+                attempts[item["profile_key"]].append((call, position, item))
+    return attempts
+
+
+def failed_write_recovery(data_dir: str) -> Iterator[Row]:
+    sighted = {key for _, key, _ in _sightings(data_dir)}
+    for key, attempts in attempts_by_key(data_dir).items():
+        call, position, item = attempts[-1]
+        creates = call["action"] == "create"
+        row_id = None if creates else _member(item, "id", int)
+        faults = [fault for _, fault in _entries(call["response_body"], "rejected")]
+        reasons = [_member(f, "reason", str) for f in faults if _member(f, "position", int) == position]
+        unclear = any(earlier["status"] not in range(400, 500) for earlier, _, _ in attempts)
+        if call["status"] in range(200, 300) or (creates and key in sighted):
+            outcome = "applied"
+        elif reasons:
+            outcome = "rejected"
+        else:
+            outcome = "held" if (unclear if creates else row_id is None) else "resend"
+        yield {
+            "profile_key": key,
+            "attempts": len(attempts),
+            **{name: call[name] for name in ("call_id", "action", "status")},
+            "row_id": row_id,
+            "outcome": outcome,
+            "reason": reasons[0] if outcome == "rejected" else None,
+        }

@@ -26,6 +26,9 @@ from tests.support import assert_same_rows, stated_rows, write_tables
         "crm_fuzzy_name_match",
         "message_network_rank",
         "introduction_paths",
+        "profile_key_conflicts",
+        "contact_id_backfill",
+        "failed_write_recovery",
     ],
 )
 def test_job_matches_plain_python(spark, data_dir, empty_dir, job):
