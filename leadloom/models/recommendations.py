@@ -66,7 +66,7 @@ def group_votes(known: DataFrame, count: int) -> DataFrame:
     in millionths: whole numbers add up alike in any order, so ties always fall alike.
     """
     total = max(known.count(), 1)
-    posts = known.groupBy("post").agg(F.expr("count(*) AS links")).withColumn("group", F.col("post"))
+    posts = known.groupBy("post").agg(F.expr("count(*) AS links"), F.expr("post AS group"))
     for _ in range(_GROUPING_PASSES):
         people = _join_groups(known, "profile_key", posts, total)
         posts = _join_groups(known, "post", people, total)

@@ -57,7 +57,8 @@ def _vocabulary(uses: DataFrame, commenters: DataFrame, languages: Sequence[str]
             F.expr("sum(uses / comments * (comments - 1)) AS chances"),
         )
         .withColumn("share", F.col("uses") / commenters.agg(F.sum("comments")).scalar())
-        .selectExpr("word", "feature", "people", f"IF({is_phrasing}, {PHRASING_WEIGHT}D, 1) AS weight")
+        .withColumn("weight", F.when(F.expr(is_phrasing), PHRASING_WEIGHT).otherwise(1.0))
+        .select("word", "feature", "people", "weight")
     )
 
 
@@ -78,7 +79,8 @@ def _fit_topics(uses: DataFrame, weights: np.ndarray, topics: int, seed: int) ->
         .groupBy("profile_key")
         .agg(F.collect_list("term").alias("terms"))
     )
-    hashed = HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="used").transform(documents)
+    hashing = HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="used")
+    hashed = hashing.transform(documents)
     weighing = ElementwiseProduct(scalingVec=weights, inputCol="used", outputCol="features")
     corpus = materialize(for_training(weighing.transform(hashed), "features"))
     lda = LDA(k=topics, seed=seed, optimizer="em", maxIter=18, docConcentration=[1.1])
@@ -97,7 +99,8 @@ def _with_topics(rows: DataFrame, model: np.ndarray, weights: np.ndarray) -> Dat
 
 def _topic_shares(uses: DataFrame, model: np.ndarray, weights: np.ndarray) -> DataFrame:
     """For each person, the array of ``shares`` that the topics have in their words."""
-    shares = [f"sum(uses * weight * parts[{t}]) / sum(uses * weight)" for t in range(model.shape[1])]
+    numbers = range(model.shape[1])
+    shares = [f"sum(uses * weight * parts[{topic}]) / sum(uses * weight)" for topic in numbers]
     by_person = _with_topics(uses, model, weights).groupBy("profile_key")
     return by_person.agg(F.expr(f"array({', '.join(shares)}) AS shares"))
 
@@ -105,7 +108,8 @@ def _topic_shares(uses: DataFrame, model: np.ndarray, weights: np.ndarray) -> Da
 def _topic_labels(vocabulary: DataFrame, model: np.ndarray, weights: np.ndarray) -> DataFrame:
     """Each ``topic`` with its leading words, chosen from the whole vocabulary."""
     ranked = (
-        _with_topics(vocabulary.selectExpr("word", "feature", "people * weight AS mass"), model, weights)
+        vocabulary.selectExpr("word", "feature", "people * weight AS mass")
+        .transform(_with_topics, model, weights)
         .selectExpr("word", "mass", "posexplode(parts) AS (topic, part)")
         .transform(top_rows, ["topic"], [F.expr("round(-mass * part, 6)"), "word"], _LABEL_WORDS)
     )

@@ -100,7 +100,11 @@ def one_sided_conversations(messages: DataFrame) -> DataFrame:
 def message_activity(messages: DataFrame) -> DataFrame:
     """Each message as a stretch of activity that starts and ends when it was sent."""
     return conversation_messages(messages).selectExpr(
-        "conversation_id", "sent AS started_at", "sent AS ended_at", "sender_key", "1L AS message_count"
+        "conversation_id",
+        "sent AS started_at",
+        "sent AS ended_at",
+        "sender_key",
+        "1L AS message_count",
     )
 
 
@@ -138,5 +142,6 @@ def session_activity(activity: DataFrame, gap_seconds: int) -> DataFrame:
 def sessions(activity: DataFrame) -> DataFrame:
     """One row per session of :func:`session_activity`, with its messages and named senders."""
     return activity.groupBy("conversation_id", "started_at", "ended_at").agg(
-        F.expr("sum(message_count) AS message_count"), F.expr("count_if(sender_key <> '') AS senders")
+        F.expr("sum(message_count) AS message_count"),
+        F.expr("count_if(sender_key <> '') AS senders"),
     )

@@ -159,7 +159,9 @@ def _alignments(max_distance: int) -> set[tuple[int, ...]]:
     return alignments
 
 
-def _with_signatures(texts: DataFrame, alignments: set[tuple[int, ...]], segments: int) -> DataFrame:
+def _with_signatures(
+    texts: DataFrame, alignments: set[tuple[int, ...]], segments: int
+) -> DataFrame:
     """Extend each ``signature`` by three segments of the ``rest``, which then goes without them."""
     slots = [(f"_segment{i}", f"_shift{i}") for i in range(_INTACT_SEGMENTS)]
     names = ", ".join(name for slot in slots for name in slot)
@@ -167,7 +169,9 @@ def _with_signatures(texts: DataFrame, alignments: set[tuple[int, ...]], segment
     length = "(_length - _growth)"
     parts, gaps, done = ["signature", length], [], "0"
     for segment, shift in slots:
-        start, end = (f"(int(({segment} + {n}) * {length} DIV {segments}) + {shift})" for n in (0, 1))
+        start, end = (
+            f"(int(({segment} + {n}) * {length} DIV {segments}) + {shift})" for n in (0, 1)
+        )
         parts += [segment, f"substr(rest, {start} + 1, {end} - {start})"]
         gaps.append(f"substr(rest, {done} + 1, {start} - {done})")
         done = end

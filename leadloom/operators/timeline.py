@@ -48,6 +48,7 @@ def person_events(
     conversation, status or organization.
     """
     people = materialize(named_people(engagements).where("profile_key <> ''"))
+    matched = with_crm_match(people, crm)
     midnight = F.col("connected_on").cast("timestamp_ntz")
     nothing = F.lit(None).cast("bigint"), F.lit(None).cast("string")
     of_anyone = [
@@ -58,7 +59,7 @@ def person_events(
     of_people = [
         lookup(reduce(DataFrame.union, of_anyone), people, ["profile_key"], "left_semi"),
         _events(timed_records(engagements), "engagement", "seen", "record_id", "source"),
-        _events(with_crm_match(people, crm), "crm_added", crm_time("add_time"), "crm_id", "org_name"),
+        _events(matched, "crm_added", crm_time("add_time"), "crm_id", "org_name"),
     ]
     events = materialize(
         reduce(DataFrame.union, of_people)

@@ -26,7 +26,7 @@ def learn_ids(contacts: DataFrame, sightings: DataFrame) -> DataFrame:
 
 
 def with_learned_ids(contacts: DataFrame, learned: DataFrame) -> DataFrame:
-    """The contacts with the ids of :func:`learn_ids` filled in. Rows with an id are not shuffled."""
+    """The contacts with the ids of :func:`learn_ids`. Rows that have an id are not shuffled."""
     waiting = contacts.where("row_id IS NULL").drop("row_id")
     filled = lookup(waiting, learned.select(KEY, "row_id"), [KEY])
     return contacts.where("row_id IS NOT NULL").unionByName(filled)

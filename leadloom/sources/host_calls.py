@@ -31,7 +31,7 @@ def _plain_rows(rows: Column) -> Column:
 
 
 def parse_answers(calls: DataFrame) -> DataFrame:
-    """Each call's answer, whether it ``is_readable``, the ``rows`` it shows and its ``rejected``."""
+    """Each answer, whether it ``is_readable``, the ``rows`` it shows and the ones ``rejected``."""
     members = f"items {_ROWS}, results {_ROWS}, rejected {_REJECTIONS}"
     shown = F.expr("IF(action = 'list', answer.results, answer.items)")
     rejected = F.transform(

@@ -41,11 +41,15 @@ def _pairs(records: DataFrame, outreach: DataFrame, window_days: int) -> DataFra
     """Each record with the decisions of the window before it. Hot periods are split by measure."""
     on = ["profile_key", "period"]
     windows = outreach.selectExpr(
-        "profile_key", "explode(array(period, period + 1)) AS period", "id AS decision_id", "at AS decided"
+        "profile_key",
+        "explode(array(period, period + 1)) AS period",
+        "id AS decision_id",
+        "at AS decided",
     )
+    hot_records, hot_windows = find_hot_keys(records, on), find_hot_keys(windows, on)
     seen, decided = F.col("at"), F.col("decided")
     return (
-        salted_join(records, windows, find_hot_keys(records, on), "inner", find_hot_keys(windows, on))
+        salted_join(records, windows, hot_records, "inner", hot_windows)
         .where((seen > decided) & (seen <= decided + days(window_days)))
         .select(
             "decision_id",
@@ -63,7 +67,7 @@ def pair_outreach_with_engagement(
     """Append every pair of an outreach decision and a record in the ``window_days`` after it.
 
     Nothing is too late to pair, so a stream join would keep every row as state for ever. Both feeds
-    are stored by periods as long as the window instead, and a batch reads only those next to its own.
+    are stored by periods as long as the window instead, and a batch reads only the nearby ones.
     """
     spark = engagements.sparkSession
     events = BatchTable(spark, f"{output_dir}/events", _EVENTS, sorted_by=["period", "id"])
@@ -75,7 +79,8 @@ def pair_outreach_with_engagement(
     def pair(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch.distinct())
         # The calendar bounds the number of periods.
-        touched = arrived.selectExpr("explode(sequence(period - 1, period + 1))").distinct().collect()
+        nearby = arrived.selectExpr("explode(sequence(period - 1, period + 1))")
+        touched = nearby.distinct().collect()
         earlier = events.read(before=batch_id).where(F.col("period").isin([p for (p,) in touched]))
         events.add(arrived.join(earlier, ["is_decision", "id"], "left_anti"), batch_id)
         new = events.contribution(batch_id)
@@ -86,7 +91,9 @@ def pair_outreach_with_engagement(
         "false AS is_decision", "record_id AS id", "profile_key", "source", "seen AS at"
     )
     outreach = decisions.where("status = 'outreach'").dropna(subset=["profile_key", "decided_at"])
-    feed = records.union(outreach.selectExpr("true", "decision_id", "profile_key", "NULL", "decided_at"))
+    feed = records.union(
+        outreach.selectExpr("true", "decision_id", "profile_key", "NULL", "decided_at")
+    )
     period = F.expr(f"floor(unix_date(to_date(at)) / {int(window_days)})")
     for_each_batch(feed.withColumn("period", period), output_dir, pair)
     return pairs.read()

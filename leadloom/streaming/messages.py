@@ -48,7 +48,8 @@ def keep_sessions(messages: DataFrame, output_dir: str, gap_minutes: int = 30) -
     time. A batch reads those within reach of its messages, takes them back and adds them anew.
     """
     order = ["ended_at", "conversation_id", "sender_key"]
-    stored = BatchTable(messages.sparkSession, f"{output_dir}/sessions", _SESSIONS, _net_activity, order)
+    location = f"{output_dir}/sessions"
+    stored = BatchTable(messages.sparkSession, location, _SESSIONS, _net_activity, order)
     gap = f"INTERVAL {int(gap_minutes)} MINUTES"
 
     def within_reach(new: DataFrame, batch_id: int) -> DataFrame:

@@ -69,7 +69,8 @@ def sync_snapshots(
             earlier = applied.read(before=batch_id).where(F.col("snapshot_no").isin(numbers))
             applied.add(_newest_records(batch).join(earlier, "record_id", "left_anti"), batch_id)
             new = applied.contribution(batch_id)
-            complete = new.union(lookup(earlier, new.select(_SCRAPE).distinct(), _SCRAPE, "left_semi"))
+            continued = new.select(_SCRAPE).distinct()
+            complete = new.union(lookup(earlier, continued, _SCRAPE, "left_semi"))
         changes.add(rolled_up(complete, batch_id), batch_id)
 
     start = f"{output_dir}/contacts/start"

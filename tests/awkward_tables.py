@@ -279,7 +279,8 @@ class _Draw(Random):
     def call(self) -> Row:
         def row() -> object:
             key = self.one(7, self.key(), *[f"sent{self.randint(1, 150)}"] * 2, self.key())
-            row_id = self.one(None, "7", 7.0, 1e30, True, 2**63, *[2**33 + self.randint(0, 400)] * 12)
+            proper = 2**33 + self.randint(0, 400)
+            row_id = self.one(None, "7", 7.0, 1e30, True, 2**63, *[proper] * 12)
             members = {"id": row_id, "profile_key": key, "full_name": self.name()}
             return self.one(None, json.dumps(members), [members], {}, *[members] * 16)
 
@@ -288,7 +289,8 @@ class _Draw(Random):
             return self.one(0, *[{"position": position, "reason": self.one(5, "a", "b")}] * 5)
 
         action = self.one("create", "create", "update", "list", "delete")
-        answer = {"items": self.some(row, 3), "results": self.some(row, 3), "rejected": self.some(fault, 2)}
+        answer = {"items": self.some(row, 3), "results": self.some(row, 3)}
+        answer["rejected"] = self.some(fault, 2)
         return {
             "called_at": ANCHOR,
             "action": action,

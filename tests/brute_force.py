@@ -303,7 +303,7 @@ def profile_key_conflicts(data_dir: str) -> Iterator[Row]:
     by_clean, by_raw = (Counter(pair[side] for pair in pairs) for side in (0, 1))
     for (clean, raw), records in pairs.items():
         if by_clean[clean] > 1 or by_raw[raw] > 1:
-            own = [(-n, other) for (c, other), n in pairs.items() if c == clean and by_raw[other] == 1]
+            own = [(-n, k) for (c, k), n in pairs.items() if c == clean and by_raw[k] == 1]
             yield {
                 "clean_key": clean,
                 "profile_key": raw,
@@ -317,7 +317,8 @@ def profile_key_conflicts(data_dir: str) -> Iterator[Row]:
 def _entries(body: str | None, name: str) -> list[tuple[int, dict]]:
     value = _loads(body)
     listed = value.get(name) if isinstance(value, dict) else None
-    return [pair for pair in enumerate(listed if isinstance(listed, list) else []) if type(pair[1]) is dict]
+    numbered = enumerate(listed if isinstance(listed, list) else [])
+    return [(position, entry) for position, entry in numbered if isinstance(entry, dict)]
 
 
 def _member(entry: dict, name: str, kind: type) -> object:
@@ -368,7 +369,9 @@ def failed_write_recovery(data_dir: str) -> Iterator[Row]:
         creates = call["action"] == "create"
         row_id = None if creates else _member(item, "id", int)
         faults = [fault for _, fault in _entries(call["response_body"], "rejected")]
-        reasons = [_member(f, "reason", str) for f in faults if _member(f, "position", int) == position]
+        reasons = [
+            _member(f, "reason", str) for f in faults if _member(f, "position", int) == position
+        ]
         unclear = any(earlier["status"] not in range(400, 500) for earlier, _, _ in attempts)
         if call["status"] in range(200, 300) or (creates and key in sighted):
             outcome = "applied"

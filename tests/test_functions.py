@@ -110,7 +110,7 @@ def test_only_a_whole_json_value_of_the_declared_shape_is_parsed(spark):
 
 
 def test_only_json_integers_are_read_as_integers(spark):
-    values = ["7", "-9223372036854775808", "true", "7.9", "7.0", "7e0", '"7"', "9223372036854775808"]
+    values = ["7", -(2**63), "true", "7.9", "7.0", "7e0", '"7"', 2**63]
     texts = [f'[{{"id": {value}, "edits": [{{"at": {value}}}]}}]' for value in values]
     schema = "array<struct<id bigint, edits array<struct<at bigint>>>>"
 

@@ -46,6 +46,7 @@ def test_a_limit_of_the_parser_names_the_response_instead_of_quarantining_it(spa
 def test_an_integer_gives_its_digits_however_many(spark):
     digits = "123456789" * 5
     body = f"""'[{{"companyId" : {digits}, "jobTitle": ": {digits},"}}]'"""
-    [lead] = scrapes.listed_leads(scrapes.parse_lead_lists(responses(spark, "leads", body))).collect()
+    lists = scrapes.parse_lead_lists(responses(spark, "leads", body))
+    [lead] = scrapes.listed_leads(lists).collect()
 
     assert (lead.company_id, lead.job_title) == (digits, f": {digits},")

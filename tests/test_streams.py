@@ -152,11 +152,13 @@ def test_late_and_replayed_snapshots_never_overwrite_newer_ones(spark, awkward_d
     assert_same_rows(table, stated_rows("incremental_sync", awkward_dir))
 
 
-def test_a_snapshot_may_land_in_parts_and_each_batch_stores_only_its_people(spark, awkward_dir, tmp_path):
+def test_a_snapshot_may_land_in_parts_and_each_batch_stores_only_its_people(
+    spark, awkward_dir, tmp_path
+):
     landing = Landing(tmp_path, awkward_dir, "engagements")
     records = table_rows(awkward_dir, "engagements")
-    last = [row for row in records if row["snapshot_no"] == 6 and row["profile_url"] == url("busy")][:2]
-    by_page = [[row for row in records if row["source"] == page and row not in last] for page in SOURCES]
+    last = [r for r in records if r["snapshot_no"] == 6 and r["profile_url"] == url("busy")][:2]
+    by_page = [[r for r in records if r["source"] == page and r not in last] for page in SOURCES]
 
     for part in [*by_page, last]:
         before = set(Path(landing.output_dir).rglob("*.parquet"))

@@ -221,7 +221,8 @@ def test_a_busy_profiles_lists_stay_whole_and_out_of_the_numbering(spark, tmp_pa
         for n in range(3000)
     ]
     plans, write = [], DataFrame.write.fget
-    monkeypatch.setattr(DataFrame, "write", property(lambda d: plans.append(plan_of(d)) or write(d)))
+    recording = property(lambda rows: plans.append(plan_of(rows)) or write(rows))
+    monkeypatch.setattr(DataFrame, "write", recording)
 
     sync.engagement_sync(spark, write_tables(tmp_path, engagements=records), f"{tmp_path}/out")
 

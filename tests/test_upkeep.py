@@ -10,6 +10,10 @@ from tests import brute_force
 from tests.support import sent_bodies, url, write_tables
 
 
+def entry(row_id: object, key: str) -> dict:
+    return {"id": row_id, "profile_key": key}
+
+
 def stored(spark, location, *columns) -> set:
     return set(read_published(spark, str(location)).select(*columns).collect())
 
@@ -17,9 +21,9 @@ def stored(spark, location, *columns) -> set:
 def test_the_next_sync_updates_by_the_learned_ids_and_holds_back_the_rest(spark, tmp_path):
     # The answers, one of them cut off, are made up for the test.
     answers = [
-        ("create", json.dumps({"items": [{"id": 7, "profile_key": "ana"}, {"id": "8", "profile_key": "bo"}]})),
+        ("create", json.dumps({"items": [entry(7, "ana"), entry("8", "bo")]})),
         ("create", '{"items": [{"id": 8, "profile_key": "bo"}'),
-        ("list", json.dumps({"results": [{"id": 9, "profile_key": "cy"}, {"id": 5, "profile_key": "x"}]})),
+        ("list", json.dumps({"results": [entry(9, "cy"), entry(5, "unknown")]})),
     ]
     data_dir = write_tables(
         tmp_path,
@@ -34,7 +38,8 @@ def test_the_next_sync_updates_by_the_learned_ids_and_holds_back_the_rest(spark,
 
     for _ in range(2):
         upkeep.contact_id_backfill(spark, data_dir, str(output), contacts_dir=contacts)
-        assert stored(spark, contacts, "profile_key", "row_id") == {("ana", 7), ("bo", None), ("cy", 9)}
+        row_ids = stored(spark, contacts, "profile_key", "row_id")
+        assert row_ids == {("ana", 7), ("bo", None), ("cy", 9)}
     assert stored(spark, output / "pending", "profile_key") == {("bo",)}
     assert stored(spark, output / "quarantine/answers", "response_body") == {(answers[1][1],)}
     assert stored(spark, output / "quarantine/entries", "call_id", "position") == {(0, 1)}
@@ -47,15 +52,17 @@ def test_the_next_sync_updates_by_the_learned_ids_and_holds_back_the_rest(spark,
 
 def test_just_the_items_to_resend_are_queued_once_and_unchanged(spark, awkward_dir, tmp_path):
     for _ in range(2):
-        outcomes = upkeep.failed_write_recovery(spark, awkward_dir, str(tmp_path), batch_size=4).collect()
+        result = upkeep.failed_write_recovery(spark, awkward_dir, str(tmp_path), batch_size=4)
+        outcomes = result.collect()
     last = {key: attempts[-1] for key, attempts in brute_force.attempts_by_key(awkward_dir).items()}
 
     for folder, bodies in sent_bodies(spark, tmp_path).items():
-        due = [row.profile_key for row in outcomes if (row.outcome, row.action) == ("resend", folder[2:])]
+        due = [r.profile_key for r in outcomes if (r.outcome, r.action) == ("resend", folder[2:])]
         assert due and all(len(body) <= 4 for body in bodies)
         queued = sorted(json.dumps(item) for body in bodies for item in body)
         assert queued == sorted(json.dumps(last[key][2]) for key in due)
-    assert stored(spark, tmp_path / "quarantine/items", "profile_key", "status", "response_body") == {
+    stuck = stored(spark, tmp_path / "quarantine/items", "profile_key", "status", "response_body")
+    assert stuck == {
         (row.profile_key, row.status, last[row.profile_key][0]["response_body"])
         for row in outcomes
         if row.outcome in ("rejected", "held")
@@ -68,6 +75,7 @@ def test_with_the_merge_proposals_applied_nothing_is_left_to_propose(spark, awkw
     contacts = read_table(spark, awkward_dir, "contacts")
     proposals = merge_proposals(contacts)
     replaced = proposals.selectExpr("explode(array_append(merged_row_ids, row_id)) AS row_id")
-    merged = contacts.join(replaced, "row_id", "left_anti").union(proposals.select(contacts.columns))
+    untouched = contacts.join(replaced, "row_id", "left_anti")
+    merged = untouched.union(proposals.select(contacts.columns))
 
     assert not proposals.isEmpty() and merge_proposals(merged).isEmpty()
