@@ -52,7 +52,8 @@ class _Join:
         def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
                 sets = ShingleSets.of(batch["text"], width)
-                digests = list(map(xxhash.xxh3_128_digest, np.split(sets.values, sets.bounds[1:-1])))
+                each = np.split(sets.values, sets.bounds[1:-1])
+                digests = [xxhash.xxh3_128_digest(values) for values in each]
                 columns = [batch["doc_id"], np.diff(sets.bounds), pa.array(digests, pa.binary())]
                 yield pa.record_batch(columns, ["doc_id", "n_shingles", "digest"])
 
@@ -140,7 +141,8 @@ class _Join:
                 for number, found in trie.search([values[row] for row in probing], threshold):
                     linked[stored[number], probing[found]] = True
             roots = smallest_linked(len(values), *np.nonzero(linked))
-            tied = tile.select(["block", "doc_id"]).append_column("root", tile["doc_id"].take(roots))
+            names = tile["doc_id"].take(roots)
+            tied = tile.select(["block", "doc_id"]).append_column("root", names)
             return tied.filter(np.bincount(roots)[roots] > 1)
 
         filled = lookup(entries, sets.select("doc_id", "shingles"), ["doc_id"], "inner")
@@ -178,7 +180,9 @@ class _Join:
             probes = waves.selectExpr("block", "doc_id", every_tile, "wave", "false AS stored")
             targets = lookup(split, waves.select("block", "waves").distinct(), ["block"], "inner")
             across = probes.union(
-                targets.selectExpr("block", "doc_id", "tile", "explode(sequence(0L, waves - 1))", "true")
+                targets.selectExpr(
+                    "block", "doc_id", "tile", "explode(sequence(0L, waves - 1))", "true"
+                )
             )
             across = across.selectExpr("*", "NOT stored AS probing", "false AS pivot")
             tied = tied.union(self.search_tries(across, sets))

@@ -41,7 +41,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str, cosine: float = 0.9
 
 
 def secret_findings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The secrets of each document. With the same ``output_dir``, a rerun scans only what is new."""
+    """The secrets of each document. A rerun with the same ``output_dir`` scans only what is new."""
     docs = read_corpus_table(spark, data_dir, "documents")
     scanned = scan_secrets(docs, f"{output_folder(spark, output_dir)}/secret_ledger")
 
@@ -72,7 +72,8 @@ def packed_pieces(
 def repeated_passages(spark: SparkSession, data_dir: str, window: int = 35) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of those it keeps."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), window)
-    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    odd_spacing = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), odd_spacing, " ")
     digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 

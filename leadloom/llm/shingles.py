@@ -85,7 +85,8 @@ class ShingleSets:
         contents = np.zeros(cut_bounds[-1], np.uint64)
         np.add.at(contents, places, values)
         is_rare = ~is_common[(values % COMMON_SLOTS).view(np.int64)]
-        rare, held = (np.bincount(some, minlength=len(contents)) for some in (places[is_rare], places))
+        held = np.bincount(places, minlength=len(contents))
+        rare = np.bincount(places[is_rare], minlength=len(contents))
 
         # One sort ranks the stretches of all cuts: by cut, rare shingles, shingles and place.
         demerit = (15 - np.minimum(rare, 15)) << 4 | (15 - np.minimum(held, 15))

@@ -139,7 +139,8 @@ def _descend(
             part -= stride * means[number]
             # Penalties set in gradually, as factors near zero have no gradient to resist them.
             shrink = stride * penalties[number] * min(1, 4 * progress) ** 2
-            part *= np.maximum(0, 1 - shrink / (np.linalg.norm(part, axis=1, keepdims=True) + 1e-12))
+            sizes = np.linalg.norm(part, axis=1, keepdims=True) + 1e-12
+            part *= np.maximum(0, 1 - shrink / sizes)
     used = (model.weights != 0) | model.factors.any(axis=1)
     return ToxicityModel(terms[used], model.bias, model.weights[used], model.factors[used])
 
@@ -171,7 +172,8 @@ def _choose_terms(examples: DataFrame, limit: int) -> np.ndarray:
             terms, rows = np.divmod(uses[run_bounds(uses)[:-1]], batch.num_rows)
             runs = run_bounds(terms)
             toxic = np.add.reduceat(batch["toxic"].to_numpy()[rows], runs[:-1])
-            yield pa.record_batch({"term": terms[runs[:-1]], "texts": np.diff(runs), "toxic": toxic})
+            columns = [terms[runs[:-1]], np.diff(runs), toxic]
+            yield pa.record_batch(columns, ["term", "texts", "toxic"])
 
     def surprise(observed: Column, expected_share: float) -> Column:
         expected = F.col("texts") * expected_share

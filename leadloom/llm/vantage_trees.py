@@ -65,7 +65,9 @@ class TreeSearch:
     the pairs of a query and a row that were looked at.
     """
 
-    def __init__(self, ids: np.ndarray, units: np.ndarray, radii: np.ndarray, k: int, factor: float):
+    def __init__(
+        self, ids: np.ndarray, units: np.ndarray, radii: np.ndarray, k: int, factor: float
+    ):
         self._ids, self._units, self._radii, self._k, self._factor = ids, units, radii, k, factor
         self.compared = 0
 
@@ -188,18 +190,18 @@ class VantageIndex:
         blocks = max(1, math.ceil(asked.count() * max(self.dimension, k) / block_values))
 
         def search_shard(tree: pa.Table, block: pa.Table) -> pa.Table:
-            query_ids, scores, found = block["query_id"].to_numpy(), [], []
+            query_ids, names = block["query_id"].to_numpy(), ["query_id", "vec_id", "score"]
             if not len(tree) or not len(block):
                 return pa.table([query_ids[:0], query_ids[:0], np.zeros(0)], names)
             tree, wanted = tree.sort_by("slot"), unit_matrix(block["query"])
             ids, radii = tree["vec_id"].to_numpy(), tree["radius"].to_numpy()
             search = TreeSearch(ids, unit_matrix(tree["embedding"]), radii, k, factor)
-            waves = [slice(at, at + _QUERIES_AT_ONCE) for at in range(0, len(block), _QUERIES_AT_ONCE)]
-            scores, found = map(np.vstack, zip(*[search.run(query_ids[w], wanted[w]) for w in waves]))
+            cuts = range(_QUERIES_AT_ONCE, len(block), _QUERIES_AT_ONCE)
+            waves = map(search.run, np.split(query_ids, cuts), np.split(wanted, cuts))
+            scores, found = map(np.vstack, zip(*waves))
             hits = pa.table([np.repeat(query_ids, k), found.ravel(), scores.ravel()], names)
             return hits.filter(np.isfinite(scores.ravel()))
 
-        names = ["query_id", "vec_id", "score"]
         trees = self.rows.selectExpr("*", f"explode(sequence(0L, {blocks - 1}L)) AS block")
         visits = asked.selectExpr(
             "*",

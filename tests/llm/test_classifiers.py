@@ -79,7 +79,8 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
 
 
 def labelled_texts(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "text string, lang string").coalesce(2))
+    plain = spark.createDataFrame(rows, "text string, lang string")
+    return with_clashing_columns(plain.coalesce(2))
 
 
 def test_held_out_languages_are_told_apart_and_texts_without_letters_are_not(spark):
@@ -93,7 +94,7 @@ def test_held_out_languages_are_told_apart_and_texts_without_letters_are_not(spa
 
     assert model.languages == ["aa", "bb", "cc"] and len(found) == len(cases)
     assert all(row.lang_pred == row.lang and row.guess == "mine" for row in found)
-    assert all(row.lang_score == 0 if row.lang == "und" else 0.5 < row.lang_score <= 1 for row in found)
+    assert all(r.lang_score == 0 if r.lang == "und" else 0.5 < r.lang_score <= 1 for r in found)
 
 
 def test_the_posterior_is_that_of_multinomial_naive_bayes(spark):
@@ -104,8 +105,12 @@ def test_the_posterior_is_that_of_multinomial_naive_bayes(spark):
     model = fit_language_model(labelled_texts(spark, rows), CharacterGrams(longest=2), smoothing=1)
     counts = {"x": grams("abab ba") + grams("aab"), "y": grams("bcb ab")}
     known = len(counts["x"] | counts["y"])
+
+    def chance(name, gram):
+        return (counts[name][gram] + 1) / (counts[name].total() + known)
+
     joint = {
-        name: prior * np.prod([((counts[name][g] + 1) / (counts[name].total() + known)) ** n for g, n in grams("ab").items()])
+        name: prior * np.prod([chance(name, gram) ** n for gram, n in grams("ab").items()])
         for name, prior in (("x", 2), ("y", 1))
     }
     names, scores = model.predict(pa.array(["bcb", "...AB!", "c"]))

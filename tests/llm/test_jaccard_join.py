@@ -65,7 +65,9 @@ def test_families_and_odd_rows_match_brute_force(spark, width, threshold):
 def test_crowded_blocks_lose_no_link_between_their_tiles(spark):
     base, boilerplate = prose(1, 100), prose(2, 80)
     branches = [edited(base, seed, seed % 5) for seed in range(40)]
-    texts = [edited(branch, 100 * n + k, k % 2) for n, branch in enumerate(branches, 1) for k in range(3)]
+    texts = [
+        edited(branch, 100 * n + k, k % 2) for n, branch in enumerate(branches, 1) for k in range(3)
+    ]
     texts += [f"{boilerplate} {prose(n, n % 25)}" for n in range(100, 200)]
     rows = list(enumerate(texts))
 
@@ -89,7 +91,8 @@ def test_a_large_group_of_copies_and_near_copies_costs_its_size(spark, monkeypat
 
 def test_dropping_keeps_the_first_of_each_group_with_all_its_columns(spark):
     base = prose(1, 300)
-    docs = documents(spark, [(7, base), (3, edited(base, 1, 2)), (5, prose(2, 300)), (8, None), (None, base)])
+    rows = [(7, base), (3, edited(base, 1, 2)), (5, prose(2, 300)), (8, None), (None, base)]
+    docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
 
     assert kept.columns == docs.columns
@@ -115,7 +118,10 @@ def test_the_trie_finds_just_the_similar_sets(stored, probes, threshold, scale):
     found = SetTrie(arrays(stored)).search(arrays(probes), Fraction(str(threshold)))
 
     assert sorted((number, probe) for number, hits in found for probe in hits) == [
-        (i, j) for i, x in enumerate(stored) for j, y in enumerate(probes) if similar(x, y, threshold)
+        (number, probe)
+        for number, one in enumerate(stored)
+        for probe, other in enumerate(probes)
+        if similar(one, other, threshold)
     ]
 
 
@@ -123,7 +129,8 @@ def test_the_trie_finds_just_the_similar_sets(stored, probes, threshold, scale):
 def test_similar_sets_share_enough_keys_whatever_counts_as_common(threshold):
     texts = families(400)
     is_common = np.random.default_rng(0).integers(2, size=COMMON_SLOTS, dtype=bool)
-    rows, keys = ShingleSets.of(pa.array(texts), 3).meeting_keys(Fraction(str(threshold)), is_common)
+    hashed = ShingleSets.of(pa.array(texts), 3)
+    rows, keys = hashed.meeting_keys(Fraction(str(threshold)), is_common)
     sets = [shingles(text, 3) for text in texts]
     held = [set(some.tolist()) for some in np.split(keys, np.flatnonzero(np.diff(rows)) + 1)]
 

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from leadloom.llm import queries, statements
+from leadloom.llm.byte_bpe import encode_documents, read_ranks, serialise_model
 from leadloom.llm.tokenizing import tokenizer_path
 from leadloom.llm.vectors import unit_rows
 from leadloom.workspace import materialize, shared_folder
@@ -70,7 +71,8 @@ def test_recall_of_the_nearest_neighbours(spark, sample_dir):
         for query in np.flatnonzero(ids % 50 == 0)
         for row in np.argsort(-(units @ units[query]))[1:6]
     }
-    found = {(row.query_id, row.vec_id) for row in queries.nearest_neighbours(spark, sample_dir).collect()}
+    neighbours = queries.nearest_neighbours(spark, sample_dir)
+    found = set(neighbours.select("query_id", "vec_id").collect())
 
     assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
 
@@ -91,13 +93,17 @@ def test_the_digests_of_a_known_document(spark, tmp_path):
         return len(ids), zlib.crc32(np.array(ids, "<u4"))
 
     spans = "assign:12:50,hex:18:50"
-    assert report(queries.secret_findings) == [(1, 1, 0, 1, sha256(spans), spans), (2, 0, 0, 0, sha256(""), "")]
+    assert report(queries.secret_findings) == [
+        (1, 1, 0, 1, sha256(spans), spans), (2, 0, 0, 0, sha256(""), "")
+    ]
     assert report(queries.packed_pieces)[0][:4] == (1, 0, *described("byte_bpe_50k.json", 1))
     count, checksum = described("word_bpe_49k.json", 2)
-    assert report(queries.token_file_export) == [(1, 0, count, checksum), (2, count, 1, zlib.crc32(b"\2\0\0\0"))]
+    assert report(queries.token_file_export) == [
+        (1, 0, count, checksum), (2, count, 1, zlib.crc32(b"\2\0\0\0"))
+    ]
 
-    model = queries.serialise_model(queries.read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken")))
-    ids = queries.encode_documents(documents(spark, [(1, text)]), model).first().ids
+    model = serialise_model(read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken")))
+    ids = encode_documents(documents(spark, [(1, text)]), model).first().ids
     assert report(queries.byte_bpe_round_trip) == [
         (1, len(ids), sha256(",".join(map(str, ids))), sha256(text)),
         (2, 0, sha256(""), sha256("")),

@@ -1,7 +1,13 @@
 import re
 from collections import Counter
 
-from leadloom.llm.secret_ledger import DEFAULT_RULES, Rule, read_ledger, redact_secrets, scan_secrets
+from leadloom.llm.secret_ledger import (
+    DEFAULT_RULES,
+    Rule,
+    read_ledger,
+    redact_secrets,
+    scan_secrets,
+)
 from tests.llm.corpus import documents, odd_documents
 
 # All credentials here are made up for the tests.
@@ -19,7 +25,11 @@ TEXTS = [
 
 def brute_force(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", f"(?ai){assign}", 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    kinds = [
+        ("assign", f"(?ai){assign}", 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
     found = [
         (kind, *match.span())
         for kind, pattern, group, least in kinds

@@ -63,7 +63,8 @@ def test_a_tiny_alphabet_in_tiny_groups_matches_brute_force(spark, window, lette
 def test_a_passage_in_a_third_of_the_documents_crowds_no_group(spark):
     passage, copy = prose(1, 50), prose(2, 120)
     rows = [(n, f"{prose(100 + n, 35)} {passage} {prose(2000 + n, 35)}") for n in range(400)]
-    rows += [(400 + n, copy) for n in range(400)] + [(800 + n, prose(4000 + n, 120)) for n in range(400)]
+    rows += [(400 + n, copy) for n in range(400)]
+    rows += [(800 + n, prose(4000 + n, 120)) for n in range(400)]
     assert cleaned(spark, rows, 35, group_bytes=10_000) == brute_force(rows, 35)
 
     texts = documents(spark, rows).selectExpr("doc_id AS doc", "0 AS checksum", "text")

@@ -40,7 +40,9 @@ examples = settings(deadline=None, database=None, derandomize=True)
 def library_ids(name):
     if name == RANKS:
         ranks = read_ranks(tokenizer_path(name))
-        encoding = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding(
+            name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
         return cache(lambda text: encoding.encode_ordinary(text or ""))
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     tokenizer.encode_special_tokens = True
@@ -117,16 +119,21 @@ def test_packed_pieces_spell_the_documents_whatever_the_partitions(spark):
     pieces = pack_documents(docs, tokenizer_path(BYTES), **options)
     found = pieces.collect()
 
-    placed = Counter((p.doc_id, p.doc_tokens, *at) for p in found for at in enumerate(as_ids(p.ids), p.start))
+    placed = Counter(
+        (p.doc_id, p.doc_tokens, *at) for p in found for at in enumerate(as_ids(p.ids), p.start)
+    )
     wanted = [(doc_id, [*library_ids(BYTES)(text), 1]) for doc_id, text in rows]
-    assert placed == Counter((doc_id, len(ids), *at) for doc_id, ids in wanted for at in enumerate(ids))
+    assert placed == Counter(
+        (doc_id, len(ids), *at) for doc_id, ids in wanted for at in enumerate(ids)
+    )
 
     spelt = defaultdict(list)
     for piece in sorted(found, key=lambda piece: piece.offset):
         assert (piece.offset, piece.length) == (len(spelt[piece.sequence_id]), len(piece.ids) // 4)
         spelt[piece.sequence_id] += as_ids(piece.ids)
     assert placed.total() > 0.99 * 512 * len(spelt)
-    assert {row.sequence_id: as_ids(row.ids) for row in assemble_sequences(pieces, 9, 512).collect()} == {
+    sequences = assemble_sequences(pieces, 9, 512).collect()
+    assert {row.sequence_id: as_ids(row.ids) for row in sequences} == {
         number: ids + [9] * (512 - len(ids)) for number, ids in spelt.items()
     }
     again = pack_documents(docs.repartition(5), tokenizer_path(BYTES), **options).collect()
@@ -156,7 +163,8 @@ def test_token_files_read_back_in_order_of_ids(spark, tmp_path, end_id):
     rows = [*[(7 * n - 100, prose(n, n)) for n in range(100)], *odd_documents()]
     rows += [(2000 + n, "long " * 500_000) for n in range(3)]
     location = str(tmp_path / "with space")
-    shards = write_token_files(documents(spark, rows), location, tokenizer_path(WORDS), end_id, 1000)
+    docs = documents(spark, rows)
+    shards = write_token_files(docs, location, tokenizer_path(WORDS), end_id, shard_tokens=1000)
     folder = next(Path(location).glob("*/shards"))
     (folder / "left-by-a-lost-task.bin").write_bytes(b"junk")
     found = sorted(read_token_files(spark, location).collect(), key=lambda row: row.start)
@@ -182,7 +190,8 @@ def test_the_serialised_model_encodes_as_the_ranks_do(batch):
 
 def test_every_character_is_split_off_as_the_library_does():
     points = [*range(0xD800), *range(0xE000, 0x34000)]
-    batch = ["".join(f"{chr(point)}'s " for point in points[at : at + 64]) for at in range(0, len(points), 64)]
+    words = [f"{chr(point)}'s " for point in points]
+    batch = ["".join(words[at : at + 64]) for at in range(0, len(words), 64)]
 
     assert codec().encode(pa.array(batch)).to_pylist() == list(map(library_ids(RANKS), batch))
 
@@ -191,7 +200,8 @@ def test_gaps_in_the_ranks_ties_and_tokens_that_no_merge_reaches():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"xyz": 300}
     small = ByteCodec(serialise_model(ranks))
 
-    assert small.encode(pa.array(["aaa", "xyz", "xyzz"])).to_pylist() == [[256, 97], [300], list(b"xyzz")]
+    encoded = small.encode(pa.array(["aaa", "xyz", "xyzz"]))
+    assert encoded.to_pylist() == [[256, 97], [300], list(b"xyzz")]
     with pytest.raises(IndexError):
         small.decode(pa.array([[299]]))
     with pytest.raises(ValueError):

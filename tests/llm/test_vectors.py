@@ -55,7 +55,7 @@ def test_crowded_buckets_copies_labels_and_odd_rows_match_brute_force(spark):
     centre = unit_rows(rng.normal(size=(1, 32)))
     cluster = at_cosines(np.repeat(centre, 150, axis=0), np.full(150, 0.998), rng)
     scaled = [1e200 * centre, 1e-200 * centre]
-    matrix = np.vstack([rng.normal(size=(150, 32)), cluster, np.repeat(centre, 150, axis=0), *scaled])
+    matrix = np.vstack([rng.normal(size=(150, 32)), cluster, *[centre] * 150, *scaled])
     labels = rng.integers(2, size=len(matrix))
     loners = [*unusable(1000, centre[0].tolist()), (2000, centre[0].tolist(), None)]
     twice = [(3000, rng.normal(size=32).tolist(), 0)] * 2
