@@ -36,7 +36,8 @@ def _with_new_text(shielded: DataFrame) -> DataFrame:
     edits = {"text": F.col("text")}
     if "n_chars" in fields:
         length = F.length("text").cast(fields["n_chars"])
-        edits["n_chars"] = F.when(F.expr("text <> row.text"), length).otherwise(F.col("row.n_chars"))
+        is_edited = F.expr("text <> row.text")
+        edits["n_chars"] = F.when(is_edited, length).otherwise(F.col("row.n_chars"))
     return unpack(shielded, **edits)
 
 
