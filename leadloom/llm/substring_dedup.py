@@ -244,7 +244,9 @@ def _repeated_spans(docs: DataFrame, window: int, group_bytes: int) -> DataFrame
     def repeats(group: pa.Table) -> pa.Table:
         return _repeats_of_group(window, group)
 
-    spans = texts.mapInArrow(top.deal, _BLOCKS).groupBy("group").applyInArrow(repeats, _SPANS)
+    # Which windows a task settles itself depends on its order, so a rerun must see the same one.
+    blocks = texts.sortWithinPartitions("doc", "checksum").mapInArrow(top.deal, _BLOCKS)
+    spans = blocks.groupBy("group").applyInArrow(repeats, _SPANS)
     in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     return materialize(spans.groupBy("doc", "checksum").agg(in_order))
 
