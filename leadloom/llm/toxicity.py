@@ -50,9 +50,9 @@ def count_terms(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
 
 
 def _saturate(counts: np.ndarray, dtype: type) -> np.ndarray:
-    """1 for a term that occurs once, rising towards 2 the more often it does."""
+    """1 for a term that occurs once, rising towards 4 the more often it does."""
     values = counts.astype(dtype)
-    return 2 * values / (values + 1)
+    return 4 * values / (values + 3)
 
 
 def _probability(margin: np.ndarray) -> np.ndarray:
