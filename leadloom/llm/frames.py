@@ -1,9 +1,11 @@
 """DataFrame steps that the corpus operators share."""
 
+import os
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -12,6 +14,17 @@ from leadloom.llm.arrays import slices_of
 from leadloom.operators.skew import lookup
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this library from where the session did.
+
+    On a cluster, install it on the executors or pass it with ``--py-files``.
+    """
+    context, root = spark.sparkContext, str(Path(__file__).resolve().parents[2])
+    searched = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if context.master.startswith("local") and root not in searched:
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*searched, root]))
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column as the operators read it: null is empty, and bad bytes are U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
@@ -32,6 +45,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a column of consecutive numbers, and deal the groups to the partitions in turn.
+
+    For a few large groups per partition, a hash would give some twice their share.
+    """
+    numbered = rows.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(shuffle_partitions(rows), number).groupBy(number)
+
+
 def text_function(compute: Callable[..., Sequence], fields: str) -> Callable[..., Column]:
     """A function of a text column, and perhaps more columns, that gives a struct of ``fields``.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadloom.llm.byte_bpe import encode_documents, read_ranks, serialise_model
 from leadloom.llm.embedding_dedup import link_near_duplicates
+from leadloom.llm.frames import share_library
 from leadloom.llm.jaccard_join import similarity_groups
 from leadloom.llm.language_id import fit_language_model, with_language
 from leadloom.llm.packing import pack_documents
@@ -25,6 +26,7 @@ TOXIC_FROM = 0.3
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder, with all the columns that its files have."""
+    share_library(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

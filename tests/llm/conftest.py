@@ -1,11 +1,13 @@
 import pytest
 
+from leadloom.llm.frames import share_library
 from leadloom.session import session_settings
 
 
 @pytest.fixture
 def spark(spark):
     """The shared session, planning its joins as it would for large tables."""
+    share_library(spark)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "4"}
     with session_settings(spark, settings):
         yield spark
