@@ -34,6 +34,7 @@ from leadloom.llm.arrays import (
 )
 from leadloom.llm.frames import (
     attach,
+    in_turn,
     shuffle_partitions,
     text_bytes,
     text_function,
@@ -42,6 +43,7 @@ from leadloom.llm.frames import (
 )
 from leadloom.llm.suffix_tree import maximal_repeats
 from leadloom.llm.words import hash_spans, ngram_hashes, split_words
+from leadloom.session import session_settings
 from leadloom.workspace import materialize
 
 # The suffixes that one slice of documents has for one group. Each lies in a passage of ``length``
@@ -69,7 +71,7 @@ def _prefix_lengths(window: int) -> list[int]:
 class _Suffixes:
     """The suffixes that the windows of a slice of texts choose. Positions count words.
 
-    Suffix ``i`` starts at ``origins[i]`` and stands for ``sharing[i]`` windows from ``firsts[i]`` on.
+    Suffix ``i`` starts at ``origins[i]`` and stands for ``sharing[i]`` windows from ``firsts[i]``.
     """
 
     def __init__(self, texts: pa.Array, window: int):
@@ -88,7 +90,8 @@ class _Suffixes:
             lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
         chosen = (lowest[windows] & 0xFFFFFFFF).view(np.int64)
         runs = run_bounds(chosen)
-        self.origins, self.firsts, self.sharing = chosen[runs[:-1]], windows[runs[:-1]], np.diff(runs)
+        self.origins, self.firsts = chosen[runs[:-1]], windows[runs[:-1]]
+        self.sharing = np.diff(runs)
 
     def passages(self, firsts: np.ndarray, lengths: np.ndarray | int) -> Iterator[bytes]:
         """The text of the passages that start at these words."""
@@ -179,9 +182,10 @@ class _Partitioning:
     ) -> pa.RecordBatch:
         """One row per group, for suffixes in order of their groups; -1 stands for known repeats."""
         blocks = run_bounds(groups)
-        passages, compress = list(found.passages(firsts, lengths)), zstandard.compress
+        passages = list(found.passages(firsts, lengths))
+        compress = zstandard.ZstdCompressor(level=3).compress
         words = [
-            compress(b" ".join(passages[start:end]), 1) if groups[start] >= 0 else None
+            compress(b" ".join(passages[start:end])) if groups[start] >= 0 else None
             for start, end in zip(blocks, blocks[1:])
         ]
         rows = np.searchsorted(found.words.bounds, firsts, "right") - 1
@@ -237,7 +241,8 @@ def _repeated_spans(docs: DataFrame, window: int, group_bytes: int) -> DataFrame
     """For each document with repeats, its ``spans`` of words in order. They may overlap."""
     identity = [column.alias(name) for name, column in _identity().items()]
     texts, size = docs.select(*identity, whole_text().alias("text")), text_bytes(docs)
-    groups = max(math.ceil(size / group_bytes), 2 * shuffle_partitions(docs))
+    partitions = shuffle_partitions(docs)
+    groups = partitions * max(1, math.ceil(size / group_bytes / partitions))
     overfull = _overfull_prefixes(texts, window, size, groups)
     top = _Partitioning(window, groups, docs.sparkSession.sparkContext.broadcast(overfull))
 
@@ -246,9 +251,12 @@ def _repeated_spans(docs: DataFrame, window: int, group_bytes: int) -> DataFrame
 
     # Which windows a task settles itself depends on its order, so a rerun must see the same one.
     blocks = texts.sortWithinPartitions("doc", "checksum").mapInArrow(top.deal, _BLOCKS)
-    spans = blocks.groupBy("group").applyInArrow(repeats, _SPANS)
+    spans = in_turn(blocks, "group").applyInArrow(repeats, _SPANS)
     in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    return materialize(spans.groupBy("doc", "checksum").agg(in_order))
+    # The suffixes are the largest thing on disk, and are not needed once the spans are stored.
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with session_settings(docs.sparkSession, cleanup):
+        return materialize(spans.groupBy("doc", "checksum").agg(in_order))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
