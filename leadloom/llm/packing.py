@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.llm.arrays import binary_array, bounds_of
-from leadloom.llm.frames import id_and_text, text_bytes
+from leadloom.llm.frames import id_and_text, in_turn, text_bytes
 from leadloom.llm.tokenizing import broadcast_tokenizer, load_tokenizer
 
 PIECES = (
@@ -144,7 +144,7 @@ def pack_documents(
         )
 
     pooled = id_and_text(docs).withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), pools))
-    return pooled.groupBy("pool").applyInArrow(pack_pool, PIECES)
+    return in_turn(pooled, "pool").applyInArrow(pack_pool, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
