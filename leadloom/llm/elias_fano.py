@@ -11,6 +11,12 @@ _HEADER = struct.Struct("<IBI")
 _SELECT_STEP = 256
 
 
+def _bits(packed: np.ndarray, start: int, end: int) -> np.ndarray:
+    """The bits from ``start`` up to ``end``, one per byte."""
+    covering = np.unpackbits(packed[start // 8 : end // 8 + 1], bitorder="little")
+    return covering[start % 8 :][: end - start]
+
+
 @dataclass(frozen=True)
 class EliasFano:
     """``n`` non-decreasing integers up to ``u`` in about ``2 + log2(u / n)`` bits each.
@@ -48,26 +54,26 @@ class EliasFano:
     def _select(self, rank: int) -> int:
         block, ahead = divmod(rank, _SELECT_STEP)
         start = int(self.marks[block])
-        end = int(self.marks[block + 1]) // 8 + 1 if block + 1 < len(self.marks) else None
-        bits = np.unpackbits(self.highs[start // 8 : end], bitorder="little")[start % 8 :]
-        return start + int(np.flatnonzero(bits)[ahead])
+        end = int(self.marks[block + 1]) if block + 1 < len(self.marks) else 8 * len(self.highs)
+        return start + int(np.flatnonzero(_bits(self.highs, start, end))[ahead])
 
     def __getitem__(self, index: int) -> int:
-        """One value, found without decoding the others."""
         if not 0 <= index < self.count:
             raise IndexError(index)
-        byte, skipped = divmod(index * self.low_bits, 8)
-        low = int.from_bytes(self.lows[byte : byte + 9].tobytes(), "little") >> skipped
-        return (self._select(index) - index) << self.low_bits | low % (1 << self.low_bits)
-
-    def decode(self) -> np.ndarray:
-        """All values."""
-        places = np.flatnonzero(np.unpackbits(self.highs, bitorder="little"))
-        bits = np.zeros((self.count, 64), np.uint8)
-        stored = np.unpackbits(self.lows, bitorder="little")[: self.count * self.low_bits]
-        bits[:, : self.low_bits] = stored.reshape(self.count, self.low_bits)
-        lows = np.packbits(bits, bitorder="little").view("<u8")
-        return (places - np.arange(self.count)).astype(np.uint64) << self.low_bits | lows
+        return int(self.decode(index, index + 1)[0])
+
+    def decode(self, start: int = 0, stop: int | None = None) -> np.ndarray:
+        """The values from ``start`` up to ``stop``. Two selects find them; no others are read."""
+        numbers = np.arange(start, self.count if stop is None else min(stop, self.count))
+        if not len(numbers):
+            return np.zeros(0, np.uint64)
+        first, last = self._select(start), self._select(int(numbers[-1]))
+        places = first + np.flatnonzero(_bits(self.highs, first, last + 1))
+        stored = _bits(self.lows, start * self.low_bits, (start + len(numbers)) * self.low_bits)
+        widened = np.zeros((len(numbers), 64), np.uint8)
+        widened[:, : self.low_bits] = stored.reshape(len(numbers), self.low_bits)
+        lows = np.packbits(widened, bitorder="little").view("<u8")
+        return (places - numbers).astype(np.uint64) << self.low_bits | lows
 
     def to_bytes(self) -> bytes:
         """A header, the low parts, the high parts and the marks."""

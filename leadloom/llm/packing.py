@@ -116,7 +116,8 @@ def pack_documents(
     are mixed, one shuffle does it all, and the result does not depend on the input's partitions.
 
     A null or empty text is the lone ``end_id``. Rows with a null or repeated id are packed like
-    any other. Equally long documents take their turn by id. An empty table gives no pieces.
+    any other; only rows equal in both id and text always share a pool. Equally long documents take
+    their turn by id. An empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")

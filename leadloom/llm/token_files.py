@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from leadloom.llm.arrays import binary_array, bounds_of, slices_of, text_slices
+from leadloom.llm.arrays import binary_array, bounds_of, text_slices
 from leadloom.llm.elias_fano import EliasFano
 from leadloom.llm.frames import id_and_text, shuffle_partitions
 from leadloom.llm.tokenizing import ENCODING_SLICE_BYTES, broadcast_tokenizer, load_tokenizer
@@ -39,6 +39,8 @@ DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _INDEX_HEADER = struct.Struct("<8sBIq")
 _MAGIC = b"LLTOKEF1"
 
+_DOCUMENTS_PER_READ = 1000
+
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a location as Hadoop spells it."""
@@ -76,10 +78,11 @@ class TokenShard:
             data = source.read_at((end - start) * width, start * width)
         return np.frombuffer(data, self._dtype, end - start)
 
-    def doc_ids(self) -> pa.Array:
-        """The ``doc_id`` of each document."""
-        named = self._doc_ids.decode().view(np.int64) + self._least_id
-        return pa.concat_arrays([pa.nulls(self._unnamed, pa.int64()), pa.array(named)])
+    def doc_ids(self, start: int, stop: int) -> pa.Array:
+        """The ``doc_id`` of the documents from number ``start`` up to ``stop``."""
+        unnamed = pa.nulls(max(0, min(stop, self._unnamed) - start), pa.int64())
+        offsets = self._doc_ids.decode(max(0, start - self._unnamed), stop - self._unnamed)
+        return pa.concat_arrays([unnamed, pa.array(offsets.view(np.int64) + self._least_id)])
 
 
 def _index_bytes(doc_ids: pa.Array, lengths: np.ndarray, width: int) -> bytes:
@@ -164,12 +167,11 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
 
     def read_shard(name: str, start: int) -> Iterator[pa.RecordBatch]:
         shard = TokenShard(f"{shard_folder}/{name}")
-        doc_ids, bounds = shard.doc_ids(), shard.boundaries.decode().astype(np.int64)
-        ids = shard.read(0, int(bounds[-1]))
-        for rows in slices_of(binary_array(ids, bounds)):
-            cuts = bounds[rows.start : rows.stop + 1]
-            widened = binary_array(ids[cuts[0] : cuts[-1]].astype("<u4"), cuts - cuts[0])
-            columns = [doc_ids[rows], cuts[:-1] + start, np.diff(cuts), widened]
+        for first in range(0, len(shard), _DOCUMENTS_PER_READ):
+            stop = first + _DOCUMENTS_PER_READ
+            cuts = shard.boundaries.decode(first, stop + 1).astype(np.int64)
+            ids = binary_array(shard.read(cuts[0], cuts[-1]).astype("<u4"), cuts - cuts[0])
+            columns = [shard.doc_ids(first, stop), cuts[:-1] + start, np.diff(cuts), ids]
             yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
     def read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -147,6 +147,7 @@ def test_elias_fano_gives_back_every_value_by_select_and_in_bulk(values, repeats
     stored = EliasFano.read(io.BytesIO(EliasFano.encode(np.array(values, np.uint64)).to_bytes()))
 
     assert list(stored) == stored.decode().tolist() == values
+    assert stored.decode(repeats, 20 * repeats).tolist() == values[repeats : 20 * repeats]
 
 
 def test_elias_fano_takes_little_more_than_the_least_possible_space():
@@ -162,6 +163,7 @@ def test_elias_fano_takes_little_more_than_the_least_possible_space():
 def test_token_files_read_back_in_order_of_ids(spark, tmp_path, end_id):
     rows = [*[(7 * n - 100, prose(n, n)) for n in range(100)], *odd_documents()]
     rows += [(2000 + n, "long " * 500_000) for n in range(3)]
+    rows += [(3000 + n, "tiny") for n in range(5000)]
     location = str(tmp_path / "with space")
     docs = documents(spark, rows)
     shards = write_token_files(docs, location, tokenizer_path(WORDS), end_id, shard_tokens=1000)
