@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.columns import or_zero
 from leadloom.operators.skew import find_hot_keys, lookup, salted_join
-from leadloom.workspace import materialize, temporary_steps
+from leadloom.workspace import materialize, supersede, temporary_steps
 
 _STEPS_PER_WRITE = 5
 _HOPS_PER_WRITE = 8
@@ -64,11 +64,12 @@ def follow_chains(links: DataFrame) -> DataFrame:
             .groupBy(F.expr("ahead AS node"))
             .agg(F.expr(f"min(step) + {stride} AS arrival"))
         )
-        state = materialize(
+        advanced = (
             lookup(state, state.selectExpr("node AS ahead", "ahead AS further"), ["ahead"])
             .join(arrivals, "node", "left")
             .selectExpr("node", "successor", "further AS ahead", "coalesce(step, arrival) AS step")
         )
+        state = supersede(state, advanced)
         stride *= 2
     return state.where("step IS NOT NULL").drop("ahead")
 
@@ -105,7 +106,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .selectExpr("explode(array(src, dst)) AS src", "least AS dst")
             .where("src <> dst")
         )
-        downhill = materialize(small_stars.distinct())
+        downhill = supersede(downhill, small_stars.distinct())
     return downhill.selectExpr("src AS node", "dst AS component")
 
 

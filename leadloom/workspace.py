@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial, wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The folders that the innermost open block of temporary steps has made.
 _open_block: ContextVar[list[str] | None] = ContextVar("open_block", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +49,9 @@ def _store(rows: DataFrame, block: list[str] | None) -> DataFrame:
     if block is not None:
         block.append(path)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folders[stored] = path
+    return stored
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -59,6 +63,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, _open_block.get())
 
 
+def supersede(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of an iteration, and remove the materialized ``earlier`` one."""
+    stored = materialize(rows)
+    remove_folder(earlier.sparkSession, _folders.pop(earlier))
+    return stored
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove, when the block ends, the tables that :func:`materialize` made inside it.

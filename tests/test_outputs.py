@@ -12,7 +12,7 @@ import pytest
 from leadloom.sources.csv_files import read_csv, write_csv
 from leadloom.sources.outputs import Output, publish, read_published
 from leadloom.sources.requests import request_bodies, write_requests
-from leadloom.workspace import materialize, shared_folder
+from leadloom.workspace import materialize, shared_folder, supersede, temporary_steps
 from tests.support import assert_same_rows
 
 
@@ -48,6 +48,20 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_spent_intermediate_tables_are_removed_and_kept_ones_are_not(spark):
+    def exists(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    earlier = materialize(spark.range(3))
+    with temporary_steps(spark) as keep:
+        first = materialize(earlier)
+        second = supersede(first, first)
+        assert exists(second) and not exists(first)
+        result = keep(second)
+
+    assert exists(earlier) and not exists(second) and result.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 
