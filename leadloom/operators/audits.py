@@ -7,9 +7,10 @@ from leadloom.functions.columns import fingerprint, or_zero
 from leadloom.functions.keys import clean_key, last_segment, percent_decode, profile_key
 from leadloom.functions.lists import item_count, piece_count
 from leadloom.functions.times import scrape_time
+from leadloom.operators.ordered import aggregate_with_list
 from leadloom.operators.records import DELIVERY_COLUMNS, keyed_leads, keyed_records
 from leadloom.operators.rollup import LEAD_COLUMNS, summarize_leads, summarize_records
-from leadloom.operators.skew import lookup
+from leadloom.operators.skew import find_hot_keys, lookup
 from leadloom.workspace import materialize
 
 
@@ -92,11 +93,14 @@ def key_conflicts(engagements: DataFrame) -> DataFrame:
 def reconcile_contacts(engagements: DataFrame, contacts: DataFrame) -> DataFrame:
     """Every key of either table as matched, new or stale, with the rows that a sync passes over."""
     scraped = keyed_records(engagements).groupBy("profile_key").agg(F.expr("count(*) AS records"))
-    stored = contacts.groupBy("profile_key").agg(
+    figures = [
         F.expr("count(*) AS contact_rows"),
         F.expr("max(row_id) AS row_id"),
-        F.expr("sort_array(collect_list(row_id)) AS row_ids"),
         F.expr("min(nullif(tags, '')) <> max(nullif(tags, '')) AS tags_conflict"),
+    ]
+    hot = find_hot_keys(contacts, ["profile_key"])
+    stored = aggregate_with_list(
+        contacts, ["profile_key"], figures, "row_ids", F.col("row_id"), ["row_id"], hot
     )
     keyed = "profile_key <> ''"
     return (

@@ -156,6 +156,43 @@ def scan_in_order(
     )
 
 
+def aggregate_with_list(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    name: str,
+    item: Column,
+    order: Sequence[str],
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Aggregate by ``keys``, adding the sorted list ``name`` of each non-null ``item``.
+
+    Items must sort as their rows do in ``order``. Those of the ``hot`` keys are gathered and sorted
+    in slices by many tasks, so that the one task that holds the final list only concatenates.
+    """
+
+    def in_order(value: Column) -> Column:
+        return F.sort_array(F.collect_list(value))
+
+    if not hot:
+        return rows.groupBy(*keys).agg(*aggregates, in_order(item).alias(name))
+    is_hot = (hot.pieces() > 1) & F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    long_lists = (
+        rows.where(is_hot)
+        .groupBy(*keys, _slice_number(rows, hot, order).alias("_slice"))
+        .agg(in_order(item).alias("_items"))
+        .groupBy(*keys)
+        .agg(F.flatten(in_order(F.struct("_slice", "_items"))["_items"]).alias("_long"))
+    )
+    return (
+        rows.groupBy(*keys)
+        .agg(*aggregates, in_order(F.when(~is_hot, item)).alias(name))
+        .join(long_lists.hint("merge"), list(keys), "left")
+        .withColumn(name, F.coalesce("_long", name))
+        .drop("_long")
+    )
+
+
 def as_of_join(
     rows: DataFrame,
     events: DataFrame,

@@ -18,6 +18,7 @@ from leadloom.operators.rollup import (
     LIST_COLUMNS,
     PROFILE_COLUMNS,
     attach_leads,
+    busy_people,
     count_columns,
     first_scraped,
     roll_up,
@@ -52,8 +53,9 @@ def wide_report(
 ) -> DataFrame:
     """The rollup with each person's headline, lead history, CRM match and message totals."""
     lead_dates = ("first_engagement", "last_engagement")
+    busy = busy_people(engagements)
     people = attach_leads(
-        summarize_records(engagements, extra=[first_scraped("occupation")]),
+        summarize_records(engagements, extra=[first_scraped("occupation")], busy=busy),
         summarize_leads(with_history_dates(leads), columns=lead_dates),
     ).join(person_totals(summarize_messages(messages)), "profile_key", "left")
     return with_crm_match(people, crm).select(

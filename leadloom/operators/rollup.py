@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.columns import first_present, or_zero
 from leadloom.functions.lists import item_count, items, piece_count
-from leadloom.operators.ordered import running_total, scan_in_order
+from leadloom.operators.ordered import aggregate_with_list, running_total, scan_in_order
 from leadloom.operators.records import SOURCES, check_sources, keyed_leads, keyed_records
-from leadloom.operators.skew import find_hot_keys, salted_join
+from leadloom.operators.skew import HotKeys, find_hot_keys, salted_join
 
 PROFILE_COLUMNS = ("profile_url", "first_name", "last_name", "full_name", "degree")
 LEAD_COLUMNS = ("job_title", "company_name", "company_id")
@@ -55,31 +55,38 @@ def _parsed_records(engagements: DataFrame, sources: Sequence[str]) -> DataFrame
     )
 
 
+def busy_people(engagements: DataFrame) -> HotKeys:
+    """The profiles with so many records that their comment lists are best built in slices."""
+    return find_hot_keys(keyed_records(engagements), ["profile_key"])
+
+
 def summarize_records(
     engagements: DataFrame,
     sources: Sequence[str] = SOURCES,
     order: Sequence[str] = ("record_id",),
-    by: Sequence[str] = ("profile_key",),
     extra: Sequence[Column] = (),
+    busy: HotKeys | None = None,
 ) -> DataFrame:
     """Reduce the records of the given sources to one row per person, in one aggregation.
 
     ``commented`` holds the links and texts of the records that have any, in order. It is the only
     value that grows with a person's activity, and jobs that do not select it never compute it.
-    ``extra`` adds further aggregates over the keyed records.
+    Jobs that do should name the ``busy`` people. ``extra`` adds aggregates over the keyed records.
     """
     records = _parsed_records(engagements, sources).withColumn(
         "arrival", F.struct("source_rank", *order)
     )
     arrival = F.col("arrival")
     comments = F.expr("IF(size(urls) + size(texts) > 0, struct(arrival, urls, texts), NULL)")
-    return records.groupBy(*by).agg(
+    aggregates = [
         *[first_present(name, arrival).alias(name) for name in PROFILE_COLUMNS],
         F.expr("left(max(seen_at), 10) AS last_seen_date"),
         F.expr("max(last_commented_at) AS last_commented_at"),
-        F.sort_array(F.collect_list(comments)).alias("commented"),
         *[or_zero(F.sum(name)).alias(name) for name in count_columns(sources)],
         *extra,
+    ]
+    return aggregate_with_list(
+        records, ["profile_key"], aggregates, "commented", comments, ["source_rank", *order], busy
     )
 
 
@@ -126,13 +133,16 @@ def roll_up(
     sources: Sequence[str] = SOURCES,
     record_order: Sequence[str] = ("record_id",),
     lead_order: Sequence[str] = ("lead_id",),
+    split_busy: bool = False,
 ) -> DataFrame:
     """One row per person: who they are, where they work, their comments and counts per source.
 
     Each descriptive column takes its first non-null value, going through the sources in the given
-    order, then ``record_order``, then ``lead_order``. Times are compared as text.
+    order, then ``record_order``, then ``lead_order``. Times are compared as text. Pass
+    ``split_busy`` if the comment lists will be used; it costs a scan of the profile URLs.
     """
-    people = summarize_records(engagements, sources, record_order)
+    busy = busy_people(engagements) if split_busy else None
+    people = summarize_records(engagements, sources, record_order, busy=busy)
     enriched = attach_leads(people, summarize_leads(leads, lead_order), sources)
     return enriched.select(*rollup_columns(sources))
 

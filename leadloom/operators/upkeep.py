@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.operators.ordered import keep_first
-from leadloom.operators.skew import lookup
+from leadloom.operators.ordered import aggregate_with_list, keep_first
+from leadloom.operators.skew import find_hot_keys, lookup
 from leadloom.operators.upsert import KEY
 from leadloom.sources.host_calls import IS_REFUSED, IS_STORED
 
@@ -89,16 +89,11 @@ def merge_proposals(contacts: DataFrame) -> DataFrame:
     labels = "array_remove(transform(split(coalesce(tags, ''), ','), label -> trim(label)), '')"
     keyed = contacts.where(f"{KEY} <> ''")
     # Only ids and labels are gathered. The survivor's other values are fetched by its id.
-    groups = (
-        keyed.selectExpr(KEY, "row_id", f"explode_outer({labels}) AS label")
-        .groupBy(KEY)
-        .agg(
-            F.expr("max(row_id) AS row_id"),
-            F.expr("sort_array(collect_set(row_id)) AS _row_ids"),
-            F.expr("sort_array(collect_set(label)) AS _labels"),
-        )
-        .where("size(_row_ids) > 1")
-    )
+    labelled = keyed.selectExpr(KEY, "row_id", f"posexplode_outer({labels}) AS (nth, label)")
+    figures = [F.expr("max(row_id) AS row_id"), F.expr("sort_array(collect_set(label)) AS _labels")]
+    id_once, hot = F.expr("IF(nth > 0, NULL, row_id)"), find_hot_keys(keyed, [KEY])
+    groups = aggregate_with_list(labelled, [KEY], figures, "_row_ids", id_once, ["row_id"], hot)
+    groups = groups.where("size(_row_ids) > 1")
     proposed = {
         "tags": F.expr("nullif(array_join(_labels, ','), '')"),
         "added_tags": F.expr(f"array_except(_labels, {labels})"),

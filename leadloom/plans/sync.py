@@ -42,7 +42,7 @@ def engagement_rollup(
     hold, leave out the two lists and take them from :func:`engagement_comment_rows`.
     """
     engagements, leads = read_tables(spark, data_dir, "engagements", "leads")
-    return rollup.roll_up(engagements, leads, sources).drop(*leave_out)
+    return rollup.roll_up(engagements, leads, sources, split_busy=True).drop(*leave_out)
 
 
 def engagement_comment_rows(
@@ -172,7 +172,8 @@ def engagement_sync_from_responses(
         leads = load_listed_leads(responses, output_dir)
         existing = load_listed_rows(responses, output_dir, ["row_id", KEY])
 
-        people = rollup.roll_up(records, leads, sources, scrapes.RECORD_ORDER, scrapes.LEAD_ORDER)
+        orders = scrapes.RECORD_ORDER, scrapes.LEAD_ORDER
+        people = rollup.roll_up(records, leads, sources, *orders, split_busy=True)
         planned = with_actions(people.drop(*leave_out), existing, KEY, listings.ROW_ORDER)
         return keep(_export_and_queue(planned, KEY, protected, batch_size, output_dir))
 

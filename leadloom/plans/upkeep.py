@@ -16,7 +16,8 @@ from leadloom.workspace import materialize, output_folder, releases_steps
 
 
 def _synced_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    people = normalize_missing(roll_up(*read_tables(spark, data_dir, "engagements", "leads")))
+    engagements, leads = read_tables(spark, data_dir, "engagements", "leads")
+    people = normalize_missing(roll_up(engagements, leads, split_busy=True))
     return materialize(upsert(read_checked(spark, data_dir, "contacts", [KEY, "row_id"]), people))
 
 

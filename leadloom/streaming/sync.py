@@ -9,7 +9,7 @@ from leadloom.operators.cleaning import normalize_missing
 from leadloom.operators.ordered import keep_first
 from leadloom.operators.records import keyed_records
 from leadloom.operators.rollup import attach_leads, summarize_leads, summarize_records
-from leadloom.operators.skew import lookup
+from leadloom.operators.skew import find_hot_keys, lookup
 from leadloom.operators.upsert import KEY, PROTECTED, upsert, writable
 from leadloom.sources.outputs import Output, publish, read_published
 from leadloom.streaming.runner import for_each_batch
@@ -51,7 +51,9 @@ def sync_snapshots(
     lead_summary = summarize_leads(leads)
 
     def rolled_up(some: DataFrame, batch_id: int) -> DataFrame:
-        people = summarize_records(some, extra=[F.expr("max(snapshot_no) AS snapshot_no")])
+        busy = None if some.isStreaming else find_hot_keys(some, [KEY])
+        stamp = F.expr("max(snapshot_no) AS snapshot_no")
+        people = summarize_records(some, extra=[stamp], busy=busy)
         rollup = normalize_missing(attach_leads(people, lead_summary).drop("lead_rows"))
         return writable(rollup, KEY, protected).withColumn("batch_id", F.expr(f"{batch_id}L"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadloom.operators import ordered
 from leadloom.operators.skew import find_hot_keys, lookup, salted_join
 from leadloom.session import session_settings
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 NO_COALESCING = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -157,3 +157,16 @@ def test_a_lookup_is_split_where_a_plain_join_to_an_aggregate_is_not(spark):
     with session_settings(spark, {**NO_COALESCING, **small_partitions}):
         assert busiest_task_share(rows.join(sizes, "key")) > 0.33
         assert busiest_task_share(lookup(rows, sizes, ["key"])) < 0.1
+
+
+@pytest.mark.usefixtures("cluster_plans")
+def test_a_hot_keys_list_is_sorted_in_slices_and_comes_out_whole(spark):
+    rows = skewed(spark, 3000, seed=5)
+    item = F.expr("IF(value IS NULL, NULL, struct(time, id, value))")
+    count, hot = F.expr("count(*) AS n"), find_hot_keys(rows, ["key"])
+
+    sliced = ordered.aggregate_with_list(rows, ["key"], [count], "items", item, ["time", "id"], hot)
+
+    assert "_slice" in plan_of(sliced)
+    plain = rows.groupBy("key").agg(count, F.sort_array(F.collect_list(item)).alias("items"))
+    assert_same_rows(sliced, plain)
