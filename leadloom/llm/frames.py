@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from leadloom.llm.arrays import slices_of
 from leadloom.operators.skew import lookup
+from leadloom.session import session_settings
 
 
 def share_library(spark: SparkSession) -> None:
@@ -45,6 +47,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, a step's shuffle files go when it ends, not when garbage is collected."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return session_settings(spark, {setting: "true"})
+
+
 def in_turn(rows: DataFrame, number: str) -> GroupedData:
     """Group by a column of consecutive numbers, and deal the groups to the partitions in turn.
 

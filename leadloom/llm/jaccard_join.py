@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.llm.arrays import binary_array, smallest_linked, text_slices
-from leadloom.llm.frames import attach, id_and_text, unpack
+from leadloom.llm.frames import attach, freeing_shuffles, id_and_text, unpack
 from leadloom.llm.set_trie import SetTrie
 from leadloom.llm.shingles import (
     COMMON_SLOTS,
@@ -220,7 +220,7 @@ def similarity_groups(
         raise ValueError("Shingles need a word or more, and a threshold between 0.01 and 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
     join = _Join(id_and_text(docs), width, exact, tile_shingles)
-    with temporary_steps(docs.sparkSession) as keep:
+    with temporary_steps(docs.sparkSession) as keep, freeing_shuffles(docs.sparkSession):
         summaries = materialize(join.summaries())
         originals = materialize(
             summaries.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))

@@ -34,6 +34,7 @@ from leadloom.llm.arrays import (
 )
 from leadloom.llm.frames import (
     attach,
+    freeing_shuffles,
     in_turn,
     shuffle_partitions,
     text_bytes,
@@ -43,7 +44,6 @@ from leadloom.llm.frames import (
 )
 from leadloom.llm.suffix_tree import maximal_repeats
 from leadloom.llm.words import hash_spans, ngram_hashes, split_words
-from leadloom.session import session_settings
 from leadloom.workspace import materialize
 
 # The suffixes that one slice of documents has for one group. Each lies in a passage of ``length``
@@ -253,9 +253,7 @@ def _repeated_spans(docs: DataFrame, window: int, group_bytes: int) -> DataFrame
     blocks = texts.sortWithinPartitions("doc", "checksum").mapInArrow(top.deal, _BLOCKS)
     spans = in_turn(blocks, "group").applyInArrow(repeats, _SPANS)
     in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    # The suffixes are the largest thing on disk, and are not needed once the spans are stored.
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with session_settings(docs.sparkSession, cleanup):
+    with freeing_shuffles(docs.sparkSession):
         return materialize(spans.groupBy("doc", "checksum").agg(in_order))
 
 
