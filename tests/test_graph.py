@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from leadloom.operators import graph
+from leadloom.session import session_settings
 
 
 def edges(spark, pairs):
@@ -58,8 +59,11 @@ def test_nearest_source_has_no_hop_limit_and_ties_go_to_the_smallest(spark):
 def test_a_chain_of_200_hops_is_not_written_hop_by_hop(spark, monkeypatch):
     writes, write = [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda *call: writes.append(write(*call)))
+    chain, source = edges(spark, pairwise(range(201))), spark.sql("SELECT 0 AS node")
 
-    found = graph.nearest_sources(edges(spark, pairwise(range(201))), spark.sql("SELECT 0 AS node"))
+    # Planning each of so many tiny joins afresh would take most of the time.
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = graph.nearest_sources(chain, source)
 
     assert sorted(found.collect()) == [(n, n, 0) for n in range(201)]
     assert len(writes) < 40

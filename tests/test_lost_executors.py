@@ -1,33 +1,12 @@
 """Jobs carry on when everything that executors hold is lost between any two of their steps."""
 
 import pytest
-from pyspark.sql.readwriter import DataFrameWriter
 
 from leadloom.plans import crm, messages, sync
 from tests import brute_force
 from tests.support import assert_same_rows, stated_rows
 
 
-def lose_executors(spark) -> None:
-    """Forget all shuffle output and cached blocks, as Spark does when executors are gone."""
-    context = spark.sparkContext._jsc
-    services = context.sc().env()
-    services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
-    for rdd_id in context.getPersistentRDDs():
-        services.blockManager().master().removeRdd(rdd_id, True)
-
-
-@pytest.fixture
-def losses_after_every_write(spark, monkeypatch):
-    write = DataFrameWriter.parquet
-
-    def write_then_lose(writer, path):
-        write(writer, path)
-        lose_executors(spark)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose)
-
-
 @pytest.mark.usefixtures("cluster_plans", "losses_after_every_write")
 @pytest.mark.parametrize("job", [sync.engagement_sync, crm.identity_clusters])
 def test_jobs_with_stored_steps(spark, awkward_dir, job):
