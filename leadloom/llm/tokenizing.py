@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from leadloom.llm.arrays import binary_array, bounds_of, byte_view
+from leadloom.llm.arrays import binary_array, byte_view
 
 # The more text is encoded at once, the more of its words repeat.
 ENCODING_SLICE_BYTES = 4 << 20

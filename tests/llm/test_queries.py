@@ -127,6 +127,7 @@ def planted_dir(spark, tmp_path):
     return str(tmp_path)
 
 
+@pytest.mark.usefixtures("losses_after_every_write")
 def test_each_stage_of_the_pipeline_takes_effect_and_only_its_result_stays(spark, planted_dir):
     steps = Path(shared_folder(spark).removeprefix("file:")) / "leadloom"
     before = set(steps.glob("step-*"))
