@@ -98,9 +98,12 @@ def _with_topics(rows: DataFrame, model: np.ndarray, weights: np.ndarray) -> Dat
 
 
 def _topic_shares(uses: DataFrame, model: np.ndarray, weights: np.ndarray) -> DataFrame:
-    """For each person, the array of ``shares`` that the topics have in their words."""
-    numbers = range(model.shape[1])
-    shares = [f"sum(uses * weight * parts[{topic}]) / sum(uses * weight)" for topic in numbers]
+    """For each person, the array of ``shares`` that the topics have in their words.
+
+    All of a person's words count as one at least, so mere phrasing gives only tiny shares.
+    """
+    total = "greatest(sum(uses * weight), 1)"
+    shares = [f"sum(uses * weight * parts[{topic}]) / {total}" for topic in range(model.shape[1])]
     by_person = _with_topics(uses, model, weights).groupBy("profile_key")
     return by_person.agg(F.expr(f"array({', '.join(shares)}) AS shares"))
 
@@ -147,7 +150,7 @@ def commenter_topics(
     used: single comments are too short to learn from, and this way a tireless commenter weighs no
     more than a vocabulary. A fit easily traps two themes in one topic, so twice as many are fitted
     and then merged. Every word of every comment takes part. Only people who share no word with
-    anyone have no topic.
+    anyone have no topic. Those who only wrote reactions, such as "Well put!", have a share near 0.
     """
     written = records.select("profile_key", F.explode(items("comments")).alias("text"))
     comments = materialize(written.distinct())
