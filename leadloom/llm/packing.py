@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from leadloom.llm.arrays import binary_array, bounds_of
 from leadloom.llm.frames import id_and_text, in_turn, text_bytes
-from leadloom.llm.tokenizing import broadcast_tokenizer, load_tokenizer
+from leadloom.llm.tokenizing import broadcast_tokenizer
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -121,12 +121,12 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
-    definition = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
+    shared = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
     pools = max(1, math.ceil((text_bytes(docs) + _ROW_BYTES * docs.count()) / pool_bytes))
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        ids, bounds = load_tokenizer(definition.value).encode(pool["text"].combine_chunks(), end_id)
+        ids, bounds = shared.value.encoder.encode(pool["text"].combine_chunks(), end_id)
         sizes = np.diff(bounds)
         # In the order of documents and starts, the pieces are consecutive stretches of the ids.
         pieces = sorted(assign_pieces(sizes.tolist(), capacity, cost))

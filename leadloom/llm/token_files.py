@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from leadloom.llm.arrays import binary_array, bounds_of, text_slices
 from leadloom.llm.elias_fano import EliasFano
 from leadloom.llm.frames import id_and_text, shuffle_partitions
-from leadloom.llm.tokenizing import ENCODING_SLICE_BYTES, broadcast_tokenizer, load_tokenizer
+from leadloom.llm.tokenizing import ENCODING_SLICE_BYTES, broadcast_tokenizer
 from leadloom.sources.filesystem import qualified
 from leadloom.sources.outputs import Output
 from leadloom.workspace import materialize, temporary_steps
@@ -130,7 +130,7 @@ def write_token_files(
     same id all stay, ordered by a hash of their text. An empty table gives a corpus of no shards.
     """
     spark = docs.sparkSession
-    definition = broadcast_tokenizer(spark, tokenizer_file)
+    shared = broadcast_tokenizer(spark, tokenizer_file)
     largest_id = max(end_id, *Tokenizer.from_file(tokenizer_file).get_vocab().values())
     width = 2 if largest_id < 1 << 16 else 4
     order = ["doc_id", F.xxhash64("text")]
@@ -141,7 +141,7 @@ def write_token_files(
 
         def write_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoded = (
-                (batch["doc_id"], *load_tokenizer(definition.value).encode(batch["text"], end_id))
+                (batch["doc_id"], *shared.value.encoder.encode(batch["text"], end_id))
                 for batch in text_slices(batches, ENCODING_SLICE_BYTES)
             )
             for row in _write_shards(encoded, shard_folder, width, shard_tokens):

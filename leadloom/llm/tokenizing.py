@@ -3,7 +3,8 @@
 import os
 from array import array
 from collections.abc import Callable, Iterable, Sequence
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -96,14 +97,8 @@ class ChunkEncoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
-def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer's JSON file to the executors, which need no copy of their own."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-
-
-@lru_cache(maxsize=1)
 def load_tokenizer(definition: str) -> ChunkEncoder:
-    """This process's encoder for a tokenizer's JSON. It neither truncates nor pads.
+    """An encoder for a tokenizer's JSON. It neither truncates nor pads.
 
     The name of a special token inside a text is ordinary text, so no document can forge one.
     """
@@ -121,3 +116,21 @@ def load_tokenizer(definition: str) -> ChunkEncoder:
                 yield encoding.ids
 
     return ChunkEncoder(encode_chunks)
+
+
+@dataclass
+class _SharedTokenizer:
+    definition: str
+
+    @cached_property
+    def encoder(self) -> ChunkEncoder:
+        return load_tokenizer(self.definition)
+
+
+def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+    """Send a tokenizer's JSON file to the executors, whose tasks use ``.value.encoder``.
+
+    A worker keeps that encoder, and what it remembers, from task to task of the same job. Both go
+    with the broadcast when the worker turns to other work.
+    """
+    return spark.sparkContext.broadcast(_SharedTokenizer(Path(path).read_text(encoding="utf-8")))
