@@ -67,13 +67,15 @@ def fit_quantiser(
     """Learn codes from a sample, with enough tables to find ``recall`` of the pairs at ``cosine``.
 
     Nearer pairs are found more surely. Each rotation of the leading principal components gives up
-    to 64 bits. Recall is measured on partners made for the sample; if substrings of ``width`` bits
-    cannot reach it they are shortened, at worst to nothing, which compares all pairs.
+    to 64 bits. Half of the sample is held out, and recall is measured on partners made for that
+    half: the vectors that a rotation was fitted to lie far from its planes, and would flatter it.
+    If substrings of ``width`` bits cannot reach the recall they are shortened, at worst to nothing,
+    which compares all pairs.
     """
     random = np.random.default_rng(seed)
     centre = units.mean(axis=0)
     centre *= _FARTHEST_CENTRE / max(_FARTHEST_CENTRE, np.linalg.norm(centre))
-    centred = units - centre
+    centred, held_out = units[::2] - centre, units[1::2] if len(units) > 1 else units
     axes = np.linalg.eigh(centred.T @ centred)[1][:, -_BITS_PER_ROTATION:]
 
     # Learn twice the bits that random planes through the origin would need.
@@ -82,7 +84,7 @@ def fit_quantiser(
     rotations = range(max(1, math.ceil(bits / axes.shape[1])))
     planes = np.hstack([axes @ learn_rotation(centred @ axes, random) for _ in rotations])
 
-    trials = units[random.integers(len(units), size=4096)]
+    trials = held_out[random.integers(len(held_out), size=4096)]
     sides = [(side - centre) @ planes > 0 for side in (trials, _turned(trials, cosine, random))]
     flipped = sides[0] != sides[1]
     for width in range(width, 0, -1):
