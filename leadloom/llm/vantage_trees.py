@@ -7,17 +7,19 @@ point, followed by the half that lies within that row's ``radius`` and the half
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.llm.arrays import run_bounds
-from leadloom.llm.frames import shuffle_partitions
+from leadloom.llm.frames import freeing_shuffles, shuffle_partitions
 from leadloom.llm.vectors import is_usable, measure, unit_matrix
 from leadloom.operators.ordered import top_rows
-from leadloom.workspace import materialize
+from leadloom.sources.outputs import publish, read_published
+from leadloom.workspace import materialize, temporary_steps
 
 LEAF_ROWS = 128
 
@@ -140,12 +142,15 @@ class VantageIndex:
     dimension: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, shard_values: int = 1 << 22) -> "VantageIndex":
+    def build(
+        cls, vectors: DataFrame, shard_values: int = 1 << 22, location: str | None = None
+    ) -> "VantageIndex":
         """Index all vectors, in shards of at most about ``shard_values`` components.
 
         Shards are dealt by a hash of the id, so clusters and copies do not crowd one. Rows whose id
         is null, or whose vector is null, zero, not of the usual dimension or has a null or
-        non-finite component, take no part. A repeated row is indexed again.
+        non-finite component, take no part. A repeated row is indexed again. With a ``location``,
+        the index is kept there for :meth:`load`.
         """
         dimension, count = measure(vectors)
         for_all_cores = min(shuffle_partitions(vectors), count // _SMALLEST_SHARD)
@@ -164,30 +169,57 @@ class VantageIndex:
         )
         schema = f"{dealt.schema.toNullable().toDDL()}, slot long, radius double"
         trees = dealt.groupBy("shard").applyInArrow(grow, schema)
-        return cls(materialize(trees), shards, dimension)
+        return cls(publish(trees, location) if location else materialize(trees), shards, dimension)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "VantageIndex":
+        """The newest index that :meth:`build` kept at ``location``."""
+        rows = read_published(spark, location)
+        if rows.isEmpty():
+            return cls(rows, 1, 0)
+        (last_shard,) = rows.agg(F.max("shard")).first()
+        return cls(rows, last_shard + 1, len(rows.first().embedding))
 
     def search(
-        self, queries: DataFrame, k: int, factor: float = 1.0, block_values: int = 1 << 22
+        self,
+        queries: DataFrame,
+        k: int,
+        factor: float = 1.0,
+        block_values: int = 1 << 22,
+        blocks_per_pass: int = 2,
     ) -> DataFrame:
         """Each query's ``k`` nearest: ``query_id``, ``rank``, ``vec_id`` and the cosine ``score``.
 
         A subtree is skipped when the triangle inequality puts it ``factor`` times nearer, at
         best, than would be needed. With 1 the search is exact; with more it looks at fewer rows,
         and what it returns is at most ``factor`` times as far as the true neighbour of that rank.
-        Queries visit every shard, in blocks of about ``block_values`` components.
+
+        Queries visit every shard, in blocks of about ``block_values`` components. A block shuffles
+        about two copies of the index. Only ``blocks_per_pass`` are under way at once and their
+        answers are stored before the next start, so more queries take more time but no more disk.
 
         A row never answers the query of its own id. Ties go to the smaller id, and a query gets
         all candidates if there are fewer than ``k``. Queries that the index would not take get no
         rows, and those that share an id count as one, with the least of their vectors.
         """
-        if k < 1 or factor < 1:
-            raise ValueError("Both k and the factor must be at least 1")
-        asked = materialize(
-            queries.where(is_usable(self.dimension))
-            .groupBy(F.col("vec_id").cast("long").alias("query_id"))
-            .agg(F.min("embedding").alias("query"))
-        )
-        blocks = max(1, math.ceil(asked.count() * max(self.dimension, k) / block_values))
+        if min(k, factor, blocks_per_pass) < 1:
+            raise ValueError("Each of k, the factor and the blocks per pass must be at least 1")
+        spark = queries.sparkSession
+        with temporary_steps(spark) as keep, freeing_shuffles(spark):
+            asked = materialize(
+                queries.where(is_usable(self.dimension))
+                .groupBy(F.col("vec_id").cast("long").alias("query_id"))
+                .agg(F.min("embedding").alias("query"))
+            )
+            blocks = max(1, math.ceil(asked.count() * max(self.dimension, k) / block_values))
+            asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), blocks))
+            firsts = range(0, blocks, blocks_per_pass)
+            passes = [range(first, min(first + blocks_per_pass, blocks)) for first in firsts]
+            answers = [keep(self._answer(asked, some, k, factor)) for some in passes]
+        return reduce(DataFrame.union, answers)
+
+    def _answer(self, asked: DataFrame, blocks: range, k: int, factor: float) -> DataFrame:
+        """The nearest rows of all shards for the queries of these blocks."""
 
         def search_shard(tree: pa.Table, block: pa.Table) -> pa.Table:
             query_ids, names = block["query_id"].to_numpy(), ["query_id", "vec_id", "score"]
@@ -202,11 +234,10 @@ class VantageIndex:
             hits = pa.table([np.repeat(query_ids, k), found.ravel(), scores.ravel()], names)
             return hits.filter(np.isfinite(scores.ravel()))
 
-        trees = self.rows.selectExpr("*", f"explode(sequence(0L, {blocks - 1}L)) AS block")
-        visits = asked.selectExpr(
-            "*",
-            f"explode(sequence(0L, {self.shards - 1}L)) AS shard",
-            f"pmod(xxhash64(query_id), {blocks}L) AS block",
+        first, last = blocks[0], blocks[-1]
+        trees = self.rows.selectExpr("*", f"explode(sequence({first}L, {last}L)) AS block")
+        visits = asked.where(F.col("block").between(first, last)).selectExpr(
+            "*", f"explode(sequence(0L, {self.shards - 1}L)) AS shard"
         )
         hits = (
             trees.groupBy("shard", "block")
