@@ -1,8 +1,11 @@
 """Near-duplicate embeddings, retrieved by learned binary codes and confirmed by their cosine.
 
 As in multi-index hashing (Norouzi et al., 2012), a code is cut into substrings, and each is the key
-of a table. Vectors that meet in a bucket and whose whole codes are close in Hamming distance are
+of a table. Vectors that meet in a bucket and whose codes are close in Hamming distance are
 candidates, which the original vectors then confirm or reject.
+
+The tables hold only the head of each code, 32 bytes whatever the dimension. A vector itself is sent
+just to the buckets in which it has a candidate, and most vectors have none.
 """
 
 import math
@@ -10,83 +13,104 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.columns import or_zero
-from leadloom.llm.arrays import flat_values, list_array, smallest_linked
-from leadloom.llm.frames import pack, unpack
-from leadloom.llm.quantisation import Quantiser, fit_quantiser
+from leadloom.llm.arrays import binary_array, byte_view, list_array, smallest_linked
+from leadloom.llm.frames import freeing_shuffles, pack, unpack
+from leadloom.llm.quantisation import HEAD_BITS, Quantiser, fit_quantiser
 from leadloom.llm.vectors import is_usable, measure, unit_matrix
 from leadloom.operators.graph import connected_components
 from leadloom.operators.skew import lookup
-from leadloom.workspace import materialize, temporary_steps
+from leadloom.workspace import materialize, supersede, temporary_steps
 
 _BUCKET = ["scope", "table", "substring"]
+_TILE = [*_BUCKET, "low", "high"]
 _SHORTEST_SUBSTRING = 6
 
 
-def _compare(tile: pa.Table, radius: int, cosine: float) -> pa.Table:
-    """The links between two parts of a bucket, or within one, summed up per vector.
+def _candidates(tile: pa.Table, quantiser: Quantiser) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows with near codes, between two parts of a bucket or within one.
 
-    A pair that an earlier table also brings together is left to that table, so each counts once.
+    A pair is left to an earlier table if the codes show that it meets there too. With whole codes
+    each pair is so found exactly once; with their heads it is found there and perhaps again.
     """
-    tile = tile.sort_by("vec_id")
     table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
-    parts, copies = tile["part"].to_numpy(), tile["copies"].to_numpy()
+    parts = tile["part"].to_numpy()
     left, right = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
-    codes = flat_values(tile["code"]).reshape(len(tile), -1)
-
-    is_candidate = (left[:, None] < right) | (low != high)
-    distance = np.zeros(is_candidate.shape, np.uint16)
-    for number, substrings in enumerate(codes.T):
-        flipped = np.bitwise_count(substrings[left, None] ^ substrings[right])
-        distance += flipped
-        if number < table:
-            is_candidate &= flipped > 0
-    is_candidate &= distance <= radius
-
-    rows, columns = is_candidate.any(axis=1), is_candidate.any(axis=0)
-    left, right, is_candidate = left[rows], right[columns], is_candidate[np.ix_(rows, columns)]
-    units = unit_matrix(tile["embedding"])
-    ones, others = np.nonzero(is_candidate & (units[left] @ units[right].T >= cosine))
+    codes = byte_view(tile["code"].combine_chunks())[0].reshape(len(tile), -1)
+
+    is_near = quantiser.are_near(codes[left], codes[right])
+    ones, others = np.nonzero(np.triu(is_near, 1) if low == high else is_near)
     ones, others = left[ones], right[others]
-    links = np.zeros(len(tile), np.int64)
-    np.add.at(links, ones, copies[others])
-    np.add.at(links, others, copies[ones])
-    roots = tile["vec_id"].take(smallest_linked(len(tile), ones, others))
-    return pa.table({"vec_id": tile["vec_id"], "links": links, "root": roots}).filter(links > 0)
+    for keys in quantiser.substrings(codes).T[:table]:
+        apart = keys[ones] != keys[others]
+        ones, others = ones[apart], others[apart]
+    return ones, others
 
 
-def _search_tables(
-    distinct: DataFrame, quantiser: Quantiser, cosine: float, tile_rows: int
-) -> DataFrame:
-    """Rows of a ``vec_id``, some of its ``links`` and a ``root`` that they tie it to."""
-    shared, radius = distinct.sparkSession.sparkContext.broadcast(quantiser), quantiser.radius
+def _with_codes(distinct: DataFrame, quantiser: Broadcast) -> DataFrame:
+    """Add each vector's ``code``, its ``substrings``, and the ``member`` that stands for it."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("code binary, substrings array<int>")
     def encode(embeddings: pa.Array) -> pa.Array:
-        codes = shared.value.encode(unit_matrix(embeddings)).astype(np.int32)
-        return list_array(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
+        codes = quantiser.value.encode(unit_matrix(embeddings))
+        keys, rows = quantiser.value.substrings(codes).astype(np.int32), np.arange(len(codes) + 1)
+        columns = [
+            binary_array(codes.ravel(), rows * codes.shape[1]),
+            list_array(keys.ravel(), rows * keys.shape[1]),
+        ]
+        return pa.StructArray.from_arrays(columns, ["code", "substrings"])
+
+    coded = distinct.withColumn("coded", encode("embedding"))
+    return coded.select(*distinct.columns, "coded.*", F.col("content.one").alias("member"))
+
+
+def _retrieve(coded: DataFrame, quantiser: Broadcast, tile_rows: int) -> DataFrame:
+    """The tiles of the Hamming tables in which each ``member`` has a candidate."""
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, radius, cosine)
+    def shortlist(tile: pa.Table) -> pa.Table:
+        return tile.drop_columns("code").take(np.union1d(*_candidates(tile, quantiser.value)))
 
-    coded = materialize(distinct.drop("content").withColumn("code", encode("embedding")))
-    entries = coded.select("*", F.posexplode("code").alias("table", "substring"))
+    head = F.substring("code", 1, HEAD_BITS // 8).alias("code")
+    keys = F.posexplode("substrings").alias("table", "substring")
+    entries = coded.select("scope", "member", head, keys)
     needed = F.ceil(F.count("*") / tile_rows).alias("parts")
     crowded = materialize(entries.groupBy(*_BUCKET).agg(needed).where("parts > 1"))
     # A crowded bucket is dealt into parts, and every two parts meet in a tile of their own.
     parts = F.coalesce("parts", F.lit(1))
-    tiles = (
+    tiled = (
         lookup(entries, crowded, _BUCKET)
-        .withColumn("part", F.pmod(F.xxhash64("vec_id"), parts))
+        .withColumn("part", F.pmod("member", parts))
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
         .drop("parts", "other")
-        .groupBy(*_BUCKET, "low", "high")
     )
-    return tiles.applyInArrow(compare, "vec_id long, links long, root long")
+    return tiled.groupBy(*_TILE).applyInArrow(shortlist, tiled.drop("code").schema.toNullable())
+
+
+def _rerank(
+    shortlisted: DataFrame, coded: DataFrame, quantiser: Broadcast, cosine: float
+) -> DataFrame:
+    """Rows of a ``vec_id``, some of its ``links`` and a ``root`` that they tie it to."""
+
+    def confirm(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("vec_id")
+        units, copies = unit_matrix(tile["embedding"]), tile["copies"].to_numpy()
+        ones, others = _candidates(tile, quantiser.value)
+        is_link = (units @ units.T)[ones, others] >= cosine
+        ones, others = ones[is_link], others[is_link]
+        links = np.zeros(len(tile), np.int64)
+        np.add.at(links, ones, copies[others])
+        np.add.at(links, others, copies[ones])
+        roots = tile["vec_id"].take(smallest_linked(len(tile), ones, others))
+        return pa.table({"vec_id": tile["vec_id"], "links": links, "root": roots}).filter(links > 0)
+
+    originals = coded.select("member", "vec_id", "copies", "code", "embedding")
+    tiles = lookup(shortlisted, originals, ["member"], "inner").groupBy(*_TILE)
+    return tiles.applyInArrow(confirm, "vec_id long, links long, root long")
 
 
 def link_near_duplicates(
@@ -120,7 +144,7 @@ def link_near_duplicates(
     columns = {"vec_id": F.col("vec_id").cast("long"), "content": F.when(usable, F.struct(*halves))}
     rows = pack(vectors, scope=scope, **columns)
 
-    with temporary_steps(spark) as keep:
+    with temporary_steps(spark) as keep, freeing_shuffles(spark):
         distinct = materialize(
             rows.where("content IS NOT NULL")
             .groupBy("content", "scope", F.col("row.embedding").alias("embedding"))
@@ -133,7 +157,10 @@ def link_near_duplicates(
             # Substrings grow with the logarithm of the data, which keeps buckets equally small.
             width = max(_SHORTEST_SUBSTRING, math.ceil(math.log2(count / tile_rows)) + 1)
             quantiser = fit_quantiser(unit_matrix(sample), cosine, recall, min(width, 31))
-            found = materialize(_search_tables(distinct, quantiser, cosine, tile_rows))
+            shared = spark.sparkContext.broadcast(quantiser)
+            distinct = supersede(distinct, _with_codes(distinct, shared))
+            shortlisted = materialize(_retrieve(distinct, shared, tile_rows))
+            found = materialize(_rerank(shortlisted, distinct, shared, cosine))
         else:
             found = distinct.selectExpr("vec_id", "0L AS links", "vec_id AS root")
         totals = found.groupBy("vec_id").agg(F.sum("links").alias("links"))

@@ -7,6 +7,9 @@ import numpy as np
 
 from leadloom.llm.vectors import unit_rows
 
+# Hamming distances are taken over so many leading bits of a code, however long it is.
+HEAD_BITS = 256
+
 _BITS_PER_ROTATION = 64
 _ITERATIONS = 30
 # Centring balances the bits, but around a centre near the unit sphere it tears neighbours apart.
@@ -35,10 +38,10 @@ def _substrings(bits: np.ndarray, tables: int, width: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Gives a vector a code of ``tables`` substrings of ``width`` bits.
+    """Gives a vector a code that starts with ``tables`` substrings of ``width`` bits.
 
-    Near vectors are expected to agree on a whole substring and to differ in at most ``radius``
-    bits overall.
+    Near vectors are expected to agree on a whole substring, and to differ in at most ``radius`` of
+    the first ``HEAD_BITS`` bits. No code is shorter than that head.
     """
 
     centre: np.ndarray
@@ -48,8 +51,21 @@ class Quantiser:
     radius: int
 
     def encode(self, units: np.ndarray) -> np.ndarray:
-        """One row of substrings for each unit vector."""
-        return _substrings((units - self.centre) @ self.planes > 0, self.tables, self.width)
+        """Each unit vector's code, as a row of bytes."""
+        return np.packbits((units - self.centre) @ self.planes > 0, axis=1)
+
+    def substrings(self, codes: np.ndarray) -> np.ndarray:
+        """Each code's key in every table. Codes that are cut short give the keys that they hold."""
+        bits = np.unpackbits(codes, axis=1)
+        return _substrings(bits, min(self.tables, bits.shape[1] // max(self.width, 1)), self.width)
+
+    def are_near(self, codes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """A matrix of whether each code's head is within the radius of each other one's."""
+        heads = (side[:, : HEAD_BITS // 8].copy().view(np.uint64).T for side in (codes, others))
+        distances = np.zeros((len(codes), len(others)), np.uint16)
+        for words, other_words in zip(*heads):
+            distances += np.bitwise_count(words[:, None] ^ other_words)
+        return distances <= self.radius
 
 
 def _turned(units: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
@@ -81,7 +97,7 @@ def fit_quantiser(
     # Learn twice the bits that random planes through the origin would need.
     agreement = (1 - math.acos(cosine) / math.pi) ** width
     bits = 2 * width * math.ceil(-math.log(1 - recall) / agreement)
-    rotations = range(max(1, math.ceil(bits / axes.shape[1])))
+    rotations = range(math.ceil(max(bits, HEAD_BITS) / axes.shape[1]))
     planes = np.hstack([axes @ learn_rotation(centred @ axes, random) for _ in rotations])
 
     trials = held_out[random.integers(len(held_out), size=4096)]
@@ -92,6 +108,7 @@ def fit_quantiser(
         enough = np.logical_or.accumulate(intact, axis=1).mean(axis=0) >= recall
         if enough.any():
             tables = int(enough.argmax()) + 1
-            radius = int(flipped[:, : tables * width].sum(axis=1).max())
-            return Quantiser(centre, planes[:, : tables * width], tables, width, radius)
-    return Quantiser(centre, planes[:, :0], 1, 0, 0)
+            radius = int(flipped[:, :HEAD_BITS].sum(axis=1).max())
+            used = planes[:, : max(tables * width, HEAD_BITS)]
+            return Quantiser(centre, used, tables, width, radius)
+    return Quantiser(centre, planes[:, :HEAD_BITS], 1, 0, HEAD_BITS)

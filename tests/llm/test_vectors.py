@@ -6,8 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from leadloom.llm import embedding_dedup
 from leadloom.llm.embedding_dedup import link_near_duplicates
-from leadloom.llm.quantisation import fit_quantiser, learn_rotation
+from leadloom.llm.quantisation import HEAD_BITS, fit_quantiser, learn_rotation
 from leadloom.llm.vantage_trees import TreeSearch, VantageIndex, arrange_tree
 from leadloom.llm.vectors import unit_rows
 from tests.llm.corpus import components, vectors
@@ -71,6 +72,26 @@ def test_crowded_buckets_copies_labels_and_odd_rows_match_brute_force(spark):
     assert Counter(map(tuple, results)) == Counter(wanted)
 
 
+def test_with_many_tables_links_count_once_and_only_candidates_send_vectors(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    bases = unit_rows(rng.normal(size=(30, 64)))
+    matrix = np.vstack([bases, at_cosines(bases[:15], np.full(15, 0.95), rng)])
+    labels, rerank, seen = np.zeros(len(matrix), int), embedding_dedup._rerank, {}
+
+    def watched(shortlisted, coded, quantiser, cosine):
+        seen.update(members=[row.member for row in shortlisted.collect()], codes=quantiser.value)
+        return rerank(shortlisted, coded, quantiser, cosine)
+
+    # A billion vectors would get substrings of this length.
+    monkeypatch.setattr(embedding_dedup, "_SHORTEST_SUBSTRING", 21)
+    monkeypatch.setattr(embedding_dedup, "_rerank", watched)
+    found = link_near_duplicates(vectors(spark, as_rows(matrix, labels))).orderBy("vec_id")
+
+    assert [row.n_links for row in found.collect()] == list(true_links(matrix, labels).sum(axis=1))
+    assert seen["codes"].tables * seen["codes"].width > 4 * HEAD_BITS
+    assert len(set(seen["members"])) == 30 and len(seen["members"]) <= 4 * 30
+
+
 @pytest.mark.parametrize("pair", [([1.0], [2.0]), ([1.0, 0.0], [1.0, 0.1])])
 def test_two_vectors_are_enough_to_learn_from(spark, pair):
     found = link_near_duplicates(vectors(spark, [(4, pair[0], 0), (2, pair[1], 0)])).collect()
@@ -91,7 +112,8 @@ def test_the_learned_rotation_quantises_better_and_its_bits_are_balanced():
     assert error(points @ rotation) < 0.7 * error(points)
     units = unit_rows(points + 0.5)
     quantiser = fit_quantiser(units, 0.93, 0.99, 8)
-    ones = (quantiser.encode(units)[:, :, None] >> np.arange(quantiser.width) & 1).mean(axis=0)
+    keys = quantiser.substrings(quantiser.encode(units))
+    ones = (keys[:, :, None] >> np.arange(quantiser.width) & 1).mean(axis=0)
     assert 0.4 < ones.min() and ones.max() < 0.6
 
 
@@ -128,6 +150,21 @@ def test_a_query_gets_all_candidates_if_there_are_few(spark):
     assert sorted(map(tuple, found)) == list(nearest(rows, range(3), 5))
 
 
+@pytest.mark.usefixtures("losses_after_every_write")
+def test_a_kept_index_answers_later_queries_pass_by_pass(spark, tmp_path):
+    rows = as_rows(np.random.default_rng(6).normal(size=(400, 4)), np.zeros(400, int))
+    built = VantageIndex.build(vectors(spark, rows), 800, str(tmp_path))
+    index = VantageIndex.load(spark, str(tmp_path))
+    found = index.search(vectors(spark, rows[:20]), 3, block_values=40, blocks_per_pass=1)
+
+    assert (index.shards, index.dimension) == (built.shards, built.dimension) == (2, 4)
+    assert len({path.rpartition("/")[0] for path in found.inputFiles()}) == 2
+    assert sorted(map(tuple, found.collect())) == list(nearest(rows, range(20), 3))
+
+    VantageIndex.build(vectors(spark, []), location=str(tmp_path))
+    assert VantageIndex.load(spark, str(tmp_path)).search(vectors(spark, rows), 3).isEmpty()
+
+
 def test_a_larger_factor_looks_at_fewer_rows_and_stays_within_its_bound():
     units = unit_rows(np.random.default_rng(4).normal(size=(20_000, 8)))
     order, radii = arrange_tree(units)
