@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.session import session_settings
@@ -42,16 +42,23 @@ def for_each_batch(
         query.stop()
 
 
+def _batch_token(spark: SparkSession) -> Column:
+    """A random number that all rows of a batch share, since a subquery runs once for each batch."""
+    drawn = F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID"))
+    return spark.range(0, 1, numPartitions=1).select(F.xxhash64(drawn)).scalar()
+
+
 def first_arrivals(stream: DataFrame, identity: Sequence[str], *aggregates: Column) -> DataFrame:
     """Emit each ``identity`` once, in the batch that first holds it, with that batch's aggregates.
 
     ``dropDuplicates`` would send all copies of a row to one task and keep an arbitrary one. An
-    aggregation merges copies before the shuffle and can choose. It needs :func:`for_each_batch`.
+    aggregation merges copies before the shuffle and can choose. An identity is new while all its
+    rows bear the token of one batch; no clock is involved. It needs :func:`for_each_batch`.
     """
     return (
-        stream.withColumn("_batch_time", F.current_timestamp())
+        stream.withColumn("_batch", _batch_token(stream.sparkSession))
         .groupBy(*identity)
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"), *aggregates)
+        .agg(F.expr("min(_batch) = max(_batch) AS _is_new"), *aggregates)
         .where("_is_new")
         .drop("_is_new")
     )

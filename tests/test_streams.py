@@ -1,5 +1,6 @@
 """Stream jobs reach the batch answer however their input is cut, and whenever they are stopped."""
 
+import re
 import shutil
 from datetime import timedelta
 from itertools import count
@@ -16,6 +17,7 @@ from leadloom.session import session_settings
 from leadloom.sources.schemas import TABLES
 from leadloom.sources.tables import read_table, stream_table
 from leadloom.streaming.downloads import ResultLoader
+from leadloom.streaming.runner import first_arrivals, for_each_batch
 from leadloom.streaming.table import COMPACTION_SETTING, BatchTable
 from tests import brute_force
 from tests.support import arrow_table, assert_same_rows, stated_rows, table_rows, url
@@ -109,6 +111,45 @@ def test_snapshots_may_come_singly_or_together(spark, awkward_dir, tmp_path, job
     assert_same_rows(result, stated_rows(statement, awkward_dir))
 
 
+def test_a_repeat_is_not_new_even_if_its_batch_has_the_time_of_the_first(spark, tmp_path):
+    landed, emitted = tmp_path / "landed", []
+    landed.mkdir()
+
+    def note(batch, batch_id):
+        emitted.append(sorted(row.value for row in batch.collect()))
+
+    def stop(batch, batch_id):
+        raise OSError("stopped")
+
+    def run(handle):
+        arrivals = first_arrivals(spark.readStream.text(str(landed)), ["value"])
+        for_each_batch(arrivals, str(tmp_path), handle)
+
+    (landed / "0").write_text("ana\nbo")
+    (landed / "1").write_text("ana")
+    run(note)
+    (landed / "2").write_text("ana\ncy")
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        run(stop)
+    first, second = (tmp_path / "progress" / "offsets" / number for number in "01")
+    clock = re.compile(r'"batchTimestampMs":\d+')
+    second.write_text(clock.sub(clock.search(first.read_text())[0], second.read_text()))
+    second.with_name(".1.crc").unlink(missing_ok=True)
+    run(note)
+
+    assert emitted == [["ana", "bo"], ["cy"]]
+
+
+def test_a_redelivery_within_one_run_counts_once(spark, awkward_dir, tmp_path):
+    landing = Landing(tmp_path, awkward_dir, "dispositions")
+    for _ in range(2):
+        landing.deliver("dispositions", table_rows(awkward_dir, "dispositions"))
+
+    routes = streams.stream_review_routes(spark, landing.data_dir, files_per_batch=1)
+
+    assert_same_rows(routes, stated_rows("review_routes", awkward_dir))
+
+
 def test_snapshots_may_land_in_partition_folders(spark, awkward_dir, tmp_path):
     records = read_table(spark, awkward_dir, "engagements")
     records.write.partitionBy("snapshot_no").parquet(f"{tmp_path}/engagements.parquet")
