@@ -2,9 +2,10 @@
 
 import os
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,13 +14,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from leadloom.llm.arrays import binary_array, byte_view
+from leadloom.llm.arrays import binary_array, byte_view, run_bounds
 
 # The more text is encoded at once, the more of its words repeat.
 ENCODING_SLICE_BYTES = 4 << 20
 
 _CACHED_CHUNKS = 700_000
 _CACHED_CHUNK_BYTES = 40
+_CHUNKS_AT_ONCE = 256
 
 # UTF-8 lead bytes that can start white space beyond ASCII, and marks that end a word.
 _MAYBE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -65,9 +67,9 @@ class ChunkEncoder:
     def __init__(self, encode_chunks: Callable[[list[str]], Iterable[Sequence[int]]]):
         self._encode_chunks = encode_chunks
         self._known: dict[bytes, bytes] = {}
-        self._cuts = True
+        self.chunked = True
         (whole,) = encode_chunks([_PROBE])
-        self._cuts = self.encode(pa.array([_PROBE]))[0].tolist() == list(whole)
+        self.chunked = self.encode(pa.array([_PROBE]))[0].tolist() == list(whole)
 
     def _look_up(self, chunks: list[bytes]) -> list[bytes]:
         known = self._known
@@ -86,7 +88,7 @@ class ChunkEncoder:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their bounds, with ``end_id``, if given, after each text."""
         data, text_bounds = byte_view(texts)
-        cuts = _chunk_bounds(data, text_bounds) if self._cuts else np.unique(text_bounds)
+        cuts = _chunk_bounds(data, text_bounds) if self.chunked else np.unique(text_bounds)
         chunks = binary_array(data, cuts).dictionary_encode()
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
         encoded = pa.array(self._look_up(distinct), pa.large_binary()).take(chunks.indices)
@@ -97,6 +99,32 @@ class ChunkEncoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
+def _encode_each(tokenizer: Tokenizer, chunks: list[str]) -> Iterator[list[int]]:
+    for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
+        some = chunks[start : start + _CHUNKS_AT_ONCE]
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            yield encoding.ids
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[list[int]]:
+    """Encode words, each a space and letters, as one text; singly if any is not one pre-token."""
+    encoding = tokenizer.encode("".join(words), add_special_tokens=False)
+    ids, bounds = encoding.ids, run_bounds(np.array(encoding.word_ids))
+    if len(bounds) != len(words) + 1:
+        return _encode_each(tokenizer, words)
+    return (ids[start:end] for start, end in pairwise(bounds.tolist()))
+
+
+def _encode_together(tokenizer: Tokenizer, chunks: list[str]) -> Iterator[list[int]]:
+    """As :func:`_encode_each`, but sparing plain words a call each, which is half of their cost."""
+    for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
+        some = chunks[start : start + _CHUNKS_AT_ONCE]
+        is_word = [chunk[:1] == " " and chunk[1:].isalpha() for chunk in some]
+        words = _encode_words(tokenizer, list(compress(some, is_word)))
+        others = _encode_each(tokenizer, [chunk for chunk, word in zip(some, is_word) if not word])
+        yield from [next(words if word else others) for word in is_word]
+
+
 def load_tokenizer(definition: str) -> ChunkEncoder:
     """An encoder for a tokenizer's JSON. It neither truncates nor pads.
 
@@ -109,13 +137,9 @@ def load_tokenizer(definition: str) -> ChunkEncoder:
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = True
 
-    def encode_chunks(chunks: list[str]) -> Iterable[list[int]]:
-        for start in range(0, len(chunks), 1024):
-            some = chunks[start : start + 1024]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
-
-    return ChunkEncoder(encode_chunks)
+    # Only single chunks can show that no token spans words, so they have to pass the probe first.
+    singly = ChunkEncoder(partial(_encode_each, tokenizer))
+    return ChunkEncoder(partial(_encode_together, tokenizer)) if singly.chunked else singly
 
 
 @dataclass

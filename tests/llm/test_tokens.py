@@ -74,6 +74,17 @@ def test_encoding_by_chunks_equals_encoding_whole_texts(name, batch):
     assert found == [[*library_ids(name)(text), 5] for text in batch]
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_words_encoded_together_are_remembered_with_their_own_ids(name):
+    letters = [letter for letter in map(chr, range(0x3100)) if letter.isalpha()]
+    words = [f" {letter}a{letter}" for letter in letters]
+    encoder = load_tokenizer(Path(tokenizer_path(name)).read_text(encoding="utf-8"))
+
+    assert encoder.chunked
+    for text in ("".join(words), "".join(reversed(words))):
+        assert encoder.encode(pa.array([text]))[0].tolist() == library_ids(name)(text)
+
+
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
     encoder = ChunkEncoder(lambda chunks: [[len(chunk)] for chunk in chunks])
 
