@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from leadloom.llm.arrays import slices_of
 from leadloom.operators.skew import lookup
 from leadloom.session import session_settings
+from leadloom.workspace import materialize
 
 
 def share_library(spark: SparkSession) -> None:
@@ -53,6 +54,39 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return session_settings(spark, {setting: "true"})
 
 
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """The same rows, with equal ones numbered from 0 in ``_copy``.
+
+    They are counted, and then made again in runs that many tasks share, so they never all meet.
+    """
+    runs = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"), F.ceil(F.sqrt(F.count("*"))).alias("_run"))
+        .withColumn("_first", F.expr("explode(sequence(0L, _copies - 1, _run))"))
+        .repartition(shuffle_partitions(rows), *rows.columns, "_first")
+    )
+    numbers = F.expr("sequence(_first, least(_first + _run, _copies) - 1)")
+    return runs.select(*rows.columns, F.explode(numbers).alias("_copy"))
+
+
+def deal_evenly(rows: DataFrame, id_column: str, name: str, groups: int) -> DataFrame:
+    """Put each row in one of ``groups`` about equally large groups, numbered from 0 in ``name``.
+
+    A hash of the row's values decides, so partitions and retries make no difference. Copies of a
+    row take the following groups in turn. Only the rows that share an id, null included, are
+    shuffled to find those.
+    """
+    first = F.pmod(F.xxhash64(*rows.columns), groups)
+    keyed = rows.withColumn("_id", F.xxhash64(id_column))
+    shared = keyed.groupBy("_id").count().where("count > 1").select("_id")
+    if shared.isEmpty():
+        return rows.withColumn(name, first)
+    shared = materialize(shared).hint("shuffle_hash")
+    lone, alike = (lookup(keyed, shared, ["_id"], how).drop("_id") for how in ("anti", "semi"))
+    copies = _number_copies(alike).withColumn(name, (first + F.col("_copy")) % groups)
+    return lone.withColumn(name, first).union(copies.drop("_copy"))
+
+
 def in_turn(rows: DataFrame, number: str) -> GroupedData:
     """Group by a column of consecutive numbers, and deal the groups to the partitions in turn.
 

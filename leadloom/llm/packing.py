@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.llm.arrays import binary_array, bounds_of
-from leadloom.llm.frames import id_and_text, in_turn, text_bytes
+from leadloom.llm.frames import deal_evenly, id_and_text, in_turn, text_bytes
 from leadloom.llm.tokenizing import broadcast_tokenizer
 
 PIECES = (
@@ -116,7 +116,7 @@ def pack_documents(
     are mixed, one shuffle does it all, and the result does not depend on the input's partitions.
 
     A null or empty text is the lone ``end_id``. Rows with a null or repeated id are packed like
-    any other; only rows equal in both id and text always share a pool. Equally long documents take
+    any other, and repeats of a whole row are spread over the pools. Equally long documents take
     their turn by id. An empty table gives no pieces.
     """
     if capacity < 1:
@@ -144,7 +144,7 @@ def pack_documents(
             }
         )
 
-    pooled = id_and_text(docs).withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), pools))
+    pooled = deal_evenly(id_and_text(docs), "doc_id", "pool", pools)
     return in_turn(pooled, "pool").applyInArrow(pack_pool, PIECES)
 
 

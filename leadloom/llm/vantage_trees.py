@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.llm.arrays import run_bounds
-from leadloom.llm.frames import freeing_shuffles, shuffle_partitions
+from leadloom.llm.frames import deal_evenly, freeing_shuffles, shuffle_partitions
 from leadloom.llm.vectors import is_usable, measure, unit_matrix
 from leadloom.operators.ordered import top_rows
 from leadloom.sources.outputs import publish, read_published
@@ -147,8 +147,8 @@ class VantageIndex:
     ) -> "VantageIndex":
         """Index all vectors, in shards of at most about ``shard_values`` components.
 
-        Shards are dealt by a hash of the id, so clusters and copies do not crowd one. Rows whose id
-        is null, or whose vector is null, zero, not of the usual dimension or has a null or
+        Shards are dealt by a hash, so no cluster, copy or repeated id crowds one. Rows whose id is
+        null, or whose vector is null, zero, not of the usual dimension or has a null or
         non-finite component, take no part. A repeated row is indexed again. With a ``location``,
         the index is kept there for :meth:`load`.
         """
@@ -162,11 +162,10 @@ class VantageIndex:
             placed = shard.take(order).append_column("slot", [np.arange(len(order))])
             return placed.append_column("radius", [radii])
 
-        dealt = vectors.where(is_usable(dimension)).select(
-            F.pmod(F.xxhash64("vec_id"), shards).alias("shard"),
-            F.col("vec_id").cast("long").alias("vec_id"),
-            F.col("embedding").alias("embedding"),
+        usable = vectors.where(is_usable(dimension)).select(
+            F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("embedding")
         )
+        dealt = deal_evenly(usable, "vec_id", "shard", shards)
         schema = f"{dealt.schema.toNullable().toDDL()}, slot long, radius double"
         trees = dealt.groupBy("shard").applyInArrow(grow, schema)
         return cls(publish(trees, location) if location else materialize(trees), shards, dimension)

@@ -151,6 +151,15 @@ def test_packed_pieces_spell_the_documents_whatever_the_partitions(spark):
     assert Counter(again) == Counter(found)
 
 
+def test_repeats_of_one_row_are_all_packed_and_do_not_crowd_a_pool(spark):
+    rows = [*[(n, "word") for n in range(500)], *[(7, "word")] * 499, *[(None, None)] * 501]
+    pieces = pack_documents(documents(spark, rows), tokenizer_path(BYTES), 1, pool_bytes=5000)
+    found = pieces.collect()
+
+    assert Counter(piece.doc_id for piece in found) == Counter(doc_id for doc_id, _ in rows)
+    assert max(Counter(piece.sequence_id for piece in found).values()) < 180
+
+
 @examples
 @given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 50), max_size=40), st.integers(1, 30))
 def test_elias_fano_gives_back_every_value_by_select_and_in_bulk(values, repeats):
