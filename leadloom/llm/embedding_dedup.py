@@ -5,7 +5,8 @@ of a table. Vectors that meet in a bucket and whose codes are close in Hamming d
 candidates, which the original vectors then confirm or reject.
 
 The tables hold only the head of each code, 32 bytes whatever the dimension. A vector itself is sent
-just to the buckets in which it has a candidate, and most vectors have none.
+just to the buckets in which it has a candidate, and most vectors have none. Where a large cluster
+crowds its buckets, the pairs within it are settled at once (see :mod:`leadloom.llm.tight_groups`).
 """
 
 import math
@@ -13,6 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from leadloom.functions.columns import or_zero
 from leadloom.llm.arrays import binary_array, byte_view, list_array, smallest_linked
 from leadloom.llm.frames import freeing_shuffles, pack, unpack
 from leadloom.llm.quantisation import HEAD_BITS, Quantiser, fit_quantiser
+from leadloom.llm.tight_groups import find_tight_groups, links_within
 from leadloom.llm.vectors import is_usable, measure, unit_matrix
 from leadloom.operators.graph import connected_components
 from leadloom.operators.skew import lookup
@@ -36,13 +39,15 @@ def _candidates(tile: pa.Table, quantiser: Quantiser) -> tuple[np.ndarray, np.nd
 
     A pair is left to an earlier table if the codes show that it meets there too. With whole codes
     each pair is so found exactly once; with their heads it is found there and perhaps again.
+    Pairs within a tight group are counted elsewhere.
     """
     table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
     parts = tile["part"].to_numpy()
     left, right = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
     codes = byte_view(tile["code"].combine_chunks())[0].reshape(len(tile), -1)
+    groups = pc.coalesce(tile["group"], tile["member"]).to_numpy()
 
-    is_near = quantiser.are_near(codes[left], codes[right])
+    is_near = quantiser.are_near(codes[left], codes[right]) & (groups[left, None] != groups[right])
     ones, others = np.nonzero(np.triu(is_near, 1) if low == high else is_near)
     ones, others = left[ones], right[others]
     for keys in quantiser.substrings(codes).T[:table]:
@@ -68,26 +73,45 @@ def _with_codes(distinct: DataFrame, quantiser: Broadcast) -> DataFrame:
     return coded.select(*distinct.columns, "coded.*", F.col("content.one").alias("member"))
 
 
-def _retrieve(coded: DataFrame, quantiser: Broadcast, tile_rows: int) -> DataFrame:
+def _entries(coded: DataFrame, *carried: str) -> DataFrame:
+    """The Hamming tables: each ``member`` and the head of its ``code``, in one bucket per table."""
+    head = F.substring("code", 1, HEAD_BITS // 8).alias("code")
+    keys = F.posexplode("substrings").alias("table", "substring")
+    return coded.select("scope", "member", *carried, head, keys)
+
+
+def _tiled(entries: DataFrame, crowded: DataFrame, tile_rows: int) -> DataFrame:
+    """Deal each crowded bucket into parts, and let every two parts meet in a tile of their own.
+
+    The bucket's largest tight group gets parts to itself, the last ones, which need not meet.
+    """
+    largest = F.max(F.when(F.isnotnull("group"), F.struct("count", "group")))
+    settled = or_zero(largest["count"])
+    tallies = lookup(entries, crowded, _BUCKET, "left_semi").groupBy(*_BUCKET, "group").count()
+    layouts = tallies.groupBy(*_BUCKET).agg(
+        largest["group"].alias("settled"),
+        F.ceil(settled / tile_rows).alias("settled_parts"),
+        F.ceil((F.sum("count") - settled) / tile_rows).alias("open_parts"),
+    )
+    is_settled, open_parts = F.col("group") == F.col("settled"), F.coalesce("open_parts", F.lit(1))
+    part = F.when(is_settled, open_parts + F.pmod("member", F.col("settled_parts")))
+    partners = open_parts + F.when(is_settled, 0).otherwise(or_zero("settled_parts"))
+    return (
+        lookup(entries, materialize(layouts), _BUCKET)
+        .where(partners > 0)
+        .withColumn("part", part.otherwise(F.pmod("member", open_parts)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+        .select(*entries.columns, "part", "low", "high")
+    )
+
+
+def _retrieve(tiled: DataFrame, quantiser: Broadcast) -> DataFrame:
     """The tiles of the Hamming tables in which each ``member`` has a candidate."""
 
     def shortlist(tile: pa.Table) -> pa.Table:
         return tile.drop_columns("code").take(np.union1d(*_candidates(tile, quantiser.value)))
 
-    head = F.substring("code", 1, HEAD_BITS // 8).alias("code")
-    keys = F.posexplode("substrings").alias("table", "substring")
-    entries = coded.select("scope", "member", head, keys)
-    needed = F.ceil(F.count("*") / tile_rows).alias("parts")
-    crowded = materialize(entries.groupBy(*_BUCKET).agg(needed).where("parts > 1"))
-    # A crowded bucket is dealt into parts, and every two parts meet in a tile of their own.
-    parts = F.coalesce("parts", F.lit(1))
-    tiled = (
-        lookup(entries, crowded, _BUCKET)
-        .withColumn("part", F.pmod("member", parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .drop("parts", "other")
-    )
     return tiled.groupBy(*_TILE).applyInArrow(shortlist, tiled.drop("code").schema.toNullable())
 
 
@@ -113,6 +137,22 @@ def _rerank(
     return tiles.applyInArrow(confirm, "vec_id long, links long, root long")
 
 
+def _links(coded: DataFrame, quantiser: Broadcast, cosine: float, tile_rows: int) -> DataFrame:
+    """All links between different vectors, each counted once, in the form of :func:`_rerank`."""
+    sizes = _entries(coded).groupBy(*_BUCKET).agg(F.count("*").alias("size"))
+    crowded = materialize(sizes.where(F.col("size") > tile_rows))
+    vectors = coded.select("member", "vec_id", "copies", "embedding")
+    if crowded.isEmpty():
+        tight = vectors.withColumn("group", F.col("member")).limit(0)
+    else:
+        crowds = lookup(_entries(coded), crowded, _BUCKET, "inner")
+        crowds = crowds.select("member", F.xxhash64(*_BUCKET).alias("bucket"), "size")
+        tight = find_tight_groups(crowds, vectors, cosine)
+    entries = _entries(lookup(coded, tight.select("member", "group"), ["member"]), "group")
+    shortlisted = materialize(_retrieve(_tiled(entries, crowded, tile_rows), quantiser))
+    return _rerank(shortlisted, coded, quantiser, cosine).union(links_within(tight))
+
+
 def link_near_duplicates(
     vectors: DataFrame,
     cosine: float = 0.93,
@@ -159,8 +199,7 @@ def link_near_duplicates(
             quantiser = fit_quantiser(unit_matrix(sample), cosine, recall, min(width, 31))
             shared = spark.sparkContext.broadcast(quantiser)
             distinct = supersede(distinct, _with_codes(distinct, shared))
-            shortlisted = materialize(_retrieve(distinct, shared, tile_rows))
-            found = materialize(_rerank(shortlisted, distinct, shared, cosine))
+            found = materialize(_links(distinct, shared, cosine, tile_rows))
         else:
             found = distinct.selectExpr("vec_id", "0L AS links", "vec_id AS root")
         totals = found.groupBy("vec_id").agg(F.sum("links").alias("links"))

@@ -72,6 +72,34 @@ def test_crowded_buckets_copies_labels_and_odd_rows_match_brute_force(spark):
     assert Counter(map(tuple, results)) == Counter(wanted)
 
 
+@pytest.mark.usefixtures("losses_after_every_write")
+def test_a_tight_cluster_costs_its_size_and_its_fringe_is_still_compared(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    centre = unit_rows(rng.normal(size=(1, 32)))
+    # The fringe links with the whole core, but hardly within itself.
+    nearness = np.concatenate([rng.uniform(0.995, 0.9999, 3000), np.full(20, 0.96)])
+    cluster = at_cosines(np.repeat(centre, len(nearness), axis=0), nearness, rng)
+    matrix = np.vstack([cluster, cluster[:300], rng.normal(size=(3000, 32))])
+    labels = np.zeros(len(matrix), int)
+    labels[len(cluster) :][:300] = 1
+    retrieve, seen = embedding_dedup._retrieve, {}
+
+    def watched(tiled, quantiser):
+        seen.update(entries=tiled.count(), tables=quantiser.value.tables)
+        return retrieve(tiled, quantiser)
+
+    monkeypatch.setattr(embedding_dedup, "_retrieve", watched)
+    table = vectors(spark, as_rows(matrix, labels))
+    found = link_near_duplicates(table, within=["label"], tile_rows=64).orderBy("vec_id").toArrow()
+    n_links, wanted = found["n_links"].to_numpy(), true_links(matrix, labels).sum(axis=1)
+
+    assert (n_links <= wanted).all() and (n_links[:3000] >= 2999).all()
+    assert n_links[3000:3020].sum() >= 0.98 * wanted[3000:3020].sum() > 50_000
+    assert (n_links[3020:] == wanted[3020:]).all()
+    assert found["component_id"].to_pylist() == [0] * 3020 + [3020] * 300 + [*range(3320, 6320)]
+    assert seen["entries"] < 3 * seen["tables"] * len(matrix)
+
+
 def test_with_many_tables_links_count_once_and_only_candidates_send_vectors(spark, monkeypatch):
     rng = np.random.default_rng(5)
     bases = unit_rows(rng.normal(size=(30, 64)))
@@ -142,6 +170,16 @@ def test_factor_one_is_exact_across_shards_blocks_ties_and_odd_rows(spark):
     assert sorted(map(tuple, found)) == list(nearest(rows, range(0, 3000, 50), 5))
 
 
+def test_a_repeated_row_and_a_reused_id_are_spread_over_the_shards(spark):
+    matrix = np.random.default_rng(8).normal(size=(800, 4))
+    rows = as_rows(matrix[:400], np.zeros(400, int))
+    rows += [rows[1]] * 401 + [(2, vector, 0) for vector in matrix[400:].tolist()]
+    stored = VantageIndex.build(vectors(spark, rows), shard_values=500).rows.collect()
+
+    assert sorted((row.vec_id, row.embedding) for row in stored) == sorted(row[:2] for row in rows)
+    assert max(Counter(row.shard for row in stored).values()) < 160
+
+
 def test_a_query_gets_all_candidates_if_there_are_few(spark):
     rows = [(0, [1.0, 0.0], 0), (1, [-1.0, 0.0], 0), (2, [0.0, 2.0], None)]
     table = vectors(spark, rows)
