@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.llm.arrays import binary_array, smallest_linked, text_slices
+from leadloom.functions.columns import or_zero
+from leadloom.llm.arrays import binary_array, byte_view, slices_of, smallest_linked, text_slices
 from leadloom.llm.frames import attach, freeing_shuffles, id_and_text, unpack
 from leadloom.llm.set_trie import SetTrie
 from leadloom.llm.shingles import (
@@ -34,6 +35,7 @@ from leadloom.workspace import materialize, temporary_steps
 # So many shingles are sampled to learn which are common. That steers the work, not the result.
 _SAMPLED_SHINGLES = 2_000_000
 _PIVOTS = 8
+_TALLIED_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -123,6 +125,22 @@ class _Join:
         sized = lookup(members, members.groupBy("block").agg(needed), ["block"], "inner")
         return sized.withColumn("tile", F.pmod(F.xxhash64("doc_id"), F.col("tiles")))
 
+    def thinned(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """The tiled members, less those of large blocks that cannot be similar to any other there.
+
+        A set's ``private`` shingles are in no overlap, and a partner's all add to the union. This
+        bound empties a block of pages that share a template but have too much text of their own.
+        """
+        top, bottom = self.threshold.as_integer_ratio()
+        split = members.where("tiles > 1").select("block", "doc_id", "weight")
+        figures = _private_shingles(sets.join(split, "doc_id", "left_semi"))
+        split = materialize(split.join(figures, "doc_id"))
+        fewest = split.groupBy("block").agg(F.min("private").alias("fewest"))
+        hopeful = lookup(split, fewest, ["block"], "inner").where(
+            f"{bottom} * shared >= {top} * (shared + private + fewest)"
+        )
+        return members.where("tiles = 1").union(self.tiled(hopeful).select(members.columns))
+
     def search_tries(self, entries: DataFrame, sets: DataFrame) -> DataFrame:
         """Search the ``stored`` sets of each ``block``, ``tile`` and ``wave`` for its ``probing``.
 
@@ -154,14 +172,20 @@ class _Join:
 
         First each tile is joined with itself and a few pivots from its block. In a large group of
         near copies, that ties nearly all to one pivot. Only the others, the outsiders, then
-        probe the block's other tiles, so such a group costs no more than its size.
+        probe the block's other tiles, so such a group costs no more than its size. One pivot is
+        the set with the fewest private shingles, which is nearest to the group's template.
         """
         sets = materialize(self.sets(members.select("doc_id")))
-        members = materialize(self.tiled(members.join(sets.select("doc_id", "weight"), "doc_id")))
+        weights = sets.selectExpr("doc_id", "weight", "0L AS private")
+        members = materialize(self.tiled(members.join(weights, "doc_id")))
+        if not members.where("tiles > 1").isEmpty():
+            members = materialize(self.thinned(members, sets))
         split = members.where("tiles > 1")
         every_tile = "explode(sequence(0L, tiles - 1)) AS tile"
 
-        pivots = top_rows(split, ["block"], [F.hash("doc_id"), "doc_id"], _PIVOTS)
+        pivots = top_rows(split, ["block"], [F.hash("doc_id"), "doc_id"], _PIVOTS).union(
+            top_rows(split, ["block"], ["private", "doc_id"], 1)
+        )
         own = members.selectExpr("block", "doc_id", "tile", "false AS pivot").union(
             pivots.selectExpr("block", "doc_id", every_tile, "true")
         )
@@ -189,6 +213,37 @@ class _Join:
         return tied.selectExpr("doc_id AS src", "root AS dst")
 
 
+def _private_shingles(sets: DataFrame) -> DataFrame:
+    """How many shingles of each ``doc_id`` are ``shared`` with other sets, and how many ``private``.
+
+    An id with several sets gets the most hopeful of each figure.
+    """
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices_of(batch["shingles"], _TALLIED_BYTES):
+                data, bounds = byte_view(batch["shingles"][rows])
+                values, firsts, counts = np.unique(
+                    data.view(np.int64), return_index=True, return_counts=True
+                )
+                names = batch["name"][rows].take(bounds.searchsorted(8 * firsts, "right") - 1)
+                yield pa.record_batch([values, counts, names], ["shingle", "holders", "name"])
+
+    named = sets.withColumn("name", F.xxhash64("shingles"))
+    private = (
+        named.mapInArrow(tally, "shingle long, holders long, name long")
+        .groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), F.min("name").alias("name"))
+        .where("holders = 1")
+        .groupBy("name")
+        .count()
+    )
+    sizes = named.selectExpr("doc_id", "name", "length(shingles) DIV 8 AS size")
+    own = or_zero("count")
+    figures = [F.max(F.col("size") - own).alias("shared"), F.min(own).alias("private")]
+    return sizes.join(private, "name", "left").groupBy("doc_id").agg(*figures)
+
+
 def _blocks(keys: DataFrame) -> DataFrame:
     """Rows of ``block`` and ``doc_id`` in which all holders of a key share a block.
 

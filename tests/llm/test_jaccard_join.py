@@ -74,14 +74,20 @@ def test_crowded_blocks_lose_no_link_between_their_tiles(spark):
     assert grouped(spark, rows, 3, 0.9, tile_shingles=1500) == brute_force(rows, 3, 0.9)
 
 
-def test_a_large_group_of_copies_and_near_copies_costs_its_size(spark, monkeypatch):
-    searched, search_tries = [], jaccard_join._Join.search_tries
+@pytest.fixture
+def searched(monkeypatch):
+    """How many sets each pass sends to the tries."""
+    counts, search_tries = [], jaccard_join._Join.search_tries
 
     def counting(join, entries, sets):
-        searched.append(entries.count())
+        counts.append(entries.count())
         return search_tries(join, entries, sets)
 
     monkeypatch.setattr(jaccard_join._Join, "search_tries", counting)
+    return counts
+
+
+def test_a_large_group_of_copies_and_near_copies_costs_its_size(spark, searched):
     base = prose(1, 200)
     rows = [(n, edited(base, n, n % 2)) for n in range(3000)]
 
@@ -89,6 +95,20 @@ def test_a_large_group_of_copies_and_near_copies_costs_its_size(spark, monkeypat
     assert sum(searched) < 2000
 
 
+def test_pages_of_a_template_that_fall_just_short_are_not_compared(spark, searched):
+    def page(number, own_words):
+        template = [f"t{n}" for n in range(182)]
+        return " ".join([*template, *[f"p{number}w{n}" for n in range(own_words)]])
+
+    # Pages 0 and 1 are exactly at the limit, and one of them shares its id with a distant page.
+    rows = [(0, page(0, 8)), (1, page(1, 12)), (1, page(2, 16))]
+    rows += [(n, page(n, 13 + n % 3)) for n in range(3, 600)]
+    found = grouped(spark, rows, 3, 0.9, tile_shingles=4000)
+
+    assert found == brute_force(rows, 3, 0.9) and (1, 192, 0) in found
+    assert sum(searched) < 60
+
+
 def test_dropping_keeps_the_first_of_each_group_with_all_its_columns(spark):
     base = prose(1, 300)
     rows = [(7, base), (3, edited(base, 1, 2)), (5, prose(2, 300)), (8, None), (None, base)]
