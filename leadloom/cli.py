@@ -5,9 +5,9 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from leadloom.jobs import all_jobs
+from leadloom.jobs import Job, all_jobs
 from leadloom.session import build_session
 from leadloom.sources.outputs import publish
 from leadloom.workspace import temporary_steps
@@ -22,11 +22,13 @@ def _option_type(annotation: object) -> dict[str, object]:
     return {"type": value_type} if origin is types.UnionType else {"type": value_type, "nargs": "*"}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Mapping[str, Job] | None = None, program: str = "leadloom"
+) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's keyword parameters."""
-    parser = argparse.ArgumentParser(prog="leadloom", description="Run one job on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -43,9 +45,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
+    """Run the job that the arguments name, out of all jobs or those of a given ``parser``."""
+    options = vars((parser or build_parser()).parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("leadloom").setLevel(logging.INFO)
     job, result_dir = options.pop("job"), options.pop("result_dir")

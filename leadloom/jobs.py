@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,13 +13,19 @@ from leadloom import plans
 Job = Callable[..., DataFrame]
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The module's own public functions that take a session and a data folder."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+            jobs[name] = function
+    return jobs
+
+
 def all_jobs() -> dict[str, Job]:
-    """Every public function of :mod:`leadloom.plans` that takes a session and a data folder."""
+    """The jobs of all modules of :mod:`leadloom.plans`."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                jobs[name] = function
+        jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
