@@ -24,6 +24,8 @@ from leadloom.session import build_session
 from leadloom.sources.outputs import publish
 from leadloom.workspace import fresh_folder, temporary_steps
 
+LEDGER_SETTING = "spark.leadloom.secretLedger"
+
 
 def _shielded(docs: DataFrame) -> DataFrame:
     """The id and text to work on, beside all of the caller's columns, which nothing can replace."""
@@ -69,8 +71,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask passwords and keys. Every row stays, and texts without secrets stay as they are."""
-    return _with_new_text(redact_secrets(_shielded(docs), fresh_folder(spark, "secret-ledger")))
+    """Mask passwords and keys. Every row stays, and texts without secrets stay as they are.
+
+    Runs that name the same folder in ``LEDGER_SETTING`` scan only the texts that are new to it.
+    """
+    ledger = spark.conf.get(LEDGER_SETTING, None) or fresh_folder(spark, "secret-ledger")
+    return _with_new_text(redact_secrets(_shielded(docs), ledger))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from leadloom import cli
 from leadloom.llm import queries, statements
+from leadloom.llm.__main__ import main
 from leadloom.llm.byte_bpe import encode_documents, read_ranks, serialise_model
+from leadloom.llm.secret_ledger import read_ledger
 from leadloom.llm.tokenizing import tokenizer_path
 from leadloom.llm.vectors import unit_rows
+from leadloom.session import session_settings
+from leadloom.sources.outputs import read_published
 from leadloom.workspace import materialize, shared_folder
 from tests.llm.corpus import documents, edited, odd_documents, prose
 from tests.support import assert_same_rows, table_rows
@@ -110,6 +115,23 @@ def test_the_digests_of_a_known_document(spark, tmp_path):
     ]
 
 
+def test_the_command_line_and_the_pipeline_can_share_a_ledger(spark, tmp_path, monkeypatch):
+    # The password is made up for the test.
+    rows, folder = [(1, "use password=madeup1234"), (2, "nothing")], str(tmp_path)
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+
+    locations = ["--data-dir", folder, "--output-dir", folder, "--result-dir", f"{folder}/found"]
+    main(["secret_findings", *locations])
+    with session_settings(spark, {corpus_pipeline.LEDGER_SETTING: f"{folder}/secret_ledger"}):
+        masked = corpus_pipeline.mask_secrets(spark, documents(spark, [*rows, (3, "new")]), folder)
+
+    found = read_published(spark, f"{folder}/found")
+    assert set(found.select("doc_id", "n_assign").collect()) == {(1, 1), (2, 0)}
+    assert {row.text for row in masked.collect()} == {"use [REDACTED]", "nothing", "new"}
+    assert read_ledger(spark, f"{folder}/secret_ledger").count() == 3
+
+
 @pytest.fixture
 def planted_dir(spark, tmp_path):
     """Clean documents 0 to 199, and one planted case after another. "grobl" is a made-up insult."""
