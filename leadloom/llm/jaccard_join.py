@@ -214,7 +214,7 @@ class _Join:
 
 
 def _private_shingles(sets: DataFrame) -> DataFrame:
-    """How many shingles of each ``doc_id`` are ``shared`` with other sets, and how many ``private``.
+    """How many shingles of each ``doc_id`` are ``shared`` with others, and how many ``private``.
 
     An id with several sets gets the most hopeful of each figure.
     """

@@ -67,7 +67,7 @@ def find_tight_groups(crowds: DataFrame, vectors: DataFrame, cosine: float) -> D
 
 
 def links_within(groups: DataFrame) -> DataFrame:
-    """Each ``vec_id`` with its ``links`` to the ``copies`` of its group's others, and a ``root``."""
+    """Each ``vec_id`` with its ``links`` to all others of its group, and the group's ``root``."""
     totals = [F.sum("copies").alias("total"), F.min("vec_id").alias("root")]
     sized = lookup(groups, groups.groupBy("group").agg(*totals), ["group"], "inner")
     return sized.selectExpr("vec_id", "total - copies AS links", "root").where("links > 0")
