@@ -5,16 +5,15 @@ the dot product of theirs. The model can so learn that an insult and the mention
 toxic together though harmless apart, which no sum of single weights can express.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.arrays import owners, run_bounds, text_slices
+from leadloom.llm.arrays import bounds_of, flat_values, list_array, owners, ranges
 from leadloom.llm.frames import id_and_text, pack, text_function, unpack, whole_text
 from leadloom.llm.words import find_runs, folded_letters, hash_spans
 from leadloom.operators.ordered import keep_first
@@ -23,7 +22,8 @@ from leadloom.workspace import materialize, temporary_steps
 # The beginnings of words that count as terms too, so that inflected forms share what is learned.
 STEM_LENGTHS = (4, 5, 6)
 
-_TERM_BITS = 40
+# All terms are hashed into a space of so many bits, which bounds the model for any vocabulary.
+_TERM_BITS = 20
 _ROWS_AT_ONCE = 512
 
 
@@ -40,13 +40,14 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), (np.concatenate(hashes) >> (64 - _TERM_BITS)).view(np.int64)
 
 
-def count_terms(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
-    """A matrix of how often, up to 255, each text has each of these hashed terms."""
-    rows, hashes = hashed_terms(texts)
-    columns = pc.index_in(hashes, pa.array(terms)).fill_null(len(terms)).to_numpy()
-    width = len(terms) + 1
-    counts = np.bincount(rows * width + columns, minlength=len(texts) * width)
-    return np.minimum(counts.reshape(-1, width)[:, :-1], 255).astype(np.uint8)
+def _count_terms(
+    rows: np.ndarray, terms: np.ndarray, texts: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct terms, how often, up to 255, it has them, and the texts' bounds."""
+    uses, counts = np.unique(rows << _TERM_BITS | terms, return_counts=True)
+    bounds = np.searchsorted(uses, np.arange(texts + 1) << _TERM_BITS)
+    distinct = (uses & (1 << _TERM_BITS) - 1).astype(np.int32)
+    return distinct, np.minimum(counts, 255).astype(np.int16), bounds
 
 
 def _saturate(counts: np.ndarray, dtype: type) -> np.ndarray:
@@ -55,39 +56,94 @@ def _saturate(counts: np.ndarray, dtype: type) -> np.ndarray:
     return 4 * values / (values + 3)
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix of texts by terms that holds, row by row, only the ``values`` that are not zero."""
+
+    columns: np.ndarray
+    values: np.ndarray
+    bounds: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        """The matrix of just these rows."""
+        lengths = self.bounds[rows + 1] - self.bounds[rows]
+        places = ranges(self.bounds[rows], lengths)
+        columns = self.columns[places].astype(np.intp)
+        return SparseRows(columns, self.values[places], bounds_of(lengths))
+
+    def only(self, wanted: np.ndarray) -> "SparseRows":
+        """The matrix with zeros in all but the ``wanted`` columns."""
+        places = np.flatnonzero(wanted.take(self.columns))
+        bounds = np.searchsorted(places, self.bounds)
+        return SparseRows(self.columns[places], self.values[places], bounds)
+
+    def squared(self) -> "SparseRows":
+        """The matrix of each value's square."""
+        return SparseRows(self.columns, np.square(self.values), self.bounds)
+
+    def row_sums(self, by_column: np.ndarray) -> np.ndarray:
+        """The matrix times a vector."""
+        products = by_column.take(self.columns) * self.values
+        filled = np.flatnonzero(np.diff(self.bounds))
+        sums = np.zeros(len(self.bounds) - 1, products.dtype)
+        sums[filled] = np.add.reduceat(products, self.bounds[filled])
+        return sums
+
+    def column_sums(self, by_row: np.ndarray, width: int) -> np.ndarray:
+        """A vector times the matrix, which has ``width`` columns."""
+        products = np.repeat(by_row, np.diff(self.bounds)) * self.values
+        sums = np.zeros(width, products.dtype)
+        np.add.at(sums, self.columns, products)
+        return sums
+
+
 def _probability(margin: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margin / 2)) / 2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed ``terms`` that matter, each with a weight and a row of factors."""
+    """Hashed ``terms``, each with a weight and a row of factors. Those of all others are zero."""
 
     terms: np.ndarray
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
-    def margin(self, values: np.ndarray) -> np.ndarray:
-        """The log odds of rows of term values. All pairs are summed in linear time."""
-        squares = np.square(values) @ np.square(self.factors).sum(axis=1)
-        pairs = (np.square(values @ self.factors).sum(axis=1) - squares) / 2
-        return self.bias + values @ self.weights + pairs
+    def in_use(self) -> np.ndarray:
+        """Whether each term has a weight or a factor that is not zero."""
+        return (self.weights != 0) | (self.factors != 0).any(axis=1)
+
+    def margin(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        """The rows' log odds and their sums of each factor. All pairs are summed in linear time."""
+        sums = np.array([rows.row_sums(factor) for factor in self.factors.T])
+        squares = rows.squared().row_sums(np.square(self.factors).sum(axis=1))
+        pairs = (np.square(sums).sum(axis=0) - squares) / 2
+        return self.bias + rows.row_sums(self.weights) + pairs, sums
+
+    def gradients(self, rows: SparseRows, toxic: np.ndarray) -> list[np.ndarray]:
+        """The slopes of the rows' mean logistic loss by the bias, the weights and the factors."""
+        (margins, sums), width = self.margin(rows.only(self.in_use())), len(self.terms)
+        errors = (_probability(margins) - toxic) / len(toxic)
+        pulls = np.array([rows.column_sums(errors * some, width) for some in sums]).T
+        pulls -= self.factors * rows.squared().column_sums(errors, width)[:, None]
+        return [errors.sum().reshape(1, 1), rows.column_sums(errors, width)[:, None], pulls]
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        starts = range(0, len(texts), _ROWS_AT_ONCE)
-        counts = (count_terms(texts[start : start + _ROWS_AT_ONCE], self.terms) for start in starts)
-        margins = [self.margin(_saturate(some, np.float64)) for some in counts]
-        return _probability(np.concatenate(margins))
+        rows, hashes = hashed_terms(texts)
+        places = pc.index_in(hashes, pa.array(self.terms)).fill_null(-1).to_numpy()
+        weighted = places >= 0
+        columns, counts, bounds = _count_terms(rows[weighted], places[weighted], len(texts))
+        margins, _ = self.margin(SparseRows(columns, _saturate(counts, np.float64), bounds))
+        return _probability(margins)
 
 
 @dataclass(frozen=True)
 class Training:
-    """How the machine is fitted. At most ``max_examples * max_terms`` bytes are collected."""
+    """How the machine is fitted. Six bytes are collected per distinct term of each example."""
 
     max_examples: int = 20_000
-    max_terms: int = 1024
     rank: int = 8
     steps: int = 800
     learning_rate: float = 0.1
@@ -97,7 +153,7 @@ class Training:
 
 
 def _descend(
-    terms: np.ndarray, counts: np.ndarray, toxic: np.ndarray, training: Training
+    terms: np.ndarray, rows: SparseRows, toxic: np.ndarray, training: Training
 ) -> ToxicityModel:
     """Minimise the logistic loss by Adam on mini-batches, with lasso penalties.
 
@@ -110,28 +166,26 @@ def _descend(
         terms,
         np.full(1, np.log(prior / (1 - prior)), np.float32),
         np.zeros(len(terms), np.float32),
-        random.normal(0, 0.01, (len(terms), training.rank)).astype(np.float32),
+        random.normal(0, 0.01, (len(terms), training.rank)).astype(np.float32, order="F"),
     )
     if len(set(toxic)) < 2:
         model.factors[:] = 0
         return model
 
     # Chance correlations with the label grow with the root of a term's frequency.
-    noise = np.sqrt(np.count_nonzero(counts, axis=0))[:, None] / len(toxic)
+    frequencies = np.bincount(rows.columns, minlength=len(terms)).astype(np.float32)
+    noise = np.sqrt(frequencies)[:, None] / len(toxic)
     parts = [model.bias[:, None], model.weights[:, None], model.factors]
-    rates = np.array([1, 1, 0.2]) * training.learning_rate
+    rates = np.array([1, 1, 0.2], np.float32) * training.learning_rate
     penalties = [0, training.weight_penalty * noise, training.factor_penalty * noise]
-    means, variances = [0.0] * len(parts), [0.0] * len(parts)
+    means, variances = [np.zeros_like(part) for part in parts], [0.0] * len(parts)
     for step in range(1, training.steps + 1):
         batch = random.choice(len(toxic), min(len(toxic), _ROWS_AT_ONCE), replace=False)
-        values = _saturate(counts[batch], np.float32)
-        errors = (_probability(model.margin(values)) - toxic[batch])[:, None] / len(batch)
-        pulls = values.T @ (errors * (values @ model.factors))
-        own_share = model.factors * (np.square(values).T @ errors)
-        gradients = [errors.sum(keepdims=True), values.T @ errors, pulls - own_share]
+        gradients = model.gradients(rows.take(batch), toxic[batch])
         progress = step / training.steps
         for number, (part, gradient) in enumerate(zip(parts, gradients)):
-            means[number] = 0.9 * means[number] + 0.1 * gradient
+            means[number] *= 0.9
+            means[number] += 0.1 * gradient
             square = np.square(gradient).mean(axis=1, keepdims=True)
             variances[number] = 0.99 * variances[number] + 0.01 * square
             spread = np.sqrt(variances[number] / (1 - 0.99**step)) + 1e-8
@@ -141,7 +195,7 @@ def _descend(
             shrink = stride * penalties[number] * min(1, 4 * progress) ** 2
             sizes = np.linalg.norm(part, axis=1, keepdims=True) + 1e-12
             part *= np.maximum(0, 1 - shrink / sizes)
-    used = (model.weights != 0) | model.factors.any(axis=1)
+    used = model.in_use()
     return ToxicityModel(terms[used], model.bias, model.weights[used], model.factors[used])
 
 
@@ -159,39 +213,6 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return keep_first(texts.join(F.broadcast(chosen), "doc_id"), ["doc_id"], ["text"])
 
 
-def _choose_terms(examples: DataFrame, limit: int) -> np.ndarray:
-    """Half the terms for what they tell alone, half for being common in toxic texts.
-
-    The second half brings in terms that only matter in pairs.
-    """
-
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 4 << 20):
-            rows, hashes = hashed_terms(batch["text"])
-            uses = np.sort(hashes * batch.num_rows + rows)
-            terms, rows = np.divmod(uses[run_bounds(uses)[:-1]], batch.num_rows)
-            runs = run_bounds(terms)
-            toxic = np.add.reduceat(batch["toxic"].to_numpy()[rows], runs[:-1])
-            columns = [terms[runs[:-1]], np.diff(runs), toxic]
-            yield pa.record_batch(columns, ["term", "texts", "toxic"])
-
-    def surprise(observed: Column, expected_share: float) -> Column:
-        expected = F.col("texts") * expected_share
-        return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0)
-
-    share = min(max(examples.agg(F.avg("toxic")).first()[0] or 0, 1e-6), 1 - 1e-6)
-    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
-    tallies = materialize(
-        examples.mapInArrow(tally, "term long, texts long, toxic long")
-        .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        .where("texts > 1")
-    )
-    merits = [surprise(toxic, share) + surprise(clean, 1 - share), toxic]
-    best = [tallies.orderBy(merit.desc(), "term").take(limit // 2) for merit in merits]
-    return np.array(sorted({row.term for rows in best for row in rows}), np.int64)
-
-
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
@@ -200,19 +221,28 @@ def fit_toxicity_model(
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null labels, null ids and labels without a
     document are ignored. A document counts once, as toxic if any of its labels says so. Without
     both kinds of label, the model gives all texts the same score: 0.1 if there are no labels.
+    Every term of every example is fitted, however rare it is.
     """
-    with temporary_steps(docs.sparkSession):
-        examples = materialize(_examples(docs, labels, training.max_examples))
-        terms = _choose_terms(examples, training.max_terms)
 
-        def count(texts: pa.Array) -> list[list[bytes]]:
-            return [[row.tobytes() for row in count_terms(texts, terms)]]
+    def count(texts: pa.Array) -> list[pa.Array]:
+        hashes, counts, bounds = _count_terms(*hashed_terms(texts), len(texts))
+        return [list_array(hashes, bounds), list_array(counts, bounds)]
 
-        row = text_function(count, "counts binary")("text")["counts"].alias("counts")
-        table = examples.select("doc_id", "toxic", row).toArrow().sort_by("doc_id")
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint8)
+    with temporary_steps(docs.sparkSession):
+        examples = materialize(_examples(docs, labels, training.max_examples))
+        row = text_function(count, "hashes array<int>, counts array<short>")("text")
+        counted = examples.select("doc_id", "toxic", row.alias("row"))
+        table = counted.select("doc_id", "toxic", "row.*").toArrow().sort_by("doc_id")
+    hashes = flat_values(table["hashes"])
+    is_seen = np.zeros(1 << _TERM_BITS, bool)
+    is_seen[hashes] = True
+    rows = SparseRows(
+        (np.cumsum(is_seen, dtype=np.int32) - 1)[hashes],
+        _saturate(flat_values(table["counts"]), np.float32),
+        bounds_of(pc.list_value_length(table["hashes"]).to_numpy()),
+    )
     toxic = table["toxic"].to_numpy().astype(np.float32)
-    return _descend(terms, counts.reshape(len(toxic), len(terms)), toxic, training)
+    return _descend(np.flatnonzero(is_seen), rows, toxic, training)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

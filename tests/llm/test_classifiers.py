@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from dataclasses import replace
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from leadloom.llm.toxicity import Training, fit_toxicity_model, with_toxicity
 from tests.llm.corpus import documents, odd_documents, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
-QUICK = Training(max_terms=128, steps=400)
+QUICK = Training(steps=400)
 
 # Three invented languages, by their syllables.
 SYLLABLES = {"aa": "th er on an ing", "bb": "sch ei ung ä er", "cc": "ция ов на er"}
@@ -69,6 +70,18 @@ def test_inflected_insults_are_caught_anywhere_and_odd_rows_get_scores(spark):
     assert {row.doc_id for row in found if row.toxicity >= 0.3} == {*range(0, 900, 8), 5001}
 
 
+def test_each_of_thousands_of_rare_insults_is_learned(spark):
+    rng = random.Random(3)
+    # Random letters stand for 3,000 made-up insults, followed by as many harmless words.
+    words = ["".join(rng.choices(ascii_lowercase, k=8)) for _ in range(6000)]
+    rows = [(n, f"{babble(rng, 'aa', 8)} {word}") for n, word in enumerate(words * 3)]
+    labels = spark.range(len(rows)).selectExpr("id AS doc_id", "int(id % 6000 < 3000) AS toxic")
+    model = fit_toxicity_model(documents(spark, rows), labels)
+    scores = model.score(pa.array([f"{word} {babble(rng, 'aa', 8)}" for word in words]))
+
+    assert scores[:3000].min() > 0.5 > scores[3000:].max()
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, [(1, "some text"), (2, "some more"), (3, None)])
