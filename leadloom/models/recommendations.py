@@ -1,5 +1,7 @@
 """Recommending posts to share with each person."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,10 @@ from leadloom.operators.ordered import row_number, scan_in_order, top_rows, with
 from leadloom.operators.skew import lookup
 from leadloom.workspace import materialize
 
-# A group puts forward so many of its favourite posts for each one that a person is offered.
+# A group's ranking is first read so far down for each post that a person is offered, and then ever
+# deeper by this factor while that could change the offers. Both steer the work, not the result.
 FAVOURITES_PER_OFFER = 3
+_DEEPENING = 8
 
 _GROUPING_PASSES = 2
 # Added to a group's links, so that a handful of people never makes a certainty.
@@ -58,25 +62,101 @@ def _join_groups(known: DataFrame, side: str, others: DataFrame, total: int) ->
     return materialize(weighed.groupBy(side, "links").agg(F.expr(best)))
 
 
-def group_votes(known: DataFrame, count: int) -> DataFrame:
-    """For each person, every ``vote`` that the groups of their posts give to a favourite ``post``.
+def _rank_groups(known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each person's ``ties`` to the groups of their posts, and each group's ranking of all posts.
 
     Each post starts as a group of its own. People and posts then take turns at joining the group
-    that they are most tied to. A favourite's vote is its share of the links of the group's people,
-    in millionths: whole numbers add up alike in any order, so ties always fall alike.
+    that they are most tied to. A post's ``share`` of the links of a group's people is in
+    millionths, at least one: whole numbers add up alike in any order, so ties always fall alike.
     """
     total = max(known.count(), 1)
     posts = known.groupBy("post").agg(F.expr("count(*) AS links"), F.expr("post AS group"))
     for _ in range(_GROUPING_PASSES):
         people = _join_groups(known, "profile_key", posts, total)
         posts = _join_groups(known, "post", people, total)
-    liked = lookup(known, people, ["profile_key"], "inner").groupBy("group", "post").count()
-    favourites = top_rows(liked, ["group"], [F.desc("count"), "post"], FAVOURITES_PER_OFFER * count)
-    sizes = people.groupBy("group").agg(F.expr("sum(links) AS size"))
+    liked = materialize(
+        lookup(known, people, ["profile_key"], "inner")
+        .groupBy("group", "post")
+        .agg(F.expr("count(*) AS likes"), F.expr("-count(*) AS rarity"))
+    )
+    sizes = liked.groupBy("group").agg(F.expr("sum(likes) AS size"), F.expr("count(*) AS length"))
+    ranked = scan_in_order(liked, ["group"], ["rarity", "post"], rank=row_number())
+    share = f"greatest(1, likes * 1000000 DIV (size + {_DOUBT})) AS share"
+    ranked = lookup(ranked, sizes, ["group"], "inner").selectExpr("group", "rank", "post", share)
     ties = lookup(known, posts, ["post"], "inner").groupBy("profile_key", "group")
-    return lookup(
-        ties.agg(F.expr("count(*) AS ties")), favourites.join(sizes, "group"), ["group"], "inner"
-    ).selectExpr("profile_key", "post", f"ties * (count * 1000000 DIV (size + {_DOUBT})) AS vote")
+    ties = lookup(ties.agg(F.expr("count(*) AS ties")), sizes.drop("size"), ["group"], "inner")
+    return lookup(ties, people.drop("group"), ["profile_key"], "inner"), materialize(ranked)
+
+
+def _read_rankings(
+    ties: DataFrame, ranked: DataFrame, known: DataFrame, count: int
+) -> tuple[DataFrame, DataFrame]:
+    """Read each tie's ranking to its ``depth``: the votes of whom that settles, and the ties left.
+
+    The first unread post of a ranking, its edge, bounds the votes of all below it. A person is
+    settled once ``count`` new posts beat the sum of their edges (Fagin's threshold algorithm).
+    """
+    person, pair, place = ["profile_key"], ["profile_key", "post"], ["group", "rank"]
+
+    def last_offer(scores: DataFrame) -> DataFrame:
+        best = top_rows(scores, person, [F.desc("vote"), "post"], count).where(f"place = {count}")
+        return best.selectExpr(*person, "vote AS bar", "post AS bar_post")
+
+    edges = materialize(
+        lookup(ties.withColumn("rank", F.expr("depth + 1")), ranked, place).selectExpr(
+            *ties.columns, "coalesce(ties * share, 0) AS edge", "post AS edge_post"
+        )
+    )
+    read = edges.withColumn("rank", F.expr("explode(sequence(1L, least(depth, length)))"))
+    own = lookup(known, edges.select(*person).distinct(), person, "semi")
+    heads = materialize(
+        lookup(read, ranked, place, "inner")
+        .selectExpr(*pair, "ties * share AS vote", "edge", "true AS is_new")
+        .union(own.selectExpr(*pair, "0", "0", "false"))
+        .groupBy(*pair)
+        .agg(*map(F.expr, ["sum(vote) AS vote", "sum(edge) AS met", "bool_and(is_new) AS is_new"]))
+    )
+    new, unfinished = heads.where("is_new"), edges.where("depth < length")
+    bounds = unfinished.groupBy(*person).agg(
+        F.expr("sum(edge) AS bound"), F.expr("max(edge_post) AS bound_post")
+    )
+    # A post that may still be offered also gets the votes of the rankings in which it lies deeper.
+    contenders = materialize(
+        lookup(new, lookup(bounds, last_offer(new), person), person, "inner")
+        .where("vote + bound - met >= coalesce(bar, 0)")
+        .select(*pair, "vote")
+    )
+    tails = materialize(
+        lookup(lookup(contenders, unfinished, person, "inner"), ranked, ["group", "post"], "inner")
+        .where("rank > depth")
+        .selectExpr(*pair, "ties * share AS vote")
+    )
+    totals = contenders.union(tails).groupBy(*pair).agg(F.expr("sum(vote) AS vote"))
+    unsettled = materialize(
+        lookup(bounds, last_offer(totals), person)
+        .where("bar IS NULL OR bar < bound OR (bar = bound AND bar_post > bound_post)")
+        .select(*person)
+    )
+    votes = heads.where("vote > 0").select(*pair, "vote").union(tails)
+    left = lookup(edges.select(*ties.columns), unsettled, person, "semi")
+    return lookup(votes, unsettled, person, "anti"), left
+
+
+def group_votes(known: DataFrame, count: int) -> DataFrame:
+    """For each person, each ``vote`` for a ``post`` that it takes to find their best new posts.
+
+    A group votes for every post that its people like, with the post's share times the person's
+    ties to the group. Votes are left unread only where they provably change neither which
+    ``count`` unknown posts have the highest sums, nor those sums.
+    """
+    ties, ranked = _rank_groups(known)
+    ties = ties.selectExpr("*", f"greatest({FAVOURITES_PER_OFFER * count}, links + {count}) depth")
+    settled = []
+    while not settled or not ties.isEmpty():
+        votes, left = _read_rankings(ties, ranked, known, count)
+        settled.append(votes)
+        ties = left.withColumn("depth", F.col("depth") * _DEEPENING)
+    return reduce(DataFrame.union, settled)
 
 
 def recommend(links: DataFrame, count: int = 5) -> tuple[DataFrame, DataFrame]:
