@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.columns import or_zero
 from leadloom.llm.arrays import binary_array, byte_view, slices_of, smallest_linked, text_slices
-from leadloom.llm.frames import attach, freeing_shuffles, id_and_text, unpack
+from leadloom.llm.frames import attach, freeing_shuffles, id_and_text, unpack, whole_text
 from leadloom.llm.set_trie import SetTrie
 from leadloom.llm.shingles import (
     COMMON_SLOTS,
@@ -28,7 +28,7 @@ from leadloom.llm.shingles import (
     ShingleSets,
 )
 from leadloom.operators.graph import connected_components
-from leadloom.operators.ordered import top_rows
+from leadloom.operators.ordered import keep_first, top_rows
 from leadloom.operators.skew import lookup
 from leadloom.workspace import materialize, temporary_steps
 
@@ -293,8 +293,22 @@ def similarity_groups(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each group of :func:`similarity_groups`, keep the rows with the smallest id, unchanged.
 
-    Rows without an id or without words all stay.
+    Where that id comes with the same text several times, one of those rows stays. Rows without an
+    id or without words all stay.
     """
-    groups = similarity_groups(docs, width, threshold)
-    later = groups.where("component_id < doc_id").selectExpr("doc_id", "true AS later").distinct()
-    return unpack(attach(docs, later, doc_id=F.col("doc_id").cast("long")).where("later IS NULL"))
+    fates = materialize(
+        similarity_groups(docs, width, threshold)
+        .where("doc_id IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.expr("bool_or(component_id < doc_id) AS later"), F.count("*").alias("uses"))
+        .where("later OR uses > 1")
+        .drop("uses")
+    )
+    marked = attach(docs, fates, doc_id=F.col("doc_id").cast("long"))
+    if fates.where("NOT later").isEmpty():
+        return unpack(marked.where("later IS NULL"))
+    # Only the rows of a surviving id that is used again are shuffled by their text.
+    marked = marked.withColumn("text", whole_text("row.text"))
+    is_reused, has_words = ~F.col("later"), F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    once = keep_first(marked.where(is_reused & has_words), ["doc_id", "text"], [F.to_json("row")])
+    return unpack(marked.where(F.isnull("later") | (is_reused & ~has_words)).union(once))

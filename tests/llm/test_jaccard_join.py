@@ -121,6 +121,16 @@ def test_dropping_keeps_the_first_of_each_group_with_all_its_columns(spark):
     )
 
 
+def test_dropping_keeps_a_repeated_row_once_unless_it_lacks_an_id_or_words(spark):
+    once = [(1, prose(1, 60)), (1, prose(2, 60)), (2, prose(3, 60))]
+    exempt = [(1, " \n"), (3, None), (None, prose(1, 60))] * 2
+    docs = documents(spark, [*once, *once[::2], *[(4, prose(3, 60))] * 2, *exempt])
+    kept = drop_near_duplicates(docs)
+
+    assert kept.dtypes == docs.dtypes
+    assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(once + exempt)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert not grouped(spark, [], 3, 0.9)
 

@@ -2,7 +2,7 @@
 
 import hashlib
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import duckdb
@@ -176,6 +176,5 @@ def test_stages_keep_the_columns_and_the_clean_rows_of_any_table(spark, planted_
         docs = materialize(stage(spark, docs, planted_dir))
         assert docs.dtypes == given.dtypes
 
-    once = [row for row in rows if rows.count(row) == 1]
-    assert {(row.doc_id, row.text) for row in docs.collect()} >= set(once)
+    assert Counter((row.doc_id, row.text) for row in docs.collect()) == Counter(set(rows))
     assert packing(spark, docs, planted_dir).where("start = 0").count() == docs.count()
