@@ -24,7 +24,7 @@ from leadloom.llm.arrays import binary_array, byte_view, list_array, smallest_li
 from leadloom.llm.frames import freeing_shuffles, pack, unpack
 from leadloom.llm.quantisation import HEAD_BITS, Quantiser, fit_quantiser
 from leadloom.llm.tight_groups import find_tight_groups, links_within
-from leadloom.llm.vectors import is_usable, measure, unit_matrix
+from leadloom.llm.vectors import is_usable, unit_matrix
 from leadloom.operators.graph import connected_components
 from leadloom.operators.skew import lookup
 from leadloom.workspace import materialize, supersede, temporary_steps
@@ -56,6 +56,19 @@ def _candidates(tile: pa.Table, quantiser: Quantiser) -> tuple[np.ndarray, np.nd
     return ones, others
 
 
+def _learn_codes(
+    distinct: DataFrame, cosine: float, recall: float, sample_rows: int, tiles: float
+) -> Broadcast:
+    """A quantiser for vectors of one dimension that would fill so many ``tiles``."""
+    chosen = distinct.select("content").orderBy("content").limit(sample_rows)
+    sample = distinct.join(F.broadcast(chosen), "content").select("content.one", "embedding")
+    units = unit_matrix(sample.toArrow().sort_by("one")["embedding"])
+    # Substrings grow with the logarithm of the data, which keeps buckets equally small.
+    width = max(_SHORTEST_SUBSTRING, math.ceil(math.log2(tiles)) + 1)
+    quantiser = fit_quantiser(units, cosine, recall, min(width, 31))
+    return distinct.sparkSession.sparkContext.broadcast(quantiser)
+
+
 def _with_codes(distinct: DataFrame, quantiser: Broadcast) -> DataFrame:
     """Add each vector's ``code``, its ``substrings``, and the ``member`` that stands for it."""
 
@@ -168,15 +181,15 @@ def link_near_duplicates(
     limit about ``recall`` are found, and of nearer ones more. Codes are learned from at most
     ``sample_rows`` vectors, and all vectors are indexed. Equal vectors are reduced to one first. A
     task compares about ``tile_rows`` vectors with as many, and returns counts instead of pairs.
+    Each dimension gets codes and tables of its own, as only vectors of one length have a cosine.
 
     A row links with nothing, and is kept, if its id or a ``within`` value is null, or its vector is
-    null, zero, not of the usual dimension or has a null or non-finite component. A repeated row
-    links with its copy, and rows that share an id share their links. No rows give no rows.
+    null, zero or has a null or non-finite component. A repeated row links with its copy, and rows
+    that share an id share their links. No rows give no rows.
     """
     if not (0 < cosine <= 1 and 0 < recall < 1):
         raise ValueError("The cosine must lie in (0, 1] and the recall in (0, 1)")
-    spark, (dimension, count) = vectors.sparkSession, measure(vectors)
-    usable = is_usable(dimension)
+    spark, usable = vectors.sparkSession, is_usable()
     for column in within:
         usable &= F.isnotnull(column)
     scope = F.to_json(F.struct(*within)) if within else F.lit("")
@@ -190,18 +203,16 @@ def link_near_duplicates(
             .groupBy("content", "scope", F.col("row.embedding").alias("embedding"))
             .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
         )
-        chosen = distinct.select("content").orderBy("content").limit(sample_rows)
-        sample = distinct.join(F.broadcast(chosen), "content").select("content.one", "embedding")
-        sample = sample.toArrow().sort_by("one")["embedding"]
-        if len(sample):
-            # Substrings grow with the logarithm of the data, which keeps buckets equally small.
-            width = max(_SHORTEST_SUBSTRING, math.ceil(math.log2(count / tile_rows)) + 1)
-            quantiser = fit_quantiser(unit_matrix(sample), cosine, recall, min(width, 31))
-            shared = spark.sparkContext.broadcast(quantiser)
-            distinct = supersede(distinct, _with_codes(distinct, shared))
-            found = materialize(_links(distinct, shared, cosine, tile_rows))
-        else:
-            found = distinct.selectExpr("vec_id", "0L AS links", "vec_id AS root")
+        size, indexes = F.size("embedding"), []
+        sizes = distinct.groupBy(size).agg(F.sum("copies"), F.count("*").alias("different"))
+        for dimension, count, _ in sizes.where("different > 1").collect():
+            alike = distinct.where(size == dimension)
+            quantiser = _learn_codes(alike, cosine, recall, sample_rows, count / tile_rows)
+            indexes.append((materialize(_with_codes(alike, quantiser)), quantiser))
+        distinct = supersede(distinct, distinct.select("content", "vec_id", "copies"))
+        found = distinct.selectExpr("vec_id", "0L AS links", "vec_id AS root").limit(0)
+        for coded, quantiser in indexes:
+            found = found.union(materialize(_links(coded, quantiser, cosine, tile_rows)))
         totals = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
         n_links = (F.col("copies") - 1 + or_zero("links")).alias("n_links")
         counted = distinct.join(totals, "vec_id", "left")

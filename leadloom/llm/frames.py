@@ -69,7 +69,7 @@ def _number_copies(rows: DataFrame) -> DataFrame:
     return runs.select(*rows.columns, F.explode(numbers).alias("_copy"))
 
 
-def deal_evenly(rows: DataFrame, id_column: str, name: str, groups: int) -> DataFrame:
+def deal_evenly(rows: DataFrame, id_column: str, name: str, groups: int | Column) -> DataFrame:
     """Put each row in one of ``groups`` about equally large groups, numbered from 0 in ``name``.
 
     A hash of the row's values decides, so partitions and retries make no difference. Copies of a

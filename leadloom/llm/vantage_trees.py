@@ -6,12 +6,13 @@ point, followed by the half that lies within that row's ``radius`` and the half
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.llm.arrays import run_bounds
@@ -133,13 +134,35 @@ class TreeSearch:
         self.scores[touched], self.found[touched] = scores[best], ids[best]
 
 
+def _own_shards(layout: Mapping[int, range], vector: str) -> tuple[Column, Column]:
+    """The first and the last shard for this column's dimension; null if there are none."""
+
+    def end(which: int) -> Column:
+        entries = [F.lit(n) for size, shards in layout.items() for n in (size, shards[which])]
+        return F.try_element_at(F.create_map(*entries).cast("map<int, long>"), F.size(vector))
+
+    return end(0), end(-1)
+
+
 @dataclass(frozen=True)
 class VantageIndex:
-    """Stored trees: each usable vector with its ``shard``, its ``slot`` there and a ``radius``."""
+    """Stored trees: each usable vector with its ``shard``, its ``slot`` there and a ``radius``.
+
+    Each dimension has shards of its own, which ``layout`` names.
+    """
 
     rows: DataFrame
-    shards: int
-    dimension: int
+    layout: Mapping[int, range]
+
+    @property
+    def shards(self) -> int:
+        """The number of shards of all dimensions together."""
+        return sum(map(len, self.layout.values()))
+
+    @property
+    def dimension(self) -> int:
+        """The length of the longest vectors."""
+        return max(self.layout, default=0)
 
     @classmethod
     def build(
@@ -148,13 +171,14 @@ class VantageIndex:
         """Index all vectors, in shards of at most about ``shard_values`` components.
 
         Shards are dealt by a hash, so no cluster, copy or repeated id crowds one. Rows whose id is
-        null, or whose vector is null, zero, not of the usual dimension or has a null or
-        non-finite component, take no part. A repeated row is indexed again. With a ``location``,
-        the index is kept there for :meth:`load`.
+        null, or whose vector is null, zero or has a null or non-finite component, take no part. A
+        repeated row is indexed again. With a ``location``, the index is kept for :meth:`load`.
         """
-        dimension, count = measure(vectors)
-        for_all_cores = min(shuffle_partitions(vectors), count // _SMALLEST_SHARD)
-        shards = max(1, math.ceil(count * dimension / shard_values), for_all_cores)
+        layout, start = {}, 0
+        for dimension, count in measure(vectors).items():
+            for_all_cores = min(shuffle_partitions(vectors), count // _SMALLEST_SHARD)
+            shards = max(math.ceil(count * dimension / shard_values), for_all_cores)
+            layout[dimension], start = range(start, start + shards), start + shards
 
         def grow(shard: pa.Table) -> pa.Table:
             shard = shard.sort_by("vec_id")
@@ -162,22 +186,22 @@ class VantageIndex:
             placed = shard.take(order).append_column("slot", [np.arange(len(order))])
             return placed.append_column("radius", [radii])
 
-        usable = vectors.where(is_usable(dimension)).select(
+        usable = vectors.where(is_usable()).select(
             F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("embedding")
         )
-        dealt = deal_evenly(usable, "vec_id", "shard", shards)
+        first, last = _own_shards(layout, "embedding")
+        dealt = deal_evenly(usable, "vec_id", "shard", last - first + 1)
+        dealt = dealt.withColumn("shard", first + F.col("shard"))
         schema = f"{dealt.schema.toNullable().toDDL()}, slot long, radius double"
         trees = dealt.groupBy("shard").applyInArrow(grow, schema)
-        return cls(publish(trees, location) if location else materialize(trees), shards, dimension)
+        return cls(publish(trees, location) if location else materialize(trees), layout)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "VantageIndex":
         """The newest index that :meth:`build` kept at ``location``."""
         rows = read_published(spark, location)
-        if rows.isEmpty():
-            return cls(rows, 1, 0)
-        (last_shard,) = rows.agg(F.max("shard")).first()
-        return cls(rows, last_shard + 1, len(rows.first().embedding))
+        extents = rows.groupBy(F.size("embedding")).agg(F.min("shard"), F.max("shard")).collect()
+        return cls(rows, {dimension: range(first, last + 1) for dimension, first, last in extents})
 
     def search(
         self,
@@ -193,9 +217,10 @@ class VantageIndex:
         best, than would be needed. With 1 the search is exact; with more it looks at fewer rows,
         and what it returns is at most ``factor`` times as far as the true neighbour of that rank.
 
-        Queries visit every shard, in blocks of about ``block_values`` components. A block shuffles
-        about two copies of the index. Only ``blocks_per_pass`` are under way at once and their
-        answers are stored before the next start, so more queries take more time but no more disk.
+        Queries visit every shard of their dimension, in blocks of at most about ``block_values``
+        components. A block shuffles about two copies of the index. Only ``blocks_per_pass`` are
+        under way at once and their answers are stored before the next start, so more queries take
+        more time but no more disk.
 
         A row never answers the query of its own id. Ties go to the smaller id, and a query gets
         all candidates if there are fewer than ``k``. Queries that the index would not take get no
@@ -206,7 +231,7 @@ class VantageIndex:
         spark = queries.sparkSession
         with temporary_steps(spark) as keep, freeing_shuffles(spark):
             asked = materialize(
-                queries.where(is_usable(self.dimension))
+                queries.where(is_usable() & F.size("embedding").isin(list(self.layout)))
                 .groupBy(F.col("vec_id").cast("long").alias("query_id"))
                 .agg(F.min("embedding").alias("query"))
             )
@@ -235,8 +260,8 @@ class VantageIndex:
 
         first, last = blocks[0], blocks[-1]
         trees = self.rows.selectExpr("*", f"explode(sequence({first}L, {last}L)) AS block")
-        visits = asked.where(F.col("block").between(first, last)).selectExpr(
-            "*", f"explode(sequence(0L, {self.shards - 1}L)) AS shard"
+        visits = asked.where(F.col("block").between(first, last)).withColumn(
+            "shard", F.explode(F.sequence(*_own_shards(self.layout, "query")))
         )
         hits = (
             trees.groupBy("shard", "block")

@@ -7,20 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _has_direction() -> Column:
+def is_usable() -> Column:
+    """Whether a row has an id and finite components that are not all zero."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     return F.isnotnull("vec_id") & finite & F.exists("embedding", lambda x: x != 0)
 
 
-def measure(vectors: DataFrame) -> tuple[int, int]:
-    """The commonest dimension among vectors with a direction, and how many have it, or zeros."""
-    sizes = vectors.where(_has_direction()).groupBy(F.size("embedding").alias("size")).count()
-    return tuple(sizes.orderBy(F.desc("count"), F.desc("size")).first() or (0, 0))
-
-
-def is_usable(dimension: int) -> Column:
-    """Whether a row has an id and ``dimension`` finite components that are not all zero."""
-    return _has_direction() & (F.size("embedding") == dimension)
+def measure(vectors: DataFrame) -> dict[int, int]:
+    """How many usable vectors there are of each dimension, from the smallest."""
+    return dict(sorted(vectors.where(is_usable()).groupBy(F.size("embedding")).count().collect()))
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from tests.llm.corpus import components, vectors
 
 
 def unusable(first_id, like):
-    """Rows that take no part, though most resemble the vector ``like``."""
+    """Rows that match nothing, though most resemble the vector ``like``."""
     spoilt = [[bad, *like[1:]] for bad in (None, math.nan, math.inf, -math.inf)]
     odd = [None, [], [0.0] * len(like), like[:-1], *spoilt]
     return [*[(first_id + n, vector, 0) for n, vector in enumerate(odd)], (None, like, 0)]
@@ -127,6 +127,17 @@ def test_two_vectors_are_enough_to_learn_from(spark, pair):
     assert {(row.vec_id, row.n_links, row.component_id) for row in found} == {(4, 1, 2), (2, 1, 2)}
 
 
+def test_vectors_of_every_dimension_link_among_themselves(spark):
+    rows = as_rows(np.eye(6), np.zeros(6, int))
+    rows += [(10, [1.0, 0.0], 0), (11, [1.0, 0.0], 0), (12, [1.0, 0.05], 0), (13, [0.0, 1.0], 0)]
+    rows += [(20, [1.0, 0.0, 0.0], 0), (21, [1.0, 0.0, 0.0], 0), (30, [2.0, *[0.0] * 5], 0)]
+    found = link_near_duplicates(vectors(spark, rows), within=["label"]).where("n_links > 0")
+
+    assert sorted(found.select("vec_id", "n_links", "component_id").collect()) == [
+        (0, 1, 0), (10, 2, 10), (11, 2, 10), (12, 2, 10), (20, 1, 20), (21, 1, 20), (30, 1, 0)
+    ]
+
+
 def test_the_learned_rotation_quantises_better_and_its_bits_are_balanced():
     rng = np.random.default_rng(2)
     corners = rng.choice([-1.0, 1.0], (2000, 8)) + rng.normal(0, 0.2, (2000, 8))
@@ -166,10 +177,27 @@ def test_factor_one_is_exact_across_shards_blocks_ties_and_odd_rows(spark):
     queries = table.where("vec_id % 50 = 0 OR vec_id >= 5000 OR vec_id IS NULL")
     found = index.search(queries, 5, block_values=120).collect()
 
-    assert index.shards == 4 and index.rows.count() == len(rows)
+    # The one shorter vector has a shard to itself.
+    assert index.layout == {4: range(1), 5: range(1, 5)} and index.rows.count() == len(rows) + 1
     assert sorted(map(tuple, found)) == list(nearest(rows, range(0, 3000, 50), 5))
 
 
+def test_queries_of_every_dimension_get_their_neighbours(spark, tmp_path):
+    rng = np.random.default_rng(9)
+    parts = [
+        [(100 * size + n, rng.normal(size=size).tolist(), 0) for n in range(count)]
+        for size, count in ((2, 8), (3, 60), (7, 20))
+    ]
+    table = vectors(spark, [row for part in parts for row in part])
+    built = VantageIndex.build(table, 80, str(tmp_path))
+    index = VantageIndex.load(spark, str(tmp_path))
+
+    assert index.layout == built.layout
+    assert sorted(map(tuple, index.search(table, 3).collect())) == [
+        answer for part in parts for answer in nearest(part, [row[0] for row in part], 3)
+    ]
+
+
 def test_a_repeated_row_and_a_reused_id_are_spread_over_the_shards(spark):
     matrix = np.random.default_rng(8).normal(size=(800, 4))
     rows = as_rows(matrix[:400], np.zeros(400, int))
