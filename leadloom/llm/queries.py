@@ -4,6 +4,8 @@ The folder holds ``documents``, ``embeddings`` and ``labels``, each as ``<name>.
 operator gives texts or token ids, the report has their digests.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +14,18 @@ from leadloom.llm.embedding_dedup import link_near_duplicates
 from leadloom.llm.frames import share_library
 from leadloom.llm.jaccard_join import similarity_groups
 from leadloom.llm.language_id import fit_language_model, with_language
+from leadloom.llm.merkle import Manifest
 from leadloom.llm.packing import pack_documents
+from leadloom.llm.piece_bpe import with_piece_ids
 from leadloom.llm.secret_ledger import DEFAULT_RULES, scan_secrets
 from leadloom.llm.substring_dedup import remove_repeated_passages
 from leadloom.llm.token_files import read_token_files, write_token_files
 from leadloom.llm.tokenizing import tokenizer_path
 from leadloom.llm.toxicity import fit_toxicity_model, with_toxicity
 from leadloom.llm.vantage_trees import VantageIndex
-from leadloom.workspace import output_folder
+from leadloom.llm.vector_codes import fit_codebooks, with_codes
+from leadloom.operators.skew import lookup
+from leadloom.workspace import materialize, output_folder
 
 TOXIC_FROM = 0.3
 
@@ -140,3 +146,55 @@ def byte_bpe_round_trip(
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code of eight bytes, its error, its label's, and the codebooks' digest."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(vectors, parts=8, entries=16, rounds=6, scale=4096)
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel())).encode()).hexdigest()
+    # Inside a struct, null is a label like any other.
+    columns = "vec_id", "lower(hex(code)) AS code", "error", "struct(label) AS label"
+    coded = materialize(with_codes(vectors, codebooks).selectExpr(*columns))
+    totals = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    reported = lookup(coded, totals, ["label"]).drop("label")
+    return reported.withColumn("codebooks_sha256", F.lit(digest))
+
+
+def proof_digests(proofs: DataFrame) -> DataFrame:
+    """The result of :meth:`Manifest.verify`, with one digest in place of each proof."""
+    proof = F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256")
+    return proofs.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def manifest_proofs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    manifest_dir: str | None = None,
+) -> DataFrame:
+    """Whether each document is the one that a manifest vouches for, with the digest of its proof.
+
+    ``manifest_dir`` names the manifest of an earlier run. Without it, a new ``manifest`` is stored.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    if manifest_dir:
+        manifest = Manifest.load(spark, manifest_dir)
+    else:
+        manifest = Manifest.build(docs, f"{output_folder(spark, output_dir)}/manifest")
+    return proof_digests(manifest.verify(docs))
+
+
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of sentence pieces, with digests of their ids and decoded text."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model_file = tokenizer_path("piece_bpe_32k.model", tokenizer_dir)
+    spaced = F.replace(F.btrim(F.to_json("ids"), F.lit("[]")), F.lit(","), F.lit(" "))
+    return with_piece_ids(docs, model_file, round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(spaced, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
