@@ -7,12 +7,10 @@ is then corrected by a one-row summary of the slices before it.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from leadloom.functions.columns import (
     ColumnOrName,
@@ -21,7 +19,7 @@ from leadloom.functions.columns import (
     last_present,
     or_zero,
 )
-from leadloom.operators.skew import SAMPLES_PER_PIECE, HotKeys, find_hot_keys
+from leadloom.operators.skew import HotKeys, find_hot_keys
 from leadloom.workspace import materialize
 
 
@@ -95,26 +93,14 @@ def upcoming(value: ColumnOrName) -> Measure:
     return Measure("nearest", as_column(value), backward=True)
 
 
-def _slice_number(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column:
-    """A number that rises with ``order`` inside a hot group; -1 in every other group.
+def _in_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
+    """The rows of hot groups, with a ``_slice`` number that rises with ``order`` in each group.
 
-    The cut points come from a sample of a few dozen rows per slice and are fixed in the plan, so
-    a recomputed task puts each row in the same slice. Any cut points give the right result.
+    The slices are the partitions of a range shuffle. Another execution may cut them elsewhere, so
+    they have to be stored before they are used twice.
     """
-    is_hot = hot.pieces() > 1
-    place = F.struct(*hot.keys, *order)
-    sample = rows.where(is_hot).sample(min(1.0, SAMPLES_PER_PIECE / hot.rows_per_piece), seed=0)
-    step = max(1, min(SAMPLES_PER_PIECE, int(hot.rows_per_piece)))
-    places = F.sort_array(F.collect_list(place))
-    chosen = sample.agg(F.filter(places, lambda _, i: i % step == 0).alias("cuts"))
-    text, count = chosen.select(F.to_json("cuts"), F.size("cuts")).first()
-    cuts = F.from_json(F.lit(text), ArrayType(rows.select(*hot.keys, *order).schema))
-
-    def binary_search(passed: Column, stride: Column) -> Column:
-        return passed + F.when(F.get(cuts, passed + stride - 1) <= place, stride).otherwise(0)
-
-    strides = F.lit([2**power for power in range(count.bit_length(), -1, -1)])
-    return F.when(is_hot, F.aggregate(strides, F.lit(0), binary_search)).otherwise(-1)
+    ranged = rows.repartitionByRange(sum(hot.pieces_by_hash.values()), *hot.keys, *order)
+    return ranged.withColumn("_slice", F.spark_partition_id())
 
 
 def scan_in_order(
@@ -135,11 +121,11 @@ def scan_in_order(
         return rows.withColumns({name: m.within(keys, order) for name, m in measures.items()})
 
     groups = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", _slice_number(rows, hot, order))
+    slices = materialize(_in_slices(rows.where(hot.pieces() > 1), hot, order))
+    sliced = rows.where(hot.pieces() <= 1).withColumn("_slice", F.lit(-1)).union(slices)
     # One row per slice of a hot group: a small multiple of the number of shuffle partitions.
     carries = (
-        sliced.where(hot.pieces() > 1)
-        .groupBy(*groups)
+        slices.groupBy(*groups)
         .agg(*[m.summary(order).alias(name) for name, m in measures.items()])
         .select(
             F.struct(*groups).alias("_group"),
@@ -177,10 +163,11 @@ def aggregate_with_list(
     if not hot:
         return rows.groupBy(*keys).agg(*aggregates, in_order(item).alias(name))
     is_hot = (hot.pieces() > 1) & F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    items = rows.where(is_hot).select(*keys, *order, item.alias("_item"))
     long_lists = (
-        rows.where(is_hot)
-        .groupBy(*keys, _slice_number(rows, hot, order).alias("_slice"))
-        .agg(in_order(item).alias("_items"))
+        _in_slices(items, hot, order)
+        .groupBy(*keys, "_slice")
+        .agg(in_order(F.col("_item")).alias("_items"))
         .groupBy(*keys)
         .agg(F.flatten(in_order(F.struct("_slice", "_items"))["_items"]).alias("_long"))
     )
@@ -231,22 +218,30 @@ def as_of_join(
     )
 
 
-def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str, per: str | None = None
+) -> DataFrame:
     """Number a whole table from 0 in ``order``, without gaps, as a new first column.
 
-    The table is sorted by ranges and stored once. Only each range's row count is collected.
+    With ``per``, a column of few values, the rows of each value are numbered on their own. The
+    table is sorted by ranges and stored once. Only each range's row counts are collected.
     """
+    order, group = ([per, *order], F.col(per)) if per else (order, F.lit(True))
     ranged = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    ranges = ranged.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect()
-    extents = {number: (size, first_serial) for number, size, first_serial in ranges}
-    in_order = [extents.get(number, (0, 0)) for number in range(max(extents, default=0) + 1)]
-    starts = accumulate((size for size, _ in in_order), initial=0)
-    shifts = ", ".join(f"{start - serial}L" for start, (_, serial) in zip(starts, in_order))
-    position = F.expr(f"_serial + array({shifts})[_range]")
+    runs = ranged.groupBy("_range", group).agg(F.count("*"), F.min("_serial")).collect()
+    shifts, starts, counted = {}, {}, 0
+    for number, value, size, first_serial in sorted(runs, key=lambda run: run[-1]):
+        shifts.setdefault(number, counted - first_serial)
+        starts.setdefault(value, counted)
+        counted += size
+    listed = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    position = F.expr(f"_serial + array({listed})[_range]")
+    for value, start in list(starts.items())[1:]:
+        position -= F.when(group.eqNullSafe(value), start).otherwise(0)
     return ranged.select(position.alias(name), "*").drop("_range", "_serial")
 
 

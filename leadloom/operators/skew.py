@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 HOT_GROUP_SETTING = "spark.leadloom.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 15_000
 
-SAMPLES_PER_PIECE = 32
+_SAMPLES_PER_PIECE = 32
 _PIECES_PER_PARTITION = 4
 
 
@@ -67,7 +67,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     conf = rows.sparkSession.conf
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
     least_rows = int(conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    rate = min(1.0, SAMPLES_PER_PIECE / least_rows)
+    rate = min(1.0, _SAMPLES_PER_PIECE / least_rows)
     largest = (
         rows.select(F.xxhash64(*keys).alias("key_hash"))
         .sample(rate, seed=0)

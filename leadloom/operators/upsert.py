@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.operators.cleaning import drop_null_keys, require_columns
-from leadloom.operators.ordered import row_number, scan_in_order
+from leadloom.operators.ordered import with_position
 
 KEY = "profile_key"
 # The columns that people edit by hand in the maintained table.
@@ -81,15 +81,18 @@ def upsert(
 def assign_batches(
     changes: DataFrame, order: Sequence[str], batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Cut each action's changes, in ``order``, into full batches: ``batch_no`` and ``position``."""
+    """Cut each action's changes, in ``order``, into full batches: ``batch_no`` and ``position``.
+
+    The changes are sorted across all tasks and stored, so the result is cheap to read again.
+    """
     if batch_size < 1:
         raise ValueError(f"The batch size must be at least 1, not {batch_size}")
     return (
-        scan_in_order(changes, ["action"], order, _number=row_number())
+        with_position(changes, order, "_number", per="action")
         .withColumns(
             {
-                "batch_no": F.expr(f"(_number - 1) DIV {batch_size}"),
-                "position": F.expr(f"CAST((_number - 1) % {batch_size} AS INT)"),
+                "batch_no": F.expr(f"_number DIV {batch_size}"),
+                "position": F.expr(f"CAST(_number % {batch_size} AS INT)"),
             }
         )
         .drop("_number")

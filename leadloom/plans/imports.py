@@ -113,7 +113,7 @@ def upsert_resume_after_stop(
     source, contacts = _source_and_target(spark, data_dir, KEY)
     source = source.drop("signals")
 
-    batches = materialize(_batched_changes(source, contacts, PROTECTED, batch_size))
+    batches = _batched_changes(source, contacts, PROTECTED, batch_size)
     create_batches = batches.where("action = 'create'").agg(F.max("batch_no") + 1).scalar()
     applied = batches.where(
         F.expr("action = 'update'") | (F.col("batch_no") < F.ceil(create_batches * stop_at))

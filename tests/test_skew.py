@@ -4,9 +4,11 @@ from random import Random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from leadloom.operators import ordered
 from leadloom.operators.skew import find_hot_keys, lookup, salted_join
+from leadloom.operators.upsert import assign_batches
 from leadloom.session import session_settings
 from tests.support import assert_same_rows, plan_of
 
@@ -170,3 +172,41 @@ def test_a_hot_keys_list_is_sorted_in_slices_and_comes_out_whole(spark):
     assert "_slice" in plan_of(sliced)
     plain = rows.groupBy("key").agg(count, F.sort_array(F.collect_list(item)).alias("items"))
     assert_same_rows(sliced, plain)
+
+
+@pytest.fixture
+def executed_plans(monkeypatch):
+    """The plans of all that the test writes or collects."""
+    plans, write, collect = [], DataFrame.write.fget, DataFrame.collect
+
+    def noting(action):
+        return lambda rows: plans.append(plan_of(rows)) or action(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(noting(write)))
+    monkeypatch.setattr(DataFrame, "collect", noting(collect))
+    return plans
+
+
+@pytest.mark.usefixtures("cluster_plans")
+@pytest.mark.parametrize(
+    "numbering",
+    [
+        lambda rows: assign_batches(rows, ["key"], 7).selectExpr("key", "batch_no * 7 + position"),
+        lambda rows: ordered.scan_in_order(
+            rows, ["action"], ["key"], n=ordered.row_number()
+        ).selectExpr("key", "n - 1"),
+    ],
+    ids=["batches", "scan"],
+)
+def test_numbering_gathers_no_keys_in_one_task_and_puts_none_in_a_plan(
+    spark, executed_plans, numbering
+):
+    rows = spark.range(0, 3000, numPartitions=5).selectExpr(
+        "array('update', 'create', NULL, 'update')[id % 4] AS action", "'key' || (9999 - id) AS key"
+    )
+    with session_settings(spark, NO_COALESCING):
+        found = dict(numbering(rows).collect())
+
+    assert not any("SinglePartition" in plan or "key9" in plan for plan in executed_plans)
+    plain = rows.selectExpr("key", "row_number() OVER (PARTITION BY action ORDER BY key) - 1")
+    assert found == dict(plain.collect())
