@@ -25,13 +25,18 @@ class Output:
         self.location = location.rstrip("/")
         self._spark = spark
 
+    def folders(self) -> list[str]:
+        """All complete folders by rising number. Writers that overlap may take the same number."""
+        names = folders_holding(self._spark, f"{self.location}/v[0-9]*-*/{_COMPLETE}")
+        return [f"{self.location}/{name}" for name in names]
+
     def versions(self, before: int | None = None) -> dict[int, str]:
-        """The folders of the complete versions by rising number, optionally below ``before``."""
+        """One complete folder for each version by rising number, optionally below ``before``."""
         folders: dict[int, str] = {}
-        for name in folders_holding(self._spark, f"{self.location}/v[0-9]*-*/{_COMPLETE}"):
-            number = int(name[1:].partition("-")[0])
+        for folder in self.folders():
+            number = int(folder.rpartition("/v")[2].partition("-")[0])
             if before is None or number < before:
-                folders.setdefault(number, f"{self.location}/{name}")
+                folders.setdefault(number, folder)
         return folders
 
     def current(self) -> str:
@@ -77,11 +82,11 @@ def publish(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) ->
 
 
 def append(rows: DataFrame, location: str) -> DataFrame:
-    """Add the rows to a Parquet table that consists of all its versions, and return that table."""
+    """Add the rows to a Parquet table that consists of all its folders, and return that table."""
     output = Output(rows.sparkSession, location)
     with output.new_version() as folder:
         rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(*output.versions().values())
+    return rows.sparkSession.read.schema(rows.schema).parquet(*output.folders())
 
 
 def read_published(
