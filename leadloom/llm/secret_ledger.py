@@ -64,13 +64,24 @@ DEFAULT_RULES = (
 )
 
 
+def secret_spans(
+    texts: pa.Array, rules: Sequence[Rule] = DEFAULT_RULES
+) -> list[list[tuple[int, int]]]:
+    """The spans of each text's secrets, found within a task and without a ledger."""
+    found = [[] for _ in range(len(texts))]
+    for rule in rules:
+        for place in np.flatnonzero(pc.match_substring_regex(texts, rule.pattern)):
+            found[place] += rule.spans(texts[place].as_py())
+    return found
+
+
 def _blob() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
 def read_ledger(spark: SparkSession, location: str) -> DataFrame:
     """All entries so far. Each names a ``blob``, the ``rules`` run on it, and their ``hits``."""
-    return spark.read.schema(LEDGER).parquet(*Output(spark, location).versions().values())
+    return spark.read.schema(LEDGER).parquet(*Output(spark, location).folders())
 
 
 def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -84,9 +95,8 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
                 version = rule.version
                 rows = asking.filter(pc.equal(batch["rules"].flatten(), version)).to_numpy()
                 texts = batch["text"] if len(rows) == len(hits) else batch["text"].take(rows)
-                for place in np.flatnonzero(pc.match_substring_regex(texts, rule.pattern)):
-                    spans = rule.spans(texts[place].as_py())
-                    hits[rows[place]] += [(version, start, end) for start, end in spans]
+                for row, spans in zip(rows, secret_spans(texts, [rule])):
+                    hits[row] += [(version, start, end) for start, end in spans]
             columns = [batch["blob"], batch["rules"], pa.array(hits, _HITS)]
             yield pa.record_batch(columns, ["blob", "rules", "hits"])
 
@@ -122,25 +132,37 @@ def _update_ledger(
 
 
 def _findings_by_blob(spark: SparkSession, location: str, rules: Sequence[Rule]) -> DataFrame:
-    """The blobs in which these rules found something, with their ``findings`` in order."""
+    """The blobs that all these rules have scanned, with their ``findings`` in order."""
     versions = F.array(*[F.lit(rule.version) for rule in rules]).cast("array<string>")
     kinds = F.array(*[F.lit(rule.kind) for rule in rules]).cast("array<string>")
 
+    def placed(hit: Column) -> Column:
+        turn = F.array_position(versions, hit.rule).cast("int").alias("turn")
+        return F.struct(hit.start.alias("start"), turn, hit.end.alias("end"))
+
     def finding(hit: Column) -> Column:
         kind = F.element_at(kinds, hit.turn).alias("kind")
         return F.struct(kind, hit.start.alias("start"), hit.end.alias("end"))
 
-    in_order = F.sort_array(F.collect_set(F.struct("start", "turn", "end")))
+    wanted = F.filter(F.transform("hits", placed), lambda hit: hit.turn > 0)
+    # Overlapping scans may both have entered a hit.
+    once = F.expr("filter(hits, (hit, n) -> NOT hit <=> get(hits, n - 1))")
     return (
         read_ledger(spark, location)
-        .select("blob", F.inline("hits"))
-        .withColumn("turn", F.array_position(versions, F.col("rule")).cast("int"))
-        .where("turn > 0")
         .groupBy("blob")
-        .agg(F.transform(in_order, finding).alias("findings"))
+        .agg(*[F.flatten(F.collect_list(name)).alias(name) for name in ("rules", "hits")])
+        .where(F.size(F.array_except(versions, "rules")) == 0)
+        .withColumn("hits", F.sort_array(wanted))
+        .select("blob", F.transform(once, finding).alias("findings"))
     )
 
 
+def _certain_findings(rules: Sequence[Rule]) -> Column:
+    """The joined ``findings``. A blob that the ledger lacks is an error, and never just clean."""
+    complaint = F.concat(F.lit("The ledger has no scan of blob "), F.lower(F.hex("blob")))
+    return F.coalesce("findings", F.raise_error(complaint) if rules else F.array())
+
+
 def scan_secrets(
     versions: DataFrame,
     ledger: str,
@@ -154,13 +176,14 @@ def scan_secrets(
     ``start`` and ``end`` in code points, ordered by start and then as the rules are.
 
     A null text is the empty blob, without findings. Rows with null or repeated paths each get
-    their answer. An empty table gives no rows and leaves the ledger alone. Entries count only
-    once a scan is complete, so a scan that stops can simply be run again.
+    their answer, and a long text is scanned whole. An empty table gives no rows and leaves the
+    ledger alone. Entries count only once a scan is complete, so a scan that stops can simply be
+    run again, and several may share a ledger at the same time.
     """
     rules = list(dict.fromkeys(rules))
     addresses = _update_ledger(versions, ledger, rules, path)
     found = lookup(addresses, _findings_by_blob(versions.sparkSession, ledger, rules), ["blob"])
-    return unpack(found, blob=F.col("blob"), findings=F.coalesce("findings", F.array()))
+    return unpack(found, blob=F.col("blob"), findings=_certain_findings(rules))
 
 
 def redact_secrets(
@@ -188,10 +211,7 @@ def redact_secrets(
     with temporary_steps(spark):
         _update_ledger(docs, ledger, rules, ["doc_id"])
     found = attach(docs, _findings_by_blob(spark, ledger, rules), blob=_blob())
-    flagged = F.when(F.isnotnull("findings"), whole_text("row.text")).otherwise("")
+    found = found.withColumn("findings", _certain_findings(rules))
+    flagged = F.when(F.size("findings") > 0, whole_text("row.text")).otherwise("")
     found = found.withColumn("new", text_function(mask_all, "text string")(flagged, "findings"))
-    return unpack(
-        found,
-        text=F.coalesce("new.text", "row.text"),
-        n_secrets=F.coalesce(F.array_size("findings"), F.lit(0)),
-    )
+    return unpack(found, text=F.coalesce("new.text", "row.text"), n_secrets=F.size("findings"))

@@ -1,6 +1,9 @@
 import re
 from collections import Counter
 
+import pytest
+
+from leadloom.llm import secret_ledger
 from leadloom.llm.secret_ledger import (
     DEFAULT_RULES,
     Rule,
@@ -8,6 +11,7 @@ from leadloom.llm.secret_ledger import (
     redact_secrets,
     scan_secrets,
 )
+from leadloom.sources.outputs import Output
 from tests.llm.corpus import documents, odd_documents
 
 # All credentials here are made up for the tests.
@@ -96,3 +100,31 @@ def test_an_empty_table_leaves_the_ledger_alone(spark, tmp_path):
     assert not scanned(spark, [], tmp_path)
     assert redact_secrets(documents(spark, []), str(tmp_path)).isEmpty()
     assert not list(tmp_path.iterdir())
+
+
+def test_overlapping_scans_that_take_one_version_number_all_report_their_findings(
+    spark, tmp_path, monkeypatch
+):
+    ours, theirs = [(1, ACCESS), (2, HEX)], [(2, HEX), (3, TEXTS[1])]
+    new_version, found = Output.new_version, Counter()
+
+    def overtaken(output):
+        monkeypatch.undo()
+        found.update(scanned(spark, theirs, tmp_path))
+        return new_version(output, 0)
+
+    monkeypatch.setattr(Output, "new_version", overtaken)
+    found.update(scanned(spark, ours, tmp_path))
+
+    assert len(list(tmp_path.glob("v0000000000-*"))) == 2
+    assert found == Counter((doc_id, brute_force(text)) for doc_id, text in ours + theirs)
+    assert scanned(spark, ours + theirs, tmp_path) == found and len(list(tmp_path.iterdir())) == 2
+
+
+@pytest.mark.parametrize("scan", [scan_secrets, redact_secrets])
+def test_a_blob_that_the_ledger_lacks_is_an_error_and_not_clean(spark, tmp_path, monkeypatch, scan):
+    scanned(spark, [(1, HEX)], tmp_path, DEFAULT_RULES[:1])
+    monkeypatch.setattr(secret_ledger, "append", lambda rows, location: None)
+
+    with pytest.raises(Exception, match="no scan of blob"):
+        scan(documents(spark, [(1, HEX)]), str(tmp_path)).collect()
