@@ -12,8 +12,10 @@ theirs. Hashes only decide where a suffix goes; the tree compares the words them
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,9 @@ from leadloom.llm.suffix_tree import maximal_repeats
 from leadloom.llm.words import hash_spans, ngram_hashes, split_words
 from leadloom.workspace import materialize
 
+# Gives each text's spans, as a start and an exclusive end in code points.
+SpanFinder = Callable[[pa.Array], list[list[tuple[int, int]]]]
+
 # The suffixes that one slice of documents has for one group. Each lies in a passage of ``length``
 # words from word ``start`` of its document, ``lead`` words in. ``words`` is the compressed text of
 # the passages, or null if they are already known to be repeats.
@@ -257,13 +262,30 @@ def _repeated_spans(docs: DataFrame, window: int, group_bytes: int) -> DataFrame
         return materialize(spans.groupBy("doc", "checksum").agg(in_order))
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
+def _seams(text: np.ndarray, word_starts: np.ndarray, whole: list[tuple[int, int]]) -> np.ndarray:
+    """The words that a cut may start or stop at: all but those inside a ``whole`` span."""
+    characters = np.flatnonzero(np.append(text & 0xC0 != 0x80, True))
+    is_seam = np.ones(len(word_starts) + 1, bool)
+    for start, end in characters[np.array(whole)]:
+        is_seam[word_starts.searchsorted(start, "right") : word_starts.searchsorted(end)] = False
+    return np.flatnonzero(is_seam)
+
+
+def _cut(
+    inseparable: SpanFinder | None, texts: pa.Array, spans: pa.Array
+) -> tuple[list, np.ndarray, np.ndarray]:
     """Each text without its spans (null if it has none), its words and its removed words."""
     data, text_bounds = byte_view(texts)
     starts, _, bounds = split_words(data, text_bounds)
     cut, removed = [None] * len(texts), np.zeros(len(texts), np.int64)
-    for row in np.flatnonzero(spans.is_valid()):
+    rows = np.flatnonzero(spans.is_valid())
+    for row, whole in zip(rows, inseparable(texts.take(rows)) if inseparable else repeat([])):
         firsts, stops = (side.to_numpy() + bounds[row] for side in spans[row].values.flatten())
+        if whole:
+            own = starts[bounds[row] : bounds[row + 1]] - text_bounds[row]
+            seams = bounds[row] + _seams(data[text_bounds[row] : text_bounds[row + 1]], own, whole)
+            firsts = seams[seams.searchsorted(firsts, "right") - 1]
+            stops = seams[seams.searchsorted(stops)]
         stops = np.maximum.accumulate(stops)
         is_apart = firsts[1:] > stops[:-1]
         firsts, stops = firsts[np.append(True, is_apart)], stops[np.append(is_apart, True)]
@@ -277,7 +299,10 @@ def _cut(texts: pa.Array, spans: pa.Array) -> tuple[list, np.ndarray, np.ndarray
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 35, group_bytes: int = 2 << 20
+    docs: DataFrame,
+    window: int = 35,
+    group_bytes: int = 2 << 20,
+    inseparable: SpanFinder | None = None,
 ) -> DataFrame:
     """Cut from ``text`` every word in a run of ``window`` words that also starts somewhere else.
 
@@ -286,14 +311,17 @@ def remove_repeated_passages(
     ones stays. Adds the input's ``n_words`` and ``n_removed``. A task holds the suffixes of about
     ``group_bytes`` of text, however common a passage is.
 
+    ``inseparable`` finds spans that must not be cut in two, such as a password and the name that
+    gives it away. A cut that reaches into one takes all of its words.
+
     Every row stays. A text that is null, empty or shorter than the window is unchanged, and one
     that repeats whole becomes empty. Rows with null or equal ids are documents like any other, so
-    a repeated row is a copy. An empty table gives no rows.
+    a repeated row is a copy. A long text is searched whole, and an empty table gives no rows.
     """
     if window < 2:
         raise ValueError("A window must have at least two words")
     found = attach(docs, _repeated_spans(docs, window, group_bytes), **_identity())
-    cut = text_function(_cut, "text string, n_words long, n_removed long")
+    cut = text_function(partial(_cut, inseparable), "text string, n_words long, n_removed long")
     return unpack(
         found.withColumn("cut", cut(whole_text("row.text"), "spans")),
         text=F.coalesce("cut.text", "row.text"),
