@@ -4,7 +4,7 @@ Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``. ``DATA_DIR``
 ``documents`` and ``labels``, and TOKENIZER_DIR names the folder of the vocabulary files.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names.
 """
 
 import sys
@@ -16,7 +16,7 @@ from leadloom.llm.frames import pack, unpack
 from leadloom.llm.jaccard_join import drop_near_duplicates
 from leadloom.llm.packing import pack_documents
 from leadloom.llm.queries import TOXIC_FROM, read_corpus_table
-from leadloom.llm.secret_ledger import redact_secrets
+from leadloom.llm.secret_ledger import redact_secrets, secret_spans
 from leadloom.llm.substring_dedup import remove_repeated_passages
 from leadloom.llm.tokenizing import tokenizer_path
 from leadloom.llm.toxicity import fit_toxicity_model, with_toxicity
@@ -47,6 +47,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents finds toxic.
 
     A null or empty text is judged by the model's base score. Without labels, all documents stay.
+    A long text is judged whole, and repeated rows share their fate. An empty table stays empty.
     """
     examples, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     scored = with_toxicity(_shielded(docs), fit_toxicity_model(examples, labels))
@@ -57,6 +58,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep one document, that of the smallest id, of each group of copies and near copies.
 
     Near copies share 80% of their five-word shingles. Rows without an id or without words stay.
+    A long text is compared whole, and a repeated row stays once. An empty table stays empty.
     """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
@@ -64,9 +66,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 35 or more words that occur twice, and drop documents left with nothing.
 
-    Documents without such passages, null and empty ones too, stay exactly as they are.
+    A cut that takes part of a secret takes all of it, as the next stage would not know the rest.
+    Documents without such passages, null and empty ones too, stay exactly as they are. A long text
+    is searched whole, and a repeated row is a repeated passage. An empty table stays empty.
     """
-    cleaned = remove_repeated_passages(_shielded(docs), window=35)
+    cleaned = remove_repeated_passages(_shielded(docs), window=35, inseparable=secret_spans)
     return _with_new_text(cleaned.where("n_removed = 0 OR n_removed < n_words"))
 
 
@@ -74,13 +78,18 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Mask passwords and keys. Every row stays, and texts without secrets stay as they are.
 
     Runs that name the same folder in ``LEDGER_SETTING`` scan only the texts that are new to it.
+    A long text is scanned whole, and a repeated one only once. An empty table stays empty.
     """
     ledger = spark.conf.get(LEDGER_SETTING, None) or fresh_folder(spark, "secret-ledger")
     return _with_new_text(redact_secrets(_shielded(docs), ledger))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the token ids into sequences of 2,048, one row per piece. A null text is empty."""
+    """Pack the token ids into sequences of 2,048, one row per piece.
+
+    A null or empty text is the lone end id, and a long one fills as many sequences as it needs. A
+    repeated row is packed again. An empty table gives no pieces.
+    """
     pieces = pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), end_id=1, capacity=2048)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
