@@ -131,7 +131,7 @@ def encode_documents(
 
     With ``round_trip``, the same pass adds the bytes ``decoded`` from those ids. There are no
     special tokens and no shuffle. A null or empty text has no ids; rows with a null or repeated
-    id are encoded like any other; an empty table gives no rows.
+    id are encoded like any other; a long text is encoded whole; an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -269,7 +269,7 @@ def similarity_groups(
 
     A text that is null or has no words has an empty set and links with nothing, as does a row
     without an id, whose component is null. Rows with the same id each get an answer, and share
-    their links. An empty table gives no rows.
+    their links. A long text is compared whole, and an empty table gives no rows.
     """
     if width < 1 or not 0.01 <= threshold <= 1:
         raise ValueError("Shingles need a word or more, and a threshold between 0.01 and 1")

@@ -7,7 +7,6 @@ results; a good one only settles more.
 
 import math
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -128,6 +128,7 @@ def write_token_files(
 
     A null or empty text is the lone ``end_id``. Rows without an id come first, and rows with the
     same id all stay, ordered by a hash of their text. An empty table gives a corpus of no shards.
+    A long text is written whole, to one shard.
     """
     spark = docs.sparkSession
     shared = broadcast_tokenizer(spark, tokenizer_file)

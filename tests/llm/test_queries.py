@@ -22,7 +22,7 @@ from leadloom.llm.vectors import unit_rows
 from leadloom.session import session_settings
 from leadloom.sources.outputs import read_published
 from leadloom.workspace import materialize, shared_folder
-from tests.llm.corpus import documents, edited, odd_documents, prose
+from tests.llm.corpus import documents, edited, odd_documents, prose, vectors
 from tests.support import assert_same_rows, table_rows
 
 
@@ -82,6 +82,22 @@ def test_recall_of_the_nearest_neighbours(spark, sample_dir):
     assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
 
 
+def test_planted_pairs_link_from_the_limit_up_and_only_within_a_label(spark, tmp_path):
+    axes = np.linalg.qr(np.random.default_rng(0).normal(size=(64, 64)))[0]
+    pairs = [(0.99, 1, 1), (0.935, 1, 1), (0.925, 1, 1), (0.99, 1, 2), (0.99, None, None)]
+    rows = [(100 + n, axis.tolist(), 1) for n, axis in enumerate(axes[10:])]
+    for n, (cosine, label, other_label) in enumerate(pairs):
+        turned = cosine * axes[2 * n] + (1 - cosine**2) ** 0.5 * axes[2 * n + 1]
+        rows += [(2 * n, axes[2 * n].tolist(), label), (2 * n + 1, turned.tolist(), other_label)]
+    vectors(spark, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
+
+    found = queries.embedding_duplicates(spark, str(tmp_path)).collect()
+
+    assert sorted(found) == [
+        (n, 1, n - n % 2, n % 2 == 0) if n < 4 else (n, 0, n, True) for n, _, _ in sorted(rows)
+    ]
+
+
 def test_the_digests_of_a_known_document(spark, tmp_path):
     # The password is made up for the test.
     text = "Hello world token=0123456789abcdef0123456789abcdef"
@@ -140,8 +156,11 @@ def planted_dir(spark, tmp_path):
     rows += [(n, f"{prose(n, 80)} grobl") for n in range(200, 240)]
     rows += [(300, original), (301, original), (302, edited(original, 1, 2))]
     rows += [(310, f"first\n{passage}"), (311, f"{passage} {prose(502, 90)}"), (312, "again " * 40)]
-    # The password is made up for the test.
+    # The passwords are made up for the test.
     rows += [(320, "use password=madeup1234 here")]
+    template = f"{prose(503, 40)} password ="
+    rows += [(330, f"déjà vu {template} madeupAAA111;token : madeupCCC333 tail one")]
+    rows += [(331, f"{template} madeupBBB222 tail two")]
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     labels = spark.range(230).selectExpr("id AS doc_id", "int(id >= 200) AS toxic")
@@ -164,6 +183,8 @@ def test_each_stage_of_the_pipeline_takes_effect_and_only_its_result_stays(spark
         310: "first",
         311: prose(502, 90),
         320: "use [REDACTED] here",
+        330: "déjà vu tail one",
+        331: "tail two",
     }
     assert len(set(steps.glob("step-*")) - before) == 1
 

@@ -108,6 +108,22 @@ def test_pieces_cover_all_tokens_in_the_fewest_sequences(lengths, capacity):
     assert len(filled) == -(-sum(lengths) // capacity)
 
 
+@examples
+@given(st.lists(st.integers(1, 63), max_size=60))
+def test_documents_go_where_a_plain_greedy_packer_puts_them(lengths):
+    cost, sequences = AttentionCost(quadratic=0.25), [[] for _ in range(-(-sum(lengths) // 64))]
+    expected = []
+    for document in sorted(range(len(lengths)), key=lambda n: -lengths[n]):
+        length = lengths[document]
+        roomy = [n for n, held in enumerate(sequences) if sum(held) + length <= 64]
+        if roomy:
+            cheapest = min(roomy, key=lambda n: sum(map(cost, sequences[n])))
+            expected.append((document, 0, length, cheapest, sum(sequences[cheapest])))
+            sequences[cheapest].append(length)
+
+    assert list(assign_pieces(lengths, 64, cost))[: len(expected)] == expected
+
+
 def test_a_document_goes_to_the_cheapest_sequence_and_not_the_emptiest():
     def sequences(cost):
         return [piece.sequence for piece in sorted(assign_pieces([70, 40, 40, 10], 100, cost))]
