@@ -9,9 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.arrays import owners, run_bounds, text_slices
+from leadloom.llm.arrays import run_bounds, text_slices
 from leadloom.llm.frames import pack, text_function, unpack, whole_text
-from leadloom.llm.words import folded_letters
+from leadloom.llm.words import count_values, letter_windows
 
 UNDETERMINED = "und"
 
@@ -32,32 +32,37 @@ class CharacterGrams:
     longest: int = 3
     bits: int = 17
 
-    def of(self, texts: pa.Array) -> np.ndarray:
-        """One number per n-gram of the texts: its text's number shifted left, plus its bucket."""
-        letters, bounds = folded_letters(texts)
-        kept = letters != 0
-        kept[1:] |= letters[:-1] != 0
-        kept[bounds[:-1]] = True
-        dtype = np.uint32 if len(texts) << self.bits <= 1 << 32 else np.uint64
-        letters, rows = letters[kept] + np.uint32(1), owners(bounds, dtype)[kept] << self.bits
-        state, entries = np.zeros(len(letters), np.uint32), []
-        for extra in range(min(self.longest, len(letters))):
-            count = len(letters) - extra
-            state = (state[:count] + letters[extra:]) * _MULTIPLIER
-            state ^= state >> 15
-            buckets = (state * _MULTIPLIER) >> (32 - self.bits)
-            entries.append((rows[:count] | buckets)[rows[:count] == rows[extra:]])
-        return np.concatenate(entries)
+    def of(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Window by window, one number per n-gram: its text's shifted left, plus its bucket."""
+        dtype = np.uint32 if len(texts) << self.bits <= 1 << 32 else np.int64
+        letters, rows = np.zeros(0, np.uint32), np.zeros(0, dtype)
+        for window in letter_windows(texts, context=1):
+            kept = np.ones(len(window.letters), bool)
+            kept[1:] = (window.letters[1:] | window.letters[:-1] | np.diff(window.rows)) != 0
+            kept[: window.own.start] = kept[window.own.stop :] = False
+            # An n-gram counts where it ends, so the last letters of the window before come along.
+            carried = min(len(letters), self.longest - 1)
+            letters = np.append(letters[len(letters) - carried :], window.letters[kept] + 1)
+            new_rows = window.rows[kept].astype(dtype, copy=False) << self.bits
+            rows = np.append(rows[len(rows) - carried :], new_rows)
+            state, entries = np.zeros(len(letters), np.uint32), [rows[:0]]
+            for extra in range(min(self.longest, len(letters))):
+                count = len(letters) - extra
+                state = (state[:count] + letters[extra:]) * _MULTIPLIER
+                state ^= state >> 15
+                buckets = (state * _MULTIPLIER) >> (32 - self.bits)
+                is_new = rows[:count] == rows[extra:]
+                is_new[: max(0, carried - extra)] = False
+                entries.append((rows[:count] | buckets)[is_new])
+            yield np.concatenate(entries)
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sparse matrix of counts: where each text's entries start, their buckets and values.
 
         Every text has an entry, if only for its one space.
         """
-        entries = np.sort(self.of(texts))
-        runs = run_bounds(entries)
-        entries = entries[runs[:-1]].astype(np.int64)
-        return run_bounds(entries >> self.bits)[:-1], entries % (1 << self.bits), np.diff(runs)
+        entries, counts = count_values(self.of(texts))
+        return run_bounds(entries >> self.bits)[:-1], entries % (1 << self.bits), counts
 
 
 @dataclass(frozen=True)
@@ -101,9 +106,9 @@ def _count_grams(labelled: DataFrame, features: CharacterGrams) -> DataFrame:
                     yield from drain(tallies)
                 tally = tallies.setdefault(language, np.zeros(1 + size, np.int64))
                 for some in text_slices([batch.filter(pc.equal(batch["lang"], language))]):
-                    buckets = (features.of(some["text"]) & (size - 1)).astype(np.int64)
                     tally[0] += some.num_rows
-                    tally[1:] += np.bincount(buckets, minlength=size)
+                    for entries in features.of(some["text"]):
+                        tally[1:] += np.bincount(entries & (size - 1), minlength=size)
         yield from drain(tallies)
 
     partial = labelled.mapInArrow(count, "lang string, bucket long, count long")
@@ -149,7 +154,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text is looked at, and nothing is shuffled. A text that is null or has no letter gets
     ``und`` and 0, as do all texts if the model knows no language. Ties go to the smallest name.
-    Every row is answered, whatever its id.
+    A long text is read whole, in windows of bounded size. Every row is answered, a repeated one
+    too, whatever its id, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     predict = text_function(lambda texts: shared.value.predict(texts), "name string, score double")

@@ -5,7 +5,10 @@ the dot product of theirs. The model can so learn that an insult and the mention
 toxic together though harmless apart, which no sum of single weights can express.
 """
 
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,41 +16,38 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.arrays import bounds_of, flat_values, list_array, owners, ranges
-from leadloom.llm.frames import id_and_text, pack, text_function, unpack, whole_text
-from leadloom.llm.words import find_runs, folded_letters, hash_spans
+from leadloom.llm.arrays import bounds_of, flat_values, list_array
+from leadloom.llm.factorization import (
+    Descent,
+    Machine,
+    SparseRows,
+    descend,
+    first_factors,
+    probability,
+)
+from leadloom.llm.frames import (
+    freeing_shuffles,
+    id_and_text,
+    in_turn,
+    pack,
+    text_function,
+    unpack,
+    whole_text,
+)
+from leadloom.llm.terms import TERM_BITS, count_terms
 from leadloom.operators.ordered import keep_first
-from leadloom.workspace import materialize, temporary_steps
+from leadloom.workspace import materialize, supersede, temporary_steps
 
-# The beginnings of words that count as terms too, so that inflected forms share what is learned.
-STEM_LENGTHS = (4, 5, 6)
-
-# All terms are hashed into a space of so many bits, which bounds the model for any vocabulary.
-_TERM_BITS = 20
-_ROWS_AT_ONCE = 512
-
-
-def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text's number and the hash of every word and word stem, ignoring case."""
-    letters, bounds = folded_letters(texts)
-    starts, ends, word_bounds = find_runs(letters != 0, bounds)
-    data, word_rows = letters.astype("<u2").view(np.uint8), owners(word_bounds)
-    rows, hashes = [word_rows], [hash_spans(data, 2 * starts, 2 * ends)]
-    for length in STEM_LENGTHS:
-        longer = np.flatnonzero(ends - starts > length)
-        rows.append(word_rows[longer])
-        hashes.append(hash_spans(data, 2 * starts[longer], 2 * (starts[longer] + length)))
-    return np.concatenate(rows), (np.concatenate(hashes) >> (64 - _TERM_BITS)).view(np.int64)
-
-
-def _count_terms(
-    rows: np.ndarray, terms: np.ndarray, texts: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct terms, how often, up to 255, it has them, and the texts' bounds."""
-    uses, counts = np.unique(rows << _TERM_BITS | terms, return_counts=True)
-    bounds = np.searchsorted(uses, np.arange(texts + 1) << _TERM_BITS)
-    distinct = (uses & (1 << _TERM_BITS) - 1).astype(np.int32)
-    return distinct, np.minimum(counts, 255).astype(np.int16), bounds
+# The arrays of a shard, which is stored as one row with the bytes of each.
+_SHARD = {
+    "terms": np.int32,
+    "columns": np.int32,
+    "counts": np.int32,
+    "bounds": np.int64,
+    "toxic": np.float32,
+}
+# The bias is mixed like the weight of one more term, which every example has.
+_BIAS = 1 << TERM_BITS
 
 
 def _saturate(counts: np.ndarray, dtype: type) -> np.ndarray:
@@ -56,147 +56,43 @@ def _saturate(counts: np.ndarray, dtype: type) -> np.ndarray:
     return 4 * values / (values + 3)
 
 
-@dataclass(frozen=True)
-class SparseRows:
-    """A matrix of texts by terms that holds, row by row, only the ``values`` that are not zero."""
-
-    columns: np.ndarray
-    values: np.ndarray
-    bounds: np.ndarray
-
-    def take(self, rows: np.ndarray) -> "SparseRows":
-        """The matrix of just these rows."""
-        lengths = self.bounds[rows + 1] - self.bounds[rows]
-        places = ranges(self.bounds[rows], lengths)
-        columns = self.columns[places].astype(np.intp)
-        return SparseRows(columns, self.values[places], bounds_of(lengths))
-
-    def only(self, wanted: np.ndarray) -> "SparseRows":
-        """The matrix with zeros in all but the ``wanted`` columns."""
-        places = np.flatnonzero(wanted.take(self.columns))
-        bounds = np.searchsorted(places, self.bounds)
-        return SparseRows(self.columns[places], self.values[places], bounds)
-
-    def squared(self) -> "SparseRows":
-        """The matrix of each value's square."""
-        return SparseRows(self.columns, np.square(self.values), self.bounds)
-
-    def row_sums(self, by_column: np.ndarray) -> np.ndarray:
-        """The matrix times a vector."""
-        products = by_column.take(self.columns) * self.values
-        filled = np.flatnonzero(np.diff(self.bounds))
-        sums = np.zeros(len(self.bounds) - 1, products.dtype)
-        sums[filled] = np.add.reduceat(products, self.bounds[filled])
-        return sums
-
-    def column_sums(self, by_row: np.ndarray, width: int) -> np.ndarray:
-        """A vector times the matrix, which has ``width`` columns."""
-        products = np.repeat(by_row, np.diff(self.bounds)) * self.values
-        sums = np.zeros(width, products.dtype)
-        np.add.at(sums, self.columns, products)
-        return sums
-
-
-def _probability(margin: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(margin / 2)) / 2
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashed ``terms``, each with a weight and a row of factors. Those of all others are zero."""
+    """A ``machine`` over these hashed ``terms``, in rising order. All others count for nothing."""
 
     terms: np.ndarray
-    bias: np.ndarray
-    weights: np.ndarray
-    factors: np.ndarray
-
-    def in_use(self) -> np.ndarray:
-        """Whether each term has a weight or a factor that is not zero."""
-        return (self.weights != 0) | (self.factors != 0).any(axis=1)
-
-    def margin(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
-        """The rows' log odds and their sums of each factor. All pairs are summed in linear time."""
-        sums = np.array([rows.row_sums(factor) for factor in self.factors.T])
-        squares = rows.squared().row_sums(np.square(self.factors).sum(axis=1))
-        pairs = (np.square(sums).sum(axis=0) - squares) / 2
-        return self.bias + rows.row_sums(self.weights) + pairs, sums
-
-    def gradients(self, rows: SparseRows, toxic: np.ndarray) -> list[np.ndarray]:
-        """The slopes of the rows' mean logistic loss by the bias, the weights and the factors."""
-        (margins, sums), width = self.margin(rows.only(self.in_use())), len(self.terms)
-        errors = (_probability(margins) - toxic) / len(toxic)
-        pulls = np.array([rows.column_sums(errors * some, width) for some in sums]).T
-        pulls -= self.factors * rows.squared().column_sums(errors, width)[:, None]
-        return [errors.sum().reshape(1, 1), rows.column_sums(errors, width)[:, None], pulls]
+    machine: Machine
+
+    @cached_property
+    def _is_known(self) -> np.ndarray:
+        return np.bincount(self.terms, minlength=1 << TERM_BITS) > 0
+
+    def over(self, terms: np.ndarray) -> Machine:
+        """The machine with a column for each of these terms instead of for its own."""
+        parameters = np.zeros((len(self.machine.parameters), len(terms)), np.float32)
+        known = self._is_known[terms]
+        parameters[:, known] = self.machine.parameters[:, self.terms.searchsorted(terms[known])]
+        return Machine(self.machine.bias, parameters)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        rows, hashes = hashed_terms(texts)
-        places = pc.index_in(hashes, pa.array(self.terms)).fill_null(-1).to_numpy()
-        weighted = places >= 0
-        columns, counts, bounds = _count_terms(rows[weighted], places[weighted], len(texts))
-        margins, _ = self.margin(SparseRows(columns, _saturate(counts, np.float64), bounds))
-        return _probability(margins)
+        terms, counts, bounds = count_terms(texts, self._is_known)
+        rows = SparseRows(self.terms.searchsorted(terms), _saturate(counts, np.float64), bounds)
+        return probability(self.machine.margin(rows)[0])
 
 
 @dataclass(frozen=True)
-class Training:
-    """How the machine is fitted. Six bytes are collected per distinct term of each example."""
+class Training(Descent):
+    """How the machine is fitted, on at most ``max_examples`` labelled documents.
+
+    A task holds one shard: about ``shard_examples`` of them, or ``shard_terms`` of their terms.
+    """
 
     max_examples: int = 20_000
     rank: int = 8
-    steps: int = 800
-    learning_rate: float = 0.1
-    weight_penalty: float = 0.1
-    factor_penalty: float = 1.0
-    seed: int = 0
-
-
-def _descend(
-    terms: np.ndarray, rows: SparseRows, toxic: np.ndarray, training: Training
-) -> ToxicityModel:
-    """Minimise the logistic loss by Adam on mini-batches, with lasso penalties.
-
-    The penalties push the weight and the factors of a useless term to zero. Otherwise their noise
-    would add up in long texts, and over pairs with the square of the length.
-    """
-    random = np.random.default_rng(training.seed)
-    prior = (toxic.sum() + 0.1) / (len(toxic) + 1)
-    model = ToxicityModel(
-        terms,
-        np.full(1, np.log(prior / (1 - prior)), np.float32),
-        np.zeros(len(terms), np.float32),
-        random.normal(0, 0.01, (len(terms), training.rank)).astype(np.float32, order="F"),
-    )
-    if len(set(toxic)) < 2:
-        model.factors[:] = 0
-        return model
-
-    # Chance correlations with the label grow with the root of a term's frequency.
-    frequencies = np.bincount(rows.columns, minlength=len(terms)).astype(np.float32)
-    noise = np.sqrt(frequencies)[:, None] / len(toxic)
-    parts = [model.bias[:, None], model.weights[:, None], model.factors]
-    rates = np.array([1, 1, 0.2], np.float32) * training.learning_rate
-    penalties = [0, training.weight_penalty * noise, training.factor_penalty * noise]
-    means, variances = [np.zeros_like(part) for part in parts], [0.0] * len(parts)
-    for step in range(1, training.steps + 1):
-        batch = random.choice(len(toxic), min(len(toxic), _ROWS_AT_ONCE), replace=False)
-        gradients = model.gradients(rows.take(batch), toxic[batch])
-        progress = step / training.steps
-        for number, (part, gradient) in enumerate(zip(parts, gradients)):
-            means[number] *= 0.9
-            means[number] += 0.1 * gradient
-            square = np.square(gradient).mean(axis=1, keepdims=True)
-            variances[number] = 0.99 * variances[number] + 0.01 * square
-            spread = np.sqrt(variances[number] / (1 - 0.99**step)) + 1e-8
-            stride = rates[number] * min(1, 4 * (1 - progress)) / spread
-            part -= stride * means[number]
-            # Penalties set in gradually, as factors near zero have no gradient to resist them.
-            shrink = stride * penalties[number] * min(1, 4 * progress) ** 2
-            sizes = np.linalg.norm(part, axis=1, keepdims=True) + 1e-12
-            part *= np.maximum(0, 1 - shrink / sizes)
-    used = model.in_use()
-    return ToxicityModel(terms[used], model.bias, model.weights[used], model.factors[used])
+    rounds: int = 6
+    shard_examples: int = 4000
+    shard_terms: int = 3_000_000
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -213,6 +109,94 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return keep_first(texts.join(F.broadcast(chosen), "doc_id"), ["doc_id"], ["text"])
 
 
+def _pack_shard(examples: pa.Table) -> pa.Table:
+    examples = examples.sort_by("doc_id")
+    hashes, is_seen = flat_values(examples["hashes"]), np.zeros(1 << TERM_BITS, bool)
+    is_seen[hashes] = True
+    arrays = {
+        "terms": np.flatnonzero(is_seen),
+        "columns": (np.cumsum(is_seen, dtype=np.int32) - 1)[hashes],
+        "counts": flat_values(examples["counts"]),
+        "bounds": bounds_of(pc.list_value_length(examples["hashes"]).to_numpy()),
+        "toxic": examples["toxic"].to_numpy(),
+    }
+    return pa.table({name: [arrays[name].astype(kind).tobytes()] for name, kind in _SHARD.items()})
+
+
+def _unpack_shards(
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[tuple[np.ndarray, SparseRows, np.ndarray]]:
+    """Each shard's terms, its examples with a column for each of those, and their labels."""
+    for shard in (row for batch in batches for row in zip(*batch.columns)):
+        arrays = [np.frombuffer(raw.as_buffer(), kind) for raw, kind in zip(shard, _SHARD.values())]
+        terms, columns, counts, bounds, toxic = arrays
+        yield terms, SparseRows(columns, _saturate(counts, np.float32), bounds), toxic
+
+
+def _store_shards(examples: DataFrame, training: Training) -> DataFrame:
+    """The examples' terms, dealt by a hash of their ids, with one row for each shard."""
+
+    def count(texts: pa.Array) -> list[pa.Array]:
+        hashes, counts, bounds = count_terms(texts)
+        return [list_array(hashes, bounds), list_array(counts.astype(np.int32), bounds)]
+
+    texts = materialize(examples)
+    row = text_function(count, "hashes array<int>, counts array<int>")("text").alias("row")
+    counted = texts.select("doc_id", "toxic", row).select("doc_id", "toxic", "row.*")
+    counted = supersede(texts, counted.withColumn("size", F.size("hashes")))
+    rows, terms = counted.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    shards = math.ceil(max(1, rows / training.shard_examples, terms / training.shard_terms))
+    # The examples were chosen for their low xxhash64, so it takes another hash to spread them.
+    dealt = in_turn(counted.withColumn("shard", F.pmod(F.hash("doc_id"), shards)), "shard")
+    schema = ", ".join(f"{name} binary" for name in _SHARD)
+    return supersede(counted, dealt.applyInArrow(_pack_shard, schema))
+
+
+def _frequencies(shards: DataFrame) -> tuple[np.ndarray, int]:
+    """How many examples have each hashed term, and how many are toxic."""
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for terms, rows, toxic in _unpack_shards(batches):
+            counts = np.append(np.bincount(rows.columns), [len(toxic), np.count_nonzero(toxic)])
+            yield pa.record_batch({"term": np.append(terms, [_BIAS, _BIAS + 1]), "count": counts})
+
+    summed = shards.mapInArrow(tally, "term long, count long").groupBy("term")
+    table = summed.agg(F.sum("count").alias("count")).toArrow()
+    counts = np.bincount(table["term"].to_numpy(), table["count"].to_numpy(), _BIAS + 2)
+    return counts[:-1], int(counts[-1])
+
+
+def _improve(
+    model: ToxicityModel, shards: DataFrame, frequencies: np.ndarray, training: Training, turn: int
+) -> ToxicityModel:
+    """Let every shard descend from the model, and mix their results (McDonald et al., 2010).
+
+    A shard has a say on a term in proportion to its examples that have the term, so a rare one is
+    not watered down by the shards that never saw it. At most one row per hash is collected.
+    """
+    shared = shards.sparkSession.sparkContext.broadcast(model)
+    names = [f"parameter{number}" for number in range(1 + training.rank)]
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for terms, rows, toxic in _unpack_shards(batches):
+            start = shared.value.over(terms)
+            if turn == 0:
+                start.parameters[1:] = first_factors(terms, training.rank)
+            fitted = descend(start, rows, toxic, training, turn)
+            used = np.flatnonzero(fitted.parameters.any(axis=0))
+            votes = fitted.parameters[:, used] * np.bincount(rows.columns)[used]
+            votes = np.column_stack([votes, np.eye(len(names), 1) * fitted.bias * len(toxic)])
+            yield pa.record_batch([np.append(terms[used], _BIAS), *votes], ["term", *names])
+
+    partial = shards.mapInArrow(fit, ", ".join(["term long", *(f"{n} double" for n in names)]))
+    sums = [F.sum(name).cast("float").alias(name) for name in names]
+    table = partial.groupBy("term").agg(*sums).toArrow().sort_by("term")
+    shared.destroy()
+    terms = table["term"].to_numpy()
+    mixed = np.array([table[name].to_numpy() / frequencies[terms] for name in names], np.float32)
+    return ToxicityModel(terms[:-1], Machine(float(mixed[0, -1]), mixed[:, :-1]))
+
+
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
@@ -220,36 +204,28 @@ def fit_toxicity_model(
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null labels, null ids and labels without a
     document are ignored. A document counts once, as toxic if any of its labels says so. Without
-    both kinds of label, the model gives all texts the same score: 0.1 if there are no labels.
-    Every term of every example is fitted, however rare it is.
-    """
+    both kinds of label, the model gives all texts the same score: 0.1 if a table is empty.
 
-    def count(texts: pa.Array) -> list[pa.Array]:
-        hashes, counts, bounds = _count_terms(*hashed_terms(texts), len(texts))
-        return [list_array(hashes, bounds), list_array(counts, bounds)]
-
-    with temporary_steps(docs.sparkSession):
-        examples = materialize(_examples(docs, labels, training.max_examples))
-        row = text_function(count, "hashes array<int>, counts array<short>")("text")
-        counted = examples.select("doc_id", "toxic", row.alias("row"))
-        table = counted.select("doc_id", "toxic", "row.*").toArrow().sort_by("doc_id")
-    hashes = flat_values(table["hashes"])
-    is_seen = np.zeros(1 << _TERM_BITS, bool)
-    is_seen[hashes] = True
-    rows = SparseRows(
-        (np.cumsum(is_seen, dtype=np.int32) - 1)[hashes],
-        _saturate(flat_values(table["counts"]), np.float32),
-        bounds_of(pc.list_value_length(table["hashes"]).to_numpy()),
-    )
-    toxic = table["toxic"].to_numpy().astype(np.float32)
-    return _descend(np.flatnonzero(is_seen), rows, toxic, training)
+    Every term of every example is fitted, however rare it is. The examples stay on the executors,
+    and what is collected does not grow with their number or length.
+    """
+    with temporary_steps(docs.sparkSession), freeing_shuffles(docs.sparkSession):
+        shards = _store_shards(_examples(docs, labels, training.max_examples), training)
+        frequencies, toxic = _frequencies(shards)
+        prior = (toxic + 0.1) / (frequencies[_BIAS] + 1)
+        blank = Machine(math.log(prior / (1 - prior)), np.zeros((1 + training.rank, 0), np.float32))
+        model = ToxicityModel(np.zeros(0, np.int64), blank)
+        for turn in range(training.rounds if 0 < toxic < frequencies[_BIAS] else 0):
+            model = _improve(model, shards, frequencies, training, turn)
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole text's ``toxicity``, from 0 to 1, without a shuffle.
 
     Only the text is looked at. A null or empty one has no terms and gets the model's base score.
-    Every row is answered, whatever its id.
+    A long text is read whole, in windows of bounded size. Every row is answered, a repeated one
+    too, whatever its id, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = text_function(lambda texts: [shared.value.score(texts)], "value double")

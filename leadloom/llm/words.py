@@ -2,6 +2,7 @@
 
 import sys
 import unicodedata
+from collections.abc import Iterable, Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from leadloom.llm.arrays import bounds_of
+from leadloom.llm.arrays import bounds_of, owners
 
 # The multipliers of the SplitMix64 generator, and its increment.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -17,6 +18,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 64
+_WINDOW_LETTERS = 1_100_000
 
 
 class Words(NamedTuple):
@@ -90,11 +92,40 @@ def _folding() -> np.ndarray:
     return table
 
 
-def folded_letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' lower-case code points and their bounds, with 0 for what is no part of a word.
+class LetterWindow(NamedTuple):
+    """Lower-case code points with 0 for what is no part of a word, and the text of each.
+
+    Every letter lies in the ``own`` part of exactly one window. The rest is there as context.
+    """
+
+    letters: np.ndarray
+    rows: np.ndarray
+    own: slice
+
+
+def letter_windows(texts: pa.Array, context: int) -> Iterator[LetterWindow]:
+    """All the texts' letters in windows of bounded size that overlap by ``context`` on each side.
 
     Each text starts and ends with a 0, so that its outer words look like all others.
     """
-    padded = [f" {text} " for text in texts.to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    return _folding().take(points), bounds_of([len(text) for text in padded])
+    plain = texts.to_pylist()
+    joined, bounds = f" {'  '.join(plain)} ", bounds_of([len(text) + 2 for text in plain])
+    del plain
+    for start in range(0, bounds[-1], _WINDOW_LETTERS):
+        first = max(0, start - context)
+        stretch = joined[first : start + _WINDOW_LETTERS + context]
+        letters = _folding().take(np.frombuffer(stretch.encode("utf-32-le"), "<u4"))
+        rows = owners(np.clip(bounds - first, 0, len(letters)), np.uint32)
+        yield LetterWindow(letters, rows, slice(start - first, start - first + _WINDOW_LETTERS))
+
+
+def count_values(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of all the arrays in rising order, and how often each occurs."""
+    values, counts = np.zeros((2, 0), np.int64)
+    for part in parts:
+        more_values, more_counts = np.unique(part, return_counts=True)
+        if len(values):
+            more_values, places = np.unique(np.append(values, more_values), return_inverse=True)
+            more_counts = np.bincount(places, np.append(counts, more_counts))
+        values, counts = more_values.astype(np.int64), more_counts.astype(np.int64)
+    return values, counts

@@ -1,29 +1,35 @@
 """Toxicity and language identification, judged on held-out texts."""
 
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
+from itertools import combinations
 from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
+from leadloom.llm import words
+from leadloom.llm.factorization import Machine, SparseRows, probability
 from leadloom.llm.language_id import CharacterGrams, fit_language_model, with_language
+from leadloom.llm.terms import count_terms
 from leadloom.llm.toxicity import Training, fit_toxicity_model, with_toxicity
 from tests.llm.corpus import documents, odd_documents, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
-QUICK = Training(steps=400)
+QUICK = Training(rounds=4)
 
 # Three invented languages, by their syllables.
 SYLLABLES = {"aa": "th er on an ing", "bb": "sch ei ung ä er", "cc": "ция ов на er"}
 
 
-def babble(rng, language, words):
+def babble(rng, language, count):
     syllables = SYLLABLES[language].split()
-    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(words))
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(count))
 
 
 def labelled_remarks(count):
@@ -38,6 +44,89 @@ def labelled_remarks(count):
         yield doc_id, text, int(harsh == about_group)
 
 
+@pytest.fixture
+def small_machine():
+    """Random rows, dense and sparse, their labels, and a machine of rank three."""
+    draw = np.random.default_rng(0)
+    dense = draw.random((6, 9)) * (draw.random((6, 9)) < 0.6) * (np.arange(6) != 2)[:, None]
+    rows, columns = np.nonzero(dense)
+    sparse = SparseRows(columns, dense[rows, columns], np.searchsorted(rows, np.arange(7)))
+    return dense, sparse, draw.integers(0, 2, 6), Machine(0.3, draw.normal(size=(4, 9)))
+
+
+def test_the_margin_is_the_sum_over_all_terms_and_all_pairs(small_machine):
+    dense, sparse, _, machine = small_machine
+    weights, factors = machine.parameters[0], machine.parameters[1:].T
+    pairs = sum(
+        factors[i] @ factors[j] * dense[:, i] * dense[:, j] for i, j in combinations(range(9), 2)
+    )
+
+    assert machine.margin(sparse)[0] == pytest.approx(0.3 + dense @ weights + pairs)
+
+
+def test_the_gradients_are_those_of_finite_differences(small_machine):
+    _, sparse, labels, machine = small_machine
+
+    def loss(bias_step, steps):
+        margins, _ = Machine(0.3 + bias_step, machine.parameters + steps).margin(sparse)
+        return -np.log(probability(np.where(labels, margins, -margins))).sum()
+
+    nudges = 1e-6 * np.eye(36).reshape(36, 4, 9)
+    bias_slope, slopes = machine.gradients(sparse, labels)
+
+    assert bias_slope == pytest.approx((loss(1e-6, 0) - loss(-1e-6, 0)) / 2e-6)
+    expected = [(loss(0, nudge) - loss(0, -nudge)) / 2e-6 for nudge in nudges]
+    assert slopes.ravel() == pytest.approx(expected, abs=1e-6)
+
+
+def terms_of(text):
+    terms, counts, _ = count_terms(pa.array([text]))
+    return dict(zip(terms.tolist(), counts.tolist()))
+
+
+def test_terms_are_found_within_runs_and_are_neither_capped_nor_cut_to_16_bits():
+    assert terms_of("笨蛋").keys() <= terms_of("他今天说你是一个大笨蛋然后走了").keys()
+    assert terms_of("grobl").keys() <= terms_of("the" * 20 + "GROBL" + "ing" * 9).keys()
+    assert list(terms_of("ha " * 70_000).values()) == [70_000]
+    assert terms_of("\U00024e00").keys().isdisjoint(terms_of("\u4e00"))
+
+
+@pytest.mark.parametrize("count", [count_terms, CharacterGrams().count], ids=["terms", "grams"])
+@pytest.mark.parametrize("window", [1, 7, 64])
+def test_windows_of_any_size_give_the_same_counts(monkeypatch, count, window):
+    texts = ["", "a", "x" * 32, "y" * 33 + "z" * 70, "ab" + "1" * 150 + "cd", "世界你好" * 30 + " ok"]
+    batch = pa.array([*texts, babble(random.Random(0), "bb", 60), ""])
+    whole = count(batch)
+    monkeypatch.setattr(words, "_WINDOW_LETTERS", window)
+
+    assert all(map(np.array_equal, count(batch), whole))
+
+
+@pytest.mark.parametrize("count", [count_terms, CharacterGrams().count], ids=["terms", "grams"])
+def test_a_text_of_50_megabytes_is_read_to_its_end_in_little_more_than_its_own_memory(count):
+    text = pa.array(["then on " * 6_250_000 + "grobl"])
+    tracemalloc.start()
+    found = count(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert len(found[1]) == len(count(pa.array(["then on " * 2 + "grobl"]))[1])
+    assert peak < 200 << 20
+
+
+def test_what_a_fit_collects_does_not_grow_with_the_examples(spark, monkeypatch):
+    sizes, collect = [], DataFrame.toArrow
+    monkeypatch.setattr(DataFrame, "toArrow", lambda rows: sizes.append(collect(rows)) or sizes[-1])
+    rng = random.Random(4)
+    rows = [(n, babble(rng, "aa", 400) + " grobl" * (n % 2)) for n in range(1000)]
+    labels = spark.range(1000).selectExpr("id AS doc_id", "id % 2 AS toxic")
+
+    fit_toxicity_model(documents(spark, rows), labels, Training(rounds=1, shard_terms=100_000))
+
+    distinct_terms = len(terms_of(" ".join(text for _, text in rows)))
+    assert max(table.nbytes for table in sizes) < 50 * distinct_terms
+
+
 def test_pairs_of_terms_are_learned_that_single_weights_cannot_express(spark):
     rows = list(labelled_remarks(1600))
     docs = documents(spark, [row[:2] for row in rows])
@@ -48,6 +137,7 @@ def test_pairs_of_terms_are_learned_that_single_weights_cannot_express(spark):
         return np.mean((fit_toxicity_model(docs, labels, training).score(unseen) > 0.5) == truth)
 
     assert accuracy(QUICK) > 0.97
+    assert accuracy(replace(QUICK, shard_examples=400)) > 0.97
     assert accuracy(replace(QUICK, factor_penalty=1e6)) < 0.6
 
 
@@ -73,11 +163,11 @@ def test_inflected_insults_are_caught_anywhere_and_odd_rows_get_scores(spark):
 def test_each_of_thousands_of_rare_insults_is_learned(spark):
     rng = random.Random(3)
     # Random letters stand for 3,000 made-up insults, followed by as many harmless words.
-    words = ["".join(rng.choices(ascii_lowercase, k=8)) for _ in range(6000)]
-    rows = [(n, f"{babble(rng, 'aa', 8)} {word}") for n, word in enumerate(words * 3)]
+    rare = ["".join(rng.choices(ascii_lowercase, k=8)) for _ in range(6000)]
+    rows = [(n, f"{babble(rng, 'aa', 8)} {word}") for n, word in enumerate(rare * 3)]
     labels = spark.range(len(rows)).selectExpr("id AS doc_id", "int(id % 6000 < 3000) AS toxic")
     model = fit_toxicity_model(documents(spark, rows), labels)
-    scores = model.score(pa.array([f"{word} {babble(rng, 'aa', 8)}" for word in words]))
+    scores = model.score(pa.array([f"{word} {babble(rng, 'aa', 8)}" for word in rare]))
 
     assert scores[:3000].min() > 0.5 > scores[3000:].max()
 
