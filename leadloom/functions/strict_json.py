@@ -1,6 +1,8 @@
 """Reading and writing JSON more strictly than Spark does by default."""
 
+import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from leadloom.functions.columns import ColumnOrName
 from leadloom.functions.finite import count_non_finite, first_non_finite
 
 _NO_LIMIT = str(2**31 - 1)
-_STRICT = {
+STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxNestingDepth": _NO_LIMIT,
@@ -27,9 +29,7 @@ _STRICT = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
-# The limits that no option lifts: a variant holds 128 MiB, which a text of under 16 MiB cannot
-# fill, and a member's name has at most 50,000 characters.
-_SURELY_FITS = 16 << 20
+# Two limits that no option lifts: a variant holds 128 MiB, and a member's name so many characters.
 _LONGEST_NAME = 50_000
 
 
@@ -75,45 +75,84 @@ def _from_outline(value: Column, kind: DataType) -> Column:
     return _from_variant(value, kind)
 
 
-def parse_whole(text: ColumnOrName, schema: str, name: Column | None = None) -> Column:
-    """Parse text that is, as a whole, one JSON list or object of this shape; otherwise null.
+def _read_wrapped(text: ColumnOrName, before: str, after: str, *fields: StructField) -> Column:
+    """Read the text as part of an object, in which its own ``checksum`` follows it."""
+    closing = F.format_string(after + ',"checksum":%d}', F.xxhash64(text))
+    wrapper = StructType([*fields, StructField("checksum", LongType())])
+    return F.from_json(F.concat(F.lit(before), text, closing), wrapper, STRICT_OPTIONS)
+
+
+def _in_list(text: ColumnOrName) -> Column:
+    return _read_wrapped(text, '{"skipped":[', "]")
+
+
+def _as_member(text: ColumnOrName, kind: DataType) -> Column:
+    """The text's ``value`` as far as it fits the type, and a ``misfit`` if any of it does not."""
+    fields = StructField("value", kind), StructField("misfit", StringType())
+    return _read_wrapped(text, '{"value":', "", *fields)
 
-    A member of the wrong type becomes null without spoiling its neighbours, and only what JSON
-    wrote as an integer is a ``bigint``. Lists may have any length. Text that goes beyond a limit
-    of the parser, as with a single entry of 128 MiB, fails the job with its ``name``.
+
+def is_json(text: ColumnOrName) -> Column:
+    """Whether the text is, as a whole, one JSON value of any kind.
 
     Spark's parser stops after the first value and overlooks what trails it. So the text is read
     once inside a list and once as a member, each time followed by its own checksum. Nothing but a
     single whole value is valid in both places.
     """
-    kind, checksum = DataType.fromDDL(schema), F.xxhash64(text)
+    readings = _in_list(text), _read_wrapped(text, '{"skipped":', "")
+    return reduce(operator.and_, [read.checksum.eqNullSafe(F.xxhash64(text)) for read in readings])
+
 
-    def read(before: str, after: str, *fields: StructField) -> Column:
-        closing = F.format_string(after + ',"checksum":%d}', checksum)
-        wrapper = StructType([*fields, StructField("checksum", LongType())])
-        return F.from_json(F.concat(F.lit(before), text, closing), wrapper, _STRICT)
+def _overflows(text: ColumnOrName, kind: DataType, held: Column) -> Column:
+    """Whether the text has a part of the right shape that is missing from the ``held`` outline.
+
+    This reading keeps nothing in variants, so it can fail on a part's shape but not on its size.
+    """
+    if isinstance(kind, ArrayType):
+        entries = _as_member(text, DataType.fromDDL("array<struct<unread string>>")).value
+        return held.isNull() & F.forall(entries, lambda entry: entry.isNotNull())
+    plain = {True: ArrayType(StringType()), False: StringType()}
+    shape = [StructField(f.name, plain[isinstance(f.dataType, ArrayType)]) for f in kind]
+
+    def lacks_any(members: Column) -> Column:
+        return reduce(operator.or_, [members[n].isNotNull() & held[n].isNull() for n in kind.names])
+
+    return F.exists(F.array(_as_member(text, StructType(shape)).value), lacks_any)
+
+
+def _has_long_name(text: ColumnOrName, kind: DataType) -> Column:
+    """Whether the text, between brackets of the right kind, has a name that the parser refuses."""
+    opening, closing = "[]" if isinstance(kind, ArrayType) else "{}"
+    bare = F.btrim(text, F.lit(" \t\r\n"))
+    long_name = F.lit(rf'[{{,]\s*+"[^"]{{{_LONGEST_NAME},}}+"\s*:')
+    return bare.startswith(opening) & bare.endswith(closing) & F.rlike(text, long_name)
+
+
+def parse_whole(text: ColumnOrName, schema: str, name: Column | None = None) -> Column:
+    """Parse text that :func:`is_json`, and an object or a list of objects; otherwise null.
+
+    A member of the wrong type becomes null without spoiling its neighbours, and only what JSON
+    wrote as an integer is a ``bigint``. Lists may have any length, and the wrong shape gives null
+    at any size. Only text of the right shape that goes beyond a limit of the parser, as with a
+    single entry of 128 MiB, fails the job with its ``name``.
+    """
+    kind, checksum = DataType.fromDDL(schema), F.xxhash64(text)
 
     def typed(parsed: Column) -> Column:
-        is_json = parsed.listed.checksum == checksum
-        size = F.octet_length(text)
-        too_large = (size > _SURELY_FITS) & is_json & parsed.member.misfit.isNotNull()
-        long_name = F.lit(rf'[{{,]\s*+"[^"]{{{_LONGEST_NAME},}}+"\s*:')
-        too_long = is_json.isNull() & (size > _LONGEST_NAME) & F.rlike(text, long_name)
+        is_listed, member = parsed.listed.checksum == checksum, parsed.member
+        too_large = member.misfit.isNotNull() & is_json(text) & _overflows(text, kind, member.value)
+        too_long = is_listed.isNull() & _has_long_name(text, kind)
         complaint = F.concat_ws(
             " ", F.lit("Beyond the limits of the JSON parser:"), F.lit(name).cast("string")
         )
         change = _from_variant if isinstance(kind, ArrayType) else _from_outline
         return F.when(too_large | too_long, F.raise_error(complaint)).when(
-            is_json & (parsed.member.checksum == checksum),
-            _map_parts(parsed.member.value, kind, change),
+            is_listed & (member.checksum == checksum), _map_parts(member.value, kind, change)
         )
 
-    fields = StructField("value", _outline(kind)), StructField("misfit", StringType())
-    readings = F.struct(
-        read('{"skipped":[', "]").alias("listed"), read('{"value":', "", *fields).alias("member")
-    )
+    listed, member = _in_list(text).alias("listed"), _as_member(text, _outline(kind))
     # The one-entry array gives the readings a name, so that they are made once and used often.
-    return F.get(F.transform(F.array(readings), typed), 0)
+    return F.get(F.transform(F.array(F.struct(listed, member.alias("member"))), typed), 0)
 
 
 def json_integer(value: ColumnOrName) -> Column:

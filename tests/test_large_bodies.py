@@ -1,13 +1,22 @@
-"""Valid downloads are loaded whatever their size, or fail loudly. All bodies are made up."""
+"""A body is loaded or set aside by its shape and never by its size. All bodies are made up."""
+
+import json
 
 import pytest
 
-from leadloom.sources import scrapes
+from leadloom.jobs import all_jobs
+from leadloom.plans import streams
+from leadloom.sources import inbox, scrapes
+from leadloom.sources.outputs import read_published
+from tests.support import write_tables
 
 
 def responses(spark, kind: str, body: str):
     return spark.range(41, 42, numPartitions=1).selectExpr(
-        "id AS response_id", f"'{kind}' AS kind", "'big.json' AS url", f"{body} AS body"
+        *[f"id AS {name}" for name in ("response_id", "fetch_id", "page_no")],
+        f"'{kind}' AS kind",
+        "'big.json' AS url",
+        f"{body} AS body",
     )
 
 
@@ -50,3 +59,69 @@ def test_an_integer_gives_its_digits_however_many(spark):
     [lead] = scrapes.listed_leads(lists).collect()
 
     assert (lead.company_id, lead.job_title) == (digits, f": {digits},")
+
+
+def test_an_entry_beyond_the_limit_matters_only_in_a_body_of_the_right_shape(spark):
+    huge = f"""'{{"numbers":[' || {repeated("1e0,", 10_500_000)} || '1]}}'"""
+
+    nested = scrapes.parse_lead_lists(responses(spark, "leads", f"'[[' || {huge} || ']]'"))
+    assert nested.where("content IS NULL").count() == 1
+    page = responses(spark, "inbox", f"""'{{"elements":[' || {huge} || ']}}'""")
+    with pytest.raises(Exception, match="limits of the JSON parser: response 41"):
+        inbox.parse_inbox_pages(page)
+
+
+@pytest.fixture(scope="module", params=[1000, 17 << 20], ids=["1 KB", "17 MiB"])
+def misshapen_dir(request, tmp_path_factory):
+    """Of each kind, a good body, one of valid JSON in the wrong shape, and another good one."""
+    filler = "x" * request.param
+    links = [f"https://files.example/{number}/result.json" for number in range(3)]
+    page = {"paging": {"total": 3}, "elements": [{"snapshotData": [{"FROM": "Ana"}]}]}
+    bodies = {
+        "leads": [[{"profileSlug": "ana"}], {"error": filler}, [{"profileSlug": "bo"}]],
+        "result": [[{"fullName": "Ana"}], {"error": filler}, [{"fullName": "Bo"}]],
+        "inbox": [page, {"paging": {"total": 3}, "elements": {"error": filler}}, page],
+        "contacts": [{"next": links[1], "results": [{"id": 5}]}, [filler], {"results": [{}]}],
+    }
+    saved = [
+        {"response_id": 10 * turn + n, "fetch_id": turn, "page_no": n, "url": links[n]}
+        | {"kind": kind, "body": json.dumps(body)}
+        for turn, kind in enumerate(bodies)
+        for n, body in enumerate(bodies[kind])
+    ]
+    exchanges = [({"items": [{"profile_key": "ana"}]}, {"items": filler}), ([filler], [filler])]
+    calls = [
+        {"call_id": n, "action": "create", "status": 400}
+        | {"request_body": json.dumps(request), "response_body": json.dumps(answer)}
+        for n, (request, answer) in enumerate(exchanges)
+    ]
+    runs = [{"run_id": n, "log_text": link} for n, link in enumerate(links)]
+    folder = tmp_path_factory.mktemp("misshapen")
+    return write_tables(folder, saved_responses=saved, scrape_runs=runs, host_calls=calls)
+
+
+@pytest.mark.parametrize(
+    ("job", "loaded", "quarantine", "set_aside"),
+    [
+        ("lead_list_ingest", {"slug": ["ana", "bo"]}, "lead_lists", {"page_no": [1]}),
+        ("scrape_result_ingest", {"run_id": [0, 2]}, "runs", {"cause": ["unreadable_body"]}),
+        ("inbox_page_ingest", {"page_no": [0, 2]}, "inbox_pages", {"page_no": [1]}),
+        ("contact_page_scan", {"row_id": [5]}, "listings", {"problem": ["unreadable_page"]}),
+        ("failed_write_recovery", {"outcome": ["resend"]}, "requests", {"call_id": [1]}),
+    ],
+)
+def test_the_wrong_shape_is_set_aside_and_the_rest_loads(
+    spark, misshapen_dir, tmp_path, job, loaded, quarantine, set_aside
+):
+    def values(rows, wanted):
+        return {name: sorted(value for (value,) in rows.select(name).collect()) for name in wanted}
+
+    assert values(all_jobs()[job](spark, misshapen_dir, str(tmp_path)), loaded) == loaded
+    stored = read_published(spark, f"{tmp_path}/quarantine/{quarantine}")
+    assert values(stored, set_aside) == set_aside
+
+
+def test_a_stream_gets_past_a_file_of_the_wrong_shape(spark, misshapen_dir):
+    ledger = streams.stream_result_ingest(spark, misshapen_dir).orderBy("url")
+
+    assert ledger.select("readable", "records").collect() == [(True, 1), (False, 0), (True, 1)]
