@@ -7,6 +7,7 @@ counted from 0. Ids and positions count only as JSON integers, and keys and reas
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.json_parts import entry_texts
 from leadloom.functions.strict_json import json_string, parse_whole
 from leadloom.sources.responses import explode_objects, store_parsed
 
@@ -53,9 +54,9 @@ def parse_answers(calls: DataFrame) -> DataFrame:
 def parse_writes(calls: DataFrame) -> DataFrame:
     """Each create and update request with its ``rows``, and their JSON texts as ``items``.
 
-    The ``request_body`` is kept only if it is not readable.
+    Numbers stay as they were written. The ``request_body`` is kept only if it is not readable.
     """
-    options = {"maxStringLen": str(2**31 - 1)}
+    items = F.when(F.isnotnull("request"), entry_texts("request_body", "items"))
     return store_parsed(
         calls.where("action IN ('create', 'update')")
         .withColumn("request", _parsed("request_body", f"items {_ROWS}"))
@@ -66,7 +67,7 @@ def parse_writes(calls: DataFrame) -> DataFrame:
             F.expr("IF(request IS NULL, request_body, NULL) AS request_body"),
             F.isnotnull("request").alias("is_readable"),
             _plain_rows(F.col("request.items")).alias("rows"),
-            F.from_json("request_body", "items array<string>", options)["items"].alias("items"),
+            items.alias("items"),
         )
     )
 
@@ -81,6 +82,13 @@ def sent_items(writes: DataFrame) -> DataFrame:
     )
 
 
+def requested_creates(calls: DataFrame) -> DataFrame:
+    """One row for each create call and each ``profile_key`` that its request holds."""
+    rows = _plain_rows(_parsed("request_body", f"items {_ROWS}")["items"])
+    creates = calls.where("action = 'create'").select("call_id", rows.profile_key.alias("keys"))
+    return store_parsed(creates).selectExpr("call_id", "explode(array_distinct(keys)) profile_key")
+
+
 def confirmations(answers: DataFrame) -> DataFrame:
     """The answers that can tell of new ids: those to successful creates and listings."""
     return answers.where(f"action IN ('create', 'list') AND {IS_STORED}")
@@ -101,6 +109,11 @@ def sightings(answers: DataFrame) -> DataFrame:
     return confirmed_rows(answers).where("row_id IS NOT NULL AND profile_key <> ''")
 
 
+def read_sightings(calls: DataFrame) -> DataFrame:
+    """The :func:`sightings` of these calls. No other answers are parsed."""
+    return sightings(parse_answers(confirmations(calls)))
+
+
 def rejections(answers: DataFrame) -> DataFrame:
     """Each ``position`` of a call that its answer finds fault with, and the first ``reason``."""
     return (
