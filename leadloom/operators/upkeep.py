@@ -3,23 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.columns import or_zero
 from leadloom.operators.ordered import aggregate_with_list, keep_first
 from leadloom.operators.skew import find_hot_keys, lookup
-from leadloom.operators.upsert import KEY
+from leadloom.operators.upsert import KEY, key_index
 from leadloom.sources.host_calls import IS_REFUSED, IS_STORED
 
+_LABELS = "array_remove(transform(split(coalesce(tags, ''), ','), label -> trim(label)), '')"
+
 
 def _last_per(column: str, entries: DataFrame) -> DataFrame:
     return keep_first(entries, [column], [F.desc("call_id"), F.desc("position")])
 
 
+def unstored_host_rows(contacts: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The last sighting of each id that the host has shown and the contacts lack."""
+    return _last_per("row_id", sightings).join(contacts, "row_id", "left_anti")
+
+
 def learn_ids(contacts: DataFrame, sightings: DataFrame) -> DataFrame:
     """The ``row_id`` for keys whose row has none, with the ``id_source`` and call that showed it.
 
     Users retype rows at the host, so an id belongs to the key of its last sighting. An id that a
     row has already is never given again, and a key with several rows without an id gets none.
     """
-    free = _last_per("row_id", sightings).join(contacts, "row_id", "left_anti")
+    free = unstored_host_rows(contacts, sightings)
     waiting = contacts.where("row_id IS NULL").groupBy(KEY).count().where("count = 1")
     learned = _last_per(KEY, free).join(waiting, KEY, "left_semi")
     return learned.selectExpr(KEY, "row_id", "action AS id_source", "call_id")
@@ -86,17 +94,96 @@ def merge_proposals(contacts: DataFrame) -> DataFrame:
     Labels are the pieces of ``tags`` between commas. ``added_tags`` lists those that are new to
     the surviving row, and ``merged_row_ids`` the rows that it replaces.
     """
-    labels = "array_remove(transform(split(coalesce(tags, ''), ','), label -> trim(label)), '')"
     keyed = contacts.where(f"{KEY} <> ''")
     # Only ids and labels are gathered. The survivor's other values are fetched by its id.
-    labelled = keyed.selectExpr(KEY, "row_id", f"posexplode_outer({labels}) AS (nth, label)")
+    labelled = keyed.selectExpr(KEY, "row_id", f"posexplode_outer({_LABELS}) AS (nth, label)")
     figures = [F.expr("max(row_id) AS row_id"), F.expr("sort_array(collect_set(label)) AS _labels")]
     id_once, hot = F.expr("IF(nth > 0, NULL, row_id)"), find_hot_keys(keyed, [KEY])
     groups = aggregate_with_list(labelled, [KEY], figures, "_row_ids", id_once, ["row_id"], hot)
     groups = groups.where("size(_row_ids) > 1")
     proposed = {
         "tags": F.expr("nullif(array_join(_labels, ','), '')"),
-        "added_tags": F.expr(f"array_except(_labels, {labels})"),
+        "added_tags": F.expr(f"array_except(_labels, {_LABELS})"),
         "merged_row_ids": F.expr("array_remove(_row_ids, row_id)"),
     }
     return keyed.join(groups, [KEY, "row_id"]).withColumns(proposed).drop("_row_ids", "_labels")
+
+
+def merge_duplicates(contacts: DataFrame) -> DataFrame:
+    """All rows with the :func:`merge_proposals` applied, without gathering any key's ids.
+
+    A survivor has its new tags. A row that it replaces names it in ``merged_into``, which is null
+    for all others. Rows without an id may not exist at the host yet, and are left alone.
+    """
+    merges = (
+        contacts.where(f"{KEY} <> '' AND row_id IS NOT NULL")
+        .selectExpr(KEY, "row_id", f"explode_outer({_LABELS}) AS label")
+        .groupBy(KEY)
+        .agg(
+            F.expr("nullif(max(row_id), min(row_id)) AS _survivor"),
+            F.expr("nullif(array_join(sort_array(collect_set(label)), ','), '') AS _tags"),
+        )
+        .where("_survivor IS NOT NULL")
+    )
+    outcome = {
+        "tags": F.expr("IF(row_id = _survivor, _tags, tags)"),
+        "merged_into": F.expr("IF(row_id <> _survivor, _survivor, NULL)"),
+    }
+    return lookup(contacts, merges, [KEY]).withColumns(outcome).drop("_survivor", "_tags")
+
+
+def surplus_host_rows(contacts: DataFrame, sightings: DataFrame, creates: DataFrame) -> DataFrame:
+    """For keys with several new rows at the host, the ``keep_id`` and each ``delete_id``.
+
+    The id to keep was sighted last, so it is the one that :func:`learn_ids` takes. An id that the
+    contacts hold, or that users have retyped to another key, is never up for deletion.
+    """
+    ids = (
+        sightings.groupBy("row_id")
+        .agg(
+            F.expr(f"IF(min({KEY}) = max({KEY}), min({KEY}), NULL) AS {KEY}"),
+            F.expr("min(call_id) AS call_id"),
+            F.expr("max(struct(call_id, position)) AS last_seen"),
+        )
+        .where(F.isnotnull(KEY))
+        .join(contacts.where("row_id IS NOT NULL"), "row_id", "left_anti")
+    )
+    duplicated = (
+        ids.groupBy(KEY)
+        .agg(F.expr("max_by(row_id, last_seen) AS keep_id"), F.expr("count(*) AS host_rows"))
+        .where("host_rows > 1")
+        .join(creates.groupBy(KEY).count(), KEY, "left")
+    )
+    return (
+        lookup(ids, duplicated, [KEY], "inner")
+        .where("row_id <> keep_id")
+        .withColumns({"delete_id": F.col("row_id"), "create_calls": or_zero("count")})
+        .select(KEY, "keep_id", "delete_id", "host_rows", "call_id", "create_calls")
+    )
+
+
+def key_drift(contacts: DataFrame, sightings: DataFrame, synced_keys: DataFrame) -> DataFrame:
+    """The rows whose id the host last showed under another key than the stored one.
+
+    A sync of the ``synced_keys`` ``would_overwrite`` such a row with the wrong person's values if
+    it is the one that their updates go to. They belong in ``next_row_id``, if the host has one.
+    """
+    stored = contacts.where("row_id IS NOT NULL").select("row_id", KEY)
+    sighted = _last_per("row_id", sightings).selectExpr("row_id", f"{KEY} AS host_key", "call_id")
+    current = stored.join(sighted, "row_id", "full").withColumn(KEY, F.coalesce("host_key", KEY))
+    addresses = (
+        key_index(stored)
+        .join(synced_keys, KEY, "left_semi")
+        .withColumnRenamed("row_id", "updated_id")
+        .join(key_index(current).withColumnRenamed("row_id", "next_row_id"), KEY, "full")
+        .where(f"{KEY} <> ''")
+    )
+    drifted = stored.join(sighted, "row_id").where(f"NOT {KEY} <=> host_key")
+    return lookup(drifted, addresses, [KEY]).selectExpr(
+        "row_id",
+        f"{KEY} AS stored_key",
+        "host_key",
+        "call_id",
+        "row_id <=> updated_id AS would_overwrite",
+        "next_row_id",
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.operators.cleaning import drop_null_keys, require_columns
-from leadloom.operators.ordered import with_position
+from leadloom.operators.ordered import keep_first, with_position
 
 KEY = "profile_key"
 # The columns that people edit by hand in the maintained table.
@@ -54,6 +54,32 @@ def plan_changes(
     return with_actions(writable(source, key, protected), target, key)
 
 
+def plan_differences(
+    source: DataFrame, target: DataFrame, key: str = KEY, protected: Sequence[str] = PROTECTED
+) -> DataFrame:
+    """As :func:`plan_changes`, without the updates that would alter nothing.
+
+    An update lists its ``changed_columns``, in the source's order. Values compare exactly, lists
+    item by item, and null equals only null. A column that the target lacks is null there.
+    """
+    require_columns(target, [key, "row_id"], "The target")
+    values = writable(source, key, protected).drop("row_id")
+    compared = values.drop(key).columns
+    widened = drop_null_keys(target, key).unionByName(values.limit(0), allowMissingColumns=True)
+    stored = widened.select(key, "row_id", F.struct(*compared).alias("_old"))
+    names = [F.when(~F.col(name).eqNullSafe(F.col("_old")[name]), name) for name in compared]
+    return (
+        values.join(keep_first(stored, [key], [F.desc("row_id")]), key, "left")
+        .select(
+            F.expr("IF(_old IS NULL, 'create', 'update') AS action"),
+            "row_id",
+            F.when(F.isnotnull("_old"), F.array_compact(F.array(*names))).alias("changed_columns"),
+            *values.columns,
+        )
+        .where("action = 'create' OR size(changed_columns) > 0")
+    )
+
+
 def apply_changes(target: DataFrame, changes: DataFrame, key: str = KEY) -> DataFrame:
     """The next state of the target. Nothing is deleted.
 

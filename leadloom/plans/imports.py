@@ -17,7 +17,7 @@ from leadloom.operators.upsert import (
 )
 from leadloom.sources.outputs import publish, read_published
 from leadloom.sources.requests import read_request_items, write_requests
-from leadloom.sources.tables import read_checked, read_table
+from leadloom.sources.tables import read_checked, read_contacts, read_table
 from leadloom.workspace import materialize, output_folder, releases_steps
 
 _IMPORTED = ("full_name", "job_title", "company_name", "score")
@@ -49,9 +49,11 @@ def import_json_payloads(
     return payloads.select("import_id", KEY, "payload", "null_members")
 
 
-def _source_and_target(spark: SparkSession, data_dir: str, key: str) -> tuple[DataFrame, DataFrame]:
+def _source_and_target(
+    spark: SparkSession, data_dir: str, key: str, contacts_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     imports = read_checked(spark, data_dir, "contact_imports", [key])
-    contacts = read_checked(spark, data_dir, "contacts", [key, "row_id"])
+    contacts = read_contacts(spark, data_dir, contacts_dir, key)
     return cleaning.clean_records(imports, key, "import_id").drop("dropped_repeats"), contacts
 
 
@@ -67,11 +69,15 @@ def protected_upsert(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    contacts_dir: str | None = None,
     key: str = KEY,
     protected: Sequence[str] = PROTECTED,
 ) -> DataFrame:
-    """Merge the imports into the next ``contacts`` table, and return its main columns as stored."""
-    source, contacts = _source_and_target(spark, data_dir, key)
+    """Merge the imports into the next ``contacts`` table, and return its main columns as stored.
+
+    ``contacts_dir`` names a table that an earlier job stored, to continue from that.
+    """
+    source, contacts = _source_and_target(spark, data_dir, key, contacts_dir)
     merged = upsert(contacts, source, key, protected)
     stored = publish(merged, f"{output_folder(spark, output_dir)}/contacts")
     return stored.select("row_id", KEY, *_IMPORTED, "degree", "likes_company", "tags")

@@ -17,15 +17,16 @@ from leadloom.operators.upsert import (
     assign_batches,
     field_changes,
     plan_changes,
+    plan_differences,
     with_actions,
     writable,
 )
 from leadloom.plans.downloads import load_listed_leads, load_listed_rows, load_scraped_records
 from leadloom.sources import listings, scrapes
 from leadloom.sources.csv_files import read_csv, write_csv
-from leadloom.sources.outputs import publish, read_published
-from leadloom.sources.requests import write_requests
-from leadloom.sources.tables import read_checked, read_table, read_tables
+from leadloom.sources.outputs import publish
+from leadloom.sources.requests import read_request_items, write_requests
+from leadloom.sources.tables import read_contacts, read_table, read_tables
 from leadloom.workspace import materialize, output_folder, releases_steps, temporary_steps
 
 
@@ -73,6 +74,11 @@ def lead_history_dates(
     )
 
 
+def _widened(contacts: DataFrame, people: DataFrame) -> DataFrame:
+    """The contacts with all of the rollup's columns. A new source brings two more counts."""
+    return contacts.unionByName(people.limit(0), allowMissingColumns=True)
+
+
 def _export_and_queue(
     people: DataFrame, key: str, protected: Sequence[str], batch_size: int, output_dir: str
 ) -> DataFrame:
@@ -134,10 +140,7 @@ def engagement_sync(
     go to ``pending`` instead of being sent. Rerunning after a stop is safe.
     """
     output_dir = output_folder(spark, output_dir)
-    if contacts_dir:
-        contacts = read_published(spark, contacts_dir)
-    else:
-        contacts = read_checked(spark, data_dir, "contacts", [key, "row_id"])
+    contacts = read_contacts(spark, data_dir, contacts_dir, key)
     people = engagement_rollup(spark, data_dir, sources=sources, leave_out=leave_out)
     require_columns(people, [key], "The rollup")
     if key != KEY:
@@ -145,9 +148,42 @@ def engagement_sync(
 
     planned = with_actions(people, contacts, key)
     changes = _export_and_queue(planned, key, protected, batch_size, output_dir)
-    # A source that the table has not seen before brings two new count columns.
-    widened = contacts.unionByName(people.limit(0), allowMissingColumns=True)
-    return publish(apply_changes(widened, changes, key), f"{output_dir}/contacts")
+    merged = apply_changes(_widened(contacts, people), changes, key)
+    return publish(merged, f"{output_dir}/contacts")
+
+
+def changed_only_sync(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    contacts_dir: str | None = None,
+    sources: Sequence[str] = SOURCES,
+    protected: Sequence[str] = PROTECTED,
+    batch_size: int = BATCH_SIZE,
+    leave_out: Sequence[str] = (),
+) -> DataFrame:
+    """Sync only the people whose values differ from the stored ones, to spare the host's limits.
+
+    Writes the ``requests`` and returns their items as read back, with the ``changed_columns``.
+    Differing rows without an id go to ``pending``. The next ``contacts`` has just the queued items
+    applied, so a run that continues from it repeats none of them: send them before that run.
+    """
+    output_dir = output_folder(spark, output_dir)
+    contacts = read_contacts(spark, data_dir, contacts_dir)
+    people = engagement_rollup(spark, data_dir, sources=sources, leave_out=leave_out)
+    members = writable(people, KEY, protected)
+    with temporary_steps(spark) as keep:
+        changes = materialize(plan_differences(normalize_missing(people), contacts, KEY, protected))
+        publish(changes.where(IS_PENDING).drop("action", "row_id"), f"{output_dir}/pending")
+        sent = changes.where(f"NOT ({IS_PENDING})")
+        batches = assign_batches(sent, [KEY], batch_size)
+        write_requests(batches, members.columns, f"{output_dir}/requests")
+        publish(apply_changes(_widened(contacts, people), sent), f"{output_dir}/contacts")
+        reasons = keep(sent.select(KEY, "changed_columns"))
+    items = read_request_items(spark, f"{output_dir}/requests", members.schema).join(reasons, KEY)
+    address = "action", "batch_no", "position", "row_id"
+    return items.select(*address, "changed_columns", *members.columns)
 
 
 def engagement_sync_from_responses(

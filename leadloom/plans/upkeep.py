@@ -1,24 +1,24 @@
 """What follows a sync: learning the host's ids, repairing failed writes, merging duplicates."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadloom.operators import upkeep
 from leadloom.operators.cleaning import normalize_missing
+from leadloom.operators.records import keyed_records
 from leadloom.operators.rollup import roll_up
 from leadloom.operators.skew import lookup
 from leadloom.operators.upsert import BATCH_SIZE, KEY, assign_batches, upsert
 from leadloom.sources import host_calls
-from leadloom.sources.outputs import publish, read_published
-from leadloom.sources.requests import ACTION_FOLDERS, bodies_of_items, write_outbox
-from leadloom.sources.tables import read_checked, read_table, read_tables
+from leadloom.sources.outputs import publish
+from leadloom.sources.requests import write_items
+from leadloom.sources.tables import read_contacts, read_table, read_tables
 from leadloom.workspace import materialize, output_folder, releases_steps
 
 
 def _synced_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     engagements, leads = read_tables(spark, data_dir, "engagements", "leads")
     people = normalize_missing(roll_up(engagements, leads, split_busy=True))
-    return materialize(upsert(read_checked(spark, data_dir, "contacts", [KEY, "row_id"]), people))
+    return materialize(upsert(read_contacts(spark, data_dir), people))
 
 
 @releases_steps
@@ -37,7 +37,7 @@ def contact_id_backfill(
     """
     output_dir = output_folder(spark, output_dir)
     if contacts_dir:
-        contacts = read_published(spark, contacts_dir)
+        contacts = read_contacts(spark, data_dir, contacts_dir)
     else:
         contacts = _synced_contacts(spark, data_dir)
     calls = host_calls.confirmations(read_table(spark, data_dir, "host_calls"))
@@ -82,11 +82,55 @@ def failed_write_recovery(
     publish(explained, f"{output_dir}/quarantine/items")
 
     batches = assign_batches(outcomes.where("outcome = 'resend'"), ["call_id", KEY], batch_size)
-    bodies = {a: bodies_of_items(batches.where(F.col("action") == a)) for a in ACTION_FOLDERS}
-    write_outbox(bodies, f"{output_dir}/requests")
+    write_items(batches, f"{output_dir}/requests")
     return outcomes.drop("item")
 
 
-def duplicate_contact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_contact_merge(
+    spark: SparkSession, data_dir: str, *, contacts_dir: str | None = None
+) -> DataFrame:
     """For each key that the contacts hold several times, one row to keep, with the tags of all."""
-    return upkeep.merge_proposals(read_table(spark, data_dir, "contacts"))
+    return upkeep.merge_proposals(read_contacts(spark, data_dir, contacts_dir))
+
+
+def apply_contact_merges(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    contacts_dir: str | None = None,
+) -> DataFrame:
+    """Store the next ``contacts`` with one row for each key that had several, and all their tags.
+
+    The rows that go are listed in ``merged_rows``, for deletion at the table's host.
+    """
+    output_dir = output_folder(spark, output_dir)
+    merged = upkeep.merge_duplicates(read_contacts(spark, data_dir, contacts_dir))
+    replaced = merged.where("merged_into IS NOT NULL").select("row_id", KEY, "merged_into")
+    publish(replaced, f"{output_dir}/merged_rows")
+    survivors = merged.where("merged_into IS NULL").drop("merged_into")
+    return publish(survivors, f"{output_dir}/contacts")
+
+
+def host_duplicate_rows(
+    spark: SparkSession, data_dir: str, *, contacts_dir: str | None = None
+) -> DataFrame:
+    """The keys that resent creates gave several ids at the host: which to keep, which to delete."""
+    calls = read_table(spark, data_dir, "host_calls")
+    return upkeep.surplus_host_rows(
+        read_contacts(spark, data_dir, contacts_dir),
+        host_calls.read_sightings(calls),
+        host_calls.requested_creates(calls),
+    )
+
+
+def host_key_drift(
+    spark: SparkSession, data_dir: str, *, contacts_dir: str | None = None
+) -> DataFrame:
+    """The contacts whose key users retyped at the host, where an update would hit someone else."""
+    engagements, calls = read_tables(spark, data_dir, "engagements", "host_calls")
+    return upkeep.key_drift(
+        read_contacts(spark, data_dir, contacts_dir),
+        host_calls.read_sightings(calls),
+        keyed_records(engagements).select(KEY).distinct(),
+    )

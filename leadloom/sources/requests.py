@@ -46,6 +46,12 @@ def write_outbox(bodies: Mapping[str, DataFrame], location: str) -> None:
             lines.write.text(f"{folder}/{name}")
 
 
+def write_items(batches: DataFrame, location: str) -> None:
+    """Replace the outbox with these batches, in which each ``item`` is JSON text already."""
+    bodies = {a: bodies_of_items(batches.where(F.col("action") == a)) for a in ACTION_FOLDERS}
+    write_outbox(bodies, location)
+
+
 def write_requests(batches: DataFrame, members: Sequence[str], location: str) -> None:
     """Replace the outbox with these batches. Updates add ``id``; one without an id is refused."""
     refusal = F.raise_error(F.lit("An update needs the id of its row"))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from leadloom.operators.cleaning import require_columns
+from leadloom.operators.upsert import KEY
 from leadloom.sources.filesystem import is_file
+from leadloom.sources.outputs import read_published
 from leadloom.sources.schemas import TABLES
 
 
@@ -36,6 +38,17 @@ def read_checked(
     return spark.read.schema(StructType(declared.fields + added)).parquet(path)
 
 
+def read_contacts(
+    spark: SparkSession, data_dir: str, contacts_dir: str | None = None, key: str = KEY
+) -> DataFrame:
+    """The contacts as a job last stored them in ``contacts_dir``, or else those of ``data_dir``."""
+    if not contacts_dir:
+        return read_checked(spark, data_dir, "contacts", [key, "row_id"])
+    contacts = read_published(spark, contacts_dir)
+    require_columns(contacts, [key, "row_id"], "Table contacts")
+    return contacts
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ import json
 from leadloom.operators.upkeep import merge_proposals
 from leadloom.plans import sync, upkeep
 from leadloom.sources.outputs import read_published
+from leadloom.sources.requests import read_request_bodies
 from leadloom.sources.tables import read_table
 from tests import brute_force
 from tests.support import sent_bodies, url, write_tables
@@ -79,3 +80,41 @@ def test_with_the_merge_proposals_applied_nothing_is_left_to_propose(spark, awkw
     merged = untouched.union(proposals.select(contacts.columns))
 
     assert not proposals.isEmpty() and merge_proposals(merged).isEmpty()
+
+
+def test_numbers_are_resent_as_they_were_written_and_on_one_line(spark, tmp_path):
+    # The request is made up for the test.
+    numbers = "[0.12345678901234567890123,1e400,-0.0,1.50,1E+2,true,null]"
+    item = rf'{{"profile_key":"n1 \"7\"\t\\","":"s","nested":{{"n":{numbers}}}}}'
+    body = '\n{"items": [\n' + item.replace(",", ",\r\n\t") + "]}"
+    calls = [{"call_id": 1, "action": "create", "status": 429, "request_body": body}]
+
+    upkeep.failed_write_recovery(spark, write_tables(tmp_path, host_calls=calls), str(tmp_path))
+
+    queued = read_request_bodies(spark, f"{tmp_path}/requests").collect()
+    assert queued == [("create", 0, f'{{"items":[{item}]}}')]
+
+
+def test_duplicates_and_drift_at_the_host_in_a_worked_example(spark, tmp_path):
+    # The host's answers are made up for the test.
+    listings = [
+        [entry(20, "ana"), entry(21, "ana"), entry(22, "ana"), entry(2, "typo"), entry(3, "other")],
+        [entry(22, "cy"), entry(20, "ana"), entry(2, "bo"), entry(1, "ana"), entry(4, "typed")],
+    ]
+    keys = ["ana", "bo", "cy", None]
+    data_dir = write_tables(
+        tmp_path,
+        contacts=[{"row_id": n, "profile_key": key} for n, key in enumerate(keys, 1)],
+        engagements=[{"source": "company", "profile_url": url("cy")}],
+        host_calls=[
+            {"call_id": n, "action": "list", "status": 200}
+            | {"response_body": json.dumps({"results": rows})}
+            for n, rows in enumerate(listings)
+        ],
+    )
+
+    assert upkeep.host_duplicate_rows(spark, data_dir).collect() == [("ana", 20, 21, 2, 0, 0)]
+    assert sorted(upkeep.host_key_drift(spark, data_dir).collect()) == [
+        (3, "cy", "other", 0, True, 22),
+        (4, None, "typed", 1, False, None),
+    ]
