@@ -6,14 +6,18 @@ jobs that need a snapshot's files together do not offer it.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.operators.upsert import KEY, PROTECTED
-from leadloom.sources.tables import read_checked, read_table, read_tables, stream_table
+from leadloom.operators.upsert import PROTECTED
+from leadloom.plans import imports, upkeep
+from leadloom.sources.filesystem import qualified
+from leadloom.sources.outputs import Output
+from leadloom.sources.tables import read_contacts, read_table, read_tables, stream_table
 from leadloom.streaming import decisions, engagement, messages
 from leadloom.streaming.downloads import ResultLoader
-from leadloom.streaming.sync import sync_snapshots
+from leadloom.streaming.sync import SnapshotSync
 from leadloom.workspace import output_folder
 
 
@@ -22,17 +26,59 @@ def incremental_sync(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    contacts_dir: str | None = None,
     protected: Sequence[str] = PROTECTED,
+    from_snapshot: int | None = None,
+    to_snapshot: int | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep ``contacts`` current as scrape snapshots arrive, in whatever order and however often."""
-    return sync_snapshots(
-        stream_table(spark, data_dir, "engagements", files_per_batch),
-        read_table(spark, data_dir, "leads"),
-        read_checked(spark, data_dir, "contacts", [KEY, "row_id"]),
-        output_folder(spark, output_dir),
-        protected,
-    )
+    """Keep ``contacts`` current as scrape snapshots arrive, in whatever order and however often.
+
+    Every run reads the table afresh and stores the next one. ``contacts_dir`` names a table that
+    holds the earlier runs, usually this job's own ``contacts`` as other jobs have left it; only new
+    snapshots are applied to that. Without it, all are laid over the contacts in ``data_dir``.
+
+    Snapshots outside ``from_snapshot`` and ``to_snapshot`` are held back for a run that wants them.
+    """
+    leads = read_table(spark, data_dir, "leads")
+    snapshots = stream_table(spark, data_dir, "engagements", files_per_batch)
+    sync = SnapshotSync(snapshots, leads, output_folder(spark, output_dir), protected)
+    is_own = bool(contacts_dir) and qualified(spark, contacts_dir) == qualified(spark, sync.table)
+    if is_own and not Output(spark, sync.table).versions():
+        contacts_dir = None
+
+    contacts = read_contacts(spark, data_dir, contacts_dir)
+    sync.catch_up(from_snapshot, to_snapshot)
+    if contacts_dir and is_own and sync.is_applied():
+        return contacts
+    return sync.apply(contacts, only_new=bool(contacts_dir))
+
+
+def stream_sync_with_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    upkeep_after: int = 6,
+    protected: Sequence[str] = PROTECTED,
+) -> DataFrame:
+    """Sync snapshots into ``contacts`` while imports, learned ids and tag merges change it too.
+
+    The stream pauses after snapshot ``upkeep_after`` for those three jobs, and goes on with the
+    table that they leave. They run once for each such number, so a rerun only adds new snapshots.
+    """
+    output_dir = output_folder(spark, output_dir)
+    folders, table = (data_dir, output_dir), f"{output_dir}/contacts"
+    sync = partial(incremental_sync, spark, *folders, contacts_dir=table, protected=protected)
+
+    sync(to_snapshot=upkeep_after)
+    upkeeps = Output(spark, f"{output_dir}/upkeeps")
+    if upkeep_after not in upkeeps.versions():
+        with upkeeps.new_version(upkeep_after):
+            imports.protected_upsert(spark, *folders, contacts_dir=table, protected=protected)
+            upkeep.contact_id_backfill(spark, *folders, contacts_dir=table)
+            upkeep.apply_contact_merges(spark, *folders, contacts_dir=table)
+    return sync(from_snapshot=upkeep_after + 1)
 
 
 def stream_result_ingest(

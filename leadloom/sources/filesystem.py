@@ -14,6 +14,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return files.isFile(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether there is a folder, as opposed to a file or nothing."""
+    files, path = _resolve(spark, location)
+    return files.isDirectory(path)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, and its folder if need be."""
     files, path = _resolve(spark, location)

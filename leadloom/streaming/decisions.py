@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadloom.functions.times import days, seconds_between
 from leadloom.operators.decisions import latest_decisions, route
 from leadloom.operators.records import timed_records
 from leadloom.operators.skew import find_hot_keys, salted_join
+from leadloom.streaming.history import History
 from leadloom.streaming.runner import first_arrivals, for_each_batch
 from leadloom.streaming.table import BatchTable
 from leadloom.workspace import materialize
@@ -14,7 +16,7 @@ from leadloom.workspace import materialize
 _ROUTES = """profile_key string, decision_id bigint, decided_at timestamp_ntz, status string,
     reason string, route string, decisions bigint"""
 _EVENTS = """is_decision boolean, id bigint, profile_key string, source string, at timestamp_ntz,
-    period bigint"""
+    period bigint, batch_id bigint"""
 _PAIRS = """decision_id bigint, record_id bigint, profile_key string, source string,
     delay_seconds bigint"""
 
@@ -70,7 +72,7 @@ def pair_outreach_with_engagement(
     are stored by periods as long as the window instead, and a batch reads only the nearby ones.
     """
     spark = engagements.sparkSession
-    events = BatchTable(spark, f"{output_dir}/events", _EVENTS, sorted_by=["period", "id"])
+    events = History(spark, f"{output_dir}/events", StructType.fromDDL(_EVENTS), "period")
     pairs = BatchTable(spark, f"{output_dir}/pairs", _PAIRS)
 
     def paired(records: DataFrame, outreach: DataFrame) -> DataFrame:
@@ -80,10 +82,11 @@ def pair_outreach_with_engagement(
         arrived = materialize(batch.distinct())
         # The calendar bounds the number of periods.
         nearby = arrived.selectExpr("explode(sequence(period - 1, period + 1))")
-        touched = nearby.distinct().collect()
-        earlier = events.read(before=batch_id).where(F.col("period").isin([p for (p,) in touched]))
-        events.add(arrived.join(earlier, ["is_decision", "id"], "left_anti"), batch_id)
-        new = events.contribution(batch_id)
+        stored = events.read(period for (period,) in nearby.distinct().collect())
+        # A batch that was replayed has added its events twice.
+        earlier = stored.where(F.col("batch_id") < batch_id).drop("batch_id").distinct()
+        new = materialize(arrived.join(earlier, ["is_decision", "id"], "left_anti"))
+        events.add(new.withColumn("batch_id", F.expr(f"{batch_id}L")).hint("rebalance", "period"))
         found = paired(new, new.unionByName(earlier))
         pairs.add(found.union(paired(earlier, new)) if batch_id else found, batch_id)
 

@@ -19,7 +19,10 @@ _STATE_DEFAULTS = {
 
 
 def for_each_batch(
-    stream: DataFrame, output_dir: str, handle: Callable[[DataFrame, int], None]
+    stream: DataFrame,
+    output_dir: str,
+    handle: Callable[[DataFrame, int], None],
+    progress: str = "progress",
 ) -> None:
     """Pass each batch of new or changed rows to ``handle``, which may see the last one twice.
 
@@ -34,8 +37,9 @@ def for_each_batch(
     spark = stream.sparkSession
     defaults = {k: v for k, v in _STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
+    checkpoint = f"{output_dir}/{progress}"
     with session_settings(spark, defaults):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{output_dir}/progress")
+        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

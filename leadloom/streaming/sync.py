@@ -11,7 +11,8 @@ from leadloom.operators.records import keyed_records
 from leadloom.operators.rollup import attach_leads, summarize_leads, summarize_records
 from leadloom.operators.skew import find_hot_keys, lookup
 from leadloom.operators.upsert import KEY, PROTECTED, upsert, writable
-from leadloom.sources.outputs import Output, publish, read_published
+from leadloom.sources.outputs import Output, publish
+from leadloom.streaming.history import History
 from leadloom.streaming.runner import for_each_batch
 from leadloom.streaming.table import BatchTable
 
@@ -19,69 +20,110 @@ _SCRAPE = [KEY, "snapshot_no"]
 
 
 def _newest_records(batch: DataFrame) -> DataFrame:
-    """Each person's records of their newest snapshot in the batch, every record once."""
-    # A file that landed twice brings its ids twice. Only then must whole records be compared.
-    if not batch.groupBy("record_id").count().where("count > 1").isEmpty():
-        batch = keep_first(batch, ["record_id"], [F.desc("snapshot_no")])
+    """Each person's records of their newest snapshot in the batch."""
     newest = batch.groupBy(KEY).agg(F.expr("max(snapshot_no) AS snapshot_no"))
     return lookup(batch, newest, _SCRAPE, "left_semi")
 
 
 def _newest_changes(changes: DataFrame) -> DataFrame:
-    return keep_first(changes, [KEY], [F.desc("snapshot_no"), F.desc("batch_id")])
+    return keep_first(changes, [KEY], [F.desc("snapshot_no"), F.desc("turn")])
 
 
-def sync_snapshots(
-    snapshots: DataFrame,
-    leads: DataFrame,
-    contacts: DataFrame,
-    output_dir: str,
-    protected: Sequence[str] = PROTECTED,
-) -> DataFrame:
-    """Sync a stream of snapshots into ``contacts`` and return the resulting table.
+def _name_of(folder: str) -> str:
+    return folder.rpartition("/")[2]
+
+
+class SnapshotSync:
+    """Rolls up a stream of snapshots batch by batch, and applies the result to a contacts table.
 
     Values are replaced, never added up, so each person ends with those of their newest snapshot,
-    which makes late and replayed snapshots harmless. The records behind those values are kept, so
-    a snapshot may land in parts: a later part completes the people that it has more records of.
+    which makes late and replayed snapshots harmless. The ``records`` behind those values are kept,
+    so a snapshot may land in parts: a later part completes the people that it has more records of.
 
-    The table is stored as its ``start``, written once, and the ``changes`` that each batch brings.
-    Later runs continue from those, and have to protect the same columns.
+    A batch stores only the ``changes`` of its own people. The whole ``table`` is written once per
+    run, from the contacts as they then stand. All runs have to protect the same columns.
     """
-    spark, records = snapshots.sparkSession, keyed_records(snapshots)
-    lead_summary = summarize_leads(leads)
 
-    def rolled_up(some: DataFrame, batch_id: int) -> DataFrame:
-        busy = None if some.isStreaming else find_hot_keys(some, [KEY])
+    def __init__(
+        self,
+        snapshots: DataFrame,
+        leads: DataFrame,
+        output_dir: str,
+        protected: Sequence[str] = PROTECTED,
+    ):
+        spark = snapshots.sparkSession
+        self.table = f"{output_dir}/contacts"
+        self._output_dir, self._protected = output_dir, protected
+        self._stream, self._leads = keyed_records(snapshots), summarize_leads(leads)
+        stamped = self._stream.withColumn("attempt", F.lit("")).schema
+        self._records = History(spark, f"{output_dir}/records", stamped, "snapshot_no")
+        changed = self._rolled_up(self._stream, 0).schema
+        self._changes = BatchTable(spark, f"{output_dir}/changes", changed, _newest_changes)
+        self._attempts = Output(spark, f"{output_dir}/changes/attempts")
+        self._applied = Output(spark, f"{output_dir}/changes/applied")
+
+    def catch_up(self, first: int | None = None, last: int | None = None) -> None:
+        """Take in what has landed of the snapshots from ``first`` to ``last``.
+
+        Each range keeps its own progress, as a file may also hold snapshots outside it. Records
+        that another range has brought already are known by their ids, and change nothing.
+        """
+        stream, progress = self._stream, "progress"
+        if first is not None:
+            stream, progress = stream.where(f"snapshot_no >= {first:d}"), f"{progress}-from-{first}"
+        if last is not None:
+            stream, progress = stream.where(f"snapshot_no <= {last:d}"), f"{progress}-to-{last}"
+        self._leads.persist()
+        try:
+            for_each_batch(stream, self._output_dir, lambda batch, _: self._take(batch), progress)
+        finally:
+            self._leads.unpersist()
+
+    def is_applied(self) -> bool:
+        """Whether a stored table holds all the changes so far."""
+        return self._changes.last_batch() < self._applied_turns()
+
+    def apply(self, contacts: DataFrame, only_new: bool) -> DataFrame:
+        """Store and return the contacts with each person's newest values.
+
+        With ``only_new``, people are left alone whose values an earlier run has applied, so that
+        what other jobs wrote to their rows since then stays.
+        """
+        turns, changes = self._changes.last_batch() + 1, self._changes.read()
+        if only_new:
+            changes = changes.where(F.col("turn") >= self._applied_turns())
+        values = changes.drop("snapshot_no", "turn")
+        with self._applied.new_version(turns):
+            return publish(upsert(contacts, values, KEY, self._protected), self.table)
+
+    def _applied_turns(self) -> int:
+        return max(self._applied.versions(), default=0)
+
+    def _rolled_up(self, records: DataFrame, turn: int) -> DataFrame:
+        busy = None if records.isStreaming else find_hot_keys(records, [KEY])
         stamp = F.expr("max(snapshot_no) AS snapshot_no")
-        people = summarize_records(some, extra=[stamp], busy=busy)
-        rollup = normalize_missing(attach_leads(people, lead_summary).drop("lead_rows"))
-        return writable(rollup, KEY, protected).withColumn("batch_id", F.expr(f"{batch_id}L"))
-
-    schema = rolled_up(records, 0).schema
-    changes = BatchTable(spark, f"{output_dir}/contacts/changes", schema, _newest_changes)
-    applied = BatchTable(spark, f"{output_dir}/records", records.schema)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            applied.add(_newest_records(batch), batch_id)
-            complete = applied.contribution(batch_id)
-        else:
-            # There is one number per scrape. Files of other snapshots are skipped unread.
-            numbers = [number for (number,) in batch.select("snapshot_no").distinct().collect()]
-            earlier = applied.read(before=batch_id).where(F.col("snapshot_no").isin(numbers))
-            applied.add(_newest_records(batch).join(earlier, "record_id", "left_anti"), batch_id)
-            new = applied.contribution(batch_id)
-            continued = new.select(_SCRAPE).distinct()
-            complete = new.union(lookup(earlier, continued, _SCRAPE, "left_semi"))
-        changes.add(rolled_up(complete, batch_id), batch_id)
-
-    start = f"{output_dir}/contacts/start"
-    if not Output(spark, start).versions():
-        publish(contacts, start)
-    lead_summary.persist()
-    try:
-        for_each_batch(records, output_dir, apply)
-    finally:
-        lead_summary.unpersist()
-    newest = changes.read().drop("snapshot_no", "batch_id")
-    return upsert(read_published(spark, start, contacts.schema), newest, KEY, protected)
+        people = summarize_records(records, extra=[stamp], busy=busy)
+        rollup = normalize_missing(attach_leads(people, self._leads).drop("lead_rows"))
+        return writable(rollup, KEY, self._protected).withColumn("turn", F.expr(f"{turn}L"))
+
+    def _take(self, batch: DataFrame) -> None:
+        # One row per scrape. A file that landed twice brings its ids twice, and only then must
+        # whole records be compared.
+        repeats = F.expr("count(*) > count(DISTINCT record_id)")
+        snapshots = dict(batch.groupBy("snapshot_no").agg(repeats).collect())
+        if not snapshots:
+            return
+        if any(snapshots.values()):
+            batch = keep_first(batch, ["record_id"], [F.desc("snapshot_no")])
+
+        # Stored records count once the attempt that brought them has stored its changes too.
+        finished = F.col("attempt").isin([_name_of(folder) for folder in self._attempts.folders()])
+        earlier = self._records.read(snapshots).where(finished)
+        with self._attempts.new_version() as folder:
+            attempt = F.lit(_name_of(folder))
+            unseen = _newest_records(batch).join(earlier, "record_id", "left_anti")
+            self._records.add(unseen.withColumn("attempt", attempt))
+            new = self._records.read(snapshots).where(F.col("attempt") == attempt)
+            continued = lookup(earlier, new.select(_SCRAPE).distinct(), _SCRAPE, "left_semi")
+            turn = self._changes.last_batch() + 1
+            self._changes.add(self._rolled_up(new.union(continued), turn), turn)

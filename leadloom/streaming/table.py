@@ -53,9 +53,9 @@ class BatchTable:
             rows = rows.repartitionByRange(*self._sorted_by).sortWithinPartitions(*self._sorted_by)
         rows.write.parquet(folder)
 
-    def contribution(self, batch_id: int) -> DataFrame:
-        """What one batch added."""
-        return self._spark.read.schema(self._schema).parquet(self._batches.versions()[batch_id])
+    def last_batch(self) -> int:
+        """The number of the newest contribution; -1 if there is none."""
+        return max(self._batches.versions(), default=-1)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood ``before`` a batch."""
