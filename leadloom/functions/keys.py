@@ -35,6 +35,15 @@ def profile_key(url: ColumnOrName) -> Column:
     return percent_decode(last_segment(url))
 
 
+def _bare(text: ColumnOrName) -> Column:
+    return F.trim(F.substring_index(F.substring_index(text, "?", 1), "#", 1))
+
+
 def clean_key(url: ColumnOrName) -> Column:
     """The key that a URL has without its query string, fragment, outer spaces and upper case."""
-    return F.lower(profile_key(F.trim(F.substring_index(F.substring_index(url, "?", 1), "#", 1))))
+    return F.lower(profile_key(_bare(url)))
+
+
+def clean_stored_key(key: ColumnOrName) -> Column:
+    """As :func:`clean_key`, for a key that is already cut from its URL and decoded."""
+    return F.lower(_bare(key))

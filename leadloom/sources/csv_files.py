@@ -30,10 +30,13 @@ def write_csv(rows: DataFrame, location: str) -> None:
         flat.write.options(**_DIALECT, quoteAll="true").csv(folder)
 
 
-def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read the current export back into ``schema``. Empty text comes back as null."""
+def read_csv(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
+    """Read the current export back into ``schema``, or as text. Empty text comes back as null."""
+    reader = spark.read.options(**_DIALECT, multiLine="true", mode="FAILFAST")
+    folder = Output(spark, location).current()
+    if schema is None:
+        return reader.csv(folder)
     nested = _nested_fields(schema)
     flat = StructType([StructField(f.name, StringType()) if f in nested else f for f in schema])
-    reader = spark.read.schema(flat).options(**_DIALECT, multiLine="true", mode="FAILFAST")
-    rows = reader.csv(Output(spark, location).current())
+    rows = reader.schema(flat).csv(folder)
     return rows.withColumns({f.name: F.from_json(f.name, f.dataType) for f in nested})

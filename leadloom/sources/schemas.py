@@ -121,4 +121,5 @@ TABLES = {
         status=_INT,
         response_body=_TEXT,
     ),
+    "erasure_requests": _struct(request_id=_LONG, requested_at=_INSTANT, profile_url=_TEXT),
 }
