@@ -43,6 +43,10 @@ COMPANIES = [
 TEXTS = ["Nice", "a, \"b\"\\", "two\r\nlines", "cr\rlf\n!", "null", "🚀", "\u00a0", "", "[1]", "#x"]
 SEPARATORS = ["|", " | ", "\u00a0|\t", "||", "\n|\u2003"]
 NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -1.5, 1e300, 7.25]
+ASKING = [
+    *[None, "", " ", "%", ".*", "Ana Aalto", "nobody", "p3", "p3", "p1?x=/p2", "sent7", "sent8"],
+    *[f" {url('Busy/')}?ref=a#b ", url("REN%C3%89"), url("a%2Fb"), url("%2541"), url("p11//")],
+]
 
 # Half past two on this day does not exist in the zone that the tests run in.
 ANCHOR = datetime(2024, 3, 10, 2, 30)
@@ -299,6 +303,14 @@ class _Draw(Random):
             "response_body": self.body(answer),
         }
 
+    def listing(self, call_id: int, contacts: list[Row]) -> Row:
+        """A sound answer in which stored rows may be retyped and new ones share their keys."""
+        stored = [(row["row_id"], row["profile_key"]) for row in self.sample(contacts, 12)]
+        shown = [(row_id, self.one(key, self.key())) for row_id, key in stored]
+        shown += [(self.randint(1, 99), self.key()) for _ in range(12)]
+        body = json.dumps({"results": [{"id": n, "profile_key": key} for n, key in shown]})
+        return {"call_id": call_id, "action": "list", "status": 200, "response_body": body}
+
     def with_repeats(self, rows: list[Row]) -> list[Row]:
         return rows + self.choices(rows, k=len(rows) // 10)
 
@@ -313,7 +325,7 @@ def awkward_tables(seed: int) -> dict[str, list[Row]]:
         return draw.with_repeats([make() for _ in range(count)])
 
     records = [{**row, "snapshot_no": draw.one(1, 2, 5, 6)} for row in rows(draw.record, 360)]
-    return {
+    tables = {
         "engagements": draw.numbered("record_id", records),
         "leads": draw.numbered("lead_id", rows(draw.lead, 70)),
         "messages": draw.numbered("message_id", rows(draw.message, 300)),
@@ -325,4 +337,7 @@ def awkward_tables(seed: int) -> dict[str, list[Row]]:
         "scrape_runs": draw.numbered("run_id", rows(draw.run, 80)),
         "saved_responses": draw.numbered("response_id", draw.responses()),
         "host_calls": draw.numbered("call_id", rows(draw.call, 200)),
+        "erasure_requests": draw.numbered("request_id", [{"profile_url": u} for u in ASKING]),
     }
+    tables["host_calls"] += [draw.listing(call_id, tables["contacts"]) for call_id in range(5)]
+    return tables

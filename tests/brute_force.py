@@ -5,11 +5,15 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from pathlib import Path
 from urllib.parse import unquote
 
+from leadloom.operators.rollup import rollup_columns
+from leadloom.plans.privacy import PERSONAL_TABLES
 from leadloom.sources.inbox import MESSAGE_MEMBERS
+from leadloom.sources.schemas import TABLES
 from leadloom.sources.scrapes import LEAD_MEMBERS, RECORD_MEMBERS
-from tests.support import Row, stated_rows, table_rows
+from tests.support import Row, stated_rows, table_rows, write_tables
 
 
 def _loads(body: str | None) -> object:
@@ -339,8 +343,9 @@ def _sightings(data_dir: str) -> Iterator[tuple[int, str, Row]]:
                 yield row_id, key, call
 
 
-def contact_id_backfill(data_dir: str) -> Iterator[Row]:
-    stored, seen = stated_rows("engagement_sync", data_dir), list(_sightings(data_dir))
+def contact_id_backfill(data_dir: str, stored: list[Row] | None = None) -> Iterator[Row]:
+    stored = stated_rows("engagement_sync", data_dir) if stored is None else stored
+    seen = list(_sightings(data_dir))
     taken, last = {row["row_id"] for row in stored}, {sighting[0]: sighting for sighting in seen}
     kept = {s[1]: s for s in seen if last[s[0]] is s and s[0] not in taken}
     for row in stored:
@@ -387,3 +392,150 @@ def failed_write_recovery(data_dir: str) -> Iterator[Row]:
             "outcome": outcome,
             "reason": reasons[0] if outcome == "rejected" else None,
         }
+
+
+def host_duplicate_rows(data_dir: str) -> Iterator[Row]:
+    seen, keys_of, first_call = list(_sightings(data_dir)), defaultdict(set), {}
+    for row_id, key, call in seen:
+        keys_of[row_id].add(key)
+        first_call.setdefault(row_id, call["call_id"])
+    stored, ids_of = {row["row_id"] for row in table_rows(data_dir, "contacts")}, defaultdict(list)
+    for row_id, key, _ in seen:
+        if row_id not in stored and len(keys_of[row_id]) == 1:
+            ids_of[key].append(row_id)
+    attempts = attempts_by_key(data_dir)
+    for key, ids in ids_of.items():
+        creates = {call["call_id"] for call, _, _ in attempts[key] if call["action"] == "create"}
+        for row_id in set(ids) - {ids[-1]}:
+            yield {
+                "profile_key": key,
+                "keep_id": ids[-1],
+                "delete_id": row_id,
+                "host_rows": len(set(ids)),
+                "call_id": first_call[row_id],
+                "create_calls": len(creates),
+            }
+
+
+def host_key_drift(data_dir: str) -> Iterator[Row]:
+    stored = {row["row_id"]: row["profile_key"] for row in table_rows(data_dir, "contacts")}
+    last = {row_id: (key, call["call_id"]) for row_id, key, call in _sightings(data_dir)}
+    current = stored | {row_id: key for row_id, (key, _) in last.items()}
+    updated = {row["row_id"] for row in stated_rows("synced_rows", data_dir)}
+    for row_id, key in stored.items():
+        if current[row_id] != key:
+            yield {
+                "row_id": row_id,
+                "stored_key": key,
+                "host_key": current[row_id],
+                "call_id": last[row_id][1],
+                "would_overwrite": row_id in updated,
+                "next_row_id": max((i for i in current if key and current[i] == key), default=None),
+            }
+
+
+def _addressed(table: list[Row]) -> dict[str, Row]:
+    """For each key, the row that updates go to."""
+    return {row["profile_key"]: row for row in sorted(table, key=lambda row: row["row_id"] or 0)}
+
+
+def upserted(table: list[Row], source: list[Row]) -> list[Row]:
+    table = [dict(row) for row in table]
+    addressed = _addressed(table)
+    for values in source:
+        if values["profile_key"] in addressed:
+            addressed[values["profile_key"]].update(values)
+        else:
+            table.append(dict.fromkeys(TABLES["contacts"].names) | values)
+    return table
+
+
+def synced_values(data_dir: str, scope: str = "all") -> list[Row]:
+    """What a sync writes for each person, from all their records or those of the newest scrape."""
+    rows = [row for row in stated_rows("synced_rows", data_dir) if row["scope"] == scope]
+    return [{name: row[name] for name in rollup_columns()} for row in rows]
+
+
+def with_snapshots(data_dir: str, numbers: range, folder: Path) -> str:
+    """A copy of the sync's tables that has only some snapshots."""
+    records = [row for row in table_rows(data_dir, "engagements") if row["snapshot_no"] in numbers]
+    others = {name: table_rows(data_dir, name) for name in ("leads", "contacts")}
+    return write_tables(folder, engagements=records, **others)
+
+
+def changed_only_sync(data_dir: str, stored: list[Row] | None = None) -> Iterator[Row]:
+    addressed = _addressed(table_rows(data_dir, "contacts") if stored is None else stored)
+    counts = Counter()
+    for person in sorted(synced_values(data_dir), key=lambda person: person["profile_key"]):
+        old = addressed.get(person["profile_key"])
+        changed = old and [name for name in person if person[name] != old[name]]
+        if not old or (changed and old["row_id"] is not None):
+            action = "update" if old else "create"
+            place = dict(zip(("batch_no", "position"), divmod(counts[action], 200)))
+            counts[action] += 1
+            reasons = {"row_id": old and old["row_id"], "changed_columns": changed}
+            yield {"action": action, **place, **reasons, **person}
+
+
+def apply_contact_merges(data_dir: str, stored: list[Row] | None = None) -> Iterator[Row]:
+    groups = defaultdict(list)
+    for n, row in enumerate(table_rows(data_dir, "contacts") if stored is None else stored):
+        groups[row["profile_key"] or n].append(row)
+    for rows in groups.values():
+        labels = {label.strip(" ") for row in rows for label in (row["tags"] or "").split(",")}
+        tags = ",".join(sorted(labels - {""})) or None
+        yield {**max(rows, key=lambda row: row["row_id"]), "tags": tags} if rows[1:] else rows[0]
+
+
+def stream_sync_with_upkeep(data_dir: str, folder: Path, pause: int) -> list[Row]:
+    early, late = (
+        synced_values(with_snapshots(data_dir, numbers, folder / str(numbers.start)), "newest")
+        for numbers in (range(pause + 1), range(pause + 1, 1000))
+    )
+    imported = ("profile_key", "full_name", "job_title", "company_name", "score")
+    imports = [{c: row[c] for c in imported} for row in stated_rows("clean_import_rows", data_dir)]
+    table = upserted(upserted(table_rows(data_dir, "contacts"), early), imports)
+    filled = contact_id_backfill(data_dir, table)
+    table = [{name: row[name] for name in TABLES["contacts"].names} for row in filled]
+    return upserted(list(apply_contact_merges(data_dir, table)), late)
+
+
+def _person(text: str, is_url: bool) -> str:
+    bare = re.split("[?#]", text)[0].strip(" ")
+    return (unquote(bare.rstrip("/").split("/")[-1]) if is_url else bare).lower()
+
+
+def owners(record: Row) -> set[str]:
+    """The people whom a row or a JSON record names."""
+
+    def texts(*names: str) -> list[str]:
+        return [record[name] for name in names if isinstance(record.get(name), str)]
+
+    urls = texts("profile_url", "crm_url", "sender_url", "profileUrl", "SENDER PROFILE URL")
+    urls += ",".join(texts("recipient_urls", "RECIPIENT PROFILE URLS")).split(",")
+    keys = [*texts("profile_key"), *map(unquote, texts("slug", "profileSlug"))]
+    return ({_person(url, True) for url in urls} | {_person(key, False) for key in keys}) - {""}
+
+
+def record_lists(value: object) -> list[list]:
+    """The lists within a parsed body that hold its records."""
+    if not isinstance(value, dict):
+        return [value] if isinstance(value, list) else []
+    elements = value["elements"] if isinstance(value.get("elements"), list) else []
+    pages = [element.get("snapshotData") for element in elements if isinstance(element, dict)]
+    return [x for x in (value.get("items"), value.get("results"), *pages) if isinstance(x, list)]
+
+
+def person_erasure(data_dir: str) -> Iterator[Row]:
+    requests = {r["request_id"]: owners(r) for r in table_rows(data_dir, "erasure_requests")}
+    everyone = set().union(*requests.values())
+    for name, bodies in PERSONAL_TABLES.items():
+        records = rows = table_rows(data_dir, name)
+        if bodies:
+            lists = [x for row in rows for body in bodies for x in record_lists(_loads(row[body]))]
+            records = [entry for entries in lists for entry in entries if isinstance(entry, dict)]
+        owned = list(map(owners, records))
+        remaining = sum(not people & everyone for people in owned)
+        for request_id, person in requests.items():
+            counts = {"removed": sum(bool(person & p) for p in owned), "remaining": remaining}
+            yield {"request_id": request_id, "table_name": name, **counts}

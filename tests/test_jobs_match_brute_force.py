@@ -29,6 +29,11 @@ from tests.support import assert_same_rows, stated_rows, write_tables
         "profile_key_conflicts",
         "contact_id_backfill",
         "failed_write_recovery",
+        "apply_contact_merges",
+        "host_duplicate_rows",
+        "host_key_drift",
+        "changed_only_sync",
+        "person_erasure",
     ],
 )
 def test_job_matches_plain_python(spark, data_dir, empty_dir, job):

@@ -2,7 +2,9 @@
 
 import re
 import shutil
+from collections import Counter
 from datetime import timedelta
+from functools import partial
 from itertools import count
 from pathlib import Path
 from random import Random
@@ -10,17 +12,28 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from leadloom.operators.records import SOURCES
-from leadloom.plans import streams
+from leadloom.plans import streams, sync, upkeep
 from leadloom.session import session_settings
+from leadloom.sources.outputs import Output, publish, read_published
 from leadloom.sources.schemas import TABLES
 from leadloom.sources.tables import read_table, stream_table
+from leadloom.streaming import sync as snapshot_sync
 from leadloom.streaming.downloads import ResultLoader
 from leadloom.streaming.runner import first_arrivals, for_each_batch
 from leadloom.streaming.table import COMPACTION_SETTING, BatchTable
 from tests import brute_force
-from tests.support import arrow_table, assert_same_rows, stated_rows, table_rows, url
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    sent_bodies,
+    stated_rows,
+    table_rows,
+    url,
+    write_tables,
+)
 
 
 class Landing:
@@ -208,8 +221,108 @@ def test_a_snapshot_may_land_in_parts_and_each_batch_stores_only_its_people(
             table = streams.incremental_sync(spark, landing.data_dir, landing.output_dir)
 
     assert_same_rows(table, stated_rows("incremental_sync", awkward_dir))
-    written = set(Path(landing.output_dir).rglob("*.parquet")) - before
-    assert sum(pq.read_metadata(file).num_rows for file in written) == len(last) + 1
+    written = Counter()
+    for file in set(Path(landing.output_dir).rglob("*.parquet")) - before:
+        written[file.relative_to(landing.output_dir).parts[0]] += pq.read_metadata(file).num_rows
+    assert written == {"records": len(last), "changes": 1, "contacts": table.count()}
+
+
+def scraped(snapshot_no: int, *keys: str) -> list[dict]:
+    shown = {"snapshot_no": snapshot_no, "source": "company", "full_name": f"v{snapshot_no}"}
+    return [
+        {"record_id": 100 * snapshot_no + n, "profile_url": url(key), **shown}
+        for n, key in enumerate(keys)
+    ]
+
+
+def summary(contacts) -> list[tuple]:
+    return sorted(contacts.select("profile_key", "row_id", "full_name", "tags").collect())
+
+
+def test_ids_tags_and_deletions_between_two_runs_survive(spark, tmp_path):
+    # The host's answer is made up for the test.
+    answer = '{"items": [{"id": 7, "profile_key": "bo"}]}'
+    tables = write_tables(
+        tmp_path / "given",
+        contacts=[{"row_id": 1, "profile_key": "ana"}],
+        host_calls=[{"call_id": 1, "action": "create", "status": 200, "response_body": answer}],
+    )
+    landing = Landing(tmp_path, tables, "engagements")
+    folders, table = (landing.data_dir, landing.output_dir), f"{landing.output_dir}/contacts"
+    landing.deliver("engagements", scraped(2, "ana", "bo", "cy", "di", "ed"))
+    streams.incremental_sync(spark, *folders, contacts_dir=table)
+
+    upkeep.contact_id_backfill(spark, *folders, contacts_dir=table)
+    edits = {"tags": F.lit("vip"), "full_name": F.lit("x")}
+    publish(read_published(spark, table).withColumns(edits).where("profile_key <> 'di'"), table)
+    # The next run has no need of the second snapshot, so it must not notice this damage.
+    stored = list(Path(landing.output_dir).glob("records/snapshot_no=2/*.parquet"))
+    intact = [file.read_bytes() for file in stored]
+    for file in stored:
+        file.write_bytes(b"damaged")
+    landing.deliver("engagements", scraped(3, "bo", "cy", "flo") + scraped(1, "ana", "di"))
+    second = summary(streams.incremental_sync(spark, *folders, contacts_dir=table))
+
+    assert stored and second == [
+        ("ana", 1, "x", "vip"),
+        ("bo", 7, "v3", "vip"),
+        ("cy", None, "v3", "vip"),
+        ("ed", None, "x", "vip"),
+        ("flo", None, "v3", None),
+    ]
+    for file, content in zip(stored, intact):
+        file.write_bytes(content)
+    publish(read_published(spark, table).where("profile_key <> 'flo'"), table)
+    landing.lose_last_commit()
+    landing.deliver("engagements", scraped(2, "ana", "bo", "cy", "di", "ed"))
+    assert summary(streams.incremental_sync(spark, *folders, contacts_dir=table)) == second[:-1]
+
+    versions = Output(spark, table).folders()
+    streams.incremental_sync(spark, *folders, contacts_dir=table)
+    assert Output(spark, table).folders() == versions
+    sync.engagement_sync(spark, *folders, contacts_dir=table)
+    assert [item["id"] for item in sent_bodies(spark, folders[1])["1-update"][0]] == [1, 7]
+
+
+def test_each_run_lays_all_snapshots_over_the_given_table_as_it_then_is(spark, tmp_path):
+    landing = Landing(tmp_path, write_tables(tmp_path / "given"), "engagements")
+    landing.deliver("engagements", scraped(1, "ana", "bo"))
+    streams.incremental_sync(spark, landing.data_dir, landing.output_dir)
+
+    listed = arrow_table("contacts", [{"row_id": 5, "profile_key": "ana", "tags": "edited"}])
+    pq.write_table(listed, f"{landing.data_dir}/contacts.parquet")
+    table = streams.incremental_sync(spark, landing.data_dir, landing.output_dir)
+
+    assert summary(table) == [("ana", 5, "v1", "edited"), ("bo", None, "v1", None)]
+
+
+@pytest.mark.parametrize(("owner", "step"), [(BatchTable, "add"), (snapshot_sync, "publish")])
+def test_a_sync_that_dies_between_its_writes_loses_and_doubles_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, owner, step
+):
+    def crash(*_):
+        raise InterruptedError("stopped")
+
+    run = partial(streams.incremental_sync, spark, awkward_dir, str(tmp_path))
+    run(to_snapshot=2)
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        patched.setattr(owner, step, crash)
+        run(contacts_dir=f"{tmp_path}/contacts")
+
+    table = run(contacts_dir=f"{tmp_path}/contacts")
+
+    assert_same_rows(table, stated_rows("incremental_sync", awkward_dir))
+
+
+def test_upkeep_between_snapshots_survives_and_a_further_run_changes_nothing(
+    spark, data_dir, awkward_dir, tmp_path
+):
+    pause, output = 2 if data_dir == awkward_dir else 6, str(tmp_path / "output")
+    expected = brute_force.stream_sync_with_upkeep(data_dir, tmp_path, pause)
+
+    for _ in range(2):
+        table = streams.stream_sync_with_upkeep(spark, data_dir, output, upkeep_after=pause)
+        assert_same_rows(table, expected)
 
 
 def test_a_retry_replaces_its_files_records_even_after_a_crash(

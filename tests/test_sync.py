@@ -16,6 +16,7 @@ from leadloom.plans import audits, imports, sync
 from leadloom.sources.outputs import read_published
 from leadloom.sources.tables import read_table
 from leadloom.workspace import shared_folder
+from tests import brute_force
 from tests.brute_force import without_non_finite
 from tests.support import (
     assert_same_rows,
@@ -292,3 +293,43 @@ def test_payloads_parse_back_to_their_rows(spark, data_dir):
     payloads = rows_of(imports.import_json_payloads(spark, data_dir))
 
     assert_same_rows([{**row, "payload": json.loads(row["payload"])} for row in payloads], expected)
+
+
+def test_a_sync_of_changes_only_sends_each_difference_once_and_holds_back_rows_without_id(
+    spark, awkward_dir, tmp_path
+):
+    earlier_dir = brute_force.with_snapshots(awkward_dir, range(6), tmp_path / "earlier")
+    stored = rows_of(sync.engagement_sync(spark, earlier_dir, str(tmp_path)))
+    expected = list(brute_force.changed_only_sync(awkward_dir, stored))
+    people = {row["profile_key"]: row for row in brute_force.synced_values(awkward_dir)}
+    waiting = [row for row in stored if row["row_id"] is None]
+    held = {row["profile_key"] for row in waiting if row | people[row["profile_key"]] != row}
+    table = brute_force.upserted(stored, [people[item["profile_key"]] for item in expected])
+    assert held and 0 < len(expected) < len(people) - len(held)
+
+    for items in expected, []:
+        folders = {"output_dir": str(tmp_path), "contacts_dir": f"{tmp_path}/contacts"}
+        assert_same_rows(sync.changed_only_sync(spark, awkward_dir, **folders), items)
+        assert_same_rows(read_published(spark, f"{tmp_path}/contacts"), table)
+        pending = read_published(spark, f"{tmp_path}/pending")
+        assert {row.profile_key for row in pending.collect()} == held
+    assert sent_bodies(spark, tmp_path) == {"1-update": [], "2-create": []}
+
+
+def test_a_difference_in_a_protected_column_is_no_reason_to_send(spark, tmp_path):
+    def tables(name: str, full_name: str, comments: str) -> str:
+        record = {"source": "company", "full_name": full_name, "comments": "a | b"}
+        records = [{**record, "profile_url": url("ana")}]
+        records += [{**record, "profile_url": url(k), "comments": comments} for k in ("bo", "cy")]
+        contacts = [{"row_id": n, "profile_key": key} for n, key in enumerate(["ana", "bo", "cy"])]
+        return write_tables(tmp_path / name, engagements=records, contacts=contacts)
+
+    sync.engagement_sync(spark, tables("before", "Old", "a | b"), str(tmp_path))
+    options = {"contacts_dir": f"{tmp_path}/contacts", "protected": ["full_name"], "batch_size": 1}
+    items = sync.changed_only_sync(spark, tables("after", "New", "b | a"), **options)
+
+    assert "full_name" not in items.columns
+    assert sorted(items.select("batch_no", "row_id", "changed_columns").collect()) == [
+        (0, 1, ["comment_texts"]),
+        (1, 2, ["comment_texts"]),
+    ]
