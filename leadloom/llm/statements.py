@@ -66,3 +66,48 @@ SELECT doc_id, n_shingles, min(reached) AS component_id
 FROM sizes JOIN reach USING (doc_id)
 GROUP BY ALL
 """
+
+# Round 0 holds the first codebooks, and every later one the means of the round before.
+VECTOR_CODES = """
+WITH RECURSIVE kept AS (
+    SELECT * FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), cells AS (
+    SELECT vec_id, (n - 1) // width AS part, (n - 1) % width AS place, floor(4096 * x)::BIGINT AS x
+    FROM (
+        SELECT vec_id, len(embedding) // 8 AS width,
+               unnest(embedding)::DOUBLE AS x, generate_subscripts(embedding, 1) AS n
+        FROM kept
+    )
+), books AS (
+    SELECT 0 AS round, part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, x AS centre
+    FROM cells
+    QUALIFY entry < 16
+    UNION ALL
+    SELECT round + 1, part, entry, place, coalesce(floor(sum(x) / count(x))::BIGINT, centre)
+    FROM books LEFT JOIN (
+        FROM cells JOIN (
+            SELECT vec_id, part, entry FROM cells JOIN books USING (part, place)
+            GROUP BY vec_id, part, entry
+            QUALIFY row_number() OVER (
+                PARTITION BY vec_id, part ORDER BY sum((x - centre) * (x - centre)), entry
+            ) = 1
+        ) USING (vec_id, part)
+    ) USING (part, entry, place)
+    WHERE round < 6
+    GROUP BY round, part, entry, place, centre
+), distances AS (
+    SELECT vec_id, part, entry, sum((x - centre) * (x - centre)) AS distance
+    FROM cells JOIN books USING (part, place)
+    WHERE round = 6
+    GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+)
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+       sum(distance)::BIGINT AS error,
+       (sum(sum(distance)) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(centre, ',' ORDER BY part, entry, place))
+        FROM books WHERE round = 6) AS codebooks_sha256
+FROM distances JOIN kept USING (vec_id)
+GROUP BY vec_id, label
+"""

@@ -28,7 +28,8 @@ from tests.support import assert_same_rows, table_rows
 
 def stated(statement, data_dir):
     with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        for name in ("documents", "embeddings"):
+            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = database.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
@@ -42,8 +43,9 @@ def fold(doc_id, folds):
     [
         (queries.repeated_passages, statements.REPEATED_PASSAGES),
         (queries.near_duplicate_groups, statements.NEAR_DUPLICATE_GROUPS),
+        (queries.vector_codes, statements.VECTOR_CODES),
     ],
-    ids=["repeated_passages", "near_duplicate_groups"],
+    ids=["repeated_passages", "near_duplicate_groups", "vector_codes"],
 )
 def test_reports_match_their_statements(spark, sample_dir, report, statement):
     assert_same_rows(report(spark, sample_dir), stated(statement, sample_dir))
