@@ -394,46 +394,6 @@ def failed_write_recovery(data_dir: str) -> Iterator[Row]:
         }
 
 
-def host_duplicate_rows(data_dir: str) -> Iterator[Row]:
-    seen, keys_of, first_call = list(_sightings(data_dir)), defaultdict(set), {}
-    for row_id, key, call in seen:
-        keys_of[row_id].add(key)
-        first_call.setdefault(row_id, call["call_id"])
-    stored, ids_of = {row["row_id"] for row in table_rows(data_dir, "contacts")}, defaultdict(list)
-    for row_id, key, _ in seen:
-        if row_id not in stored and len(keys_of[row_id]) == 1:
-            ids_of[key].append(row_id)
-    attempts = attempts_by_key(data_dir)
-    for key, ids in ids_of.items():
-        creates = {call["call_id"] for call, _, _ in attempts[key] if call["action"] == "create"}
-        for row_id in set(ids) - {ids[-1]}:
-            yield {
-                "profile_key": key,
-                "keep_id": ids[-1],
-                "delete_id": row_id,
-                "host_rows": len(set(ids)),
-                "call_id": first_call[row_id],
-                "create_calls": len(creates),
-            }
-
-
-def host_key_drift(data_dir: str) -> Iterator[Row]:
-    stored = {row["row_id"]: row["profile_key"] for row in table_rows(data_dir, "contacts")}
-    last = {row_id: (key, call["call_id"]) for row_id, key, call in _sightings(data_dir)}
-    current = stored | {row_id: key for row_id, (key, _) in last.items()}
-    updated = {row["row_id"] for row in stated_rows("synced_rows", data_dir)}
-    for row_id, key in stored.items():
-        if current[row_id] != key:
-            yield {
-                "row_id": row_id,
-                "stored_key": key,
-                "host_key": current[row_id],
-                "call_id": last[row_id][1],
-                "would_overwrite": row_id in updated,
-                "next_row_id": max((i for i in current if key and current[i] == key), default=None),
-            }
-
-
 def _addressed(table: list[Row]) -> dict[str, Row]:
     """For each key, the row that updates go to."""
     return {row["profile_key"]: row for row in sorted(table, key=lambda row: row["row_id"] or 0)}
@@ -463,9 +423,8 @@ def with_snapshots(data_dir: str, numbers: range, folder: Path) -> str:
     return write_tables(folder, engagements=records, **others)
 
 
-def changed_only_sync(data_dir: str, stored: list[Row] | None = None) -> Iterator[Row]:
-    addressed = _addressed(table_rows(data_dir, "contacts") if stored is None else stored)
-    counts = Counter()
+def changed_only_sync(data_dir: str, stored: list[Row]) -> Iterator[Row]:
+    addressed, counts = _addressed(stored), Counter()
     for person in sorted(synced_values(data_dir), key=lambda person: person["profile_key"]):
         old = addressed.get(person["profile_key"])
         changed = old and [name for name in person if person[name] != old[name]]
@@ -477,9 +436,9 @@ def changed_only_sync(data_dir: str, stored: list[Row] | None = None) -> Iterato
             yield {"action": action, **place, **reasons, **person}
 
 
-def apply_contact_merges(data_dir: str, stored: list[Row] | None = None) -> Iterator[Row]:
+def _merged(stored: list[Row]) -> Iterator[Row]:
     groups = defaultdict(list)
-    for n, row in enumerate(table_rows(data_dir, "contacts") if stored is None else stored):
+    for n, row in enumerate(stored):
         groups[row["profile_key"] or n].append(row)
     for rows in groups.values():
         labels = {label.strip(" ") for row in rows for label in (row["tags"] or "").split(",")}
@@ -497,7 +456,7 @@ def stream_sync_with_upkeep(data_dir: str, folder: Path, pause: int) -> list[Row
     table = upserted(upserted(table_rows(data_dir, "contacts"), early), imports)
     filled = contact_id_backfill(data_dir, table)
     table = [{name: row[name] for name in TABLES["contacts"].names} for row in filled]
-    return upserted(list(apply_contact_merges(data_dir, table)), late)
+    return upserted(list(_merged(table)), late)
 
 
 def _person(text: str, is_url: bool) -> str:

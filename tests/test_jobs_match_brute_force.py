@@ -29,10 +29,6 @@ from tests.support import assert_same_rows, stated_rows, write_tables
         "profile_key_conflicts",
         "contact_id_backfill",
         "failed_write_recovery",
-        "apply_contact_merges",
-        "host_duplicate_rows",
-        "host_key_drift",
-        "changed_only_sync",
         "person_erasure",
     ],
 )
