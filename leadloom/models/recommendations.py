@@ -1,6 +1,9 @@
-"""Recommending posts to share with each person."""
+"""Recommending posts to share with each person.
 
-from functools import reduce
+People are divided into groups that engage with the same posts, and each group ranks all the posts
+of its members. A person is offered the first that they do not know. No step pairs people with
+people or posts with posts: every table has at most a few rows per link.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +12,8 @@ from leadloom.operators.ordered import row_number, scan_in_order, top_rows, with
 from leadloom.operators.skew import lookup
 from leadloom.workspace import materialize
 
-# A group's ranking is first read so far down for each post that a person is offered, and then ever
-# deeper by this factor while that could change the offers. Both steer the work, not the result.
-FAVOURITES_PER_OFFER = 3
-_DEEPENING = 8
-
-_GROUPING_PASSES = 2
-# Added to a group's links, so that a handful of people never makes a certainty.
-_DOUBT = 10
+# How often groups merge, which about halves their number each time.
+_MERGES = 2
 
 
 def with_holdout(links: DataFrame, share: float) -> DataFrame:
@@ -31,19 +28,19 @@ def _chart(known: DataFrame) -> DataFrame:
     return with_position(audiences, [F.desc("count"), "post_urn"], "post").drop("count")
 
 
-def _most_popular(known: DataFrame, count: int) -> DataFrame:
-    """For each person, the first ``count`` posts of the chart that they do not know.
+def _first_unknown(known: DataFrame, rank: str, count: int) -> DataFrame:
+    """For each person, the first ``count`` values of ``rank``, from 0, that they do not know.
 
-    The nth unknown post lies n places down the chart, plus one for each known post above it. That
+    The nth unknown post lies n places down a ranking, plus one for each known post above it. That
     takes one row per link, however far down someone who knows nearly everything has to look.
     """
-    posts = ", ".join(f"{n} + count_if(unknown_above <= {n})" for n in range(count))
+    ranks = ", ".join(f"{n} + count_if(unknown_above <= {n})" for n in range(count))
     return (
-        scan_in_order(known, ["profile_key"], ["post"], nth=row_number())
-        .withColumn("unknown_above", F.expr("post - (nth - 1)"))
+        scan_in_order(known, ["profile_key"], [rank], nth=row_number())
+        .withColumn("unknown_above", F.expr(f"{rank} - (nth - 1)"))
         .groupBy("profile_key")
-        .agg(F.expr(f"array({posts}) AS posts"))
-        .selectExpr("profile_key", "explode(posts) AS post")
+        .agg(F.expr(f"array({ranks}) AS ranks"))
+        .selectExpr("profile_key", f"explode(ranks) AS {rank}")
     )
 
 
@@ -62,122 +59,81 @@ def _join_groups(known: DataFrame, side: str, others: DataFrame, total: int) ->
     return materialize(weighed.groupBy(side, "links").agg(F.expr(best)))
 
 
-def _rank_groups(known: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each person's ``ties`` to the groups of their posts, and each group's ranking of all posts.
+def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    found = lookup(rows, moves.toDF(column, "target"), [column])
+    return found.withColumn(column, F.coalesce("target", column)).drop("target")
+
+
+def _merge_groups(known: DataFrame, people: DataFrame, posts: DataFrame, total: int) -> DataFrame:
+    """The posts, once each group has joined the one that it is most tied to, if that is larger.
+
+    Single people and posts cannot join two halves of one audience, as each is best off where it
+    is. Ties count by how far they exceed chance, in units of chance's own spread.
+    """
+    of_people = lookup(known, people.select("profile_key", "group"), ["profile_key"], "inner")
+    edges = lookup(of_people, posts.selectExpr("post", "group AS other"), ["post"], "inner")
+    edges = edges.selectExpr("stack(2, group, other, other, group) AS (group, other)", "1 AS links")
+    excess = f"(links - size * (other_size / {2 * total})) / sqrt(other_size)"
+    for _ in range(_MERGES):
+        edges = materialize(edges.groupBy("group", "other").agg(F.expr("sum(links) AS links")))
+        sizes = edges.groupBy("group").agg(F.expr("sum(links) AS size"))
+        sized = lookup(edges.where("group <> other"), sizes, ["group"], "inner")
+        moves = materialize(
+            lookup(sized, sizes.toDF("other", "other_size"), ["other"], "inner")
+            .groupBy("group", "size")
+            .agg(F.expr(f"max(struct({excess} AS excess, other_size, other)) AS best"))
+            .where("best.excess > 0 AND array(best.other_size, group) > array(size, best.other)")
+            .select("group", "best.other")
+        )
+        edges = _moved(_moved(edges, "group", moves), "other", moves)
+        posts = _moved(posts, "group", moves)
+    return materialize(posts)
+
+
+def audience_groups(known: DataFrame) -> DataFrame:
+    """Each person's ``group``, from the pairs of a ``profile_key`` and a ``post`` that they know.
 
     Each post starts as a group of its own. People and posts then take turns at joining the group
-    that they are most tied to. A post's ``share`` of the links of a group's people is in
-    millionths, at least one: whole numbers add up alike in any order, so ties always fall alike.
+    that they are most tied to, before and after whole groups have merged.
     """
     total = max(known.count(), 1)
     posts = known.groupBy("post").agg(F.expr("count(*) AS links"), F.expr("post AS group"))
-    for _ in range(_GROUPING_PASSES):
-        people = _join_groups(known, "profile_key", posts, total)
-        posts = _join_groups(known, "post", people, total)
-    liked = materialize(
-        lookup(known, people, ["profile_key"], "inner")
-        .groupBy("group", "post")
-        .agg(F.expr("count(*) AS likes"), F.expr("-count(*) AS rarity"))
-    )
-    sizes = liked.groupBy("group").agg(F.expr("sum(likes) AS size"), F.expr("count(*) AS length"))
-    ranked = scan_in_order(liked, ["group"], ["rarity", "post"], rank=row_number())
-    share = f"greatest(1, likes * 1000000 DIV (size + {_DOUBT})) AS share"
-    ranked = lookup(ranked, sizes, ["group"], "inner").selectExpr("group", "rank", "post", share)
-    ties = lookup(known, posts, ["post"], "inner").groupBy("profile_key", "group")
-    ties = lookup(ties.agg(F.expr("count(*) AS ties")), sizes.drop("size"), ["group"], "inner")
-    return lookup(ties, people.drop("group"), ["profile_key"], "inner"), materialize(ranked)
-
-
-def _read_rankings(
-    ties: DataFrame, ranked: DataFrame, known: DataFrame, count: int
-) -> tuple[DataFrame, DataFrame]:
-    """Read each tie's ranking to its ``depth``: the votes of whom that settles, and the ties left.
-
-    The first unread post of a ranking, its edge, bounds the votes of all below it. A person is
-    settled once ``count`` new posts beat the sum of their edges (Fagin's threshold algorithm).
-    """
-    person, pair, place = ["profile_key"], ["profile_key", "post"], ["group", "rank"]
-
-    def last_offer(scores: DataFrame) -> DataFrame:
-        best = top_rows(scores, person, [F.desc("vote"), "post"], count).where(f"place = {count}")
-        return best.selectExpr(*person, "vote AS bar", "post AS bar_post")
-
-    edges = materialize(
-        lookup(ties.withColumn("rank", F.expr("depth + 1")), ranked, place).selectExpr(
-            *ties.columns, "coalesce(ties * share, 0) AS edge", "post AS edge_post"
-        )
-    )
-    read = edges.withColumn("rank", F.expr("explode(sequence(1L, least(depth, length)))"))
-    own = lookup(known, edges.select(*person).distinct(), person, "semi")
-    heads = materialize(
-        lookup(read, ranked, place, "inner")
-        .selectExpr(*pair, "ties * share AS vote", "edge", "true AS is_new")
-        .union(own.selectExpr(*pair, "0", "0", "false"))
-        .groupBy(*pair)
-        .agg(*map(F.expr, ["sum(vote) AS vote", "sum(edge) AS met", "bool_and(is_new) AS is_new"]))
-    )
-    new, unfinished = heads.where("is_new"), edges.where("depth < length")
-    bounds = unfinished.groupBy(*person).agg(
-        F.expr("sum(edge) AS bound"), F.expr("max(edge_post) AS bound_post")
-    )
-    # A post that may still be offered also gets the votes of the rankings in which it lies deeper.
-    contenders = materialize(
-        lookup(new, lookup(bounds, last_offer(new), person), person, "inner")
-        .where("vote + bound - met >= coalesce(bar, 0)")
-        .select(*pair, "vote")
-    )
-    tails = materialize(
-        lookup(lookup(contenders, unfinished, person, "inner"), ranked, ["group", "post"], "inner")
-        .where("rank > depth")
-        .selectExpr(*pair, "ties * share AS vote")
-    )
-    totals = contenders.union(tails).groupBy(*pair).agg(F.expr("sum(vote) AS vote"))
-    unsettled = materialize(
-        lookup(bounds, last_offer(totals), person)
-        .where("bar IS NULL OR bar < bound OR (bar = bound AND bar_post > bound_post)")
-        .select(*person)
-    )
-    votes = heads.where("vote > 0").select(*pair, "vote").union(tails)
-    left = lookup(edges.select(*ties.columns), unsettled, person, "semi")
-    return lookup(votes, unsettled, person, "anti"), left
+    people = _join_groups(known, "profile_key", posts, total)
+    posts = _merge_groups(known, people, _join_groups(known, "post", people, total), total)
+    posts = _join_groups(known, "post", _join_groups(known, "profile_key", posts, total), total)
+    return _join_groups(known, "profile_key", posts, total).drop("links")
 
 
-def group_votes(known: DataFrame, count: int) -> DataFrame:
-    """For each person, each ``vote`` for a ``post`` that it takes to find their best new posts.
+def group_favourites(known: DataFrame, groups: DataFrame, count: int) -> DataFrame:
+    """Each person's first ``count`` unknown posts, with their ``rank`` in the person's group.
 
-    A group votes for every post that its people like, with the post's share times the person's
-    ties to the group. Votes are left unread only where they provably change neither which
-    ``count`` unknown posts have the highest sums, nor those sums.
+    A group ranks every post that any of its people knows, by how many do, and ties by post.
     """
-    ties, ranked = _rank_groups(known)
-    ties = ties.selectExpr("*", f"greatest({FAVOURITES_PER_OFFER * count}, links + {count}) depth")
-    settled = []
-    while not settled or not ties.isEmpty():
-        votes, left = _read_rankings(ties, ranked, known, count)
-        settled.append(votes)
-        ties = left.withColumn("depth", F.col("depth") * _DEEPENING)
-    return reduce(DataFrame.union, settled)
+    members = lookup(known, groups, ["profile_key"], "inner")
+    liked = materialize(members.groupBy("group", "post").agg(F.expr("-count(*) AS rarity")))
+    numbered = scan_in_order(liked, ["group"], ["rarity", "post"], nth=row_number())
+    ranked = materialize(numbered.selectExpr("group", "post", "nth - 1 AS rank"))
+    own = lookup(members, ranked, ["group", "post"], "inner").select("profile_key", "rank")
+    wanted = _first_unknown(materialize(own), "rank", count).join(groups, "profile_key")
+    return lookup(wanted, ranked, ["group", "rank"], "inner").select("profile_key", "post", "rank")
 
 
 def recommend(links: DataFrame, count: int = 5) -> tuple[DataFrame, DataFrame]:
     """Two ways to offer each person ``count`` unknown posts: learned, by ``place``, and popular.
 
-    Places go by :func:`group_votes`. Those for which there are no votes go to the most popular
-    posts, which are also returned by themselves as the baseline.
+    Places go by :func:`group_favourites`. If a group has too few posts, the rest go to the most
+    popular ones, which are also returned by themselves as the baseline.
     """
     chart = _chart(links)
     known = materialize(lookup(links, chart, ["post_urn"], "inner").drop("post_urn"))
-    popular = materialize(_most_popular(known, count))
-    scores = (
-        group_votes(known, count)
-        .withColumn("is_new", F.lit(True))
-        .union(popular.selectExpr("profile_key", "post", "0", "true"))
-        .union(known.selectExpr("profile_key", "post", "0", "false"))
+    popular = materialize(_first_unknown(known, "post", count))
+    offers = (
+        group_favourites(known, audience_groups(known), count)
+        .unionByName(popular, allowMissingColumns=True)
         .groupBy("profile_key", "post")
-        .agg(F.expr("sum(vote) AS score"), F.expr("bool_and(is_new) AS is_new"))
-        .where("is_new")
+        .agg(F.expr("min(rank) AS rank"))
     )
-    best = top_rows(scores, ["profile_key"], [F.desc("score"), "post"], count)
+    best = top_rows(offers, ["profile_key"], [F.asc_nulls_last("rank"), "post"], count)
     return (
         lookup(best, chart, ["post"], "inner").select("profile_key", "place", "post_urn"),
         lookup(popular, chart, ["post"], "inner").drop("post"),
