@@ -13,6 +13,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ from leadloom.llm.terms import TERM_BITS, count_terms
 from leadloom.operators.ordered import keep_first
 from leadloom.workspace import materialize, supersede, temporary_steps
 
-# The arrays of a shard, which is stored as one row with the bytes of each.
+# The arrays of a shard, which is stored as one row with the compressed bytes of each.
 _SHARD = {
     "terms": np.int32,
     "columns": np.int32,
@@ -120,7 +121,8 @@ def _pack_shard(examples: pa.Table) -> pa.Table:
         "bounds": bounds_of(pc.list_value_length(examples["hashes"]).to_numpy()),
         "toxic": examples["toxic"].to_numpy(),
     }
-    return pa.table({name: [arrays[name].astype(kind).tobytes()] for name, kind in _SHARD.items()})
+    typed = {name: np.ascontiguousarray(arrays[name], kind) for name, kind in _SHARD.items()}
+    return pa.table({name: [zstandard.compress(values, 1)] for name, values in typed.items()})
 
 
 def _unpack_shards(
@@ -128,8 +130,8 @@ def _unpack_shards(
 ) -> Iterator[tuple[np.ndarray, SparseRows, np.ndarray]]:
     """Each shard's terms, its examples with a column for each of those, and their labels."""
     for shard in (row for batch in batches for row in zip(*batch.columns)):
-        arrays = [np.frombuffer(raw.as_buffer(), kind) for raw, kind in zip(shard, _SHARD.values())]
-        terms, columns, counts, bounds, toxic = arrays
+        unpacked = [zstandard.decompress(packed.as_buffer()) for packed in shard]
+        terms, columns, counts, bounds, toxic = map(np.frombuffer, unpacked, _SHARD.values())
         yield terms, SparseRows(columns, _saturate(counts, np.float32), bounds), toxic
 
 
