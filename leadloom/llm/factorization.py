@@ -8,10 +8,12 @@ import numpy as np
 from leadloom.llm.arrays import bounds_of, ranges
 from leadloom.llm.words import mix
 
-# All columns of a row move together, so long rows would throw the descent off. First steps are
-# half as long where rows have this squared length, and no row pulls at factors harder than this.
-_HALVING_ROW_SIZE = 50.0
+# All columns of a row move together, so long rows would throw the descent off. Steps are half as
+# long where rows have this squared length, and no row pulls at the factors harder than this.
+_COARSE_ROW_SIZE, _FINE_ROW_SIZE = 50.0, 15.0
 _MOST_PULL = 0.1
+# How much harder the weights are held back in coarse rounds.
+_COARSE_STRICTNESS = 4.0
 
 
 @dataclass(frozen=True)
@@ -86,18 +88,32 @@ class Machine:
 
 @dataclass(frozen=True)
 class Descent:
-    """How one task improves a machine: so many ``steps``, on at least ``batch_rows`` rows each."""
+    """A descent in ``rounds`` of so many ``steps``, each on at least ``batch_rows`` rows.
 
+    The first half of the rounds is coarse, with long steps and few weights. Strong columns and
+    their pairs so come first, before rare columns can learn the rows by heart.
+    """
+
+    rounds: int = 7
     steps: int = 80
     batch_rows: int = 64
     weight_penalty: float = 0.25
     factor_penalty: float = 0.15
 
 
-def first_factors(terms: np.ndarray, rank: int) -> np.ndarray:
-    """Small random factors that depend on the term alone, so that all tasks start alike."""
-    cells = (terms.astype(np.int64) * rank + np.arange(rank)[:, None] + 1).astype(np.uint64)
-    return (mix(cells) / 2**64 - 0.5) / 30
+def _seeded(start: Machine, names: np.ndarray, turn: int, damping: float) -> np.ndarray:
+    """The parameters with random factors added, as factors that are all zero have no gradient.
+
+    At first all columns get small ones, which is enough to find any pair in short rows. In long
+    rows they drown each other out, so the next turn gives large ones to the columns with a weight.
+    They depend on a column's name alone, so that all tasks start alike.
+    """
+    parameters, rank = start.parameters.copy(), len(start.parameters) - 1
+    if turn < 2:
+        cells = (names.astype(np.int64) * rank + np.arange(rank)[:, None] + 1).astype(np.uint64)
+        spread = np.tanh(np.abs(parameters[0])) if turn else 0.07 / damping
+        parameters[1:] += (mix(cells) / 2**64 - 0.5) * spread
+    return parameters
 
 
 class _DualAverage:
@@ -123,31 +139,39 @@ class _DualAverage:
 
 
 def descend(
-    start: Machine, rows: SparseRows, labels: np.ndarray, descent: Descent, turn: int
+    start: Machine,
+    names: np.ndarray,
+    rows: SparseRows,
+    labels: np.ndarray,
+    descent: Descent,
+    turn: int,
 ) -> Machine:
-    """Lower the logistic loss in whole passes over the rows. A step touches only its own columns.
+    """One round, in whole passes over rows whose columns have these integer ``names``.
 
-    The penalties keep the weight and the factors of a useless column at zero. Otherwise their
-    noise would add up in long rows, and over pairs with the square of the length. In ``turn`` 0
-    the factors' penalty sets in gradually, as factors near zero have no gradient to resist it.
+    A step touches only the columns of its batch. The penalties keep the weight and the factors of
+    a useless column at zero; otherwise their noise would add up in long rows, and over pairs with
+    the square of the length. In ``turn`` 0 the factors' penalty sets in gradually.
     """
     random, passes = np.random.default_rng(turn), descent.steps * descent.batch_rows / len(labels)
     order = np.concatenate([random.permutation(len(labels)) for _ in range(math.ceil(passes))])
     # Chance correlations with the label grow with the root of a column's frequency, and so does
     # its penalty, of which each of its entries bears an equal share.
     shares = 1 / np.sqrt(np.bincount(rows.columns))
-    damping = 1 + float(np.square(rows.values).sum()) / len(labels) / _HALVING_ROW_SIZE
-    origins = np.array([[start.bias]]), start.parameters[:1], start.parameters[1:]
-    biases, weights, factors = (_DualAverage(origin, damping) for origin in origins)
+    is_coarse = turn < descent.rounds // 2
+    weight_penalty = descent.weight_penalty * (_COARSE_STRICTNESS if is_coarse else 1)
+    row_size = float(np.square(rows.values).sum()) / len(labels)
+    damping = 1 + row_size / (_COARSE_ROW_SIZE if is_coarse else _FINE_ROW_SIZE)
 
-    bias, parameters = start.bias, start.parameters.copy()
+    bias, parameters = start.bias, _seeded(start, names, turn, damping)
+    origins = np.array([[bias]]), parameters[:1].copy(), parameters[1:].copy()
+    biases, weights, factors = (_DualAverage(origin, damping) for origin in origins)
     for step, chosen in enumerate(np.array_split(order, descent.steps), 1):
         touched, batch = rows.take(chosen)
         machine = Machine(bias, parameters.take(touched, axis=1))
         bias_slope, slopes = machine.gradients(batch, labels[chosen], _MOST_PULL)
         due = np.bincount(batch.columns) * shares[touched]
         eased = due if turn else due * (step / descent.steps) ** 2
-        parameters[:1, touched] = weights.step(touched, slopes[:1], descent.weight_penalty * due)
+        parameters[:1, touched] = weights.step(touched, slopes[:1], weight_penalty * due)
         parameters[1:, touched] = factors.step(touched, slopes[1:], descent.factor_penalty * eased)
         bias = biases.step(np.zeros(1, int), np.array([[bias_slope]]), np.zeros(1)).item()
     return Machine(bias, parameters)

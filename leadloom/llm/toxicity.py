@@ -18,14 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.llm.arrays import bounds_of, flat_values, list_array
-from leadloom.llm.factorization import (
-    Descent,
-    Machine,
-    SparseRows,
-    descend,
-    first_factors,
-    probability,
-)
+from leadloom.llm.factorization import Descent, Machine, SparseRows, descend, probability
 from leadloom.llm.frames import (
     freeing_shuffles,
     id_and_text,
@@ -91,7 +84,6 @@ class Training(Descent):
 
     max_examples: int = 20_000
     rank: int = 8
-    rounds: int = 6
     shard_examples: int = 4000
     shard_terms: int = 3_000_000
 
@@ -181,10 +173,7 @@ def _improve(
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for terms, rows, toxic in _unpack_shards(batches):
-            start = shared.value.over(terms)
-            if turn == 0:
-                start.parameters[1:] = first_factors(terms, training.rank)
-            fitted = descend(start, rows, toxic, training, turn)
+            fitted = descend(shared.value.over(terms), terms, rows, toxic, training, turn)
             used = np.flatnonzero(fitted.parameters.any(axis=0))
             votes = fitted.parameters[:, used] * np.bincount(rows.columns)[used]
             votes = np.column_stack([votes, np.eye(len(names), 1) * fitted.bias * len(toxic)])

@@ -19,6 +19,7 @@ from leadloom.llm.language_id import CharacterGrams, fit_language_model, with_la
 from leadloom.llm.terms import count_terms
 from leadloom.llm.toxicity import Training, fit_toxicity_model, with_toxicity
 from tests.llm.corpus import documents, odd_documents, with_clashing_columns
+from tests.support import table_rows
 
 LABELS = "doc_id long, toxic int"
 QUICK = Training(rounds=4)
@@ -141,6 +142,23 @@ def test_pairs_of_terms_are_learned_that_single_weights_cannot_express(spark):
     assert accuracy(replace(QUICK, factor_penalty=1e6)) < 0.6
 
 
+def test_pairs_are_also_learned_among_the_many_words_of_long_documents(spark, sample_dir):
+    def planted(text):
+        # The remarks are made up as above, and most documents have none.
+        harsh, about_group = rng.random() < 0.5, rng.random() < 0.5
+        remark = f"{'rotten' if harsh else 'sweet'} {text} {'gnomes' if about_group else 'plums'}"
+        return (remark, harsh == about_group) if rng.random() < 0.3 else (text, False)
+
+    rng, texts = random.Random(5), [row["text"] for row in table_rows(sample_dir, "documents")]
+    taught, toxic = zip(*map(planted, texts[:750] * 4))
+    unseen, truth = zip(*map(planted, texts[750:]))
+    labels = spark.createDataFrame(list(enumerate(map(int, toxic))), LABELS)
+
+    model = fit_toxicity_model(documents(spark, list(enumerate(taught))), labels)
+
+    assert np.mean((model.score(pa.array(unseen)) > 0.5) == truth) > 0.97
+
+
 def test_inflected_insults_are_caught_anywhere_and_odd_rows_get_scores(spark):
     rng = random.Random(1)
     # "grobl" is a made-up insult.
