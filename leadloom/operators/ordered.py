@@ -163,11 +163,10 @@ def aggregate_with_list(
     if not hot:
         return rows.groupBy(*keys).agg(*aggregates, in_order(item).alias(name))
     is_hot = (hot.pieces() > 1) & F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    items = rows.where(is_hot).select(*keys, *order, item.alias("_item"))
     long_lists = (
-        _in_slices(items, hot, order)
+        _in_slices(rows.where(is_hot), hot, order)
         .groupBy(*keys, "_slice")
-        .agg(in_order(F.col("_item")).alias("_items"))
+        .agg(in_order(item).alias("_items"))
         .groupBy(*keys)
         .agg(F.flatten(in_order(F.struct("_slice", "_items"))["_items"]).alias("_long"))
     )

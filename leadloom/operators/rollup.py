@@ -21,6 +21,8 @@ LEAD_COLUMNS = ("job_title", "company_name", "company_id")
 TIME_COLUMNS = ("last_seen_date", "last_commented_at")
 LIST_COLUMNS = ("comment_urls", "comment_texts")
 
+_HAS_COMMENTS = "comment_url <> '' OR comments <> ''"
+
 
 def count_columns(sources: Sequence[str] = SOURCES) -> list[str]:
     """``likes_<source>`` for every source, then ``comments_<source>``."""
@@ -47,12 +49,13 @@ def with_source_counts(records: DataFrame, sources: Sequence[str] = SOURCES) ->
     return records.withColumns(dict(zip(count_columns(sources), values)))
 
 
-def _parsed_records(engagements: DataFrame, sources: Sequence[str]) -> DataFrame:
-    return (
-        with_source_counts(keyed_records(engagements, sources), sources)
-        .where(F.col("source").isin(*sources))
-        .withColumns({"urls": items("comment_url"), "texts": items("comments")})
-    )
+def _counted_records(engagements: DataFrame, sources: Sequence[str]) -> DataFrame:
+    counted = with_source_counts(keyed_records(engagements, sources), sources)
+    return counted.where(F.col("source").isin(*sources))
+
+
+def _comment_lists() -> list[Column]:
+    return [items("comment_url").alias("urls"), items("comments").alias("texts")]
 
 
 def busy_people(engagements: DataFrame) -> HotKeys:
@@ -73,11 +76,11 @@ def summarize_records(
     value that grows with a person's activity, and jobs that do not select it never compute it.
     Jobs that do should name the ``busy`` people. ``extra`` adds aggregates over the keyed records.
     """
-    records = _parsed_records(engagements, sources).withColumn(
+    records = _counted_records(engagements, sources).withColumn(
         "arrival", F.struct("source_rank", *order)
     )
     arrival = F.col("arrival")
-    comments = F.expr("IF(size(urls) + size(texts) > 0, struct(arrival, urls, texts), NULL)")
+    comments = F.when(F.expr(_HAS_COMMENTS), F.struct(arrival, *_comment_lists()))
     aggregates = [
         *[first_present(name, arrival).alias(name) for name in PROFILE_COLUMNS],
         F.expr("left(max(seen_at), 10) AS last_seen_date"),
@@ -155,8 +158,8 @@ def comment_rows(
     Positions come from running totals, so nobody's comments are ever gathered in one place.
     """
     order = ["source_rank", "record_id"]
-    commented = engagements.where("comment_url <> '' OR comments <> ''")
-    records = _parsed_records(commented, sources).select("profile_key", *order, "urls", "texts")
+    commented = _counted_records(engagements.where(_HAS_COMMENTS), sources)
+    records = commented.select("profile_key", *order, *_comment_lists())
     hot = find_hot_keys(records, ["profile_key"])
     totals = {f"{name}_so_far": running_total(F.size(name)) for name in ("urls", "texts")}
     counted = scan_in_order(records, ["profile_key"], order, hot, **totals)

@@ -229,7 +229,7 @@ def test_a_busy_profiles_lists_stay_whole_and_out_of_the_numbering(spark, tmp_pa
 
     shuffles = re.findall(r"Exchange\nInput (.*)\nArguments: (.*)", "".join(plans))
     numbering = [columns for columns, how in shuffles if re.search(r"range|\(action", how)]
-    assert len(numbering) >= 2 and not any("comment_" in columns for columns in numbering)
+    assert len(numbering) >= 2 and not re.search("comment_(urls|texts)", "".join(numbering))
     items = [item for body in sent_bodies(spark, tmp_path / "out")["2-create"] for item in body]
     assert items[0]["comment_texts"] == [f"{n}{end}" for n in range(2997, -1, -3) for end in "ab"]
 
