@@ -1,7 +1,7 @@
 """Removing the people who asked for it from the tables, and from what earlier runs wrote."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from leadloom.functions.strict_json import STRICT_OPTIONS
 from leadloom.operators import upkeep
 from leadloom.operators.erasure import Erasure, Holding, records_of, with_person, without_records_of
 from leadloom.operators.upsert import BATCH_SIZE, KEY, assign_batches
+from leadloom.session import side_by_side
 from leadloom.sources.csv_files import read_csv, write_csv
 from leadloom.sources.host_calls import read_sightings
 from leadloom.sources.outputs import Output, publish, read_published
@@ -42,6 +43,10 @@ def _holdings(spark: SparkSession, data_dir: str) -> dict[str, Holding]:
     }
 
 
+def _store_cleaned(erasure: Erasure, name: str, data_dir: str) -> None:
+    erasure.cleaned(name).write.parquet(f"{data_dir}/{name}.parquet")
+
+
 def _require_gone(stored: Mapping[str, Holding], requests: DataFrame) -> None:
     if stored and (names := Erasure(stored, requests).affected_tables()):
         raise RuntimeError(f"People who asked for erasure are still in {', '.join(names)}")
@@ -85,7 +90,7 @@ def _outdated_folders(spark: SparkSession, output_dir: str, names: list[str]) ->
         output = Output(spark, f"{output_dir}/{name}")
         folders += sorted(set(output.folders()) - {output.current()})
         folders += Output(spark, f"{output.location}-superseded").folders()
-    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+    return spark.tvf.explode(F.lit(folders).cast("array<string>")).toDF("folder")
 
 
 @releases_steps
@@ -113,8 +118,7 @@ def person_erasure(
     erasure = Erasure(holdings, requests)
 
     with Output(spark, f"{output_dir}/tables").new_version() as folder:
-        for name in holdings:
-            erasure.cleaned(name).write.parquet(f"{folder}/{name}.parquet")
+        side_by_side(spark, [partial(_store_cleaned, erasure, name, folder) for name in holdings])
         _require_gone(_holdings(spark, folder), requests)
     replaced = _replace_outputs(spark, output_dir, requests, batch_size)
     _require_gone(replaced, requests)
@@ -133,6 +137,6 @@ def person_erasure(
         "outdated_folders": _outdated_folders(spark, output_dir, ["tables", *replaced]),
         "unreadable_bodies": reduce(DataFrame.union, unreadable),
     }
-    for name, rows in left_to_do.items():
-        publish(rows, f"{output_dir}/erasure/{name}")
-    return publish(erasure.report(), f"{output_dir}/erasure/report")
+    lists = f"{output_dir}/erasure"
+    side_by_side(spark, [partial(publish, rows, f"{lists}/{n}") for n, rows in left_to_do.items()])
+    return publish(erasure.report(), f"{lists}/report")

@@ -1,6 +1,7 @@
 """Rolling up engagement and syncing it into the maintained contacts table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,7 @@ from leadloom.operators.upsert import (
     writable,
 )
 from leadloom.plans.downloads import load_listed_leads, load_listed_rows, load_scraped_records
+from leadloom.session import side_by_side
 from leadloom.sources import listings, scrapes
 from leadloom.sources.csv_files import read_csv, write_csv
 from leadloom.sources.outputs import publish
@@ -95,10 +97,14 @@ def _export_and_queue(
     placed = materialize(places.drop("_order", "action").join(people, KEY))
 
     values = people.drop("action", "row_id").columns
-    write_csv(placed.select("row_index", *values), f"{output_dir}/export")
     changes = writable(normalize_missing(placed), key, protected)
-    publish(changes.where(IS_PENDING).select(*members), f"{output_dir}/pending")
-    write_requests(changes.where(f"NOT ({IS_PENDING})"), members, f"{output_dir}/requests")
+    pending, sent = changes.where(IS_PENDING), changes.where(f"NOT ({IS_PENDING})")
+    writes = [
+        partial(write_requests, sent, members, f"{output_dir}/requests"),
+        partial(write_csv, placed.select("row_index", *values), f"{output_dir}/export"),
+        partial(publish, pending.select(*members), f"{output_dir}/pending"),
+    ]
+    side_by_side(people.sparkSession, writes)
     return changes.select("action", "row_id", *members)
 
 

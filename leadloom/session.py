@@ -1,8 +1,11 @@
 """Spark sessions and their settings. Every job also runs on a caller's own session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
 
+from pyspark import InheritableThread
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -42,3 +45,26 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, writes: Iterable[Callable[[], object]]) -> None:
+    """Run a few independent writes at once, so that no executors idle while one of them ends.
+
+    All of them end before a failure is raised. They must not change the session's settings.
+    """
+    failures = []
+
+    def attempt(write: Callable[[], object]) -> None:
+        try:
+            write()
+        except Exception as failure:
+            failures.append(failure)
+
+    attempts = [partial(copy_context().run, attempt, write) for write in writes]
+    threads = [InheritableThread(target, session=spark) for target in attempts]
+    for thread in threads:
+        thread.start()
+    for thread in threads:
+        thread.join()
+    if failures:
+        raise failures[0]

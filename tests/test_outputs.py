@@ -3,12 +3,15 @@
 import csv
 import json
 import math
+from functools import partial
 from pathlib import Path
 from random import Random
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
+from leadloom.session import side_by_side
 from leadloom.sources.csv_files import read_csv, write_csv
 from leadloom.sources.outputs import Output, publish, read_published
 from leadloom.sources.requests import request_bodies, write_requests
@@ -122,3 +125,21 @@ def test_an_update_without_an_id_is_refused_and_the_earlier_outbox_stays(spark,
         write("nullif(id, 0) AS row_id")
 
     assert set(tmp_path.rglob("*")) == before
+
+
+def test_writes_side_by_side_all_end_before_a_failure_and_keep_their_job_group(spark):
+    met, groups = Barrier(3, timeout=60), []
+
+    def write(fails: bool) -> None:
+        met.wait()
+        if fails:
+            raise OSError("disk full")
+        spark.range(3).count()
+        groups.append(spark.sparkContext.getLocalProperty("spark.jobGroup.id"))
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "sync")
+    with pytest.raises(OSError, match="disk full"):
+        side_by_side(spark, [partial(write, fails) for fails in (True, False, False)])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    assert groups == ["sync", "sync"]
