@@ -5,7 +5,8 @@ order of that piece's score, and the best pair is merged until none is left.
 
 No merge can join two characters that stand side by side in no piece. Texts are cut into chunks at
 all such places, and a chunk goes through the agenda only the first time that a worker meets it.
-In each Arrow batch, the results are held against those of the sentencepiece library.
+A long chunk, such as a gene sequence, goes through it one window at a time. In each Arrow batch,
+the results are held against those of the sentencepiece library.
 """
 
 import re
@@ -16,6 +17,7 @@ from functools import cached_property
 from heapq import heapify, heappop, heappush
 from operator import add
 from pathlib import Path
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,8 @@ _SPACES_AS_GIVEN = bytes([_NORMALISER << 3 | 2, 4, _ADDS_SPACE << 3, 0, _TRIMS_S
 
 _CACHED_CHUNKS = 600_000
 _CACHED_CHUNK_BYTES = 40
+_WINDOW_CHARACTERS = 1024
+_OVERLAP_PIECES = 4
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
@@ -87,6 +91,30 @@ def merge_symbols(text: str, turns: dict[str, float]) -> list[str]:
     return [symbol for symbol in symbols if symbol]
 
 
+def merge_in_windows(
+    text: str, turns: dict[str, float], window: int = _WINDOW_CHARACTERS
+) -> list[str]:
+    """The result of :func:`merge_symbols`, from agendas that each hold about one window of text.
+
+    A row of pieces is what its text merges into exactly if that holds for every two neighbours.
+    So each window is merged together with the last pieces before it, and with twice as many until
+    the first of those comes out unchanged: that one is known to fit its own predecessor.
+    """
+    if len(text) <= window:
+        return merge_symbols(text, turns)
+    symbols: list[str] = []
+    for start in range(0, len(text), window):
+        overlap = _OVERLAP_PIECES
+        while True:
+            settled = max(len(symbols) - overlap, 0)
+            merged = merge_symbols("".join(symbols[settled:]) + text[start : start + window], turns)
+            if not settled or merged[0] == symbols[settled]:
+                break
+            overlap *= 2
+        symbols[settled:] = map(intern, merged)
+    return symbols
+
+
 class Vocabulary:
     """The pieces of a serialised model, and how it treats spaces and unknown characters."""
 
@@ -135,11 +163,11 @@ class PieceEncoder:
 
     def _symbols(self, chunk: str) -> list[str]:
         if not self._set_apart:
-            return merge_symbols(chunk, self._turns)
+            return merge_in_windows(chunk, self._turns)
         # Every other part is a piece that the model's author defined, and is never merged.
         symbols = []
         for number, part in enumerate(self._set_apart.split(chunk)):
-            symbols += [part] if number % 2 else merge_symbols(part, self._turns)
+            symbols += [part] if number % 2 else merge_in_windows(part, self._turns)
         return symbols
 
     def _encode_chunk(self, chunk: str) -> list[int]:

@@ -4,6 +4,8 @@ import hashlib
 from collections import Counter
 from functools import cache
 from pathlib import Path
+from random import Random
+from string import ascii_letters
 
 import pyarrow as pa
 import pytest
@@ -13,7 +15,13 @@ from sentencepiece import SentencePieceProcessor
 
 from leadloom.llm import piece_bpe, queries
 from leadloom.llm.byte_bpe import _field
-from leadloom.llm.piece_bpe import PieceCodec, merge_symbols, with_decoded_text, with_piece_ids
+from leadloom.llm.piece_bpe import (
+    PieceCodec,
+    merge_in_windows,
+    merge_symbols,
+    with_decoded_text,
+    with_piece_ids,
+)
 from leadloom.llm.tokenizing import tokenizer_path
 from tests.llm.corpus import documents, odd_documents
 from tests.support import table_rows
@@ -50,6 +58,39 @@ def test_the_best_score_is_merged_first_and_the_leftmost_on_a_tie():
     assert merge_symbols("abcd", {"bc": 1, "ab": 2, "cd": 2, "bcd": 3, "abcd": 0}) == ["abcd"]
 
 
+@settings(examples, max_examples=500)
+@given(
+    st.text("ab", min_size=30, max_size=150),
+    st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(0, 6), min_size=3),
+    st.integers(1, 20),
+)
+def test_windows_of_any_size_give_the_pieces_of_the_whole_text(text, turns, window):
+    assert merge_in_windows(text, turns, window) == merge_symbols(text, turns)
+
+
+def test_a_last_letter_that_shifts_every_pair_before_it_is_followed_back_through_all_windows():
+    turns = {ascii_letters[n : n + 2]: -n for n in range(51)}
+
+    for text in ascii_letters, ascii_letters[:-1]:
+        assert merge_in_windows(text, turns, 3) == merge_symbols(text, turns)
+
+
+@pytest.mark.parametrize("letters", ["a", "acgt", " ", "=-"])
+def test_a_long_run_that_no_cut_divides_gets_the_librarys_ids_from_small_agendas(
+    monkeypatch, letters
+):
+    def measured(text, turns):
+        lengths.append(len(text))
+        return merge_symbols(text, turns)
+
+    lengths, (codec, library) = [], codec_and_library(MODEL)
+    text = "".join(Random(0).choices(letters, k=200_001))
+    monkeypatch.setattr(piece_bpe, "merge_symbols", measured)
+
+    assert codec.encode(pa.array([text]), False, False, 1).to_pylist() == [library.encode(text)]
+    assert 1000 < max(lengths) < 2000
+
+
 @pytest.mark.parametrize("name", [MODEL, "small"])
 @examples
 @given(texts, st.booleans(), st.booleans())
