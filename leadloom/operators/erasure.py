@@ -26,6 +26,7 @@ _NAMING_COLUMNS: Mapping[str, Callable[[str], Column]] = {
     "recipient_urls": lambda urls: F.transform(F.split(urls, ","), clean_key),
     "slug": lambda slug: F.array(clean_stored_key(percent_decode(slug))),
     "profile_key": lambda key: F.array(clean_stored_key(key)),
+    "previous_key": lambda key: F.array(clean_stored_key(key)),
 }
 
 

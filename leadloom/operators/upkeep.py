@@ -16,9 +16,14 @@ def _last_per(column: str, entries: DataFrame) -> DataFrame:
     return keep_first(entries, [column], [F.desc("call_id"), F.desc("position")])
 
 
+def last_sightings(sightings: DataFrame) -> DataFrame:
+    """Each id that the host has shown, with the key and the call of the last time that it did."""
+    return _last_per("row_id", sightings)
+
+
 def unstored_host_rows(contacts: DataFrame, sightings: DataFrame) -> DataFrame:
     """The last sighting of each id that the host has shown and the contacts lack."""
-    return _last_per("row_id", sightings).join(contacts, "row_id", "left_anti")
+    return last_sightings(sightings).join(contacts, "row_id", "left_anti")
 
 
 def learn_ids(contacts: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -51,6 +56,40 @@ def with_id_source(contacts: DataFrame, learned: DataFrame) -> DataFrame:
     )
 
 
+def as_host_shows(contacts: DataFrame, shown: DataFrame) -> DataFrame:
+    """The contacts with the ids and keys of the :func:`last_sightings`, and a ``host_state`` each.
+
+    A row with an id is ``confirmed``, or ``rekeyed`` from its ``previous_key``, or ``unseen``; it
+    stays even then, as pages may be missing. A row without an id is ``identified`` as in
+    :func:`learn_ids`, or still ``pending``. A key that only the host has is ``added``, under the id
+    sighted last. Further ids of a key stay out, so that rows which were merged away never return.
+    """
+    state = f"""CASE WHEN _host_key IS NULL THEN 'unseen'
+                     WHEN _host_key = {KEY} THEN 'confirmed' ELSE 'rekeyed' END"""
+    with_id = (
+        contacts.where("row_id IS NOT NULL")
+        .join(shown.selectExpr("row_id", f"{KEY} AS _host_key", "call_id"), "row_id", "left")
+        .withColumn("host_state", F.expr(state))
+        .withColumn("previous_key", F.expr(f"IF(host_state = 'rekeyed', {KEY}, NULL)"))
+        .withColumn(KEY, F.coalesce("_host_key", KEY))
+    )
+    waiting = contacts.where("row_id IS NULL").drop("row_id")
+    without_id = lookup(waiting, learn_ids(contacts, shown).drop("id_source"), [KEY]).withColumn(
+        "host_state", F.expr("IF(row_id IS NULL, 'pending', 'identified')")
+    )
+    stored_keys = with_id.select(KEY).union(waiting.select(KEY)).distinct()
+    added = (
+        _last_per(KEY, unstored_host_rows(contacts, shown))
+        .join(stored_keys, KEY, "left_anti")
+        .selectExpr("row_id", KEY, "'added' AS host_state", "call_id")
+    )
+    return (
+        with_id.unionByName(without_id, allowMissingColumns=True)
+        .unionByName(added, allowMissingColumns=True)
+        .select(*contacts.columns, "host_state", "previous_key", "call_id")
+    )
+
+
 def write_outcomes(items: DataFrame, sightings: DataFrame, rejections: DataFrame) -> DataFrame:
     """For each key that was sent, its ``attempts``, the last of them, and that one's ``outcome``.
 
@@ -169,7 +208,7 @@ def key_drift(contacts: DataFrame, sightings: DataFrame, synced_keys: DataFrame)
     it is the one that their updates go to. They belong in ``next_row_id``, if the host has one.
     """
     stored = contacts.where("row_id IS NOT NULL").select("row_id", KEY)
-    sighted = _last_per("row_id", sightings).selectExpr("row_id", f"{KEY} AS host_key", "call_id")
+    sighted = last_sightings(sightings).selectExpr("row_id", f"{KEY} AS host_key", "call_id")
     current = stored.join(sighted, "row_id", "full").withColumn(KEY, F.coalesce("host_key", KEY))
     addresses = (
         key_index(stored)

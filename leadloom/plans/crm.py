@@ -7,7 +7,7 @@ from leadloom.operators.decisions import latest_decisions
 from leadloom.operators.records import timed_records
 from leadloom.operators.rollup import named_people, roll_up
 from leadloom.sources.outputs import publish, read_published
-from leadloom.sources.tables import read_tables
+from leadloom.sources.tables import read_allowed_engagements, read_tables
 from leadloom.workspace import materialize, output_folder
 
 
@@ -76,13 +76,15 @@ def nurture_crm_feed(
 
     Returns what was done for each. ``crm_dir`` names a CRM table that an earlier run wrote.
     """
-    engagements, leads, crm_people, decisions = read_tables(
-        spark, data_dir, "engagements", "leads", "crm_people", "dispositions"
+    output_dir = output_folder(spark, output_dir)
+    engagements = read_allowed_engagements(spark, data_dir, output_dir)
+    leads, crm_people, decisions = read_tables(
+        spark, data_dir, "leads", "crm_people", "dispositions"
     )
     if crm_dir:
         crm_people = read_published(spark, crm_dir, crm_people.schema)
     marked = latest_decisions(decisions).where("status = 'nurture_cold' AND profile_key <> ''")
     people = roll_up(engagements, leads).join(marked, "profile_key")
     feed = materialize(crm.plan_crm_feed(people, crm_people))
-    publish(crm.extend_crm(crm_people, feed), f"{output_folder(spark, output_dir)}/crm_people")
+    publish(crm.extend_crm(crm_people, feed), f"{output_dir}/crm_people")
     return feed

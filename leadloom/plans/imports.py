@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.operators import cleaning
+from leadloom.operators.suppression import SuppressionList
 from leadloom.operators.upsert import (
     BATCH_SIZE,
     KEY,
@@ -50,9 +51,10 @@ def import_json_payloads(
 
 
 def _source_and_target(
-    spark: SparkSession, data_dir: str, key: str, contacts_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str, key: str, contacts_dir: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    imports = read_checked(spark, data_dir, "contact_imports", [key])
+    offered = read_checked(spark, data_dir, "contact_imports", [key])
+    imports = SuppressionList.of(spark, output_dir).allowed(offered)
     contacts = read_contacts(spark, data_dir, contacts_dir, key)
     return cleaning.clean_records(imports, key, "import_id").drop("dropped_repeats"), contacts
 
@@ -77,9 +79,9 @@ def protected_upsert(
 
     ``contacts_dir`` names a table that an earlier job stored, to continue from that.
     """
-    source, contacts = _source_and_target(spark, data_dir, key, contacts_dir)
-    merged = upsert(contacts, source, key, protected)
-    stored = publish(merged, f"{output_folder(spark, output_dir)}/contacts")
+    output_dir = output_folder(spark, output_dir)
+    source, contacts = _source_and_target(spark, data_dir, output_dir, key, contacts_dir)
+    stored = publish(upsert(contacts, source, key, protected), f"{output_dir}/contacts")
     return stored.select("row_id", KEY, *_IMPORTED, "degree", "likes_company", "tags")
 
 
@@ -93,8 +95,9 @@ def upsert_request_batches(
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Write the imports as update and create ``requests``, and return their items as read back."""
-    location = f"{output_folder(spark, output_dir)}/requests"
-    source, contacts = _source_and_target(spark, data_dir, KEY)
+    output_dir = output_folder(spark, output_dir)
+    location = f"{output_dir}/requests"
+    source, contacts = _source_and_target(spark, data_dir, output_dir, KEY)
     members = source.drop("import_id", *protected)
     batches = _batched_changes(source, contacts, protected, batch_size)
     write_requests(cleaning.sanitize_rows(batches), members.columns, location)
@@ -115,8 +118,9 @@ def upsert_resume_after_stop(
     The restart needs no record of that: it plans afresh against the stored table, in which the
     keys that were created have become updates.
     """
-    location = f"{output_folder(spark, output_dir)}/contacts"
-    source, contacts = _source_and_target(spark, data_dir, KEY)
+    output_dir = output_folder(spark, output_dir)
+    location = f"{output_dir}/contacts"
+    source, contacts = _source_and_target(spark, data_dir, output_dir, KEY)
     source = source.drop("signals")
 
     batches = _batched_changes(source, contacts, PROTECTED, batch_size)

@@ -10,6 +10,7 @@ from leadloom.functions import json_parts
 from leadloom.functions.strict_json import STRICT_OPTIONS
 from leadloom.operators import upkeep
 from leadloom.operators.erasure import Erasure, Holding, records_of, with_person, without_records_of
+from leadloom.operators.suppression import SuppressionList
 from leadloom.operators.upsert import BATCH_SIZE, KEY, assign_batches
 from leadloom.session import side_by_side
 from leadloom.sources.csv_files import read_csv, write_csv
@@ -33,7 +34,7 @@ PERSONAL_TABLES = {
     "host_calls": ("request_body", "response_body"),
 }
 _CSV_EXPORTS = ("export", "report")
-_SYNCED_TABLES = ("contacts", "pending")
+_SYNCED_TABLES = ("contacts", "pending", "host_states")
 
 
 def _holdings(spark: SparkSession, data_dir: str) -> dict[str, Holding]:
@@ -106,8 +107,8 @@ def person_erasure(
 
     The cleaned ``tables`` are written as a new data folder, which counts only once a search of it
     has found none of these people. The exports, requests and contacts that earlier runs left in
-    ``output_dir`` are replaced too. ``requests_dir`` holds ``erasure_requests`` if ``data_dir``
-    does not.
+    ``output_dir`` are replaced too, and later syncs there leave these people out, as after
+    :func:`erasure_suppression`. ``requests_dir`` holds the requests if ``data_dir`` does not.
 
     No given file is touched, so ``erasure`` lists what is left to do by hand: the ``row_ids``,
     ``unstored_row_ids`` and ``crm_ids`` to delete at their hosts, the ``outdated_folders``, and the
@@ -115,6 +116,7 @@ def person_erasure(
     """
     output_dir, holdings = output_folder(spark, output_dir), _holdings(spark, data_dir)
     requests = with_person(read_table(spark, requests_dir or data_dir, "erasure_requests"))
+    SuppressionList.extend(output_dir, requests)
     erasure = Erasure(holdings, requests)
 
     with Output(spark, f"{output_dir}/tables").new_version() as folder:
@@ -140,3 +142,21 @@ def person_erasure(
     lists = f"{output_dir}/erasure"
     side_by_side(spark, [partial(publish, rows, f"{lists}/{n}") for n, rows in left_to_do.items()])
     return publish(erasure.report(), f"{lists}/report")
+
+
+def erasure_suppression(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    requests_dir: str | None = None,
+) -> DataFrame:
+    """Keep everyone who asked for erasure out of later syncs, and count what each scrape loses.
+
+    The people join the suppression list of ``output_dir``. From then on, the syncs, imports,
+    exports, review lists, CRM feeds and lead alerts that write there ignore their records, under
+    any spelling. Rows that are stored already stay until :func:`person_erasure` removes them.
+    """
+    requests = with_person(read_table(spark, requests_dir or data_dir, "erasure_requests"))
+    suppressed = SuppressionList.extend(output_folder(spark, output_dir), requests)
+    return suppressed.counts_by_scrape(read_table(spark, data_dir, "engagements"))

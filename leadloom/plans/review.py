@@ -11,7 +11,7 @@ from leadloom.operators.rollup import count_columns, roll_up
 from leadloom.operators.timeline import person_events
 from leadloom.sources.csv_files import write_csv
 from leadloom.sources.outputs import publish
-from leadloom.sources.tables import read_table, read_tables
+from leadloom.sources.tables import read_allowed_engagements, read_table, read_tables
 from leadloom.workspace import materialize, output_folder
 
 
@@ -27,9 +27,11 @@ def lead_report(
     leave_out: Sequence[str] = (),
 ) -> DataFrame:
     """One wide row per person from engagement, leads, CRM and messages, also as CSV ``report``."""
-    inputs = read_tables(spark, data_dir, "engagements", "leads", "crm_people", "messages")
-    report = materialize(review.wide_report(*inputs).drop(*leave_out))
-    write_csv(report, f"{output_folder(spark, output_dir)}/report")
+    output_dir = output_folder(spark, output_dir)
+    engagements = read_allowed_engagements(spark, data_dir, output_dir)
+    others = read_tables(spark, data_dir, "leads", "crm_people", "messages")
+    report = materialize(review.wide_report(engagements, *others).drop(*leave_out))
+    write_csv(report, f"{output_dir}/report")
     return report
 
 
@@ -41,9 +43,11 @@ def lead_review_list(
     shown_reasons: Sequence[str] = decisions.SHOWN_REASONS,
 ) -> DataFrame:
     """Write the ``review_list``: each person's CRM presence, earlier contact and last decision."""
-    names = ("engagements", "leads", "crm_people", "connections", "messages", "dispositions")
-    worksheet = review.worksheet(*read_tables(spark, data_dir, *names), shown_reasons)
-    return publish(worksheet, f"{output_folder(spark, output_dir)}/review_list")
+    output_dir = output_folder(spark, output_dir)
+    engagements = read_allowed_engagements(spark, data_dir, output_dir)
+    names = ("leads", "crm_people", "connections", "messages", "dispositions")
+    worksheet = review.worksheet(engagements, *read_tables(spark, data_dir, *names), shown_reasons)
+    return publish(worksheet, f"{output_dir}/review_list")
 
 
 def review_queue(

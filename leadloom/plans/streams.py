@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadloom.operators.suppression import SuppressionList
 from leadloom.operators.upsert import PROTECTED
 from leadloom.plans import imports, upkeep
 from leadloom.sources.filesystem import qualified
@@ -119,10 +120,11 @@ def stream_new_lead_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append to ``alerts`` when someone in neither the contacts nor the CRM first engages."""
+    output_dir = output_folder(spark, output_dir)
     return engagement.raise_new_lead_alerts(
-        stream_table(spark, data_dir, "engagements"),
+        SuppressionList.of(spark, output_dir).allowed(stream_table(spark, data_dir, "engagements")),
         *read_tables(spark, data_dir, "leads", "contacts", "crm_people"),
-        output_folder(spark, output_dir),
+        output_dir,
     )
 
 

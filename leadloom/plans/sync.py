@@ -9,6 +9,7 @@ from leadloom.operators import rollup
 from leadloom.operators.cleaning import normalize_missing, require_columns
 from leadloom.operators.ordered import keep_first, with_position
 from leadloom.operators.records import SOURCES, keyed_leads, with_history_dates
+from leadloom.operators.suppression import SuppressionList
 from leadloom.operators.upsert import (
     BATCH_SIZE,
     IS_PENDING,
@@ -28,7 +29,7 @@ from leadloom.sources import listings, scrapes
 from leadloom.sources.csv_files import read_csv, write_csv
 from leadloom.sources.outputs import publish
 from leadloom.sources.requests import read_request_items, write_requests
-from leadloom.sources.tables import read_contacts, read_table, read_tables
+from leadloom.sources.tables import read_allowed_engagements, read_contacts, read_table, read_tables
 from leadloom.workspace import materialize, output_folder, releases_steps, temporary_steps
 
 
@@ -76,6 +77,14 @@ def lead_history_dates(
     )
 
 
+def _people_to_write(
+    spark: SparkSession, data_dir: str, output_dir: str, sources: Sequence[str]
+) -> DataFrame:
+    """The rollup of the records that the output folder's suppression list allows."""
+    allowed = read_allowed_engagements(spark, data_dir, output_dir)
+    return rollup.roll_up(allowed, read_table(spark, data_dir, "leads"), sources, split_busy=True)
+
+
 def _widened(contacts: DataFrame, people: DataFrame) -> DataFrame:
     """The contacts with all of the rollup's columns. A new source brings two more counts."""
     return contacts.unionByName(people.limit(0), allowMissingColumns=True)
@@ -118,8 +127,9 @@ def engagement_csv_export(
     leave_out: Sequence[str] = (),
 ) -> DataFrame:
     """Export the rollup as numbered CSV rows under ``export``, and return them as read back."""
-    location = f"{output_folder(spark, output_dir)}/export"
-    people = engagement_rollup(spark, data_dir, sources=sources, leave_out=leave_out)
+    output_dir = output_folder(spark, output_dir)
+    location = f"{output_dir}/export"
+    people = _people_to_write(spark, data_dir, output_dir, sources).drop(*leave_out)
     numbered = with_position(people, [KEY], "row_index")
     write_csv(numbered, location)
     return normalize_missing(read_csv(spark, location, numbered.schema))
@@ -147,7 +157,7 @@ def engagement_sync(
     """
     output_dir = output_folder(spark, output_dir)
     contacts = read_contacts(spark, data_dir, contacts_dir, key)
-    people = engagement_rollup(spark, data_dir, sources=sources, leave_out=leave_out)
+    people = _people_to_write(spark, data_dir, output_dir, sources).drop(*leave_out)
     require_columns(people, [key], "The rollup")
     if key != KEY:
         people = keep_first(people, [key], [KEY])
@@ -177,7 +187,7 @@ def changed_only_sync(
     """
     output_dir = output_folder(spark, output_dir)
     contacts = read_contacts(spark, data_dir, contacts_dir)
-    people = engagement_rollup(spark, data_dir, sources=sources, leave_out=leave_out)
+    people = _people_to_write(spark, data_dir, output_dir, sources).drop(*leave_out)
     members = writable(people, KEY, protected)
     with temporary_steps(spark) as keep:
         changes = materialize(plan_differences(normalize_missing(people), contacts, KEY, protected))
@@ -210,7 +220,8 @@ def engagement_sync_from_responses(
     output_dir = output_folder(spark, output_dir)
     runs, responses = read_tables(spark, data_dir, "scrape_runs", "saved_responses")
     with temporary_steps(spark) as keep:
-        records = load_scraped_records(runs, responses, output_dir, host)
+        scraped = load_scraped_records(runs, responses, output_dir, host)
+        records = SuppressionList.of(spark, output_dir).allowed(scraped)
         leads = load_listed_leads(responses, output_dir)
         existing = load_listed_rows(responses, output_dir, ["row_id", KEY])
 

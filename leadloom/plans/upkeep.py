@@ -7,6 +7,7 @@ from leadloom.operators.cleaning import normalize_missing
 from leadloom.operators.records import keyed_records
 from leadloom.operators.rollup import roll_up
 from leadloom.operators.skew import lookup
+from leadloom.operators.suppression import SuppressionList
 from leadloom.operators.upsert import BATCH_SIZE, KEY, assign_batches, upsert
 from leadloom.sources import host_calls
 from leadloom.sources.outputs import publish
@@ -54,6 +55,30 @@ def contact_id_backfill(
     return upkeep.with_id_source(stored, learned)
 
 
+@releases_steps
+def host_table_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    contacts_dir: str | None = None,
+) -> DataFrame:
+    """Store the next ``contacts`` with the ids and keys that their host has shown last.
+
+    A sync that starts from this table neither creates a row that users or other tools have added,
+    nor overwrites one that they retyped for someone else. No row goes, and tags and all other
+    values stay. Returns the table with what became of each row, as stored in ``host_states``.
+    """
+    output_dir = output_folder(spark, output_dir)
+    contacts = read_contacts(spark, data_dir, contacts_dir)
+    sightings = host_calls.read_sightings(read_table(spark, data_dir, "host_calls"))
+    shown = SuppressionList.of(spark, output_dir).allowed(upkeep.last_sightings(sightings))
+    refreshed = upkeep.as_host_shows(contacts, materialize(shown))
+    stored = publish(refreshed, f"{output_dir}/host_states")
+    publish(stored.select(*contacts.columns), f"{output_dir}/contacts")
+    return stored
+
+
 @releases_steps
 def failed_write_recovery(
     spark: SparkSession,

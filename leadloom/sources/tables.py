@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from leadloom.operators.cleaning import require_columns
+from leadloom.operators.suppression import SuppressionList
 from leadloom.operators.upsert import KEY
 from leadloom.sources.filesystem import is_file
 from leadloom.sources.outputs import read_published
@@ -22,6 +23,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_allowed_engagements(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """The scraped records, without those of people on the output folder's suppression list."""
+    return SuppressionList.of(spark, output_dir).allowed(read_table(spark, data_dir, "engagements"))
+
+
 def read_checked(
     spark: SparkSession, data_dir: str, name: str, required: Iterable[str]
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Keeping the contacts table current as scrape snapshots arrive."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,13 @@ from leadloom.operators.ordered import keep_first
 from leadloom.operators.records import keyed_records
 from leadloom.operators.rollup import attach_leads, summarize_leads, summarize_records
 from leadloom.operators.skew import find_hot_keys, lookup
+from leadloom.operators.suppression import SuppressionList
 from leadloom.operators.upsert import KEY, PROTECTED, upsert, writable
 from leadloom.sources.outputs import Output, publish
 from leadloom.streaming.history import History
 from leadloom.streaming.runner import for_each_batch
 from leadloom.streaming.table import BatchTable
+from leadloom.workspace import materialize, temporary_steps
 
 _SCRAPE = [KEY, "snapshot_no"]
 
@@ -42,6 +45,9 @@ class SnapshotSync:
 
     A batch stores only the ``changes`` of its own people. The whole ``table`` is written once per
     run, from the contacts as they then stand. All runs have to protect the same columns.
+
+    Records of people on the folder's suppression list are not taken in, and those that were
+    stored before someone was listed no longer reach the table.
     """
 
     def __init__(
@@ -61,6 +67,8 @@ class SnapshotSync:
         self._changes = BatchTable(spark, f"{output_dir}/changes", changed, _newest_changes)
         self._attempts = Output(spark, f"{output_dir}/changes/attempts")
         self._applied = Output(spark, f"{output_dir}/changes/applied")
+        self._suppressed = SuppressionList.of(spark, output_dir)
+        self._heeded = Output(spark, f"{output_dir}/changes/heeded")
 
     def catch_up(self, first: int | None = None, last: int | None = None) -> None:
         """Take in what has landed of the snapshots from ``first`` to ``last``.
@@ -80,22 +88,50 @@ class SnapshotSync:
             self._leads.unpersist()
 
     def is_applied(self) -> bool:
-        """Whether a stored table holds all the changes so far."""
-        return self._changes.last_batch() < self._applied_turns()
+        """Whether a stored table holds all the changes so far, and heeds the suppression list."""
+        return self._changes.last_batch() < self._applied_turns() and self._is_heeded()
 
     def apply(self, contacts: DataFrame, only_new: bool) -> DataFrame:
         """Store and return the contacts with each person's newest values.
 
         With ``only_new``, people are left alone whose values an earlier run has applied, so that
-        what other jobs wrote to their rows since then stays.
+        what other jobs wrote to their rows since then stays. Only a row that has values of a newly
+        suppressed person beside its own is written again.
         """
         turns, changes = self._changes.last_batch() + 1, self._changes.read()
-        if only_new:
-            changes = changes.where(F.col("turn") >= self._applied_turns())
-        values = changes.drop("snapshot_no", "turn")
-        with self._applied.new_version(turns):
+        is_due = F.col("turn") >= (self._applied_turns() if only_new else 0)
+        if self._is_heeded():
+            changes, heeding = changes.where(is_due), nullcontext()
+        else:
+            heeding = self._heeded.new_version(self._suppressed.version)
+        with temporary_steps(contacts.sparkSession), heeding, self._applied.new_version(turns):
+            values = self._still_allowed(changes, turns).where(is_due).drop("snapshot_no", "turn")
             return publish(upsert(contacts, values, KEY, self._protected), self.table)
 
+    def _is_heeded(self) -> bool:
+        return not self._suppressed or self._suppressed.version in self._heeded.versions()
+
+    def _still_allowed(self, changes: DataFrame, turn: int) -> DataFrame:
+        """The changes, with those that rest on a refused record rolled up again from the others.
+
+        Odd URLs put several people under one key, so a change does not show whose values it has.
+        """
+        if not self._suppressed:
+            return changes
+        # One row per scrape.
+        snapshots = changes.select("snapshot_no").distinct().collect()
+        records = self._stored_records(number for (number,) in snapshots)
+        refused = self._suppressed.refused(records).select(_SCRAPE).distinct()
+        outdated = materialize(refused.join(changes, _SCRAPE, "left_semi"))
+        others = self._suppressed.allowed(lookup(records, outdated, _SCRAPE, "left_semi"))
+        untouched = changes.join(outdated, _SCRAPE, "left_anti")
+        return untouched.unionByName(self._rolled_up(others, turn))
+
+    def _stored_records(self, snapshots: Iterable[int]) -> DataFrame:
+        """Records count once the attempt that brought them has stored its changes too."""
+        finished = F.col("attempt").isin([_name_of(folder) for folder in self._attempts.folders()])
+        return self._records.read(snapshots).where(finished)
+
     def _applied_turns(self) -> int:
         return max(self._applied.versions(), default=0)
 
@@ -116,12 +152,10 @@ class SnapshotSync:
         if any(snapshots.values()):
             batch = keep_first(batch, ["record_id"], [F.desc("snapshot_no")])
 
-        # Stored records count once the attempt that brought them has stored its changes too.
-        finished = F.col("attempt").isin([_name_of(folder) for folder in self._attempts.folders()])
-        earlier = self._records.read(snapshots).where(finished)
+        allowed, earlier = self._suppressed.allowed(batch), self._stored_records(snapshots)
         with self._attempts.new_version() as folder:
             attempt = F.lit(_name_of(folder))
-            unseen = _newest_records(batch).join(earlier, "record_id", "left_anti")
+            unseen = _newest_records(allowed).join(earlier, "record_id", "left_anti")
             self._records.add(unseen.withColumn("attempt", attempt))
             new = self._records.read(snapshots).where(F.col("attempt") == attempt)
             continued = lookup(earlier, new.select(_SCRAPE).distinct(), _SCRAPE, "left_semi")

@@ -498,3 +498,27 @@ def person_erasure(data_dir: str) -> Iterator[Row]:
         for request_id, person in requests.items():
             counts = {"removed": sum(bool(person & p) for p in owned), "remaining": remaining}
             yield {"request_id": request_id, "table_name": name, **counts}
+
+
+def suppressed_as(record: Row, listed: set[str]) -> str | None:
+    """The listed person whom a scraped record's URL names, or else the key that it gives."""
+    if record["profile_url"] is None:
+        return None
+    key = unquote(record["profile_url"].rstrip("/").split("/")[-1])
+    people = _person(record["profile_url"], True), _person(key, False)
+    return next((person for person in people if person in listed), None)
+
+
+def erasure_suppression(data_dir: str) -> Iterator[Row]:
+    listed = set().union(*map(owners, table_rows(data_dir, "erasure_requests")))
+    scrapes = defaultdict(list)
+    for record in table_rows(data_dir, "engagements"):
+        scrapes[record["snapshot_no"], record["source"]].append(suppressed_as(record, listed))
+    for (snapshot_no, source), people in scrapes.items():
+        yield {
+            "snapshot_no": snapshot_no,
+            "source": source,
+            "records": len(people),
+            "suppressed_records": len(people) - people.count(None),
+            "suppressed_people": len(set(people) - {None}),
+        }

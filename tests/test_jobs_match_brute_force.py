@@ -30,6 +30,7 @@ from tests.support import assert_same_rows, stated_rows, write_tables
         "contact_id_backfill",
         "failed_write_recovery",
         "person_erasure",
+        "erasure_suppression",
     ],
 )
 def test_job_matches_plain_python(spark, data_dir, empty_dir, job):
