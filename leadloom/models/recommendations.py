@@ -8,7 +8,7 @@ people or posts with posts: every table has at most a few rows per link.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.operators.ordered import row_number, scan_in_order, top_rows, with_position
+from leadloom.operators.ordered import row_number, scan_in_order, with_position
 from leadloom.operators.skew import lookup
 from leadloom.workspace import materialize
 
@@ -23,9 +23,9 @@ def with_holdout(links: DataFrame, share: float) -> DataFrame:
 
 
 def _chart(known: DataFrame) -> DataFrame:
-    """Each post with its place by audience, from 0, which also serves as its short id ``post``."""
-    audiences = known.groupBy("post_urn").count()
-    return with_position(audiences, [F.desc("count"), "post_urn"], "post").drop("count")
+    """Each post's ``audience`` and its place by that, from 0, which is its short id ``post``."""
+    audiences = known.groupBy("post_urn").agg(F.expr("count(*) AS audience"))
+    return with_position(audiences, [F.desc("audience"), "post_urn"], "post")
 
 
 def _first_unknown(known: DataFrame, rank: str, count: int) -> DataFrame:
@@ -44,15 +44,22 @@ def _first_unknown(known: DataFrame, rank: str, count: int) -> DataFrame:
     )
 
 
-def _join_groups(known: DataFrame, side: str, others: DataFrame, total: int) -> DataFrame:
+def _first_groups(known: DataFrame) -> DataFrame:
+    """Each person's ``links`` and ``group`` while each post is a group: their rarest post."""
+    rarest = "max(struct(-audience, hash(post), post)).post AS group"
+    links = F.expr("count(*) AS links")
+    return materialize(known.groupBy("profile_key").agg(links, F.expr(rarest)))
+
+
+def _join_groups(known: DataFrame, nodes: DataFrame, others: DataFrame, total: int) -> DataFrame:
     """Put each person, or post, in the ``group`` where its links most exceed what chance gives.
 
-    ``others`` holds the other side's id, number of ``links`` and ``group``. Only groups that a node
-    has a link to are weighed, so the work is linear in the links however many groups there are.
+    Both sides have their id first, and their number of ``links``; the ``others`` also their group.
+    Only groups that a node has a link to are weighed, so the work is linear in the links.
     """
-    other = others.columns[0]
+    side, other = nodes.columns[0], others.columns[0]
     sizes = others.groupBy("group").agg(F.expr("sum(links) AS size"))
-    degrees = known.groupBy(side).agg(F.expr("count(*) AS links"))
+    degrees = nodes.select(side, "links")
     reached = lookup(known, others.drop("links"), [other], "inner").groupBy(side, "group").count()
     weighed = lookup(lookup(reached, sizes, ["group"], "inner"), degrees, [side], "inner")
     best = f"max(struct(count - links * (size / {total}), hash(group), group)).group AS group"
@@ -90,18 +97,17 @@ def _merge_groups(known: DataFrame, people: DataFrame, posts: DataFrame, total:
     return materialize(posts)
 
 
-def audience_groups(known: DataFrame) -> DataFrame:
+def audience_groups(known: DataFrame, chart: DataFrame) -> DataFrame:
     """Each person's ``group``, from the pairs of a ``profile_key`` and a ``post`` that they know.
 
     Each post starts as a group of its own. People and posts then take turns at joining the group
     that they are most tied to, before and after whole groups have merged.
     """
     total = max(known.count(), 1)
-    posts = known.groupBy("post").agg(F.expr("count(*) AS links"), F.expr("post AS group"))
-    people = _join_groups(known, "profile_key", posts, total)
-    posts = _merge_groups(known, people, _join_groups(known, "post", people, total), total)
-    posts = _join_groups(known, "post", _join_groups(known, "profile_key", posts, total), total)
-    return _join_groups(known, "profile_key", posts, total).drop("links")
+    people, posts = _first_groups(known), chart.selectExpr("post", "audience AS links")
+    posts = _merge_groups(known, people, _join_groups(known, posts, people, total), total)
+    posts = _join_groups(known, posts, _join_groups(known, people, posts, total), total)
+    return _join_groups(known, people, posts, total).drop("links")
 
 
 def group_favourites(known: DataFrame, groups: DataFrame, count: int) -> DataFrame:
@@ -127,16 +133,19 @@ def recommend(links: DataFrame, count: int = 5) -> tuple[DataFrame, DataFrame]:
     chart = _chart(links)
     known = materialize(lookup(links, chart, ["post_urn"], "inner").drop("post_urn"))
     popular = materialize(_first_unknown(known, "post", count))
-    offers = (
-        group_favourites(known, audience_groups(known), count)
+    # Nobody has more than ``count`` offers of each kind.
+    in_order = "sort_array(collect_list(struct(rank IS NULL, rank, post))).post"
+    best = (
+        group_favourites(known, audience_groups(known, chart), count)
         .unionByName(popular, allowMissingColumns=True)
-        .groupBy("profile_key", "post")
-        .agg(F.expr("min(rank) AS rank"))
+        .groupBy("profile_key")
+        .agg(F.expr(f"slice(array_distinct({in_order}), 1, {count:d}) AS posts"))
+        .selectExpr("profile_key", "posexplode(posts) AS (above, post)")
+        .withColumn("place", F.col("above") + 1)
     )
-    best = top_rows(offers, ["profile_key"], [F.asc_nulls_last("rank"), "post"], count)
     return (
         lookup(best, chart, ["post"], "inner").select("profile_key", "place", "post_urn"),
-        lookup(popular, chart, ["post"], "inner").drop("post"),
+        lookup(popular, chart, ["post"], "inner").select("profile_key", "post_urn"),
     )
 
 
