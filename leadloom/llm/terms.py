@@ -1,7 +1,5 @@
 """The hashed terms of texts: words, their stems, and n-grams where no spaces mark off words."""
 
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
 
@@ -28,12 +26,18 @@ _UNSPACED_SCRIPTS = (
 )
 _UNSPACED_LENGTHS = (1, 2, 3)
 
+_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
+_POWERS_AT_ONCE = 1024
+
 
-@cache
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first powers of an odd number and of its inverse, modulo 2 ** 64."""
-    inverse = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
-    return np.full(count, GOLDEN).cumprod(), np.full(count, inverse).cumprod()
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    """The first powers of a number, modulo 2 ** 64.
+
+    They are made anew for each window, as a worker would carry a table into all its later jobs.
+    """
+    low = np.full(_POWERS_AT_ONCE, base).cumprod()
+    high = np.append(np.uint64(1), np.full(count // _POWERS_AT_ONCE, low[-1]).cumprod())
+    return np.outer(high, low).ravel()[:count]
 
 
 def _term_spans(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,9 +65,11 @@ def _uses(window: LetterWindow, wanted: np.ndarray | None) -> np.ndarray:
     is_own = (starts >= window.own.start) & (starts < window.own.stop)
     starts, ends = starts[is_own], ends[is_own]
     # A polynomial hash of any span follows from two prefix sums. No term starts at a window's edge.
-    rising, falling = _powers(1 << len(window.letters).bit_length())
-    sums = (window.letters * rising[: len(window.letters)]).cumsum()
-    hashes = mix((sums[ends - 1] - sums[starts - 1]) * falling[starts])
+    falling = _powers(_INVERSE, len(window.letters))[starts]
+    sums = _powers(GOLDEN, len(window.letters))
+    sums *= window.letters
+    sums.cumsum(out=sums)
+    hashes = mix((sums[ends - 1] - sums[starts - 1]) * falling)
     terms = (hashes >> (64 - TERM_BITS)).view(np.int64)
     uses = window.rows[starts].astype(np.int64) << TERM_BITS | terms
     return uses if wanted is None else uses[wanted[terms]]

@@ -10,11 +10,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from leadloom.llm.arrays import binary_array, byte_view, run_bounds
+from leadloom.llm.words import hash_spans
 
 # The more text is encoded at once, the more of its words repeat.
 ENCODING_SLICE_BYTES = 4 << 20
@@ -57,6 +59,51 @@ def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+def _hash_chunks(chunks: pa.Array) -> np.ndarray:
+    data, bounds = byte_view(chunks)
+    return hash_spans(data, bounds[:-1], bounds[1:])
+
+
+class _KnownChunks:
+    """The ids of a bounded number of short chunks.
+
+    Every worker has its own, so they lie in flat arrays, at a fraction of the size of Python
+    objects. A hash only leads to an entry; whether it is the right one is decided by its bytes.
+    """
+
+    def __init__(self):
+        self._chunks, self._ids = pa.array([], pa.binary()), pa.array([], pa.binary())
+        # The entries' hashes in rising order, and the entry that each belongs to.
+        self._hashes, self._entries = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def find(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk, or null if it is not known."""
+        if not len(self._entries):
+            return pa.nulls(len(chunks), pa.binary())
+        entries = self._entries.take(self._hashes.searchsorted(_hash_chunks(chunks)), mode="clip")
+        is_known = pc.equal(self._chunks.take(entries), chunks)
+        return self._ids.take(pc.if_else(is_known, entries, None))
+
+    def add(self, chunks: pa.Array, ids: pa.Array) -> None:
+        """Remember the ids of those of these new chunks that are short."""
+        is_short = pc.binary_length(chunks).to_numpy() <= _CACHED_CHUNK_BYTES
+        chosen = np.flatnonzero(is_short)[:_CACHED_CHUNKS]
+        if not len(chosen):
+            return
+        # Common words are met early, so it is the latest entries that make room.
+        kept = min(len(self._entries), _CACHED_CHUNKS - len(chosen))
+        self._chunks = pa.concat_arrays([self._chunks[:kept], chunks.take(chosen)])
+        self._ids = pa.concat_arrays([self._ids[:kept], ids.take(chosen).cast(pa.binary())])
+        stays = self._entries < kept
+        self._hashes, self._entries = self._hashes[stays], self._entries[stays]
+
+        hashes = _hash_chunks(self._chunks[kept:])
+        order = np.argsort(hashes)
+        places = self._hashes.searchsorted(hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._entries = np.insert(self._entries, places, kept + order)
+
+
 class ChunkEncoder:
     """Encodes texts chunk by chunk, and remembers the ids of a bounded number of short chunks.
 
@@ -66,32 +113,26 @@ class ChunkEncoder:
 
     def __init__(self, encode_chunks: Callable[[list[str]], Iterable[Sequence[int]]]):
         self._encode_chunks = encode_chunks
-        self._known: dict[bytes, bytes] = {}
+        self._known = _KnownChunks()
         self.chunked = True
         (whole,) = encode_chunks([_PROBE])
         self.chunked = self.encode(pa.array([_PROBE]))[0].tolist() == list(whole)
 
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        known = self._known
-        found = list(map(known.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        # Common words are met early, so it is the latest entries that make room.
-        for _ in range(min(len(known), len(known) + len(missing) - _CACHED_CHUNKS)):
-            known.popitem()
-        encoded = self._encode_chunks([chunks[place].decode() for place in missing])
-        for place, ids in zip(missing, encoded):
-            found[place] = array("I", ids).tobytes()
-            if len(chunks[place]) <= _CACHED_CHUNK_BYTES:
-                known[chunks[place]] = found[place]
-        return found
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        found = self._known.find(chunks).cast(pa.large_binary())
+        missing = chunks.filter(found.is_null())
+        words = missing.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encoded = [array("I", ids).tobytes() for ids in self._encode_chunks(words)]
+        fresh = pa.array(encoded, pa.large_binary())
+        self._known.add(missing, fresh)
+        return pc.replace_with_mask(found, found.is_null(), fresh)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their bounds, with ``end_id``, if given, after each text."""
         data, text_bounds = byte_view(texts)
         cuts = _chunk_bounds(data, text_bounds) if self.chunked else np.unique(text_bounds)
         chunks = binary_array(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._look_up(distinct), pa.large_binary()).take(chunks.indices)
+        encoded = self._look_up(chunks.dictionary).take(chunks.indices)
         raw, chunk_bounds = byte_view(encoded)
         ids, bounds = raw.view(np.uint32), chunk_bounds[np.searchsorted(cuts, text_bounds)] // 4
         if end_id is None:

@@ -115,6 +115,17 @@ def test_a_text_of_50_megabytes_is_read_to_its_end_in_little_more_than_its_own_m
     assert peak < 200 << 20
 
 
+def test_counting_terms_leaves_no_tables_behind(monkeypatch):
+    monkeypatch.setattr(words, "_WINDOW_LETTERS", 2_200_000)
+    terms_of("a first text loads the letters")
+    tracemalloc.start()
+    terms_of("then on " * 275_000)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert held < 1 << 20
+
+
 def test_what_a_fit_collects_does_not_grow_with_the_examples(spark, monkeypatch):
     sizes, collect = [], DataFrame.toArrow
     monkeypatch.setattr(DataFrame, "toArrow", lambda rows: sizes.append(collect(rows)) or sizes[-1])

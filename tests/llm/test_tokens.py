@@ -2,6 +2,7 @@
 
 import io
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate
@@ -15,6 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from leadloom.llm import tokenizing
 from leadloom.llm.byte_bpe import (
     SPLIT_PATTERN,
     ByteCodec,
@@ -91,6 +93,38 @@ def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
     assert encoder.encode(pa.array(["several words, one token"]))[0].tolist() == [24]
 
 
+def test_an_encoder_remembers_many_words_in_little_memory():
+    def encode_chunks(chunks):
+        asked.append(len(chunks))
+        return ([len(word) for word in chunk.split()] if "w0" in chunk else [] for chunk in chunks)
+
+    asked, count = [], 50_000
+    encoder = ChunkEncoder(encode_chunks)
+    text = pa.array(["".join(f" w{n:07}" for n in range(count))])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    encoder.encode(text)
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+
+    assert encoder.encode(text)[0].tolist() == [8] * count
+    assert asked[-2:] == [count, 0]
+    assert held < 50 * count
+
+
+@pytest.mark.parametrize("hashes", [1, 7, 2**63])
+def test_ids_stay_right_when_hashes_collide_and_words_are_forgotten(monkeypatch, hashes):
+    hash_chunks = tokenizing._hash_chunks
+    monkeypatch.setattr(tokenizing, "_hash_chunks", lambda chunks: hash_chunks(chunks) % hashes)
+    monkeypatch.setattr(tokenizing, "_CACHED_CHUNKS", 60)
+    encoder = ChunkEncoder(lambda chunks: [list(chunk.encode()) for chunk in chunks])
+
+    for seed in range(30):
+        text = f"{prose(seed, 7 * seed)} {'long' * seed}"
+        assert encoder.encode(pa.array([text]))[0].tolist() == list(text.encode())
+        assert len(encoder._known._chunks) <= 60
+
+
 @examples
 @given(st.lists(st.integers(1, 70), max_size=60), st.integers(1, 32))
 def test_pieces_cover_all_tokens_in_the_fewest_sequences(lengths, capacity):
